@@ -15,8 +15,8 @@ _SELECTION = ("competition_id", "season_year")
 def player_sketches(entities: Entities, precision: int = 14) -> DataFrame:
     """Per competition and year: the number of memberships and a HyperLogLog sketch of the players.
 
-    A sketch has ``2 ** precision`` registers. The default takes at most 8 KB and has a standard
-    error of 0.8 percent.
+    A sketch has at most ``2 ** precision`` registers of one byte. The default has a standard error
+    of 0.8 percent.
     """
     members = entities.rows("int_player_team_season", "player_id", *EDITION).dropna()
     return aggregate(

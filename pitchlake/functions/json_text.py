@@ -1,5 +1,10 @@
 """Expressions over JSON text."""
 
+from uuid import uuid4
+
+# Marks the true end of a text. It is random so that no text can contain it.
+_SEAL = f"end_{uuid4().hex}"
+
 _STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Skips whole strings and integers (group 1), then takes a number with a fraction or an exponent.
@@ -10,21 +15,20 @@ def is_valid_json(text: str) -> str:
     """True if ``text`` is exactly one JSON value in strict syntax; false otherwise, never null.
 
     Spark's JSON functions stop after the first value and ignore what follows. So the text is read
-    as the first element of an array whose second and last element must be a seal: the text's own
-    hash, which trailing text cannot imitate. Objects, the usual case, are only tokenised. The
-    second reading, which admits arrays and scalars, runs for the few texts that are left.
+    as the first element of an array whose second and last element must be the seal. Objects, the
+    usual case, are only tokenised. The second reading, which admits arrays and scalars, runs for
+    the few texts that are left.
     """
-    seal = f"string(xxhash64({text}))"
-    as_object = (
-        f"""from_json(concat('[', {text}, ',{{"_json_seal":', {seal}, '}}]'),"""
-        f" 'array<struct<_json_seal:string>>', {_STRICT_SYNTAX})._json_seal"
-    )
-    as_any_value = (
-        f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', {_STRICT_SYNTAX})"
-    )
+
+    def read_sealed(ending: str, element_type: str) -> str:
+        wrapped = f"concat('[', {text}, ',{ending}]')"
+        return f"from_json({wrapped}, 'array<{element_type}>', {_STRICT_SYNTAX})"
+
+    as_object = read_sealed(f'{{"{_SEAL}":true}}', f"struct<{_SEAL}:boolean>")
+    as_any_value = read_sealed(f'"{_SEAL}"', "string")
     return (
-        f"(slice({as_object}, 2, 2) <=> array({seal})"
-        f" OR slice({as_any_value}, 2, 2) <=> array({seal}))"
+        f"(slice({as_object}.{_SEAL}, 2, 2) <=> array(true)"
+        f" OR slice({as_any_value}, 2, 2) <=> array('{_SEAL}'))"
     )
 
 

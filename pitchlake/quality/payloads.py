@@ -39,11 +39,11 @@ def bad_integers(deliveries: DataFrame) -> DataFrame:
         finding = f"named_struct('json_path', '{field.path}', 'bad_value', value)"
         return f"transform({found}, value -> {finding})"
 
-    per_resource = ", ".join(
-        f"'{resource}', array({', '.join(map(bad_values, fields[resource]))})"
+    per_resource = " ".join(
+        f"WHEN '{resource}' THEN array({', '.join(map(bad_values, fields[resource]))})"
         for resource in RESOURCES
     )
-    found = f"flatten(array_compact(decode(resource, {per_resource}))) AS found"
+    found = f"flatten(array_compact(CASE resource {per_resource} END)) AS found"
     once = documents.selectExpr("object_id", "source_file", found).distinct()
     return aggregate(
         once.selectExpr("object_id", "source_file", "inline_outer(found)").where(

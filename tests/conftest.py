@@ -1,5 +1,6 @@
 """The Spark session and the input folders that the tests share."""
 
+import itertools
 import os
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pitchlake.runtime import configure
+from pitchlake.sources.store import TableStore
 from tests import datasets
 
 
@@ -48,3 +50,20 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All input tables, without a row."""
     return datasets.write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """``stop_at_commit(n)`` makes the n-th commit from then on fail, as if the job were killed."""
+
+    def arm(number):
+        commits, commit = itertools.count(1), TableStore.commit
+
+        def fragile_commit(store):
+            if next(commits) == number:
+                raise InterruptedError("stopped by the test")
+            commit(store)
+
+        monkeypatch.setattr(TableStore, "commit", fragile_commit)
+
+    return arm

@@ -1,13 +1,52 @@
-"""Helpers for comparing results."""
+"""Helpers for building small DataFrames and comparing results."""
 
+import json
 import math
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 
+from pitchlake.operators.entities import from_documents
 from pitchlake.queries.sql import sql_for
-from tests.datasets import SCHEMAS
+from pitchlake.relational import literal_rows
+from pitchlake.sources.inputs import DELIVERY_SCHEMA, RESPONSE_SCHEMA, STAGING_SCHEMA
+from tests.datasets import SCHEMAS, staged
+
+
+def staged_frame(spark, rows):
+    return literal_rows(spark, [row.values() for row in rows], STAGING_SCHEMA)
+
+
+def delivery_frame(spark, rows):
+    return literal_rows(spark, [row.values() for row in rows], DELIVERY_SCHEMA)
+
+
+def response_frame(spark, rows):
+    return literal_rows(spark, [row.values() for row in rows], RESPONSE_SCHEMA)
+
+
+def staging_of(spark, **documents):
+    """Staging with one document for each given resource, and none for the others."""
+    return lambda name: staged_frame(spark, [staged(name, documents[name])] if name in documents else [])
+
+
+def entities_of(spark, **documents):
+    return from_documents(staging_of(spark, **documents))
+
+
+def evaluate(spark, expression, texts) -> list:
+    """The value of a SQL expression over the column ``text``, for each of ``texts``."""
+    rows = literal_rows(spark, [(text,) for text in texts], "text string")
+    return [value for (value,) in rows_of(rows, expression)]
+
+
+def parses_strictly(text) -> bool:
+    try:
+        json.loads(text, parse_constant=int)
+    except (TypeError, ValueError):
+        return False
+    return True
 
 
 def run_sql(statement, folder):
@@ -18,7 +57,7 @@ def run_sql(statement, folder):
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def expected_rows(name, folder) -> list[tuple]:
@@ -26,6 +65,10 @@ def expected_rows(name, folder) -> list[tuple]:
     return tuples(run_sql(sql_for(name), folder))
 
 
+def expected_records(name, folder) -> list[dict]:
+    return run_sql(sql_for(name), folder).to_pylist()
+
+
 def tuples(table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -29,7 +29,7 @@ def overview_kpis(entities: Entities) -> DataFrame:
         f"sum({MATCH_GOALS}) FILTER (WHERE {PLAYED}) AS goals",
     )
     participants = aggregate(
-        entities.distinct("int_player_team_season", *MEMBERSHIP_IDS),
+        entities.combinations("int_player_team_season", *MEMBERSHIP_IDS),
         EDITION,
         "count(DISTINCT player_id) AS players",
         "count(DISTINCT team_id) AS teams",

@@ -1,15 +1,17 @@
 """Each team's recent results and longest runs.
 
 Runs depend on the order of all of a team's matches, but no task has to hold them. Every day of a
-team is first summed up by itself: how many matches it had, and where the first and last result lay
-that breaks a run. The days, of which there are few, are then chained.
+team is first summed up by itself: how many matches it had, and where the first and the last result
+lie that break a run. The days, of which there are few, are then chained.
+
+Matches are ordered newest first, so place 1 is the latest. A result is known by its points.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchlake.functions.scores import POINTS_PER_DRAW, POINTS_PER_WIN
+from pitchlake.functions.scores import POINTS_PER_DRAW, POINTS_PER_WIN, SIDE_POINTS
 from pitchlake.operators.entities import Entities
 from pitchlake.operators.sides import played_sides
 from pitchlake.operators.skew import EARLIER_ROWS
@@ -17,81 +19,77 @@ from pitchlake.relational import aggregate
 
 # The kinds of run, and the results that break them.
 _BREAKS = {
-    "win": "letter != 'W'",
-    "draw": "letter != 'D'",
-    "loss": "letter != 'L'",
-    "unbeaten": "letter = 'L'",
+    "win": f"points != {POINTS_PER_WIN}",
+    "draw": f"points != {POINTS_PER_DRAW}",
+    "loss": "points != 0",
+    "unbeaten": "points = 0",
 }
 _LONGEST = ("win", "unbeaten")
+_ORDER = ("match_datetime", "match_id", "team_score", "opponent_score")
 
 
 def team_form(entities: Entities, recent: int = 5) -> DataFrame:
     """Per team: the ``recent`` last results, newest first, and its current and longest runs."""
-    letter = "decode(sign(bigint(team_score) - opponent_score), 1, 'W', 0, 'D', 'L') AS letter"
-    sides = (
-        played_sides(entities, "match_id", "match_datetime")
-        .where("match_datetime IS NOT NULL")
-        .selectExpr("*", "date(match_datetime) AS day", letter)
-    )
-    teams = _chain_days(_sum_up_days(sides, recent), recent)
-    points = f"{POINTS_PER_WIN} * regexp_count(tail, 'W') + {POINTS_PER_DRAW} * regexp_count(tail, 'D')"
+    sides = played_sides(entities, "match_id", "match_datetime").where("match_datetime IS NOT NULL")
+    results = aggregate(sides, ["team_id", *_ORDER], "count(*) AS copies")
+    teams = _chain_days(_sum_up_days(results, recent), recent)
+    letter = f"CASE p WHEN {POINTS_PER_WIN} THEN 'W' WHEN {POINTS_PER_DRAW} THEN 'D' ELSE 'L' END"
     return teams.selectExpr(
         "team_id",
         "played",
-        "array_join(split(reverse(tail), ''), ',') AS form",
-        f"{points} AS form_points",
+        f"array_join(transform(recent, p -> {letter}), ',') AS form",
+        "reduce(recent, 0, (total, p) -> total + p) AS form_points",
         *(f"longest_{run}_run" for run in _LONGEST),
-        "played - least(last_win_break, last_draw_break, last_loss_break) AS current_run",
+        "greatest(leading_win_run, leading_draw_run, leading_loss_run) AS current_run",
         "last_played_at",
     )
 
 
-def _sum_up_days(sides: DataFrame, recent: int) -> DataFrame:
-    """One row per team and day. A match's place counts from 1 within its day."""
-    in_day = "PARTITION BY team_id, day ORDER BY match_datetime, match_id, team_score, opponent_score"
-    so_far = f"OVER ({in_day} ROWS UNBOUNDED PRECEDING)"
-    placed = sides.selectExpr(
-        "*", f"row_number() OVER ({in_day}) AS place", _tail("letter", in_day, recent)
-    ).selectExpr(
-        "*",
-        *(f"place - max(if({_BREAKS[run]}, place, 0)) {so_far} AS {run}_run" for run in _LONGEST),
+def _sum_up_days(results: DataFrame, recent: int) -> DataFrame:
+    """One row per team and day. The copies of a result take the places ``first`` to ``last``."""
+    order = ", ".join(f"{column} DESC" for column in _ORDER)
+    so_far = f"OVER (PARTITION BY team_id, day ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    placed = (
+        results.selectExpr("*", "date(match_datetime) AS day", f"{SIDE_POINTS} AS points")
+        .selectExpr("*", f"sum(copies) {so_far} AS last")
+        .selectExpr(
+            "*",
+            "last - copies + 1 AS first",
+            *(f"last - max(if({_BREAKS[run]}, last, 0)) {so_far} AS {run}_run" for run in _LONGEST),
+        )
     )
+    latest = (f"max(if({n + 1} BETWEEN first AND last, points, NULL))" for n in range(recent))
     return aggregate(
         placed,
         ["team_id", "day"],
-        "count(*) AS played",
+        "sum(copies) AS played",
         "max(match_datetime) AS last_played_at",
-        "max_by(tail, place) AS letters",
+        f"array({', '.join(latest)}) AS recent",
         *(f"max({run}_run) AS {run}_run" for run in _LONGEST),
-        *(f"min(place) FILTER (WHERE {_BREAKS[run]}) AS first_{run}_break" for run in _LONGEST),
-        *(f"max(place) FILTER (WHERE {_BREAKS[run]}) AS last_{run}_break" for run in _BREAKS),
+        *(f"min(first) FILTER (WHERE {_BREAKS[run]}) AS first_{run}_break" for run in _BREAKS),
+        *(f"max(last) FILTER (WHERE {_BREAKS[run]}) AS last_{run}_break" for run in _LONGEST),
     )
 
 
 def _chain_days(days: DataFrame, recent: int) -> DataFrame:
-    """One row per team. Places now count over all of its matches, and 0 means no break."""
-    by_day = "PARTITION BY team_id ORDER BY day"
-    earlier = f"OVER ({by_day} {EARLIER_ROWS})"
+    """One row per team. A day's places are shifted by the matches that come ``before`` it."""
+    earlier = f"OVER (PARTITION BY team_id ORDER BY day DESC {EARLIER_ROWS})"
+
+    def carried_run(run: str) -> str:
+        start = f"coalesce(max(before + last_{run}_break) {earlier}, 0)"
+        return f"before + coalesce(first_{run}_break - 1, played) - {start} AS carried_{run}_run"
 
-    def run_into_day(run: str) -> str:
-        end = f"before + coalesce(first_{run}_break - 1, played)"
-        return f"{end} - coalesce(max(before + last_{run}_break) {earlier}, 0) AS {run}_run_into_day"
+    def leading_run(run: str) -> str:
+        return f"coalesce(min(before + first_{run}_break - 1), sum(played)) AS leading_{run}_run"
 
-    chained = days.selectExpr(
-        "*", f"coalesce(sum(played) {earlier}, 0) AS before", _tail("letters", by_day, recent)
-    ).selectExpr("*", *map(run_into_day, _LONGEST))
+    shifted = days.selectExpr("*", f"coalesce(sum(played) {earlier}, 0) AS before")
+    latest = (f"max(get(recent, int(greatest({n} - before, -1))))" for n in range(recent))
     return aggregate(
-        chained,
+        shifted.selectExpr("*", *map(carried_run, _LONGEST)),
         ["team_id"],
         "sum(played) AS played",
         "max(last_played_at) AS last_played_at",
-        "max_by(tail, day) AS tail",
-        *(f"max(greatest({run}_run, {run}_run_into_day)) AS longest_{run}_run" for run in _LONGEST),
-        *(f"coalesce(max(before + last_{run}_break), 0) AS last_{run}_break" for run in _BREAKS),
+        f"array_compact(array({', '.join(latest)})) AS recent",
+        *(f"max(greatest({run}_run, carried_{run}_run)) AS longest_{run}_run" for run in _LONGEST),
+        *map(leading_run, _BREAKS),
     )
-
-
-def _tail(letters: str, window: str, recent: int) -> str:
-    """The last ``recent`` letters up to this row, oldest first. Every row has at least one."""
-    rows = [f"lag({letters}, {back}) OVER ({window})" for back in range(recent - 1, 0, -1)]
-    return f"right(concat_ws('', {', '.join([*rows, letters])}), {recent}) AS tail"

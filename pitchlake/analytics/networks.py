@@ -20,7 +20,8 @@ def club_networks(entities: Entities, career_teams: int = CAREER_TEAMS) -> DataF
     For connectivity it is enough to link each team of a player to that player's smallest team.
     ``career_teams`` only chooses between two exact ways of counting the direct links.
     """
-    pairs = entities.distinct("int_player_team_season", "player_id", "team_id").dropna()
+    pairs = entities.combinations("int_player_team_season", "player_id", "team_id")
+    pairs = pairs.dropna().distinct()
     careers = lookup_table(pairs, ["player_id"], "min(team_id) AS first_team", "count(*) AS teams")
     members = materialize(pairs.join(careers, "player_id"))
 

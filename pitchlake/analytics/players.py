@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.scores import ratio, totals
-from pitchlake.operators.entities import Entities
+from pitchlake.operators.entities import MEMBERSHIP_IDS, Entities
 from pitchlake.operators.labels import EDITION, EDITION_LABELS, with_labels, with_season_year
+from pitchlake.operators.skew import lookup_table
 from pitchlake.relational import aggregate, top_ranked
 from pitchlake.runtime import materialize
 
-_COUNTS = ("played_matches", "goals", "assists")
+_OUTPUT = ("goals", "assists")
+_COUNTS = ("played_matches", *_OUTPUT)
 _CONTRIBUTION_PER_MATCH = f"{ratio('goals + assists', 'played_matches')} AS contribution_per_match"
 
 
@@ -44,18 +48,18 @@ def top_contributors(entities: Entities, k: int = 10) -> DataFrame:
 
 def player_season_trend(entities: Entities) -> DataFrame:
     """A player's goals and assists per year, over all teams, against the player's previous year."""
-    scorers = entities.rows("int_scorers", "player_id", "season_id", "goals", "assists")
+    scorers = entities.rows("int_scorers", "player_id", "season_id", *_OUTPUT)
     years = aggregate(
         with_season_year(scorers.where("player_id IS NOT NULL"), entities),
         ["player_id", "season_year"],
-        *totals("goals", "assists"),
+        *totals(*_OUTPUT),
     )
     by_year = "OVER (PARTITION BY player_id ORDER BY season_year)"
     return with_labels(years, entities, "player_name").selectExpr(
         "player_id",
         "season_year",
         "player_name",
-        *as_doubles("goals", "assists"),
+        *as_doubles(*_OUTPUT),
         f"lag(season_year) {by_year} AS previous_season_year",
         f"double(goals - lag(goals) {by_year}) AS goals_change",
         f"double(assists - lag(assists) {by_year}) AS assists_change",
@@ -92,28 +96,28 @@ def player_competition_history(entities: Entities) -> DataFrame:
 def squad_performance(entities: Entities) -> DataFrame:
     """Every member of each team per competition and season, with 0 for those who never scored.
 
-    Every scorer is also a member, so one aggregation of both tables takes the place of a join.
+    Both sides are aggregated by the same ids, so joining them takes no further shuffle.
     """
-    member = [*EDITION, "team_id", "player_id"]
-    rows = entities.rows("int_player_team_season", *member, "player_position").unionByName(
-        entities.rows("int_scorers", *member, "goals", "assists"), allowMissingColumns=True
-    )
-    members = aggregate(
-        rows.dropna(subset=member),
-        member,
-        "min(player_position) AS player_position",
-        *totals("goals", "assists"),
-    )
-    return with_labels(members, entities, "team_name", "player_name").selectExpr(
-        *member, "team_name", "player_name", "player_position", *as_doubles("goals", "assists")
+
+    def per_member(table: str, columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        rows = entities.rows(table, *MEMBERSHIP_IDS, *columns).dropna(subset=MEMBERSHIP_IDS)
+        return aggregate(rows, MEMBERSHIP_IDS, *measures)
+
+    position = "min(player_position) AS player_position"
+    members = per_member("int_player_team_season", ["player_position"], [position])
+    output = per_member("int_scorers", _OUTPUT, totals(*_OUTPUT))
+    performance = members.join(output, list(MEMBERSHIP_IDS), "left").fillna(0, _OUTPUT)
+    names = ("team_name", "player_name")
+    return with_labels(performance, entities, *names).selectExpr(
+        *EDITION, "team_id", "player_id", *names, "player_position", *as_doubles(*_OUTPUT)
     )
 
 
 def multi_team_players(entities: Entities) -> DataFrame:
     """The players who have belonged to at least two teams, with the teams' sorted names."""
-    links = entities.distinct("int_player_team_season", "player_id", "team_id").dropna()
+    links = entities.combinations("int_player_team_season", "player_id", "team_id").dropna()
     players = aggregate(
-        with_labels(links, entities, "team_name"),
+        with_labels(links.distinct(), entities, "team_name"),
         ["player_id"],
         "count(*) AS team_count",
         "array_join(sort_array(collect_list(team_name)), ', ') AS team_names",
@@ -125,7 +129,7 @@ def multi_team_players(entities: Entities) -> DataFrame:
 
 def squad_turnover(entities: Entities) -> DataFrame:
     """Per team and year: the players it kept, gained and lost against its previous year."""
-    members = entities.distinct("int_player_team_season", "player_id", "team_id", "season_id")
+    members = entities.combinations("int_player_team_season", "player_id", "team_id", "season_id")
     rosters = materialize(with_season_year(members.dropna(), entities).drop("season_id").distinct())
 
     by_year = "OVER (PARTITION BY team_id ORDER BY season_year)"
@@ -139,7 +143,7 @@ def squad_turnover(entities: Entities) -> DataFrame:
     traced = (
         rosters.join(years, ["team_id", "season_year"])
         .join(earlier.selectExpr("*", "true AS was_here"), [*anywhere, "team_id"], "left")
-        .join(earlier.selectExpr(*anywhere, "true AS was_listed").distinct(), anywhere, "left")
+        .join(lookup_table(earlier, anywhere, "max(true) AS was_listed"), anywhere, "left")
     )
     counted = aggregate(traced, years.columns, "count(was_here) AS kept", "count(was_listed) AS known")
     moves = {

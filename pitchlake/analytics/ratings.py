@@ -7,16 +7,18 @@ folder, which bounds both the plan and the work that a lost executor costs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from pitchlake.operators.entities import Entities
 from pitchlake.operators.graph import Graph
 from pitchlake.operators.sides import played_sides
 from pitchlake.operators.skew import lookup_table
-from pitchlake.relational import aggregate, literal_rows, union_all
+from pitchlake.relational import aggregate, union_all
 from pitchlake.runtime import materialize
 
-_ELO_SCHEMA = "team_id bigint, month_start date, matches bigint, rating double"
+_ENDS = ("team_id AS node", "opponent_id AS neighbour")
 _MONTHS_PER_CHAIN = 8
 _POWER_STEPS_PER_CHAIN = 12
 
@@ -28,55 +30,46 @@ def elo_ratings(entities: Entities, start: float = 1500, k_factor: float = 20) -
     step. There is no home advantage, rounding or reset between seasons.
     """
     sides = played_sides(entities, "match_date")
-    spark = sides.sparkSession
-    graph = Graph(
-        aggregate(
-            sides.where("team_id != opponent_id AND match_date IS NOT NULL"),
-            [
-                "team_id AS node",
-                "opponent_id AS neighbour",
-                "unix_date(trunc(match_date, 'month')) AS month",
-            ],
-            "count(*) AS matches",
-            "sum(sign(bigint(team_score) - opponent_score) + 1) / 2 AS earned",
-        )
+    pairings = aggregate(
+        sides.where("team_id != opponent_id AND match_date IS NOT NULL"),
+        [*_ENDS, "string(trunc(match_date, 'month')) AS month"],
+        "count(*) AS matches",
+        "sum(sign(bigint(team_score) - opponent_score) + 1) / 2 AS earned",
     )
+    graph = Graph(pairings.sortWithinPartitions("month"))
     months = sorted(row.month for row in graph.edges.selectExpr("month").distinct().collect())
 
-    ratings = graph.edges.selectExpr("node").distinct().selectExpr("*", f"{start:f}D AS rating")
-    history = [literal_rows(spark, [], _ELO_SCHEMA)]
+    ratings = graph.nodes().selectExpr("node", f"{start!r}D AS rating")
+    rated = [ratings.selectExpr("*", "'' AS month").limit(0)]
     for first in range(0, len(months), _MONTHS_PER_CHAIN):
         chain = months[first : first + _MONTHS_PER_CHAIN]
-        for step, month in enumerate(chain):
-            ratings = _rate_month(graph, ratings, month, step, k_factor)
-        stored = materialize(ratings)
-        ratings = stored.selectExpr("node", "rating")
-        noted = ", ".join(
-            f"date_from_unix_date({month}), matches_{step}, rating_{step}"
-            for step, month in enumerate(chain)
-        )
-        per_month = f"stack({len(chain)}, {noted}) AS (month_start, matches, rating)"
-        history.append(stored.selectExpr("node AS team_id", per_month).where("matches > 0"))
-    return union_all(history)
+        ratings = ratings.selectExpr("node", "rating", "CAST(array() AS array<double>) AS trail")
+        for month in chain:
+            ratings = _rate_month(graph.attach(ratings, f"month = '{month}'", "left"), k_factor)
+        ratings = materialize(ratings)
+        by_month = ", ".join(f"'{month}', trail[{step}]" for step, month in enumerate(chain))
+        rated.append(ratings.selectExpr("node", f"explode(map({by_month})) AS (month, rating)"))
+
+    played = aggregate(graph.edges, ["node", "month"], "sum(matches) AS matches")
+    return played.join(union_all(rated), ["node", "month"]).selectExpr(
+        "node AS team_id", "date(month) AS month_start", "matches", "rating"
+    )
 
 
-def _rate_month(graph: Graph, ratings: DataFrame, month: int, step: int, k_factor: float) -> DataFrame:
-    """Update ``rating`` by one month, and note the outcome as ``matches_<step>`` and ``rating_<step>``.
+def _rate_month(pairings: DataFrame, k_factor: float) -> DataFrame:
+    """Each team's ``rating`` after a month's pairings, which is also appended to its ``trail``.
 
     The two rows of a pairing meet in a window and read each other's rating. A team without a match
     is alone in its window and passes through unchanged.
     """
-    pairing = "OVER (PARTITION BY least(node, neighbour), greatest(node, neighbour))"
-    lead_of_opponent = f"sum(rating) {pairing} - 2 * rating"
-    surprise = f"earned - matches / (1 + pow(10, ({lead_of_opponent}) / 400)) AS surprise"
-    rating = f"max(rating) + {k_factor:f}D * coalesce(sum(surprise), 0)"
+    both = "sum(rating) OVER (PARTITION BY least(node, neighbour), greatest(node, neighbour))"
+    surprise = f"earned - matches / (1 + pow(10, ({both} - 2 * rating) / 400)) AS surprise"
+    rating = f"first(rating) + {k_factor!r}D * coalesce(sum(surprise), 0)"
     return aggregate(
-        graph.attach(ratings, f"month = {month}", "left").selectExpr("*", surprise),
+        pairings.selectExpr("node", "rating", "trail", surprise),
         ["node"],
         f"{rating} AS rating",
-        *(f"max({note}) AS {note}" for note in ratings.columns if note not in ("node", "rating")),
-        f"sum(matches) AS matches_{step}",
-        f"{rating} AS rating_{step}",
+        f"array_append(first(trail), {rating}) AS trail",
     )
 
 
@@ -92,7 +85,7 @@ def power_scores(entities: Entities, damping: float = 0.85, tolerance: float = 0
     pairings = materialize(
         aggregate(
             sides,
-            ["team_id AS node", "opponent_id AS neighbour"],
+            _ENDS,
             "count_if(team_score > opponent_score) AS won",
             "count_if(team_score < opponent_score) AS lost",
         )
@@ -106,8 +99,11 @@ def power_scores(entities: Entities, damping: float = 0.85, tolerance: float = 0
         )
     )
 
-    scores = graph.edges.where("node = neighbour").selectExpr("node", "1D AS score")
-    while True:
+    scores = graph.nodes().selectExpr("node", "1D AS score")
+    settled = tolerance * (1 - damping)
+    # The summed error starts below 2 per team and shrinks by ``damping`` with every step.
+    enough_steps = math.ceil(math.log(settled / (2 * graph.size + 1), damping))
+    for _ in range(0, enough_steps, _POWER_STEPS_PER_CHAIN):
         for _ in range(_POWER_STEPS_PER_CHAIN):
             scores = aggregate(
                 graph.attach(scores),
@@ -116,7 +112,7 @@ def power_scores(entities: Entities, damping: float = 0.85, tolerance: float = 0
                 "max(score) FILTER (WHERE node = neighbour) AS last_score",
             )
         scores = materialize(scores)
-        if scores.where(f"abs(score - last_score) > {tolerance * (1 - damping)!r}D").isEmpty():
+        if scores.where(f"abs(score - last_score) > {settled!r}D").isEmpty():
             break
     return records.join(scores, "node").selectExpr(
         "node AS team_id", "wins", "losses", "score AS power_score"

@@ -91,11 +91,9 @@ def table_by_matchday(entities: Entities) -> DataFrame:
         .selectExpr("*", "struct(match_stage, match_group) AS section", "match_matchday AS matchday")
     )
     table = [*EDITION, "section"]
-    team_days = aggregate(sides, [*table, "team_id", "matchday"], *SIDE_RECORD)
-    team_days = materialize(team_days)
-    grid = team_days.selectExpr(*table, "team_id").distinct().join(
-        team_days.selectExpr(*table, "matchday").distinct(), table
-    )
+    team_days = materialize(aggregate(sides, [*table, "team_id", "matchday"], *SIDE_RECORD))
+    teams = team_days.selectExpr(*table, "team_id").distinct()
+    grid = teams.join(team_days.selectExpr(*table, "matchday").distinct(), table)
     figures = {
         "played": "played",
         "points": RECORD_POINTS,
@@ -103,15 +101,17 @@ def table_by_matchday(entities: Entities) -> DataFrame:
         "goals_for": "goals_for",
     }
     so_far = f"OVER (PARTITION BY {', '.join(table)}, team_id ORDER BY matchday)"
-    totals = grid.join(team_days, [*table, "team_id", "matchday"], "left").selectExpr(
-        *table,
-        "matchday",
-        "team_id",
-        *(f"coalesce(sum({value}) {so_far}, 0) AS {name}" for name, value in figures.items()),
-    )
-    placed = with_rank(
-        totals, [*table, "matchday"], "-points", "points DESC, goal_difference DESC", "place"
+    totals = (
+        grid.unionByName(team_days, allowMissingColumns=True)
+        .selectExpr(
+            *grid.columns,
+            "played IS NULL AS is_grid_row",
+            *(f"coalesce(sum({value}) {so_far}, 0) AS {name}" for name, value in figures.items()),
+        )
+        .where("is_grid_row")
     )
+    order = {"points": "DESC", "goal_difference": "DESC"}
+    placed = with_rank(materialize(totals), [*table, "matchday"], "-points", order, "place")
     return placed.selectExpr(
         *EDITION, "section.*", "matchday", "team_id", *figures, "int(place) AS place"
     )

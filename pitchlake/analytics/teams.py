@@ -11,6 +11,11 @@ from pitchlake.operators.sides import SCORE_COLUMNS, TEAM_COLUMNS, played_sides,
 from pitchlake.operators.skew import with_rank
 from pitchlake.relational import aggregate, join_nulls_equal
 
+# Slices a team's matches by day. Undated ones follow in ranges of their id, those without id last.
+_DAY_OR_ID_RANGE = (
+    f"coalesce(unix_date(date(match_datetime)), {2**60} + shiftright(match_id, 16), {2**61})"
+)
+
 
 def team_results_by_season(entities: Entities) -> DataFrame:
     """Each team's wins, draws, losses and goals per competition and season."""
@@ -39,7 +44,7 @@ def goals_by_team(entities: Entities) -> DataFrame:
 
 def team_match_history(entities: Entities) -> DataFrame:
     """Every team's matches, played or not, numbered by kick-off and then match id, nulls last."""
-    matches = entities.rows(
+    matches = entities.reusable(
         "int_matches",
         "match_id",
         "competition_id",
@@ -51,8 +56,8 @@ def team_match_history(entities: Entities) -> DataFrame:
     numbered = with_rank(
         team_sides(matches),
         by=["team_id"],
-        slice_by=f"coalesce(unix_date(match_date), {2**31 - 1})",
-        order="match_datetime NULLS LAST, match_id NULLS LAST",
+        slice_by=_DAY_OR_ID_RANGE,
+        order={"match_datetime": "NULLS LAST", "match_id": "NULLS LAST"},
         name="match_number",
     )
     names = label_table(entities, "int_teams", "team_name").toDF("opponent_id", "opponent_name")

@@ -25,6 +25,12 @@ SIDE_RESULT = """CASE
     ELSE 'Unknown'
 END"""
 
+SIDE_POINTS = f"""CASE
+    WHEN team_score > opponent_score THEN {POINTS_PER_WIN}
+    WHEN team_score = opponent_score THEN {POINTS_PER_DRAW}
+    WHEN team_score < opponent_score THEN 0
+END"""
+
 # The aggregates that sum up a group of played sides.
 SIDE_RECORD = (
     "count(*) AS played",

@@ -17,7 +17,7 @@ from pitchlake.functions.scores import PLAYED
 from pitchlake.operators.entities import Entities
 from pitchlake.operators.sides import SCORE_COLUMNS, TEAM_COLUMNS
 from pitchlake.relational import aggregate, literal_rows
-from pitchlake.runtime import cached, materialize
+from pitchlake.runtime import cached
 from pitchlake.sources.store import TableStore
 
 TEAM_RECORDS = "model/team_records"
@@ -42,7 +42,7 @@ def predict_outcomes(entities: Entities, output_dir: str, cutoff: date = DEFAULT
     Publishes the model, the ``predictions`` made with it as saved, and ``metrics``: the log loss on
     the later matches that were played, beside that of always giving the training shares.
     """
-    fixtures = materialize(_fixtures(entities))
+    fixtures = _fixtures(entities)
     store = TableStore(fixtures.sparkSession, output_dir)
     train(fixtures.where(f"match_date < DATE '{cutoff}' AND outcome IS NOT NULL"), cutoff, store)
     later = fixtures.where(f"match_date >= DATE '{cutoff}'")
@@ -106,7 +106,7 @@ def _fixtures(entities: Entities) -> DataFrame:
         WHEN home_team_score < away_team_score THEN 'AWAY_TEAM'
         ELSE 'DRAW'
     END"""
-    matches = entities.rows("int_matches", "match_id", "match_date", *TEAM_COLUMNS, *SCORE_COLUMNS)
+    matches = entities.reusable("int_matches", "match_id", "match_date", *TEAM_COLUMNS, *SCORE_COLUMNS)
     return matches.dropna(subset=["match_date", *TEAM_COLUMNS]).selectExpr("*", f"{outcome} AS outcome")
 
 

@@ -40,7 +40,7 @@ def _undirected(links: DataFrame) -> Graph:
 
 
 def _spread_labels(graph: Graph) -> DataFrame:
-    labels = graph.edges.where("node = neighbour").selectExpr("node", "node AS label")
+    labels = graph.nodes().selectExpr("node", "node AS label")
     for _ in range(_HOPS_PER_PASS):
         labels = aggregate(
             graph.attach(labels), ["neighbour AS node"], "min_by(label, xxhash64(label)) AS label"

@@ -25,6 +25,10 @@ REJECT_REASONS = {
     "invalid_json": f"raw_data IS NOT NULL AND NOT {is_valid_json('raw_data')}",
 }
 
+# Conditions on a delivery that has been given its ``reasons``.
+ACCEPTED = "size(reasons) = 0"
+REJECTED = "size(reasons) > 0"
+
 
 def with_reject_reasons(deliveries: DataFrame) -> DataFrame:
     """Add ``reasons``: everything that keeps a delivery out of staging, empty if nothing does."""
@@ -41,7 +45,7 @@ def loadable(deliveries: DataFrame, resource: str | None = None) -> DataFrame:
 
 def rejected(deliveries: DataFrame) -> DataFrame:
     """Every delivery that is not loadable, once, with its ``reasons``."""
-    refused = with_reject_reasons(deliveries).where("size(reasons) > 0")
+    refused = with_reject_reasons(deliveries).where(REJECTED)
     return refused.dropDuplicates(["object_id"])
 
 
@@ -51,7 +55,7 @@ def settle_deliveries(deliveries: DataFrame) -> DataFrame:
     Arrival decides, not ``landed_at``: an old version that arrives late replaces a newer one. Both
     kinds of row come from one pass, so each payload is validated once.
     """
-    by = [*DOCUMENT_KEY, "if(size(reasons) > 0, object_id, NULL)"]
+    by = [*DOCUMENT_KEY, f"if({REJECTED}, object_id, NULL)"]
     return latest(with_reject_reasons(deliveries), by, order=["object_id"])
 
 

@@ -56,8 +56,20 @@ class Listing:
 
 
 def flatten(documents: DataFrame, listing: Listing, keep: Sequence[str] = ()) -> DataFrame:
-    """The typed rows of ``listing``, after the columns ``keep`` of the document they are from."""
-    return flatten_text(documents, listing, keep).selectExpr(*keep, *listing.conversions())
+    """The typed rows of ``listing``, after the columns ``keep`` of the document they are from.
+
+    ``documents`` has either ``raw_data`` or the ``document`` that :func:`parse_for` makes of it.
+    """
+    rows, texts = _unnest(documents, listing, keep)
+    typed = (f"CAST({texts[name]} AS {field.type}) AS {name}" for name, field in listing.fields.items())
+    return rows.selectExpr(*keep, *typed)
+
+
+def flatten_text(documents: DataFrame, listing: Listing, keep: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`flatten` without converting, plus the innermost array index ``element_index``."""
+    rows, texts = _unnest(documents, listing, keep)
+    index = ["element_index"] if listing.grain else []
+    return rows.selectExpr(*keep, *(f"{text} AS {name}" for name, text in texts.items()), *index)
 
 
 def flatten_leniently(documents: DataFrame, listing: Listing, keep: Sequence[str] = ()) -> DataFrame:
@@ -69,23 +81,10 @@ def flatten_leniently(documents: DataFrame, listing: Listing, keep: Sequence[str
     )
 
 
-def flatten_text(documents: DataFrame, listing: Listing, keep: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`flatten` without converting, plus the innermost array index ``element_index``."""
-    rows = parse(documents, listing.fields.values(), keep, arrays=[listing.grain])
-    node, carried = "document", list(keep)
-    paths = {name: field.path for name, field in listing.fields.items()}
-    for array in filter(None, listing.grain.removesuffix("[]").split("[].")):
-        inside = f"{array}[]."
-        around = {name: path for name, path in paths.items() if not path.startswith(inside)}
-        elements = f"{node}.{_quoted(array)} AS elements"
-        rows = rows.selectExpr(*carried, *_columns(node, around), elements)
-        node, carried = "element", [*carried, *around]
-        paths = {name: paths[name].removeprefix(inside) for name in paths if name not in around}
-        # With a plain explode, Spark adds a filter for empty arrays that evaluates its input again.
-        rows = rows.selectExpr(*carried, "posexplode_outer(elements) AS (element_index, element)")
-        rows = rows.where("element_index IS NOT NULL")
-    index = ["element_index"] if listing.grain else []
-    return rows.selectExpr(*carried, *_columns(node, paths), *index)
+def parse_for(documents: DataFrame, listings: Sequence[Listing], keep: Sequence[str] = ()) -> DataFrame:
+    """Parse everything that ``listings`` read, so that one pass can serve them all."""
+    fields = [field for listing in listings for field in listing.fields.values()]
+    return parse(documents, fields, keep, arrays=[listing.grain for listing in listings])
 
 
 def parse(
@@ -128,11 +127,32 @@ def values_at(document: str, path: str) -> str:
     return values if in_array else f"array({values})"
 
 
-def _columns(node: str, paths: Mapping[str, str]) -> list[str]:
-    return [
-        f"{values_at(node, path)} AS {name}" if "[]" in path else f"{node}.{_quoted(path)} AS {name}"
-        for name, path in paths.items()
-    ]
+def _unnest(
+    documents: DataFrame, listing: Listing, keep: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """One row per element of the grain, and the expression for the text of each field in it."""
+    rows = documents if "document" in documents.columns else parse_for(documents, [listing], keep)
+    node, carried = "document", []
+    paths = {name: field.path for name, field in listing.fields.items()}
+    for array in filter(None, listing.grain.removesuffix("[]").split("[].")):
+        elements = f"{node}.{_quoted(array)}"
+        around = [name for name, path in paths.items() if not path.startswith(f"{array}[].")]
+        if around:
+            # Taken out first, or every element would carry its whole parent along.
+            values = [f"{_text_at(node, paths.pop(name))} AS {name}" for name in around]
+            rows = rows.selectExpr(*keep, *carried, *values, f"{elements} AS elements")
+            elements, carried = "elements", carried + around
+        # With a plain explode, Spark adds a filter for empty arrays that evaluates its input again.
+        exploded = f"posexplode_outer({elements}) AS (element_index, element)"
+        rows = rows.selectExpr(*keep, *carried, exploded).where("element_index IS NOT NULL")
+        node = "element"
+        paths = {name: path.removeprefix(f"{array}[].") for name, path in paths.items()}
+    texts = {name: _text_at(node, paths[name]) if name in paths else name for name in listing.fields}
+    return rows, texts
+
+
+def _text_at(node: str, path: str) -> str:
+    return values_at(node, path) if "[]" in path else f"{node}.{_quoted(path)}"
 
 
 def _members(paths: Sequence[str]) -> str:

@@ -7,11 +7,13 @@ can report them.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.operators.documents import Listing, flatten
+from pitchlake.operators.documents import Listing, flatten, flatten_text, parse_for
 from pitchlake.operators.listings import (
     HEADERS,
     MATCHES,
@@ -22,9 +24,10 @@ from pitchlake.operators.listings import (
     STANDINGS,
     TEAMS,
 )
-from pitchlake.relational import aggregate
-from pitchlake.runtime import for_each, materialize
-from pitchlake.sources.inputs import Staging
+from pitchlake.operators.skew import lookup_table
+from pitchlake.relational import aggregate, shared, union_all
+from pitchlake.runtime import cached, for_each, materialize, run_together
+from pitchlake.sources.inputs import RESOURCES, Staging
 
 MEMBERSHIP_IDS = ("player_id", "team_id", "season_id", "competition_id")
 
@@ -63,16 +66,21 @@ ENTITY_COLUMNS = {
     "int_standings": tuple(STANDINGS.fields),
 }
 
-# Tables with one row per listed element, repeats included.
-LISTED_ENTITIES = {
-    "int_matches": MATCHES,
-    "int_referees": REFEREES,
-    "int_scorers": SCORERS,
-    "int_standings": STANDINGS,
+# The listings that each table is made of.
+ENTITY_LISTINGS = {
+    "int_competitions": (HEADERS,),
+    "int_seasons": (HEADERS,),
+    "int_teams": (TEAMS,),
+    "int_players": (SQUAD_PLAYERS, SCORING_PLAYERS),
+    "int_player_team_season": (SQUAD_PLAYERS, SCORING_PLAYERS),
+    "int_matches": (MATCHES,),
+    "int_referees": (REFEREES,),
+    "int_scorers": (SCORERS,),
+    "int_standings": (STANDINGS,),
 }
 
-# Tables with the distinct whole rows of one listing.
-DISTINCT_ENTITIES = {"int_competitions": HEADERS, "int_seasons": HEADERS, "int_teams": TEAMS}
+# The tables with one row per listed element, repeats included. The others hold distinct rows.
+LISTED_ENTITIES = ("int_matches", "int_referees", "int_scorers", "int_standings")
 
 # The tables that describe a thing, and the column that is meant to identify it.
 ENTITY_IDS = {
@@ -103,14 +111,13 @@ class Entities(ABC):
     def rows(self, table: str, *columns: str) -> DataFrame:
         """All rows of ``table``, with the given columns or else all of them."""
 
-    def distinct(self, table: str, *columns: str) -> DataFrame:
-        """The different combinations of ``columns`` in ``table``."""
-        return self.rows(table, *columns).distinct()
+    def combinations(self, table: str, *columns: str) -> DataFrame:
+        """Every combination of ``columns`` in ``table`` at least once, for work that ignores repeats."""
+        return self.rows(table, *columns)
 
-    def materialized(self, spark: SparkSession, tables: Iterable[str]) -> Entities:
-        """Compute ``tables`` once, for work that reads them several times."""
-        stored = for_each(spark, tables, lambda table: materialize(self.rows(table)))
-        return StoredEntities(stored.__getitem__)
+    def reusable(self, table: str, *columns: str) -> DataFrame:
+        """Like :meth:`rows`, for work that reads them several times."""
+        return self.rows(table, *columns)
 
 
 class StoredEntities(Entities):
@@ -132,20 +139,26 @@ class ListedEntities(Entities):
     def rows(self, table: str, *columns: str) -> DataFrame:
         columns = columns or ENTITY_COLUMNS[table]
         if table in LISTED_ENTITIES:
-            return self._read(LISTED_ENTITIES[table], columns)
+            return self._listings(table, columns)[0]
         if table == "int_player_team_season":
             return self._memberships().selectExpr(*columns)
-        return self.distinct(table, *ENTITY_COLUMNS[table]).selectExpr(*columns)
+        listings = self._listings(table, ENTITY_COLUMNS[table])
+        whole = players(*listings) if table == "int_players" else listings[0].distinct()
+        return whole.selectExpr(*columns)
 
-    def distinct(self, table: str, *columns: str) -> DataFrame:
-        if table in DISTINCT_ENTITIES:
-            return self._read(DISTINCT_ENTITIES[table], columns).distinct()
+    def combinations(self, table: str, *columns: str) -> DataFrame:
         if table == "int_players" and "player_id" in columns:
-            return players(self._read(SQUAD_PLAYERS, columns), self._read(SCORING_PLAYERS, columns))
-        if table == "int_player_team_season" and set(columns) <= set(MEMBERSHIP_IDS):
-            squads = self._read(SQUAD_PLAYERS, columns)
-            return squads.unionByName(self._read(SCORING_PLAYERS, columns)).distinct()
-        return super().distinct(table, *columns)
+            return players(*self._listings(table, columns))
+        only_ids = table == "int_player_team_season" and set(columns) <= set(MEMBERSHIP_IDS)
+        if only_ids or len(ENTITY_LISTINGS[table]) == 1:
+            return union_all(self._listings(table, columns))
+        return self.rows(table, *columns)
+
+    def reusable(self, table: str, *columns: str) -> DataFrame:
+        return materialize(self.rows(table, *columns))
+
+    def _listings(self, table: str, columns: Sequence[str]) -> list[DataFrame]:
+        return [self._read(listing, columns) for listing in ENTITY_LISTINGS[table]]
 
     def _memberships(self) -> DataFrame:
         scorer_details = ["player_section", "player_position", "player_shirt_number"]
@@ -157,7 +170,44 @@ class ListedEntities(Entities):
 
 def from_documents(staging: Staging) -> Entities:
     """The entity tables of the staged documents."""
-    return ListedEntities(lambda listing, columns: listed(staging(listing.resource), listing, columns))
+
+    @cache
+    def headers() -> DataFrame:
+        # Most plans need both competitions and seasons, which then share one pass.
+        texts = flatten_text(staging(HEADERS.resource), HEADERS).distinct()
+        return shared(texts).selectExpr(*HEADERS.conversions())
+
+    def read(listing: Listing, columns: Sequence[str]) -> DataFrame:
+        if listing is HEADERS:
+            return headers().selectExpr(*columns)
+        return listed(staging(listing.resource), listing, columns)
+
+    return ListedEntities(read)
+
+
+@contextmanager
+def parsed_once(
+    spark: SparkSession, staging: Staging, tables: Iterable[str] = tuple(ENTITY_COLUMNS)
+) -> Iterator[Staging]:
+    """Staging for a block that writes ``tables``: documents that several need are parsed only once."""
+    listings = [listing for table in tables for listing in ENTITY_LISTINGS[table]]
+    with ExitStack() as caches:
+        parsed = {}
+        for resource in RESOURCES:
+            readers = [listing for listing in listings if listing.resource == resource]
+            if len(readers) > 1:
+                documents = parse_for(staging(resource), readers, keep=["source_file"])
+                parsed[resource] = caches.enter_context(cached(documents))
+        run_together(spark, *(documents.count for documents in parsed.values()))
+        yield lambda resource: parsed[resource] if resource in parsed else staging(resource)
+
+
+def materialize_entities(spark: SparkSession, staging: Staging, tables: Collection[str]) -> Entities:
+    """Compute ``tables`` into scratch tables, for work that reads them several times."""
+    with parsed_once(spark, staging, tables) as parsed:
+        entities = from_documents(parsed)
+        stored = for_each(spark, tables, lambda table: materialize(entities.rows(table)))
+    return StoredEntities(stored.__getitem__)
 
 
 def listed(documents: DataFrame, listing: Listing, columns: Sequence[str]) -> DataFrame:
@@ -181,20 +231,17 @@ def select_derived(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def players(squad_players: DataFrame, scoring_players: DataFrame) -> DataFrame:
     """The distinct squad players, plus the distinct scorers whose id is in no squad at all.
 
-    Both sources are read once. The window sees only the different spellings of one id, and each
-    row without an id is a group of its own, since a null id matches nothing.
+    A null id matches nothing, so such a scorer is added. Both sources are read once.
     """
     columns = squad_players.columns
     sightings = squad_players.selectExpr("*", "true AS in_squad").unionByName(
         scoring_players.selectExpr("*", "false AS in_squad")
     )
-    person = f"player_id, if(player_id IS NULL, struct({', '.join(columns)}), NULL)"
-    return (
-        aggregate(sightings, columns, "max(in_squad) AS in_squad")
-        .selectExpr("*", f"max(in_squad) OVER (PARTITION BY {person}) AS id_in_squad")
-        .where("in_squad OR NOT id_in_squad")
-        .selectExpr(*columns)
-    )
+    people = shared(aggregate(sightings, columns, "max(in_squad) AS in_squad"))
+    from_squads = people.where("in_squad")
+    squad_ids = lookup_table(from_squads, ["player_id"], "count(*)")
+    others = people.where("NOT in_squad").join(squad_ids, "player_id", "left_anti")
+    return from_squads.unionByName(others).selectExpr(*columns)
 
 
 def memberships(squad_players: DataFrame, scoring_players: DataFrame) -> DataFrame:

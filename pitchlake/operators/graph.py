@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.relational import aggregate
-from pitchlake.runtime import configure, materialize
+from pitchlake.runtime import configure, materialize, scratch_folder
 
 # A node with more edges than this is a hub, and its edges are spread over several tasks.
 HUB_DEGREE = 100_000
@@ -18,26 +18,34 @@ MAX_HUBS = 100_000
 _MIN_EDGES_PER_TASK = 50_000
 _MAX_EDGES_PER_TASK = 2_000_000
 
-# A chain of many identical steps gains nothing from being planned again after each of them, and its
-# size estimates mean nothing. So the steps have a fixed plan and share their generated code.
+# A chain of identical steps gains nothing from being planned again after each of them, and its size
+# estimates mean nothing. So the steps have a fixed plan, and share one class loader and their code.
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 class Graph:
     """Edges from ``node`` to ``neighbour``, with any other columns, stored for repeated joins.
 
-    ``edges`` belongs to a session of its own whose shuffles are sized for the graph, and so does
-    everything derived from it.
+    :meth:`nodes`, and whatever is derived from it, belongs to a session of its own that is tuned for
+    long chains of joins and sized for the graph. The caller's session is left as it is.
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        session = configure(edges.sparkSession.newSession())
-        self.edges = materialize(edges, into=session)
+        spark = edges.sparkSession
+        self._steps = spark.newSession()
+        for key, value in _STEP_SETTINGS.items():
+            self._steps.conf.set(key, value)
+
+        folder = scratch_folder(spark, "edges")
+        edges.write.parquet(folder)
+        self.edges = spark.read.schema(edges.schema).parquet(folder)
+        self._step_edges = configure(self._steps).read.schema(edges.schema).parquet(folder)
+
         degrees = aggregate(self.edges, ["node"], "count(*) AS degree")
         totals = degrees.selectExpr("coalesce(sum(degree), 0)", "coalesce(max(degree), 0)")
         self.size, max_degree = totals.collect()[0]
@@ -48,11 +56,13 @@ class Graph:
             hubs = degrees.where(f"degree > {limit}")
             self._hubs = materialize(hubs.selectExpr("node", f"ceil(degree / {limit}) AS shards"))
 
-        cores = session.sparkContext.defaultParallelism
-        busy = min(cores, math.ceil(self.size / _MIN_EDGES_PER_TASK))
-        partitions = max(1, busy, math.ceil(self.size / _MAX_EDGES_PER_TASK))
-        for key, value in {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
-            session.conf.set(key, value)
+        busy = min(spark.sparkContext.defaultParallelism, math.ceil(self.size / _MIN_EDGES_PER_TASK))
+        tasks = max(1, busy, math.ceil(self.size / _MAX_EDGES_PER_TASK))
+        self._steps.conf.set("spark.sql.shuffle.partitions", tasks)
+
+    def nodes(self) -> DataFrame:
+        """Every ``node`` that has an edge: the start of a chain of steps."""
+        return self._step_edges.selectExpr("node").distinct()
 
     def attach(self, values: DataFrame, only: str = "true", how: str = "inner") -> DataFrame:
         """Join ``values``, one row per ``node``, to that node's edges for which ``only`` holds.
@@ -60,7 +70,7 @@ class Graph:
         A hub's edges are divided into shards and its value is repeated for each. In a left join, a
         hub may therefore give rows without an edge even though it has edges.
         """
-        edges = self.edges.where(only)
+        edges = self._step_edges.where(only)
         if self._hubs is None:
             return values.hint("shuffle_hash").join(edges, "node", how)
 

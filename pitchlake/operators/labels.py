@@ -36,5 +36,5 @@ def with_season_year(rows: DataFrame, entities: Entities) -> DataFrame:
 def label_table(entities: Entities, table: str, *labels: str) -> DataFrame:
     """One row per id of ``table``, with the least non-null value of each label."""
     id_column = ENTITY_IDS[table]
-    known = entities.distinct(table, id_column, *labels).where(f"{id_column} IS NOT NULL")
+    known = entities.combinations(table, id_column, *labels).where(f"{id_column} IS NOT NULL")
     return lookup_table(known, [id_column], *(f"min({label}) AS {label}" for label in labels))

@@ -7,11 +7,11 @@ per slice. The results are exactly those of the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from pitchlake.relational import aggregate
+from pitchlake.relational import aggregate, join_nulls_equal
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -27,21 +27,25 @@ def lookup_table(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFram
 
 
 def with_rank(
-    rows: DataFrame, by: Sequence[str], slice_by: str, order: str, name: str
+    rows: DataFrame, by: Sequence[str], slice_by: str | None, order: Mapping[str, str], name: str
 ) -> DataFrame:
-    """Add ``name``: 1 plus the number of rows of the group that come strictly before by ``order``.
+    """Add ``name``: 1 plus the number of rows of the group that come strictly before.
 
-    ``slice_by`` must not decrease along ``order`` and must be equal for tied rows. Neither it nor
-    the columns ``by`` may be null.
+    ``order`` maps columns to their direction, such as ``DESC``. Tied rows are counted before the
+    shuffle and ranked once, so columns with few values, such as points, need no ``slice_by``.
+    Otherwise it is an expression over those columns that does not decrease along the order.
+    Neither it nor the columns ``by`` may be null.
     """
-    sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
-    across, inside = _windows(by, order)
-    offsets = aggregate(sliced, [*by, "_slice"], "count(*) AS _rows").selectExpr(
-        *by, "_slice", f"coalesce(sum(_rows) OVER ({across} {EARLIER_ROWS}), 0) AS _offset"
-    )
-    return sliced.join(offsets, [*by, "_slice"]).selectExpr(
-        *rows.columns, f"_offset + rank() OVER ({inside}) AS {name}"
-    )
+    across, inside = _windows(by, ", ".join(f"{column} {way}" for column, way in order.items()))
+    ties = aggregate(rows, [*by, *order], "count(*) AS _rows", f"{slice_by or 0} AS _slice")
+    rank = f"1 + {_rows_before(inside)}"
+    if slice_by:
+        offsets = aggregate(ties, [*by, "_slice"], "sum(_rows) AS _rows").selectExpr(
+            *by, "_slice", f"{_rows_before(across)} AS _offset"
+        )
+        ties, rank = ties.join(offsets, [*by, "_slice"]), f"{rank} + _offset"
+    ranks = ties.selectExpr(*by, *order, f"{rank} AS {name}")
+    return join_nulls_equal(rows, ranks, [*by, *order], "left")
 
 
 def with_neighbours(
@@ -66,7 +70,7 @@ def with_neighbours(
     ).selectExpr(
         *by,
         "_slice",
-        f"coalesce(sum(_rows) OVER ({across} {EARLIER_ROWS}), 0) AS _offset",
+        f"{_rows_before(across)} AS _offset",
         f"lag(_last) OVER ({across}) AS _before",
         f"lead(_first) OVER ({across}) AS _after",
     )
@@ -82,3 +86,7 @@ def _windows(by: Sequence[str], order: str) -> tuple[str, str]:
     """The window over a group's slices, and the one over a slice's rows."""
     group = ", ".join(by)
     return f"PARTITION BY {group} ORDER BY _slice", f"PARTITION BY {group}, _slice ORDER BY {order}"
+
+
+def _rows_before(window: str) -> str:
+    return f"coalesce(sum(_rows) OVER ({window} {EARLIER_ROWS}), 0)"

@@ -64,13 +64,11 @@ def audit_extraction(responses: DataFrame, audit_dir: str) -> DataFrame:
 
 
 def _store_objects(store: TableStore, accepted: DataFrame) -> None:
-    folders = ["resource", "season"]
     objects = accepted.selectExpr(*OBJECT_METADATA, "response_id", "fetched_at", "body AS raw_data")
     if OBJECTS not in store:
-        store.replace(OBJECTS, objects.sortWithinPartitions(*folders, "league"), folders)
+        store.replace(OBJECTS, objects, partition_by=["resource", "season"])
         return
     version = f"struct({', '.join(RESPONSE_ORDER)})"
     stored = store.read(OBJECTS).selectExpr("source_file", f"{version} AS stored")
     later = objects.join(stored, "source_file", "left").where(f"({version} > stored) IS NOT FALSE")
-    later = later.drop("stored").sortWithinPartitions(*folders, "league")
-    store.upsert(OBJECTS, later, ["source_file"])
+    store.upsert(OBJECTS, later.drop("stored"), ["source_file"])

@@ -2,8 +2,8 @@
 
 Every listing is stored with the source file of its rows, so a new version of a document replaces
 exactly the rows of the old one. Four entity tables are such listings. The other five combine rows
-of many documents; for them, only the ids that a changed document names, or used to name, are derived
-again from the stored listings. The result equals a full rebuild.
+of many documents; for them, only the ids whose listed rows changed are derived again from the
+stored listings. The result equals a full rebuild.
 
 Staging, listings and entities share one store and so one commit: they cannot drift apart.
 """
@@ -15,16 +15,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.operators.deliveries import settle_deliveries
+from pitchlake.operators.deliveries import ACCEPTED, settle_deliveries
 from pitchlake.operators.documents import Listing
 from pitchlake.operators.entities import (
     ENTITY_COLUMNS,
+    ENTITY_LISTINGS,
     LISTED_ENTITIES,
     ListedEntities,
     listed,
     select_derived,
 )
-from pitchlake.operators.listings import HEADERS, SCORING_PLAYERS, SQUAD_PLAYERS, TEAMS
 from pitchlake.plans.staging import not_yet_applied, open_staging, stage, staged_in
 from pitchlake.plans.warehouse import stored_name
 from pitchlake.relational import aggregate, join_nulls_equal, row_counts, union_all
@@ -32,50 +32,55 @@ from pitchlake.runtime import for_each, materialize, run_together
 from pitchlake.sources.inputs import Staging
 from pitchlake.sources.store import TableStore
 
-# Per combined table: the ids by which it is derived again, and the listings that it is made of.
+# The tables that combine documents, and the ids by which each is derived again.
 _COMBINED = {
-    "int_competitions": (["competition_id"], [HEADERS]),
-    "int_seasons": (["season_id"], [HEADERS]),
-    "int_teams": (["team_id"], [TEAMS]),
-    "int_players": (["player_id"], [SQUAD_PLAYERS, SCORING_PLAYERS]),
-    "int_player_team_season": (["team_id", "season_id"], [SQUAD_PLAYERS, SCORING_PLAYERS]),
+    "int_competitions": ["competition_id"],
+    "int_seasons": ["season_id"],
+    "int_teams": ["team_id"],
+    "int_players": ["player_id"],
+    "int_player_team_season": ["team_id", "season_id"],
 }
 
 
+class _PerDocument(NamedTuple):
+    """A stored table whose rows each belong to one document."""
+
+    listing: Listing
+    columns: Sequence[str]
+
+    def rows(self, documents: Staging) -> DataFrame:
+        columns = [*self.columns, "source_file"]
+        return listed(documents(self.listing.resource), self.listing, columns)
+
+
 def _listing_name(listing: Listing) -> str:
     return f"listings/{listing.name}"
 
 
-# The tables whose rows each belong to one document, with their listing and columns.
 _PER_DOCUMENT = {
-    **{stored_name(table): (each, ENTITY_COLUMNS[table]) for table, each in LISTED_ENTITIES.items()},
-    **{
-        _listing_name(each): (each, tuple(each.fields))
-        for _, listings in _COMBINED.values()
-        for each in listings
-    },
+    stored_name(table): _PerDocument(ENTITY_LISTINGS[table][0], ENTITY_COLUMNS[table])
+    for table in LISTED_ENTITIES
+} | {
+    _listing_name(listing): _PerDocument(listing, tuple(listing.fields))
+    for table in _COMBINED
+    for listing in ENTITY_LISTINGS[table]
 }
 
 
-class _Change(NamedTuple):
-    """The rows that an upsert put into a table, and those that it took out."""
-
-    added: DataFrame
-    removed: DataFrame
-
-
-def open_entities(spark: SparkSession, output_dir: str, initial: Staging | None = None) -> TableStore:
+def open_entities(spark: SparkSession, folder: str, initial: Staging | None = None) -> TableStore:
     """Open the store. The first time, staging starts from ``initial`` and is parsed in full."""
-    store = open_staging(spark, output_dir, initial)
+    store = open_staging(spark, folder, initial)
     if all(stored_name(table) in store for table in ENTITY_COLUMNS):
         return store
 
-    staging = staged_in(store)
-    for_each(spark, _PER_DOCUMENT, lambda name: store.replace(name, _document_rows(name, staging)))
-    entities = ListedEntities(
-        lambda listing, columns: select_derived(store.read(_listing_name(listing)), columns)
-    )
-    for_each(spark, _COMBINED, lambda table: store.replace(stored_name(table), entities.rows(table)))
+    def list_all(name: str) -> None:
+        store.replace(name, _PER_DOCUMENT[name].rows(staged_in(store)))
+
+    def derive_all(table: str) -> None:
+        store.replace(stored_name(table), _derive(store, table))
+
+    for_each(spark, _PER_DOCUMENT, list_all)
+    for_each(spark, _COMBINED, derive_all)
     store.commit()
     return store
 
@@ -90,59 +95,55 @@ def refresh_entities(store: TableStore, deliveries: DataFrame) -> DataFrame:
     settled = materialize(not_yet_applied(store, settle_deliveries(deliveries)))
 
     def changed(resource: str) -> DataFrame:
-        return settled.where(f"size(reasons) = 0 AND resource = '{resource}'")
+        return settled.where(f"{ACCEPTED} AND resource = '{resource}'")
 
-    def replace_documents(name: str) -> _Change:
-        documents = changed(_PER_DOCUMENT[name][0].resource)
-        return _swap(store, name, documents.selectExpr("source_file"), _document_rows(name, changed))
+    def list_again(name: str) -> DataFrame:
+        table = _PER_DOCUMENT[name]
+        files = changed(table.listing.resource).selectExpr("source_file")
+        return _swap(store, name, files, table.rows(changed))
 
-    _, upserts = run_together(
-        spark, lambda: stage(store, settled), lambda: for_each(spark, _PER_DOCUMENT, replace_documents)
+    _, gains = run_together(
+        spark, lambda: stage(store, settled), lambda: for_each(spark, _PER_DOCUMENT, list_again)
     )
-    changes = for_each(spark, _COMBINED, lambda table: _derive_again(store, table, upserts))
-    store.commit()
-    changes.update({table: upserts[stored_name(table)] for table in LISTED_ENTITIES})
-    return _change_report(sizes, changes)
 
+    def derive_again(table: str) -> DataFrame:
+        listings = (gains[_listing_name(listing)] for listing in ENTITY_LISTINGS[table])
+        ids = union_all(rows.selectExpr(*_COMBINED[table]) for rows in listings)
+        affected = materialize(ids.distinct())
+        return _swap(store, stored_name(table), affected, _derive(store, table, affected))
 
-def _document_rows(name: str, documents: Staging) -> DataFrame:
-    listing, columns = _PER_DOCUMENT[name]
-    return listed(documents(listing.resource), listing, [*columns, "source_file"])
+    changes = for_each(spark, _COMBINED, derive_again)
+    store.commit()
+    return _report(sizes, changes | {name: gains[stored_name(name)] for name in LISTED_ENTITIES})
 
 
-def _derive_again(store: TableStore, table: str, upserts: Mapping[str, _Change]) -> _Change:
-    ids, listings = _COMBINED[table]
-    touched = [upserts[_listing_name(listing)] for listing in listings]
-    named = union_all(rows.selectExpr(*ids) for change in touched for rows in change)
-    affected = materialize(named.distinct())
+def _derive(store: TableStore, table: str, only_ids: DataFrame | None = None) -> DataFrame:
+    """A combined table from the stored listings: all of it, or the rows of ``only_ids``."""
 
-    def affected_rows(listing: Listing, columns: Sequence[str]) -> DataFrame:
+    def read(listing: Listing, columns: Sequence[str]) -> DataFrame:
         rows = store.read(_listing_name(listing))
-        return select_derived(join_nulls_equal(rows, affected, ids, "left_semi"), columns)
+        if only_ids is not None:
+            rows = join_nulls_equal(rows, only_ids, only_ids.columns, "left_semi")
+        return select_derived(rows, columns)
 
-    return _swap(store, stored_name(table), affected, ListedEntities(affected_rows).rows(table))
+    return ListedEntities(read).rows(table)
 
 
-def _swap(store: TableStore, name: str, keys: DataFrame, rows: DataFrame) -> _Change:
-    """Take all rows of ``keys`` out of a table and put ``rows`` in."""
+def _swap(store: TableStore, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Exchange the rows of ``keys``. Returns each row whose copies changed, with their ``gain``."""
     removed = join_nulls_equal(store.read(name), keys, keys.columns, "left_semi")
-    return _Change(store.upsert(name, rows, keys.columns, clear=keys), removed)
-
-
-def _change_report(sizes: DataFrame, changes: Mapping[str, _Change]) -> DataFrame:
-    """Compare the states as bags of rows. Rows that no upsert touched cancel out and are not read."""
-    signed = union_all(
-        rows.selectExpr(
-            f"'{table}' AS table_name",
-            f"array({', '.join(f'string({name})' for name in ENTITY_COLUMNS[table])}) AS content",
-            f"{sign} AS sign",
-        )
-        for table, change in changes.items()
-        for rows, sign in ((change.added, 1), (change.removed, -1))
+    added = store.swap(name, keys, rows)
+    signed = added.selectExpr("*", "1 AS sign").unionByName(removed.selectExpr("*", "-1 AS sign"))
+    content = [column for column in rows.columns if column != "source_file"]
+    return aggregate(signed, content, "sum(sign) AS gain").where("gain != 0")
+
+
+def _report(sizes: DataFrame, changes: Mapping[str, DataFrame]) -> DataFrame:
+    gains = union_all(
+        rows.selectExpr(f"'{table}' AS table_name", "gain") for table, rows in changes.items()
     )
-    balances = aggregate(signed, ["table_name", "content"], "sum(sign) AS gain")
     return aggregate(
-        sizes.unionByName(balances.drop("content"), allowMissingColumns=True),
+        sizes.unionByName(gains, allowMissingColumns=True),
         ["table_name"],
         "sum(row_count) AS rows_before",
         "sum(coalesce(row_count, gain)) AS rows_after",

@@ -9,7 +9,7 @@ from pitchlake.operators.entities import ENTITY_COLUMNS, from_documents
 from pitchlake.operators.history import last_listing_per_match, match_differences
 from pitchlake.operators.marts import star_schema
 from pitchlake.quality.integrity import clean_match_fact, judge_matches
-from pitchlake.runtime import cached, materialize, run_together
+from pitchlake.runtime import materialize, run_together
 from pitchlake.sources.inputs import Staging
 from pitchlake.sources.store import TableStore
 
@@ -47,8 +47,8 @@ def publish_clean_matches(spark: SparkSession, staging: Staging, output_dir: str
     """
     entities = from_documents(staging)
     columns = [*ENTITY_COLUMNS["int_matches"], "source_file"]
-    with cached(entities.rows("int_matches", *columns)) as matches:
-        judged = materialize(judge_matches(matches, star_schema(spark, entities)))
+    matches = entities.reusable("int_matches", *columns)
+    judged = materialize(judge_matches(matches, star_schema(spark, entities)))
 
     store = TableStore(spark, output_dir)
     set_aside = judged.where("verdict != 'published'").selectExpr(*columns, "verdict")

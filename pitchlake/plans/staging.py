@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators.coverage import staged_digests, staged_index
-from pitchlake.operators.deliveries import DOCUMENT_KEY, as_staged, rejected, settle_deliveries
+from pitchlake.operators.deliveries import (
+    ACCEPTED,
+    DOCUMENT_KEY,
+    REJECTED,
+    as_staged,
+    rejected,
+    settle_deliveries,
+)
 from pitchlake.quality.checks import CHECK_ID, findings
 from pitchlake.quality.declared import staging_checks
 from pitchlake.relational import literal_rows
@@ -60,13 +67,13 @@ def upsert_staged(store: TableStore, documents: Mapping[str, DataFrame]) -> None
 
 def stage(store: TableStore, settled: DataFrame) -> None:
     """Route settled deliveries to the staging tables or the quarantine. The caller commits."""
-    accepted = settled.where("size(reasons) = 0")
+    accepted = settled.where(ACCEPTED)
     documents = {name: as_staged(accepted.where(f"resource = '{name}'")) for name in RESOURCES}
     run_together(
         store.spark,
         lambda: upsert_staged(store, documents),
         lambda: record_arrivals(store, accepted),
-        lambda: store.insert_missing(QUARANTINE, settled.where("size(reasons) > 0"), ["object_id"]),
+        lambda: store.insert_missing(QUARANTINE, settled.where(REJECTED), ["object_id"]),
     )
 
 
@@ -81,7 +88,7 @@ def not_yet_applied(store: TableStore, settled: DataFrame) -> DataFrame:
         return settled
     outdated = F.expr(
         "new.resource = applied.resource AND new.source_file = applied.source_file"
-        " AND new.object_id <= applied.object_id AND size(new.reasons) = 0"
+        f" AND new.object_id <= applied.object_id AND {ACCEPTED}"
     )
     return settled.alias("new").join(store.read(ARRIVALS).alias("applied"), outdated, "left_anti")
 
@@ -96,7 +103,7 @@ def load_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
     settled = materialize(settle_deliveries(deliveries))
     stage(store, settled)
     store.commit()
-    loaded = settled.where("size(reasons) = 0").selectExpr(*DOCUMENT_KEY, "true AS loaded")
+    loaded = settled.where(ACCEPTED).selectExpr(*DOCUMENT_KEY, "true AS loaded")
     action = "nvl2(loaded, nvl2(known, 'updated', 'inserted'), 'kept') AS load_action"
     return (
         staged_digests(staged_in(store))

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.operators.entities import ENTITY_COLUMNS, Entities, StoredEntities, from_documents
+from pitchlake.operators.entities import (
+    ENTITY_COLUMNS,
+    Entities,
+    StoredEntities,
+    from_documents,
+    parsed_once,
+)
 from pitchlake.operators.marts import MARTS, Tables, define_table
 from pitchlake.quality.checks import REPORT_SCHEMA, Check, report
 from pitchlake.quality.declared import WAREHOUSE_CHECKS
@@ -71,7 +77,7 @@ def build_warehouse(
         return table not in MARTS or all(status(need) == "passed" for need in MARTS[table].needs)
 
     for step in _BUILD_STEPS:
-        written = _write_tables(store, staging, filter(may_build, step))
+        written = _write_tables(store, staging, list(filter(may_build, step)))
         built.update(written)
         due = [check for check in checks if check.table in written]
         outcomes = report(built.__getitem__, due).collect() if due else []
@@ -123,9 +129,13 @@ def table_sizes(store: TableStore) -> DataFrame:
     )
 
 
-def _write_tables(store: TableStore, staging: Staging, tables: Iterable[str]) -> dict[str, DataFrame]:
-    def write(table: str) -> DataFrame:
-        rows = define_table(store.spark, table, from_documents(staging), warehouse_tables(store))
-        return store.replace(stored_name(table), rows)
+def _write_tables(store: TableStore, staging: Staging, tables: Sequence[str]) -> dict[str, DataFrame]:
+    spark = store.spark
+    with parsed_once(spark, staging, ENTITY_COLUMNS.keys() & tables) as parsed:
+        entities = from_documents(parsed)
+
+        def write(table: str) -> DataFrame:
+            rows = define_table(spark, table, entities, warehouse_tables(store))
+            return store.replace(stored_name(table), rows)
 
-    return for_each(store.spark, tables, write)
+        return for_each(spark, tables, write)

@@ -53,10 +53,10 @@ def orphan_ids(entities: Entities) -> DataFrame:
         uses.where("id IS NOT NULL"), ["table_name", "column_name", "id"], "count(*) AS orphan_rows"
     ).selectExpr("*", "substring_index(column_name, '_', -2) AS parent")
     known = union_all(
-        entities.distinct(table, ENTITY_IDS[table]).unpivot([], None, "parent", "id")
+        entities.combinations(table, ENTITY_IDS[table]).unpivot([], None, "parent", "id")
         for table in _PARENTS
     )
-    return counted.join(known, ["parent", "id"], "left_anti").selectExpr(
+    return counted.join(known.distinct(), ["parent", "id"], "left_anti").selectExpr(
         "table_name", "column_name", "id AS missing_id", "orphan_rows"
     )
 

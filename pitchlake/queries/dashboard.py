@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.analytics import competitions, players, standings, teams
+from pitchlake.operators.entities import materialize_entities
 from pitchlake.plans.dashboard import DASHBOARD_ENTITIES, refresh_dashboard
 from pitchlake.queries.context import destination, read_entities
+from pitchlake.sources.inputs import InputFolder
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +85,5 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish all 14 data sets together from one reading of staging, and report their sizes."""
-    entities = read_entities(spark, data_dir).materialized(spark, DASHBOARD_ENTITIES)
+    entities = materialize_entities(spark, InputFolder(spark, data_dir).staged, DASHBOARD_ENTITIES)
     return refresh_dashboard(spark, entities, destination(spark, output_dir))

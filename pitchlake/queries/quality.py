@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.operators.entities import materialize_entities
 from pitchlake.operators.marts import Tables, entities_behind, star_schema
 from pitchlake.plans.warehouse import CHECK_RESULTS
 from pitchlake.quality import checks, declared, integrity, monitoring, payloads, reconciliation
@@ -16,7 +17,7 @@ from pitchlake.sources.store import publish
 
 def dq_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all 88 warehouse checks, publish the results, and report each as passed or failed."""
-    tables = _parsed_once(spark, data_dir, {check.table for check in declared.WAREHOUSE_CHECKS})
+    tables = _stored_tables(spark, data_dir, {check.table for check in declared.WAREHOUSE_CHECKS})
     results = checks.report(tables, declared.WAREHOUSE_CHECKS)
     return publish(destination(spark, output_dir), CHECK_RESULTS, results)
 
@@ -24,14 +25,14 @@ def dq_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in each of the 62 columns that should have none."""
     due = declared.checks_of_kind("not_null")
-    results = checks.report(_parsed_once(spark, data_dir, {check.table for check in due}), due)
+    results = checks.report(_stored_tables(spark, data_dir, {check.table for check in due}), due)
     return results.selectExpr("table_name", "target AS column_name", "failures AS null_rows")
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated value in the 17 columns that should be unique."""
     due = declared.checks_of_kind("unique")
-    found = checks.findings(_parsed_once(spark, data_dir, {check.table for check in due}), due)
+    found = checks.findings(_stored_tables(spark, data_dir, {check.table for check in due}), due)
     return found.selectExpr(
         "table_name", "target AS column_name", "values[0] AS repeated_value", "occurrences"
     )
@@ -70,7 +71,7 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each fact against its grain, and show how far dimension lookups multiplied it."""
-    return integrity.fact_grains(_parsed_once(spark, data_dir, integrity.FACT_GRAINS))
+    return integrity.fact_grains(_stored_tables(spark, data_dir, integrity.FACT_GRAINS))
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.shape_profile(InputFolder(spark, data_dir).staged)
 
 
-def _parsed_once(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> Tables:
+def _stored_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> Tables:
     """Warehouse tables that share stored entities, where as views each would parse them again."""
-    entities = read_entities(spark, data_dir).materialized(spark, entities_behind(tables))
-    return star_schema(spark, entities)
+    staging = InputFolder(spark, data_dir).staged
+    return star_schema(spark, materialize_entities(spark, staging, entities_behind(tables)))

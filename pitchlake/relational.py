@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +45,23 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def shared(aggregated: DataFrame) -> DataFrame:
+    """The same rows, for a plan that uses them in several places but should compute them once.
+
+    Spark reuses a shuffle only between identical subplans, and pushing each use's own filters and
+    columns down makes them differ. Neither can pass the generator that is added here.
+    """
+    return aggregated.selectExpr("inline(array(struct(*)))")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames with the same column names, keeping repeats."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+    first, *rest = frames
+    if not rest:
+        return first
+    # Halving keeps Spark from analysing an ever longer plan once per frame.
+    middle = len(rest) // 2
+    return union_all([first, *rest[:middle]]).unionByName(union_all(rest[middle:]))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -27,22 +27,35 @@ REQUIRED_SETTINGS = {
 
 # Only speed and memory depend on these, so a value chosen by the user is left alone.
 PREFERRED_SETTINGS = {
-    # JSON compresses about fifteenfold, so even a small file is worth splitting between cores.
-    "spark.sql.files.openCostInBytes": "131072",
+    # JSON compresses about fifteenfold, so even a small input is worth splitting between cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # One row is a whole document; the default batch of 4,096 of them can reach gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of a cached batch by its data, or its sinks write many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The jobs repeat the same stages in many plans; this lets them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Spark's defaults for these suit a cluster. On one machine, two tasks per core are enough.
+_TASK_COUNT_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to ``spark`` and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if _is_local(spark):
+        tasks = str(2 * spark.sparkContext.defaultParallelism)
+        preferred.update(dict.fromkeys(_TASK_COUNT_SETTINGS, tasks))
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -57,7 +70,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         root = tempfile.mkdtemp(prefix="pitchlake-")
         atexit.register(shutil.rmtree, root, ignore_errors=True)
@@ -65,14 +78,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives any executor.
-
-    The table is read back in the session ``into``, by default that of ``rows``.
-    """
-    path = scratch_folder(rows.sparkSession, "rows")
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which outlives any executor."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
-    return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -103,3 +114,7 @@ def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str],
     names = list(names)
     results = run_together(spark, *(lambda name=name: action(name) for name in names))
     return dict(zip(names, results))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -3,6 +3,9 @@
 Plain Parquet offers neither. Here every write goes to a new folder, and a commit record names the
 folders that make up each table. Nothing is overwritten or deleted, so a job that stops before its
 commit has changed nothing and can simply run again.
+
+An upsert writes only the incoming rows, as a change set. Readers filter the replaced keys out of
+the older folders with a broadcast join, so nobody rewrites or shuffles the table for a small batch.
 """
 
 from __future__ import annotations
@@ -14,24 +17,28 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.relational import aggregate, join_nulls_equal, union_all
+from pitchlake.relational import join_nulls_equal, union_all
 from pitchlake.sources.commits import CommitLog
 
-# Readers broadcast the keys that upserts have replaced. Past this size the table is rewritten.
+# The most that readers broadcast. A change that would exceed it rewrites the table instead.
 MAX_CHANGED_KEY_BYTES = 64 * 1024 * 1024
 # Roughly what a key costs in a broadcast hash table on top of its own text.
 KEY_OVERHEAD_BYTES = 48
 # Past this number, the change sets of a table are merged into one.
-MAX_CHANGE_SETS = 8
+MAX_CHANGE_SETS = 4
+
+# A row of a change set adds itself to the table, drops the older rows of its key, or does both.
+_FLAGS = {"_adds": "boolean", "_drops": "boolean"}
 
 
 @dataclass(frozen=True)
 class _Table:
     """A full copy of a table, and the change sets written since, oldest first."""
 
+    name: str
     columns: dict[str, str]
-    base: str
     partition_by: Sequence[str] = ()
+    base: str = ""
     key: Sequence[str] = ()
     changes: Sequence[str] = ()
     changed_key_bytes: int = 0
@@ -49,8 +56,8 @@ class TableStore:
         self.root = str(root).rstrip("/")
         self._log = CommitLog(spark, f"{self.root}/_commits")
         self.version = self._log.latest_number()
-        record = self._log.read(self.version) if self.version else {}
-        self._tables = {name: _Table(**table) for name, table in record.items()}
+        record = self._log.read(self.version) if self.version else {"tables": []}
+        self._tables = {table["name"]: _Table(**table) for table in record["tables"]}
         self._committed = dict(self._tables)
 
     def __contains__(self, name: str) -> bool:
@@ -61,59 +68,41 @@ class TableStore:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that a table now consists of. A replaced table is one plain Parquet folder."""
+        """The folders that make up a table. A replaced table is one plain Parquet folder."""
         table = self._tables[name]
         return [f"{self.root}/{folder}" for folder in (table.base, *table.changes)]
 
     def read(self, name: str) -> DataFrame:
         """The table's present rows. Later writes do not affect the returned DataFrame."""
-        return self._rows(self._tables[name])
+        table = self._tables[name]
+        return self._combine(table, [table.base, *table.changes])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored.
 
-        Later upserts keep the folder layout that ``partition_by`` sets.
+        A partitioned table keeps its layout through later changes. Its files are sorted by the
+        first column, so that a filter on that column skips most of them too.
         """
-        folder = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(dict(rows.dtypes), folder, list(partition_by))
+        self._tables[name] = self._rewritten(_Table(name, dict(rows.dtypes), partition_by), rows)
         return self.read(name)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace the stored rows of every key in ``rows`` and leave the other keys alone.
-
-        A key may have several rows, and null is a key like any other. The keys in ``clear`` lose
-        their stored rows even if ``rows`` has none for them. A missing table is created.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Let ``rows`` replace the stored rows with the same ``key``, and return them as stored.
 
-        Only the incoming rows are written, and they are returned as stored. Readers filter the
-        replaced keys out of the older files with a broadcast join, so nobody shuffles the table.
+        Null is a key like any other. A missing table is created.
         """
         if name not in self:
             return self.replace(name, rows)
+        return self._change(name, rows.selectExpr("*", "true AS _adds", "true AS _drops"), key)
 
-        table = self._tables[name]
-        if table.changes and list(table.key) != list(key):
-            raise ValueError(f"{name} is keyed by {list(table.key)}, not by {list(key)}.")
-        if dict(rows.dtypes) != table.columns:
-            raise ValueError(f"{name} has the columns {table.columns}, not {dict(rows.dtypes)}.")
-
-        change = rows.selectExpr("*", "false AS _cleared")
-        if clear is not None:
-            markers = clear.selectExpr(*key, "true AS _cleared")
-            change = change.unionByName(markers, allowMissingColumns=True)
-        folder = self._write(name, change, table.partition_by)
-        written = self._scan_marked(table, folder)
-        key_bytes = _key_bytes(written, key)
-        if key_bytes:
-            grown = replace(
-                table,
-                key=list(key),
-                changes=[*table.changes, folder],
-                changed_key_bytes=table.changed_key_bytes + key_bytes,
-            )
-            self._tables[name] = self._compacted(name, grown)
-        return _live(written)
+    def swap(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Take out all rows of the distinct ``keys``, put ``rows`` in, and return them as stored.
+
+        This is the upsert for keys that have many rows, or may be left with none.
+        """
+        if name not in self:
+            return self.replace(name, rows)
+        return self._change(name, _change_set(keys, rows), keys.columns)
 
     def insert_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table does not have yet."""
@@ -124,52 +113,73 @@ class TableStore:
     def commit(self) -> None:
         """Publish all writes so far in one step. Without any, nothing happens."""
         if self._tables != self._committed:
-            record = {name: asdict(table) for name, table in sorted(self._tables.items())}
-            self._log.write(self.version + 1, record)
+            tables = [asdict(self._tables[name]) for name in self.names()]
+            self._log.write(self.version + 1, {"tables": tables})
             self.version += 1
             self._committed = dict(self._tables)
 
-    def _compacted(self, name: str, table: _Table) -> _Table:
+    def _change(self, name: str, change: DataFrame, key: Sequence[str]) -> DataFrame:
+        table = self._tables[name]
+        if table.changes and list(table.key) != list(key):
+            raise ValueError(f"{name} is keyed by {list(table.key)}, not by {list(key)}.")
+        if dict(change.dtypes) != table.columns | _FLAGS:
+            raise ValueError(f"{name} has the columns {table.columns}; the change does not fit.")
+
+        folder = self._write(table, change)
+        key_size = f"octet_length(string(struct({', '.join(key)}))) + {KEY_OVERHEAD_BYTES}"
+        sizes = ["count(*)", f"sum(if(_drops, {key_size}, 0))"]
+        rows, key_bytes = self._scan(table, folder).selectExpr(*sizes).collect()[0]
+        if rows:
+            changed = replace(
+                table,
+                key=list(key),
+                changes=[*table.changes, folder],
+                changed_key_bytes=table.changed_key_bytes + key_bytes,
+            )
+            self._tables[name] = self._compacted(changed)
+        return self._combine(table, [folder])
+
+    def _compacted(self, table: _Table) -> _Table:
         if table.changed_key_bytes > MAX_CHANGED_KEY_BYTES:
-            folder = self._write(name, self._rows(table), table.partition_by)
-            return _Table(table.columns, folder, table.partition_by)
+            return self._rewritten(table, self._combine(table, [table.base, *table.changes]))
         if len(table.changes) > MAX_CHANGE_SETS:
-            folder = self._write(name, self._newest(table, table.changes), table.partition_by)
-            key_bytes = _key_bytes(self._scan_marked(table, folder), table.key)
-            return replace(table, changes=[folder], changed_key_bytes=key_bytes)
+            keys = self._dropped_keys(table, table.changes).distinct()
+            merged = _change_set(keys, self._combine(table, table.changes))
+            return replace(table, changes=[self._write(table, merged)])
         return table
 
-    def _rows(self, table: _Table) -> DataFrame:
-        if not table.changes:
-            return self._scan(table.columns, table.base)
-        return _live(self._newest(table, [table.base, *table.changes]))
-
-    def _newest(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        """For every key, its rows in the last of ``folders`` that mentions it."""
-        parts = [
-            self._scan_marked(table, folder).selectExpr("*", f"{number} AS _part")
-            for number, folder in enumerate(folders)
-        ]
-        newest = aggregate(union_all(parts[1:]), table.key, "max(_part) AS _newest_part")
-        if table.changed_key_bytes <= MAX_CHANGED_KEY_BYTES:
-            newest = F.broadcast(newest)
-        return (
-            join_nulls_equal(union_all(parts), newest, table.key, "left")
-            .where("_part = coalesce(_newest_part, 0)")
-            .drop("_part", "_newest_part")
-        )
-
-    def _scan_marked(self, table: _Table, folder: str) -> DataFrame:
-        return self._scan({**table.columns, "_cleared": "boolean"}, folder)
-
-    def _scan(self, columns: dict[str, str], folder: str) -> DataFrame:
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-        return rows.selectExpr(*(f"`{name}`" for name in columns))
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by))
+    def _rewritten(self, table: _Table, rows: DataFrame) -> _Table:
+        return replace(table, base=self._write(table, rows), changes=(), changed_key_bytes=0)
+
+    def _combine(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        """The rows that one of ``folders`` adds and no later one drops."""
+        parts = []
+        for number, folder in enumerate(folders, start=1):
+            rows = self._scan(table, folder)
+            if folder != table.base:
+                rows = rows.where("_adds")
+            if later := folders[number:]:
+                dropped = self._dropped_keys(table, later)
+                if table.changed_key_bytes <= MAX_CHANGED_KEY_BYTES:
+                    dropped = F.broadcast(dropped)
+                rows = join_nulls_equal(rows, dropped, table.key, "left_anti")
+            parts.append(rows.selectExpr(*(f"`{column}`" for column in table.columns)))
+        return union_all(parts)
+
+    def _dropped_keys(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        changes = union_all(self._scan(table, folder) for folder in folders)
+        return changes.where("_drops").selectExpr(*table.key)
+
+    def _scan(self, table: _Table, folder: str) -> DataFrame:
+        columns = table.columns if folder == table.base else table.columns | _FLAGS
+        schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in columns.items())
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+
+    def _write(self, table: _Table, rows: DataFrame) -> str:
+        folder = f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
+        if table.partition_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, next(iter(table.columns)))
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(table.partition_by))
         return folder
 
 
@@ -181,11 +191,7 @@ def publish(root: str, name: str, rows: DataFrame) -> DataFrame:
     return stored
 
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("_cleared IS NOT TRUE").drop("_cleared")
-
-
-def _key_bytes(rows: DataFrame, key: Sequence[str]) -> int:
-    """What the distinct keys of ``rows`` would take up in a broadcast."""
-    size = f"sum(octet_length(string(struct(*))) + {KEY_OVERHEAD_BYTES})"
-    return rows.selectExpr(*key).distinct().selectExpr(size).collect()[0][0] or 0
+def _change_set(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    added = rows.selectExpr("*", "true AS _adds", "false AS _drops")
+    dropped = keys.selectExpr("*", "false AS _adds", "true AS _drops")
+    return added.unionByName(dropped, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from pitchlake.analytics.players import as_doubles, rank_contributors
 from pitchlake.functions.scores import PLAYED, RECORD_POINTS, SIDE_RECORD
-from pitchlake.operators.deliveries import settle_deliveries
+from pitchlake.operators.deliveries import ACCEPTED, settle_deliveries
 from pitchlake.operators.documents import Listing, flatten_leniently
 from pitchlake.operators.labels import EDITION
 from pitchlake.operators.listings import MATCHES, SCORERS
@@ -57,20 +57,21 @@ class LiveRanking:
         """Bring entries and table up to date with one batch of the listing's resource."""
         settled = not_yet_applied(store, settle_deliveries(deliveries))
         before = store.read(ENTRIES) if ENTRIES in store else None
-        with cached(settled.where("size(reasons) = 0")) as documents:
+        with cached(settled.where(ACCEPTED)) as documents:
+            files = documents.selectExpr("source_file")
             entries = flatten_leniently(documents, self.listing, keep=["source_file"])
             added, _ = run_together(
                 store.spark,
-                lambda: store.upsert(ENTRIES, entries, ["source_file"], clear=documents),
+                lambda: store.swap(ENTRIES, files, entries),
                 lambda: record_arrivals(store, documents),
             )
             if before is None:
                 store.replace(self.name, self.summarise(added.dropna(subset=list(EDITION))))
                 return
-            removed = before.join(documents, "source_file", "left_semi")
+            removed = before.join(files, "source_file", "left_semi")
             affected = added.unionByName(removed).selectExpr(*EDITION).distinct()
             current = store.read(ENTRIES).join(affected, list(EDITION), "left_semi")
-            store.upsert(self.name, self.summarise(current), EDITION, clear=affected)
+            store.swap(self.name, affected, self.summarise(current))
 
 
 def _league_table(matches: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def rows(spark):
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_a_sliced_rank_equals_the_plain_one(rows, width):
-    sliced = with_rank(rows, ["g"], f"coalesce(floor(x / {width}), 99)", "x NULLS LAST", "r")
+    sliced = with_rank(rows, ["g"], f"coalesce(floor(x / {width}), 99)", {"x": "NULLS LAST"}, "r")
     plain = rows.selectExpr("*", "rank() OVER (PARTITION BY g ORDER BY x NULLS LAST)")
     assert_same_rows(rows_of(sliced), rows_of(plain))
 

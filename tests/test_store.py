@@ -85,10 +85,13 @@ def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path, monkeypa
     store = TableStore(spark, tmp_path)
     store.replace("t", pairs(spark, *((key, 0) for key in keys)), partition_by=["v"])
     for step in range(1, 8):
-        cleared = {key: [] for key in draw.sample(keys, 2)}
+        cleared = {key: [] for key in draw.sample(keys, step % 2 * 2)}
         written = {key: [step] * draw.randint(1, 2) for key in draw.sample(keys, 2)}
         rows = pairs(spark, *((key, v) for key in written for v in written[key]))
-        store.upsert("t", rows, ["k"], clear=pairs(spark, *((key, 0) for key in cleared)))
+        if cleared:
+            store.swap("t", literal_rows(spark, zip(cleared | written), "k string"), rows)
+        else:
+            store.upsert("t", rows, ["k"])
         store.commit()
         model |= cleared | written
         store = TableStore(spark, tmp_path)

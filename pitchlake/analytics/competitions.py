@@ -58,7 +58,7 @@ def goals_by_matchday(entities: Entities) -> DataFrame:
 
 
 def home_away_split(entities: Entities) -> DataFrame:
-    """The record and win rate of the home sides and of the away sides, per competition and season."""
+    """The record and win rate of the home and of the away sides, per competition and season."""
     sides = both_sides(
         played_matches(entities, *EDITION), team_score=("team_score", "opponent_score")
     )
@@ -94,7 +94,8 @@ def goals_calendar_rollup(entities: Entities) -> DataFrame:
         f"sum(if({at_home}, {MATCH_GOALS}, 0)) AS goals",
         f"count_if({at_home} AND weekday(match_date) >= 5) AS weekend_matches",
     )
-    sums = (F.expr(f"sum({name}) AS {name}") for name in ("played_matches", "goals", "weekend_matches"))
+    additive = ("played_matches", "goals", "weekend_matches")
+    sums = (F.expr(f"sum({name}) AS {name}") for name in additive)
     levels = team_months.rollup(*period).agg(*sums, F.expr("count(DISTINCT team_id) AS teams"))
     level = """CASE
         WHEN month_of_year IS NOT NULL THEN 'month'

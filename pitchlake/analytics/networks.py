@@ -28,7 +28,9 @@ def club_networks(entities: Entities, career_teams: int = CAREER_TEAMS) -> DataF
     links = members.selectExpr("team_id AS node", "first_team AS neighbour")
     nodes = _linked_teams(members, career_teams).withColumnRenamed("team_id", "node")
     teams = materialize(connected_components(nodes, links))
-    networks = lookup_table(teams, ["component"], "min(node) AS network_id", "count(*) AS network_size")
+    networks = lookup_table(
+        teams, ["component"], "min(node) AS network_id", "count(*) AS network_size"
+    )
     return teams.join(networks, "component").selectExpr(
         "node AS team_id", "network_id", "network_size", "linked_teams"
     )
@@ -38,8 +40,8 @@ def _linked_teams(members: DataFrame, career_teams: int) -> DataFrame:
     """Per team: exactly how many other teams share a player with it.
 
     An ordinary player's few teams are matched with each other, which gives at most ``career_teams``
-    rows per membership. The teams of widespread players never are. They are put in circles that have
-    the same widespread players, and a team reaches the whole of every circle that touches its own.
+    rows per membership. The teams of widespread players never are. Those with the same widespread
+    players form a circle, and a team reaches the whole of every circle that touches its own.
     """
     direct = _sharing_a_player(members.where(f"teams BETWEEN 2 AND {career_teams:d}"), "team_id")
     direct = direct.where("team_id != other")

@@ -145,7 +145,9 @@ def squad_turnover(entities: Entities) -> DataFrame:
         .join(earlier.selectExpr("*", "true AS was_here"), [*anywhere, "team_id"], "left")
         .join(lookup_table(earlier, anywhere, "max(true) AS was_listed"), anywhere, "left")
     )
-    counted = aggregate(traced, years.columns, "count(was_here) AS kept", "count(was_listed) AS known")
+    counted = aggregate(
+        traced, years.columns, "count(was_here) AS kept", "count(was_listed) AS known"
+    )
     moves = {
         "stayed": "kept",
         "joined": "players - kept",
@@ -162,9 +164,9 @@ def squad_turnover(entities: Entities) -> DataFrame:
 
 
 def contribution_quantiles(entities: Entities, accuracy: int = 1000) -> DataFrame:
-    """The median, 90th and 99th percentile of goals plus assists per match, by competition and overall.
+    """The 50th, 90th and 99th percentile of goals plus assists per match, by competition and total.
 
-    A percentile's rank is off by at most ``1 / accuracy``. Tasks exchange summaries of bounded size.
+    A rank is off by a share of at most ``1 / accuracy``. Tasks exchange summaries of bounded size.
     """
     scorers = entities.rows("int_scorers", "competition_id", *_COUNTS)
     value = ratio("coalesce(goals, 0) + coalesce(assists, 0)", "played_matches")
@@ -176,7 +178,7 @@ def contribution_quantiles(entities: Entities, accuracy: int = 1000) -> DataFram
             F.expr(f"percentile_approx({value}, array(0.5, 0.9, 0.99), {accuracy:d}) AS at"),
         )
         .selectExpr(
-            "nvl2(competition_id, 'competition', 'total') AS level",
+            "if(competition_id IS NULL, 'total', 'competition') AS level",
             "competition_id",
             "scorer_rows",
             "at[0] AS p50",

@@ -29,11 +29,10 @@ def player_sketches(entities: Entities, precision: int = 14) -> DataFrame:
 
 def estimate_players(sketches: DataFrame) -> DataFrame:
     """Combine any selection of sketches per competition and year, by either alone, and in total."""
-    level = """nvl2(
-        competition_id,
-        nvl2(season_year, 'competition_season', 'competition'),
-        nvl2(season_year, 'season', 'total')
-    )"""
+    level = """CASE
+        WHEN competition_id IS NULL THEN if(season_year IS NULL, 'total', 'season')
+        ELSE if(season_year IS NULL, 'competition', 'competition_season')
+    END"""
     estimates = sketches.cube(*_SELECTION).agg(
         F.expr("sum(memberships) AS memberships"),
         F.expr("hll_sketch_estimate(hll_union_agg(player_sketch)) AS approx_players"),

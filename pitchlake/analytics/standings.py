@@ -88,7 +88,8 @@ def table_by_matchday(entities: Entities) -> DataFrame:
     sides = (
         played_sides(entities, *EDITION, "match_stage", "match_group", "match_matchday")
         .dropna(subset=[*EDITION, "match_matchday", "opponent_id"])
-        .selectExpr("*", "struct(match_stage, match_group) AS section", "match_matchday AS matchday")
+        .withColumnRenamed("match_matchday", "matchday")
+        .selectExpr("*", "struct(match_stage, match_group) AS section")
     )
     table = [*EDITION, "section"]
     team_days = materialize(aggregate(sides, [*table, "team_id", "matchday"], *SIDE_RECORD))

@@ -17,4 +17,5 @@ def date_key(day: str) -> str:
 
 def object_key(league: str = "league", season: str = "season", resource: str = "resource") -> str:
     """Where a document is kept: ``{league}/{season}/{league}_{resource}_{season}.json``."""
-    return f"concat({league}, '/', {season}, '/', {league}, '_', {resource}, '_', {season}, '.json')"
+    file_name = f"concat({league}, '_', {resource}, '_', {season}, '.json')"
+    return f"concat({league}, '/', {season}, '/', {file_name})"

@@ -44,6 +44,11 @@ RECORD_COLUMNS = ("played", "wins", "draws", "losses", "goals_for", "goals_again
 RECORD_POINTS = f"({POINTS_PER_WIN} * wins + {POINTS_PER_DRAW} * draws)"
 
 
+def of_declared_winner(column: str) -> str:
+    """``home_<column>`` or ``away_<column>`` as ``match_result`` says, whatever the scores."""
+    return f"decode(match_result, 'HOME_TEAM', home_{column}, 'AWAY_TEAM', away_{column})"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """An unrounded quotient, null where the denominator is zero or null."""
     return f"try_divide(double({numerator}), double({denominator}))"

@@ -27,8 +27,8 @@ def forecast_goals(
     """Forecast ``target_year`` for the scorers of the year before it.
 
     A ridge regression learns how output carried over between the two years before ``target_year``,
-    and is applied one year later. Publishes the coefficients, the ``forecasts`` and ``metrics``: the
-    root mean squared error, beside that of the best constant and that of repeating the last year.
+    and is applied one year later. Publishes the coefficients, the ``forecasts`` and ``metrics``:
+    the root mean squared error, beside those of the best constant and of repeating the last year.
     """
     players = materialize(_three_years(entities, target_year))
     spark = players.sparkSession
@@ -63,7 +63,8 @@ def _three_years(entities: Entities, target_year: int) -> DataFrame:
     """Per player: the counts of the ``first`` and ``last`` known year, and the ``actual`` ones."""
     years = {"first": target_year - 2, "last": target_year - 1, "actual": target_year}
     within = {role: f"season_year = '{year:d}'" for role, year in years.items()}
-    scorers = with_season_year(entities.rows("int_scorers", "player_id", "season_id", *_FEATURES), entities)
+    scorers = entities.rows("int_scorers", "player_id", "season_id", *_FEATURES)
+    scorers = with_season_year(scorers, entities)
     return aggregate(
         scorers.where(f"player_id IS NOT NULL AND ({' OR '.join(within.values())})"),
         ["player_id"],
@@ -77,10 +78,11 @@ def _three_years(entities: Entities, target_year: int) -> DataFrame:
 
 
 def _fit(players: DataFrame) -> dict[str, float]:
-    """The weights that predict the last year's goals from the first year. Without data: no change."""
+    """The weights that predict the last year's goals from the first. Without data: no change."""
     if players.isEmpty():
         return {"intercept": 0.0, **dict.fromkeys(_FEATURES, 0.0), "goals": 1.0}
-    vectors = VectorAssembler(inputCols=[f"first_{name}" for name in _FEATURES], outputCol="features")
+    features = [f"first_{name}" for name in _FEATURES]
+    vectors = VectorAssembler(inputCols=features, outputCol="features")
     regression = LinearRegression(labelCol="last_goals", regParam=0.01, solver="normal")
     fitted = regression.fit(vectors.transform(players))
     return {"intercept": fitted.intercept, **dict(zip(_FEATURES, map(float, fitted.coefficients)))}

@@ -1,17 +1,19 @@
 """Probabilities of a home win, a draw and an away win.
 
-A team's strength is its goal margin per match, with recent matches weighing more and a few imaginary
-draws pulling it towards zero. A multinomial logistic regression turns the gap between two teams'
-strengths into probabilities, and its intercepts learn the home advantage.
+A team's strength is its goal margin per match. Recent matches weigh more, and a few imaginary draws
+pull it towards zero. A multinomial logistic regression turns the gap between two teams' strengths
+into probabilities, and its intercepts learn the home advantage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from pitchlake.functions.scores import PLAYED
 from pitchlake.operators.entities import Entities
@@ -35,79 +37,115 @@ _IMAGINARY_DRAWS = 6
 _MAX_MARGIN = 4
 _LEAST_PROBABILITY = 1e-6
 
-
-def predict_outcomes(entities: Entities, output_dir: str, cutoff: date = DEFAULT_CUTOFF) -> TableStore:
+_OUTCOME = f"""CASE
+    WHEN {PLAYED} IS NOT TRUE THEN NULL
+    WHEN home_team_score > away_team_score THEN 'HOME_TEAM'
+    WHEN home_team_score < away_team_score THEN 'AWAY_TEAM'
+    ELSE 'DRAW'
+END"""
+
+
+@dataclass(frozen=True)
+class OutcomeModel:
+    """A saved model: every team's weighted record, and one row of coefficients per outcome."""
+
+    team_records: DataFrame
+    coefficients: Mapping[str, Row]
+
+    @classmethod
+    def load(cls, store: TableStore) -> OutcomeModel:
+        """The model that :func:`train` wrote to ``store``."""
+        rows = store.read(COEFFICIENTS).collect()
+        return cls(store.read(TEAM_RECORDS), {row.outcome: row for row in rows})
+
+    def score(self, fixtures: DataFrame) -> DataFrame:
+        """Add ``p_home``, ``p_draw`` and ``p_away``. A new team counts as average."""
+        home, away = (_strength(f"{side}_margin", f"{side}_weight") for side in ("home", "away"))
+        odds = {
+            outcome: f"exp({row.intercept!r}D + {row.slope!r}D * ({home} - {away}))"
+            for outcome, row in self.coefficients.items()
+        }
+        scale = f"{1 - len(odds) * _LEAST_PROBABILITY!r}D / ({' + '.join(odds.values())})"
+        probabilities = (
+            f"{_LEAST_PROBABILITY!r}D + {odds[outcome]} * {scale} AS {column}"
+            for outcome, column in OUTCOMES.items()
+        )
+        known = _with_records(fixtures, self.team_records)
+        return known.selectExpr(*fixtures.columns, *probabilities)
+
+    def evaluate(self, scored: DataFrame) -> DataFrame:
+        """The log loss on the played matches, beside that of always giving the training shares."""
+        seen = {outcome: row.training_matches for outcome, row in self.coefficients.items()}
+        total = sum(seen.values())
+        shares = {outcome: f"try_divide({count}, {total})" for outcome, count in seen.items()}
+        return scored.selectExpr(
+            f"{total}L AS training_matches",
+            "count(outcome) AS held_out_matches",
+            f"{_log_loss(OUTCOMES)} AS log_loss",
+            f"{_log_loss(shares)} AS baseline_log_loss",
+        )
+
+
+def predict_outcomes(
+    entities: Entities, output_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> TableStore:
     """Learn from the matches played before ``cutoff`` and predict all from then on.
 
-    Publishes the model, the ``predictions`` made with it as saved, and ``metrics``: the log loss on
-    the later matches that were played, beside that of always giving the training shares.
+    Publishes the model, the ``predictions`` made with it as saved, and their ``metrics``.
     """
-    fixtures = _fixtures(entities)
-    store = TableStore(fixtures.sparkSession, output_dir)
-    train(fixtures.where(f"match_date < DATE '{cutoff}' AND outcome IS NOT NULL"), cutoff, store)
+    fixtures = (
+        entities.reusable("int_matches", "match_id", "match_date", *TEAM_COLUMNS, *SCORE_COLUMNS)
+        .dropna(subset=["match_date", *TEAM_COLUMNS])
+        .selectExpr("*", f"{_OUTCOME} AS outcome")
+    )
+    earlier = fixtures.where(f"match_date < DATE '{cutoff}' AND outcome IS NOT NULL")
     later = fixtures.where(f"match_date >= DATE '{cutoff}'")
-    scored = score(later.selectExpr("match_id", *TEAM_COLUMNS, "outcome"), store)
-    store.replace(METRICS, _log_losses(store.replace(PREDICTIONS, scored), store))
+
+    store = TableStore(fixtures.sparkSession, output_dir)
+    train(earlier, cutoff, store)
+    model = OutcomeModel.load(store)
+    scored = model.score(later.selectExpr("match_id", *TEAM_COLUMNS, "outcome"))
+    store.replace(METRICS, model.evaluate(store.replace(PREDICTIONS, scored)))
     store.commit()
     return store
 
 
 def train(played: DataFrame, as_of: date, store: TableStore) -> None:
     """Fit the model to ``played`` matches and write it to ``store``."""
-    margin = f"greatest(least(bigint(home_team_score) - away_team_score, {_MAX_MARGIN}), -{_MAX_MARGIN})"
+    lead = "bigint(home_team_score) - away_team_score"
+    margin = f"greatest(least({lead}, {_MAX_MARGIN}), -{_MAX_MARGIN})"
     weight = f"pow(0.5, datediff(DATE '{as_of}', match_date) / {_HALF_LIFE_DAYS})"
     weighted = played.selectExpr("*", f"{weight} AS weight", f"{weight} * {margin} AS margin")
     sides = weighted.selectExpr(
         "weight", "stack(2, home_team_id, margin, away_team_id, -margin) AS (team_id, margin)"
     )
-    records = store.replace(
-        TEAM_RECORDS, aggregate(sides, ["team_id"], "sum(margin) AS margin", "sum(weight) AS weight")
-    )
+    sums = aggregate(sides, ["team_id"], "sum(margin) AS margin", "sum(weight) AS weight")
+    records = store.replace(TEAM_RECORDS, sums)
 
     # A match is taken out of its teams' records, or its own result would leak into its feature.
     home = _strength("home_margin - margin", "home_weight - weight")
     away = _strength("away_margin + margin", "away_weight - weight")
     label = f"double(array_position(array{tuple(OUTCOMES)}, outcome) - 1) AS label"
     examples = _with_records(weighted, records).selectExpr(label, f"{home} - {away} AS gap")
-    # One neutral example per outcome keeps all three possible, however little there is to learn from.
-    neutral = literal_rows(store.spark, [(n, 0) for n in range(3)], "label double, gap double")
+    store.replace(COEFFICIENTS, _fit(examples))
+
+
+def _fit(examples: DataFrame) -> DataFrame:
+    spark = examples.sparkSession
+    # One neutral example per outcome keeps all three possible, however little there is to learn.
+    neutral = [(label, 0) for label in range(len(OUTCOMES))]
+    examples = examples.unionByName(literal_rows(spark, neutral, "label double, gap double"))
     vectors = VectorAssembler(inputCols=["gap"], outputCol="features")
-    with cached(vectors.transform(examples.unionByName(neutral))) as training:
+    with cached(vectors.transform(examples)) as training:
         fitted = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-5).fit(training)
-        seen = dict(aggregate(training, ["label"], "count(*)").collect())
+        seen = dict(aggregate(training, ["label"], "count(*) - 1").collect())
 
     slopes, intercepts = fitted.coefficientMatrix.toArray()[:, 0], fitted.interceptVector
-    coefficients = [
-        (outcome, intercepts[n], slopes[n], seen[n] - 1) for n, outcome in enumerate(OUTCOMES)
-    ]
-    schema = "outcome string, intercept double, slope double, training_matches bigint"
-    store.replace(COEFFICIENTS, literal_rows(store.spark, coefficients, schema))
-
-
-def score(fixtures: DataFrame, store: TableStore) -> DataFrame:
-    """Add ``p_home``, ``p_draw`` and ``p_away`` by the saved model. A new team counts as average."""
-    gap = f"{_strength('home_margin', 'home_weight')} - {_strength('away_margin', 'away_weight')}"
-    odds = {
-        row.outcome: f"exp({row.intercept!r}D + {row.slope!r}D * ({gap}))"
-        for row in store.read(COEFFICIENTS).collect()
-    }
-    scale = f"{1 - len(odds) * _LEAST_PROBABILITY!r}D / ({' + '.join(odds.values())})"
-    probabilities = (
-        f"{_LEAST_PROBABILITY!r}D + {odds[outcome]} * {scale} AS {column}"
-        for outcome, column in OUTCOMES.items()
+    return literal_rows(
+        spark,
+        [(outcome, intercepts[n], slopes[n], seen[n]) for n, outcome in enumerate(OUTCOMES)],
+        "outcome string, intercept double, slope double, training_matches bigint",
     )
-    return _with_records(fixtures, store.read(TEAM_RECORDS)).selectExpr(*fixtures.columns, *probabilities)
-
-
-def _fixtures(entities: Entities) -> DataFrame:
-    outcome = f"""CASE
-        WHEN {PLAYED} IS NOT TRUE THEN NULL
-        WHEN home_team_score > away_team_score THEN 'HOME_TEAM'
-        WHEN home_team_score < away_team_score THEN 'AWAY_TEAM'
-        ELSE 'DRAW'
-    END"""
-    matches = entities.reusable("int_matches", "match_id", "match_date", *TEAM_COLUMNS, *SCORE_COLUMNS)
-    return matches.dropna(subset=["match_date", *TEAM_COLUMNS]).selectExpr("*", f"{outcome} AS outcome")
 
 
 def _with_records(matches: DataFrame, records: DataFrame) -> DataFrame:
@@ -121,17 +159,6 @@ def _strength(margin: str, weight: str) -> str:
     return f"coalesce(({margin}) / ({weight} + {_IMAGINARY_DRAWS}), 0)"
 
 
-def _log_losses(predictions: DataFrame, store: TableStore) -> DataFrame:
-    seen = {row.outcome: row.training_matches for row in store.read(COEFFICIENTS).collect()}
-    shares = {outcome: f"try_divide({count}, {sum(seen.values())})" for outcome, count in seen.items()}
-
-    def log_loss(probabilities: dict[str, str]) -> str:
-        cases = ", ".join(f"'{outcome}', {value}" for outcome, value in probabilities.items())
-        return f"avg(-ln(decode(outcome, {cases})))"
-
-    return predictions.selectExpr(
-        f"{sum(seen.values())}L AS training_matches",
-        "count(outcome) AS held_out_matches",
-        f"{log_loss(OUTCOMES)} AS log_loss",
-        f"{log_loss(shares)} AS baseline_log_loss",
-    )
+def _log_loss(probabilities: Mapping[str, str]) -> str:
+    cases = " ".join(f"WHEN '{outcome}' THEN {value}" for outcome, value in probabilities.items())
+    return f"avg(-ln(CASE outcome {cases} END))"

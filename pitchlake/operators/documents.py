@@ -61,7 +61,9 @@ def flatten(documents: DataFrame, listing: Listing, keep: Sequence[str] = ()) ->
     ``documents`` has either ``raw_data`` or the ``document`` that :func:`parse_for` makes of it.
     """
     rows, texts = _unnest(documents, listing, keep)
-    typed = (f"CAST({texts[name]} AS {field.type}) AS {name}" for name, field in listing.fields.items())
+    typed = (
+        f"CAST({texts[name]} AS {field.type}) AS {name}" for name, field in listing.fields.items()
+    )
     return rows.selectExpr(*keep, *typed)
 
 
@@ -72,8 +74,10 @@ def flatten_text(documents: DataFrame, listing: Listing, keep: Sequence[str] = (
     return rows.selectExpr(*keep, *(f"{text} AS {name}" for name, text in texts.items()), *index)
 
 
-def flatten_leniently(documents: DataFrame, listing: Listing, keep: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`flatten`, but a value that does not convert is null and sets ``unconvertible``."""
+def flatten_leniently(
+    documents: DataFrame, listing: Listing, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`flatten`, but a bad value becomes null and sets the row's ``unconvertible``."""
     attempts = {name: f"try_cast({name} AS {field.type})" for name, field in listing.fields.items()}
     lost = " OR ".join(f"{name} IS NOT NULL AND {cast} IS NULL" for name, cast in attempts.items())
     return flatten_text(documents, listing, keep).selectExpr(
@@ -81,7 +85,9 @@ def flatten_leniently(documents: DataFrame, listing: Listing, keep: Sequence[str
     )
 
 
-def parse_for(documents: DataFrame, listings: Sequence[Listing], keep: Sequence[str] = ()) -> DataFrame:
+def parse_for(
+    documents: DataFrame, listings: Sequence[Listing], keep: Sequence[str] = ()
+) -> DataFrame:
     """Parse everything that ``listings`` read, so that one pass can serve them all."""
     fields = [field for listing in listings for field in listing.fields.values()]
     return parse(documents, fields, keep, arrays=[listing.grain for listing in listings])
@@ -147,7 +153,8 @@ def _unnest(
         rows = rows.selectExpr(*keep, *carried, exploded).where("element_index IS NOT NULL")
         node = "element"
         paths = {name: path.removeprefix(f"{array}[].") for name, path in paths.items()}
-    texts = {name: _text_at(node, paths[name]) if name in paths else name for name in listing.fields}
+    texts = {name: name for name in listing.fields}
+    texts.update((name, _text_at(node, path)) for name, path in paths.items())
     return rows, texts
 
 

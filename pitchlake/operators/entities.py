@@ -13,6 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.functions.scores import of_declared_winner
 from pitchlake.operators.documents import Listing, flatten, flatten_text, parse_for
 from pitchlake.operators.listings import (
     HEADERS,
@@ -94,7 +95,7 @@ ENTITY_IDS = {
 _DERIVED = {
     "match_date": ("date(match_datetime)", ["match_datetime"]),
     "winner_team_id": (
-        "decode(match_result, 'HOME_TEAM', home_team_id, 'AWAY_TEAM', away_team_id)",
+        of_declared_winner("team_id"),
         ["match_result", "home_team_id", "away_team_id"],
     ),
     "player_name": ("concat_ws('', first_name, ' ', last_name)", ["first_name", "last_name"]),
@@ -112,7 +113,7 @@ class Entities(ABC):
         """All rows of ``table``, with the given columns or else all of them."""
 
     def combinations(self, table: str, *columns: str) -> DataFrame:
-        """Every combination of ``columns`` in ``table`` at least once, for work that ignores repeats."""
+        """Every combination of ``columns`` at least once, for work that ignores repeats."""
         return self.rows(table, *columns)
 
     def reusable(self, table: str, *columns: str) -> DataFrame:
@@ -189,7 +190,7 @@ def from_documents(staging: Staging) -> Entities:
 def parsed_once(
     spark: SparkSession, staging: Staging, tables: Iterable[str] = tuple(ENTITY_COLUMNS)
 ) -> Iterator[Staging]:
-    """Staging for a block that writes ``tables``: documents that several need are parsed only once."""
+    """Staging for a block that writes ``tables``. Documents that several need are parsed once."""
     listings = [listing for table in tables for listing in ENTITY_LISTINGS[table]]
     with ExitStack() as caches:
         parsed = {}
@@ -202,7 +203,9 @@ def parsed_once(
         yield lambda resource: parsed[resource] if resource in parsed else staging(resource)
 
 
-def materialize_entities(spark: SparkSession, staging: Staging, tables: Collection[str]) -> Entities:
+def materialize_entities(
+    spark: SparkSession, staging: Staging, tables: Collection[str]
+) -> Entities:
     """Compute ``tables`` into scratch tables, for work that reads them several times."""
     with parsed_once(spark, staging, tables) as parsed:
         entities = from_documents(parsed)
@@ -211,7 +214,7 @@ def materialize_entities(spark: SparkSession, staging: Staging, tables: Collecti
 
 
 def listed(documents: DataFrame, listing: Listing, columns: Sequence[str]) -> DataFrame:
-    """The rows of ``listing``. A column is one of its own, a derived one or one of ``documents``."""
+    """The rows of ``listing``. A column is its own, a derived one or one of ``documents``."""
     needed = []
     for column in columns:
         needed += _DERIVED[column][1] if column in _DERIVED.keys() - listing.fields else [column]
@@ -259,7 +262,13 @@ def memberships(squad_players: DataFrame, scoring_players: DataFrame) -> DataFra
         *MEMBERSHIP_IDS, f"if({complete}, struct(player_position), NULL) AS squad"
     )
     scorer = "struct(player_section, player_position, player_shirt_number)"
-    scorers = scoring_players.selectExpr(*MEMBERSHIP_IDS, f"if({complete}, {scorer}, NULL) AS scorer")
+    scorers = scoring_players.selectExpr(
+        *MEMBERSHIP_IDS, f"if({complete}, {scorer}, NULL) AS scorer"
+    )
+    source = """CASE
+        WHEN squad IS NOT NULL THEN if(scorer IS NULL, 'squad', 'both')
+        WHEN scorer IS NOT NULL THEN 'scorers'
+    END"""
     return (
         aggregate(
             squads.unionByName(scorers, allowMissingColumns=True),
@@ -274,7 +283,6 @@ def memberships(squad_players: DataFrame, scoring_players: DataFrame) -> DataFra
             "scorer.player_section",
             "coalesce(squad.player_position, scorer.player_position) AS player_position",
             "scorer.player_shirt_number",
-            "nvl2(squad, nvl2(scorer, 'both', 'squad'), nvl2(scorer, 'scorers', NULL))"
-            " AS relationship_source",
+            f"{source} AS relationship_source",
         )
     )

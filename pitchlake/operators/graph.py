@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.relational import aggregate
-from pitchlake.runtime import configure, materialize, scratch_folder
+from pitchlake.runtime import configure, materialize, write_scratch
 
 # A node with more edges than this is a hub, and its edges are spread over several tasks.
 HUB_DEGREE = 100_000
@@ -31,8 +31,8 @@ _STEP_SETTINGS = {
 class Graph:
     """Edges from ``node`` to ``neighbour``, with any other columns, stored for repeated joins.
 
-    :meth:`nodes`, and whatever is derived from it, belongs to a session of its own that is tuned for
-    long chains of joins and sized for the graph. The caller's session is left as it is.
+    :meth:`nodes`, and whatever is derived from it, belongs to a session of its own that is tuned
+    for long chains of joins and sized for the graph. The caller's session is left as it is.
     """
 
     def __init__(self, edges: DataFrame) -> None:
@@ -41,8 +41,7 @@ class Graph:
         for key, value in _STEP_SETTINGS.items():
             self._steps.conf.set(key, value)
 
-        folder = scratch_folder(spark, "edges")
-        edges.write.parquet(folder)
+        folder = write_scratch(edges)
         self.edges = spark.read.schema(edges.schema).parquet(folder)
         self._step_edges = configure(self._steps).read.schema(edges.schema).parquet(folder)
 
@@ -56,7 +55,8 @@ class Graph:
             hubs = degrees.where(f"degree > {limit}")
             self._hubs = materialize(hubs.selectExpr("node", f"ceil(degree / {limit}) AS shards"))
 
-        busy = min(spark.sparkContext.defaultParallelism, math.ceil(self.size / _MIN_EDGES_PER_TASK))
+        cores = spark.sparkContext.defaultParallelism
+        busy = min(cores, math.ceil(self.size / _MIN_EDGES_PER_TASK))
         tasks = max(1, busy, math.ceil(self.size / _MAX_EDGES_PER_TASK))
         self._steps.conf.set("spark.sql.shuffle.partitions", tasks)
 

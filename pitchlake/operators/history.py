@@ -47,10 +47,11 @@ def last_listing_per_match(documents: DataFrame, order: Sequence[str]) -> DataFr
 def match_differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The ``incoming`` matches that are new or unlike the stored ones, with a ``merge_action``."""
     row = f"struct({', '.join(MERGED_MATCH.fields)})"
+    action = "if(stored IS NULL, 'inserted', 'updated') AS merge_action"
     return (
         incoming.join(stored.selectExpr("match_id", f"{row} AS stored"), "match_id", "left")
         .where(f"NOT stored <=> {row}")
-        .selectExpr(*MERGED_MATCH.fields, "nvl2(stored, 'updated', 'inserted') AS merge_action")
+        .selectExpr(*MERGED_MATCH.fields, action)
     )
 
 
@@ -79,7 +80,8 @@ def match_changes(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
         .where("match_id IS NOT NULL")
         .selectExpr("source_file", "object_id", "element_index", *watched.conversions())
     )
-    roles = join_nulls_equal(listings, successors, ["source_file", "object_id"], "inner").selectExpr(
+    followed = join_nulls_equal(listings, successors, ["source_file", "object_id"], "inner")
+    roles = followed.selectExpr(
         "source_file",
         "match_id",
         "element_index",
@@ -92,11 +94,12 @@ def match_changes(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
         "max_by(state, element_index) FILTER (WHERE NOT is_new) AS old",
         "max_by(state, element_index) FILTER (WHERE is_new) AS new",
     )
+    kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'modified' END"
     return compared.where("NOT old <=> new").selectExpr(
         "object_id",
         "match_id",
         "source_file",
-        "nvl2(old, nvl2(new, 'modified', 'removed'), 'added') AS change_type",
+        f"{kind} AS change_type",
         *(
             f"{side}.{column} AS {side}_{name}"
             for name, column in _WATCHED.items()

@@ -94,7 +94,7 @@ def bridge_player_team_season(
     keyed = _with_keys(
         memberships, competition=competitions, season=seasons, team=teams, player=players
     )
-    known_season_id = "nvl2(season_key, season_id, NULL)"
+    known_season_id = "if(season_key IS NULL, NULL, season_id)"
     key = surrogate_key("player_key", "team_key", known_season_id, "competition_key")
     return keyed.selectExpr(
         f"{key} AS player_team_season_key",
@@ -137,7 +137,9 @@ def fct_scorers(
     players: DataFrame,
 ) -> DataFrame:
     """Scorer counts, with goals plus assists per match under the name that reports read."""
-    keyed = _with_keys(scorers, competition=competitions, season=seasons, team=teams, player=players)
+    keyed = _with_keys(
+        scorers, competition=competitions, season=seasons, team=teams, player=players
+    )
     per_match = ratio("coalesce(goals, 0) + coalesce(assists, 0)", "played_matches")
     return keyed.selectExpr(
         "player_key",

@@ -55,7 +55,7 @@ def triage(responses: DataFrame) -> DataFrame:
 
 
 def with_object_metadata(responses: DataFrame) -> DataFrame:
-    """Add where a response belongs: ``league``, ``resource``, ``season``, ``bucket``, ``source_file``.
+    """Add each response's ``league``, ``resource``, ``season``, ``bucket`` and ``source_file``.
 
     The season is the year of the run's date. A topic that is not ``prefix/league/resource`` gives
     no league, resource or source file.
@@ -81,14 +81,18 @@ def settle_responses(responses: DataFrame) -> DataFrame:
     reason = "CASE WHEN outcome != 'ok' THEN outcome WHEN source_file IS NULL THEN 'bad_topic' END"
     return latest(
         judged.selectExpr("* EXCEPT (outcome)", f"{reason} AS reason"),
-        by=["source_file", "nvl2(reason, response_id, NULL)"],
+        by=["source_file", "if(reason IS NULL, NULL, response_id)"],
         order=RESPONSE_ORDER,
     )
 
 
 def extraction_summary(responses: DataFrame) -> DataFrame:
     """Per run and topic: how often it was tried, what went wrong on the way and how it ended."""
-    state = f"CASE WHEN {SUCCEEDED} THEN 'succeeded' WHEN {RETRYABLE} THEN 'exhausted' ELSE 'failed' END"
+    state = f"""CASE
+        WHEN {SUCCEEDED} THEN 'succeeded'
+        WHEN {RETRYABLE} THEN 'exhausted'
+        ELSE 'failed'
+    END"""
     # Bodies are reduced to a verdict and a size before copies are dropped, so none is shuffled.
     attempts = responses.selectExpr(
         "run_id",

@@ -24,7 +24,7 @@ OBJECT_METADATA = ("source_file", "bucket", "resource", "league", "season")
 
 
 def land_responses(responses: DataFrame, bronze_dir: str) -> TableStore:
-    """Store the good responses as ``objects``, and the others, with a reason, as ``refused_responses``.
+    """Store good responses as ``objects``, and the others with a reason as ``refused_responses``.
 
     An object is replaced only by a later response, so the log may be loaded in any pieces, in any
     order and more than once. Objects lie in a folder per resource and season, sorted by league.
@@ -69,6 +69,7 @@ def _store_objects(store: TableStore, accepted: DataFrame) -> None:
         store.replace(OBJECTS, objects, partition_by=["resource", "season"])
         return
     version = f"struct({', '.join(RESPONSE_ORDER)})"
-    stored = store.read(OBJECTS).selectExpr("source_file", f"{version} AS stored")
+    stored = store.lookup(OBJECTS, objects.selectExpr("source_file"))
+    stored = stored.selectExpr("source_file", f"{version} AS stored")
     later = objects.join(stored, "source_file", "left").where(f"({version} > stored) IS NOT FALSE")
     store.upsert(OBJECTS, later.drop("stored"), ["source_file"])

@@ -37,7 +37,11 @@ def refresh_dashboard(spark: SparkSession, entities: Entities, dashboard_dir: st
     ``entities`` is read many times and should be stored. Returns the size of each data set.
     """
     store = TableStore(spark, dashboard_dir)
-    written = for_each(spark, DATA_SETS, lambda name: store.replace(name, DATA_SETS[name](entities)))
+
+    def write(name: str) -> DataFrame:
+        return store.replace(name, DATA_SETS[name](entities))
+
+    written = for_each(spark, DATA_SETS, write)
     store.commit()
     return row_counts(written).selectExpr(
         "split_part(table_name, '/', 2) AS dataset",

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.operators.deliveries import ACCEPTED, settle_deliveries
+from pitchlake.operators.deliveries import ACCEPTED, DOCUMENT_KEY
 from pitchlake.operators.documents import Listing
 from pitchlake.operators.entities import (
     ENTITY_COLUMNS,
@@ -25,7 +25,7 @@ from pitchlake.operators.entities import (
     listed,
     select_derived,
 )
-from pitchlake.plans.staging import not_yet_applied, open_staging, stage, staged_in
+from pitchlake.plans.staging import new_deliveries, open_staging, stage, staged_in
 from pitchlake.plans.warehouse import stored_name
 from pitchlake.relational import aggregate, join_nulls_equal, row_counts, union_all
 from pitchlake.runtime import for_each, materialize, run_together
@@ -92,19 +92,12 @@ def refresh_entities(store: TableStore, deliveries: DataFrame) -> DataFrame:
     """
     spark = store.spark
     sizes = row_counts({table: store.read(stored_name(table)) for table in ENTITY_COLUMNS})
-    settled = materialize(not_yet_applied(store, settle_deliveries(deliveries)))
-
-    def changed(resource: str) -> DataFrame:
-        return settled.where(f"{ACCEPTED} AND resource = '{resource}'")
-
-    def list_again(name: str) -> DataFrame:
-        table = _PER_DOCUMENT[name]
-        files = changed(table.listing.resource).selectExpr("source_file")
-        return _swap(store, name, files, table.rows(changed))
-
-    _, gains = run_together(
-        spark, lambda: stage(store, settled), lambda: for_each(spark, _PER_DOCUMENT, list_again)
-    )
+    with new_deliveries(store, deliveries) as settled:
+        _, gains = run_together(
+            spark,
+            lambda: stage(store, settled),
+            lambda: _list_again(store, settled.where(ACCEPTED)),
+        )
 
     def derive_again(table: str) -> DataFrame:
         listings = (gains[_listing_name(listing)] for listing in ENTITY_LISTINGS[table])
@@ -117,6 +110,21 @@ def refresh_entities(store: TableStore, deliveries: DataFrame) -> DataFrame:
     return _report(sizes, changes | {name: gains[stored_name(name)] for name in LISTED_ENTITIES})
 
 
+def _list_again(store: TableStore, documents: DataFrame) -> dict[str, DataFrame]:
+    """Replace the listed rows of ``documents``, and return each table's gains."""
+    files = materialize(documents.selectExpr(*DOCUMENT_KEY))
+
+    def changed(resource: str) -> DataFrame:
+        return documents.where(f"resource = '{resource}'")
+
+    def swap_documents(name: str) -> DataFrame:
+        table = _PER_DOCUMENT[name]
+        keys = files.where(f"resource = '{table.listing.resource}'").drop("resource")
+        return _swap(store, name, keys, table.rows(changed))
+
+    return for_each(store.spark, _PER_DOCUMENT, swap_documents)
+
+
 def _derive(store: TableStore, table: str, only_ids: DataFrame | None = None) -> DataFrame:
     """A combined table from the stored listings: all of it, or the rows of ``only_ids``."""
 

@@ -6,11 +6,11 @@ Beside them, the store keeps ``quarantine`` (rejected deliveries with their reas
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlake.operators.coverage import staged_digests, staged_index
 from pitchlake.operators.deliveries import (
@@ -24,7 +24,7 @@ from pitchlake.operators.deliveries import (
 from pitchlake.quality.checks import CHECK_ID, findings
 from pitchlake.quality.declared import staging_checks
 from pitchlake.relational import literal_rows
-from pitchlake.runtime import materialize, run_together
+from pitchlake.runtime import cached, materialize, run_together
 from pitchlake.sources.inputs import RESOURCES, STAGING_SCHEMA, Staging, staging_table
 from pitchlake.sources.store import TableStore
 
@@ -36,7 +36,9 @@ class StagingContractError(ValueError):
     """Rows for a staging table have a null or a repeated source file. Nothing was published."""
 
 
-def open_staging(spark: SparkSession, staging_dir: str, initial: Staging | None = None) -> TableStore:
+def open_staging(
+    spark: SparkSession, staging_dir: str, initial: Staging | None = None
+) -> TableStore:
     """Open the staging store. A missing table starts as a copy of ``initial``, or else empty."""
     store = TableStore(spark, staging_dir)
     first_rows = initial or (lambda resource: literal_rows(spark, [], STAGING_SCHEMA))
@@ -82,15 +84,21 @@ def record_arrivals(store: TableStore, deliveries: DataFrame) -> None:
     store.upsert(ARRIVALS, deliveries.selectExpr(*DOCUMENT_KEY, "object_id"), DOCUMENT_KEY)
 
 
-def not_yet_applied(store: TableStore, settled: DataFrame) -> DataFrame:
-    """Leave out the loadable deliveries that ``store`` already has, itself or in a later version."""
-    if ARRIVALS not in store:
-        return settled
-    outdated = F.expr(
-        "new.resource = applied.resource AND new.source_file = applied.source_file"
-        f" AND new.object_id <= applied.object_id AND {ACCEPTED}"
-    )
-    return settled.alias("new").join(store.read(ARRIVALS).alias("applied"), outdated, "left_anti")
+@contextmanager
+def new_deliveries(store: TableStore, deliveries: DataFrame) -> Iterator[DataFrame]:
+    """Settle ``deliveries`` for a block, without the documents that ``store`` already has.
+
+    It has a document if the same delivery, or a later one, was applied.
+    """
+    with cached(settle_deliveries(deliveries)) as settled:
+        if ARRIVALS not in store:
+            yield settled
+            return
+        applied = store.lookup(ARRIVALS, settled.selectExpr(*DOCUMENT_KEY))
+        compared = settled.join(applied.toDF(*DOCUMENT_KEY, "applied"), list(DOCUMENT_KEY), "left")
+        fresh = compared.where(f"{REJECTED} OR applied IS NULL OR object_id > applied")
+        with cached(fresh.selectExpr(*settled.columns)) as kept:
+            yield kept
 
 
 def load_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
@@ -104,7 +112,7 @@ def load_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
     stage(store, settled)
     store.commit()
     loaded = settled.where(ACCEPTED).selectExpr(*DOCUMENT_KEY, "true AS loaded")
-    action = "nvl2(loaded, nvl2(known, 'updated', 'inserted'), 'kept') AS load_action"
+    action = "if(loaded, if(known, 'updated', 'inserted'), 'kept') AS load_action"
     return (
         staged_digests(staged_in(store))
         .join(known, list(DOCUMENT_KEY), "left")
@@ -116,7 +124,8 @@ def load_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
 def quarantine_rejects(deliveries: DataFrame, quarantine_dir: str) -> DataFrame:
     """Quarantine the deliveries that are not loadable, without loading the others."""
     store = TableStore(deliveries.sparkSession, quarantine_dir)
-    store.insert_missing(QUARANTINE, rejected(deliveries), ["object_id"])
+    with cached(rejected(deliveries)) as rejects:
+        store.insert_missing(QUARANTINE, rejects, ["object_id"])
     store.commit()
     return store.read(QUARANTINE)
 

@@ -55,6 +55,13 @@ def warehouse_entities(store: TableStore) -> Entities:
     return StoredEntities(warehouse_tables(store))
 
 
+def register_views(store: TableStore) -> None:
+    """Make the built tables available to ``spark.sql`` under their plain names."""
+    for table in TABLES:
+        if stored_name(table) in store:
+            store.read(stored_name(table)).createOrReplaceTempView(table)
+
+
 def build_warehouse(
     spark: SparkSession,
     staging: Staging,
@@ -87,8 +94,8 @@ def build_warehouse(
     statuses = literal_rows(
         spark,
         [
-            (table, layer_of(table), status(table), failed_checks[table] if table in built else None)
-            for table in TABLES
+            (name, layer_of(name), status(name), failed_checks[name] if name in built else None)
+            for name in TABLES
         ],
         "table_name string, layer string, status string, failed_checks int",
     )
@@ -129,7 +136,9 @@ def table_sizes(store: TableStore) -> DataFrame:
     )
 
 
-def _write_tables(store: TableStore, staging: Staging, tables: Sequence[str]) -> dict[str, DataFrame]:
+def _write_tables(
+    store: TableStore, staging: Staging, tables: Sequence[str]
+) -> dict[str, DataFrame]:
     spark = store.spark
     with parsed_once(spark, staging, ENTITY_COLUMNS.keys() & tables) as parsed:
         entities = from_documents(parsed)

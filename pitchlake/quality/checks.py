@@ -11,7 +11,8 @@ from pitchlake.operators.marts import Tables
 from pitchlake.relational import aggregate, literal_rows, one_row_per_flag, union_all
 
 CHECK_ID = ("table_name", "check_name", "target")
-REPORT_SCHEMA = "table_name string, check_name string, target string, failures bigint, passed boolean"
+_COUNTED_SCHEMA = "table_name string, check_name string, target string, failures bigint"
+REPORT_SCHEMA = f"{_COUNTED_SCHEMA}, passed boolean"
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ def rule(table: str, name: str, condition: str) -> Check:
 
 
 def findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per failing group: the check, the group's ``values`` as text, and its ``occurrences``.
+    """One row per failing group: the check, the group's ``values`` as text and its ``occurrences``.
 
     Each table is expanded to one row per check that suspects it, and all tables share one
     aggregation. A value that is repeated very often is counted before the shuffle.
@@ -100,7 +101,7 @@ def report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     declared = literal_rows(
         failures.sparkSession,
         [(check.table, check.kind, check.target, 0) for check in checks],
-        "table_name string, check_name string, target string, failures bigint",
+        _COUNTED_SCHEMA,
     )
     totals = aggregate(failures.unionByName(declared), CHECK_ID, "sum(failures) AS failures")
     return totals.selectExpr("*", "failures = 0 AS passed")
@@ -115,13 +116,9 @@ def violating_rows(tables: Tables, checks: Sequence[Check], shown: Sequence[str]
     for table in _checked_tables(checks):
         rows = tables(table)
         flags = {check.target: check.suspect for check in checks if check.table == table}
-        violations.append(
-            one_row_per_flag(rows, flags, "target").selectExpr(
-                f"{_literal(table)} AS table_name",
-                "target",
-                *(f"string({name if name in rows.columns else 'NULL'}) AS {name}" for name in shown),
-            )
-        )
+        texts = (f"string({name if name in rows.columns else 'NULL'}) AS {name}" for name in shown)
+        flagged = one_row_per_flag(rows, flags, "target")
+        violations.append(flagged.selectExpr(f"{_literal(table)} AS table_name", "target", *texts))
     return union_all(violations)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pitchlake.functions.keys import date_key
-from pitchlake.functions.scores import MATCH_RESULTS
+from pitchlake.functions.scores import MATCH_RESULTS, of_declared_winner
 from pitchlake.operators.calendar import in_calendar
 from pitchlake.operators.entities import ENTITY_COLUMNS, ENTITY_IDS, Entities
 from pitchlake.operators.marts import MATCH_FACT_COLUMNS, Tables
@@ -69,7 +69,7 @@ def fact_grains(tables: Tables) -> DataFrame:
         groups = aggregate(tables(fact), grain, "count(*) AS held")
         measured += [
             groups.selectExpr(name, "held", "0L AS expected"),
-            tables(entity).selectExpr(name, "0L AS held", f"{rows_per_entity} * count(*) AS expected"),
+            tables(entity).selectExpr(name, "0L AS held", f"{rows_per_entity}L AS expected"),
         ]
     return aggregate(
         union_all(measured),
@@ -138,7 +138,7 @@ def judge_matches(matches: DataFrame, tables: Tables) -> DataFrame:
 
 def clean_match_fact(judged: DataFrame) -> DataFrame:
     """The published rows of :func:`judge_matches` with the columns of ``fct_matches``."""
-    winner = "decode(match_result, 'HOME_TEAM', home_team_key, 'AWAY_TEAM', away_team_key)"
+    winner = of_declared_winner("team_key")
     return (
         judged.where("verdict = 'published'")
         .selectExpr("*", f"{date_key('match_date')} AS date_key", f"{winner} AS winner_team_key")

@@ -58,7 +58,8 @@ def volume_changes(deliveries: DataFrame, staging: Staging) -> DataFrame:
         WHEN incoming_volume > staged_volume THEN 'grown'
         ELSE 'same'
     END"""
-    return incoming.join(staged, list(DOCUMENT_KEY), "left").selectExpr("*", f"{verdict} AS verdict")
+    compared = incoming.join(staged, list(DOCUMENT_KEY), "left")
+    return compared.selectExpr("*", f"{verdict} AS verdict")
 
 
 def _volumes(documents: DataFrame, *keep: str) -> DataFrame:

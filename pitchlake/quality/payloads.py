@@ -92,7 +92,9 @@ def shape_profile(staging: Staging) -> DataFrame:
         count_shapes,
         "table_name string, json_path string, json_type string, occurrences long, documents long",
     )
-    return aggregate(counts, _SHAPE, "sum(occurrences) AS occurrences", "sum(documents) AS documents")
+    return aggregate(
+        counts, _SHAPE, "sum(occurrences) AS occurrences", "sum(documents) AS documents"
+    )
 
 
 def _integer_fields(resource: str) -> list[Field]:

@@ -31,7 +31,7 @@ _PERSONAL_DATA = {
 def standings_gaps(entities: Entities) -> DataFrame:
     """Per overall table entry: the published figures minus those of the team's played matches."""
     key = [*EDITION, "stage", "team_id"]
-    sides = played_sides(entities, *EDITION, "match_stage").withColumnRenamed("match_stage", "stage")
+    sides = played_sides(entities, *EDITION, "match_stage").selectExpr("*", "match_stage AS stage")
     earned = lookup_table(sides, key, *SIDE_RECORD).selectExpr(
         *key, *(f"{figure} AS earned_{column}" for column, figure in _GAPS.values())
     )
@@ -39,7 +39,7 @@ def standings_gaps(entities: Entities) -> DataFrame:
     entries = entities.rows("int_standings", *key, "type", *published).where("type = 'TOTAL'")
     gaps = entries.join(earned, key, "left").selectExpr(
         *key,
-        *(f"{column} - coalesce(earned_{column}, 0) AS {gap}" for gap, (column, _) in _GAPS.items()),
+        *(f"{name} - coalesce(earned_{name}, 0) AS {gap}" for gap, name in zip(_GAPS, published)),
     )
     return gaps.selectExpr("*", " AND ".join(f"{gap} <=> 0" for gap in _GAPS) + " AS agrees")
 

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.analytics import competitions, form, networks, players, ratings, sketches, standings, teams
+from pitchlake.analytics import (
+    competitions,
+    form,
+    networks,
+    players,
+    ratings,
+    sketches,
+    standings,
+    teams,
+)
 from pitchlake.models import goals_forecast, match_outcome, player_profiles
 from pitchlake.operators import history
 from pitchlake.operators.calendar import dim_date

@@ -57,7 +57,7 @@ def team_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten players with the most goals plus assists per competition and season, ties included."""
+    """The ten players with the most goals plus assists per competition and season, with ties."""
     return players.top_contributors(read_entities(spark, data_dir))
 
 

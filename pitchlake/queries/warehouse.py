@@ -137,7 +137,7 @@ def entities_incremental_refresh(
 
 
 def match_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered matches into a table with one row per match, and tell what happened to each."""
+    """Merge delivered matches into a table with one row per match, and tell each one's fate."""
     inputs = InputFolder(spark, data_dir)
     folder = destination(spark, output_dir)
     return matches.merge_matches(inputs.staged("matches"), inputs.deliveries(), folder)

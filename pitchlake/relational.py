@@ -75,13 +75,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def one_row_per_flag(rows: DataFrame, flags: Mapping[str, str], name: str) -> DataFrame:
     """Repeat each row for every condition in ``flags`` that holds, with its label as ``name``."""
     labels = ", ".join(f"if({condition}, '{label}', NULL)" for label, condition in flags.items())
-    return rows.selectExpr("*", f"stack({len(flags)}, {labels}) AS {name}").where(f"{name} IS NOT NULL")
+    flagged = rows.selectExpr("*", f"stack({len(flags)}, {labels}) AS {name}")
+    return flagged.where(f"{name} IS NOT NULL")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each of the tables, empty ones included, in one stage."""
     ones = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "1L AS row_count") for name, rows in tables.items()
+        rows.selectExpr(f"'{name}' AS table_name", "1L AS row_count")
+        for name, rows in tables.items()
     )
     zeros = literal_rows(
         ones.sparkSession, [(name, 0) for name in tables], "table_name string, row_count bigint"

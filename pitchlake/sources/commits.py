@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,12 +23,18 @@ class CommitLog:
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest_number(self) -> int:
-        """The number of the newest record, or 0 if there is none."""
-        if not self._files.exists(self._folder):
-            return 0
-        names = (status.getPath().getName() for status in self._files.listStatus(self._folder))
-        numbers = (name.removesuffix(".json") for name in names)
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        """The number of the newest record, or 0 if there is none.
+
+        A stream leaves very many records. They have no gaps, so the end is found without a listing.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._record(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def read(self, number: int) -> dict:
         """The content of one record."""

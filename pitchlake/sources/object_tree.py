@@ -56,7 +56,27 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
     Columns: ``source_file``, the ``league``, ``season`` and ``resource`` that its path names (null
     if it does not follow the layout), ``byte_count``, ``raw_data`` and ``is_valid``.
     """
+    valid = f"is_valid_utf8(raw_data) AND {is_valid_json('raw_data')}"
+    return _read_files(spark, root).selectExpr("* EXCEPT (landed_at)", f"{valid} AS is_valid")
 
+
+def read_as_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The files under ``root`` as a batch for the staging load, landed when they were last written.
+
+    A tree holds one version of each document, so the ids only identify versions and have no order.
+    """
+    return _read_files(spark, root).selectExpr(
+        "xxhash64(source_file, raw_data) AS object_id",
+        "source_file",
+        "resource",
+        "league",
+        "season",
+        "landed_at",
+        "try_validate_utf8(raw_data) AS raw_data",
+    )
+
+
+def _read_files(spark: SparkSession, root: str) -> DataFrame:
     def key_part(group: int) -> str:
         return rf"nullif(regexp_extract(path, r'/{_KEY_PATTERN}\z', {group}), '')"
 
@@ -69,8 +89,9 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
         f"int({key_part(2)}) AS season",
         f"{key_part(3)} AS resource",
         "length AS byte_count",
+        "modificationTime AS landed_at",
         "string(content) AS raw_data",
-    ).selectExpr("*", f"is_valid_utf8(raw_data) AND {is_valid_json('raw_data')} AS is_valid")
+    )
 
 
 def _as_uri(root: str) -> str:

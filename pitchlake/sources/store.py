@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pitchlake.relational import join_nulls_equal, union_all
 from pitchlake.sources.commits import CommitLog
 
-# The most that readers broadcast. A change that would exceed it rewrites the table instead.
-MAX_CHANGED_KEY_BYTES = 64 * 1024 * 1024
+# The most keys that are ever broadcast. Changes beyond that rewrite the table instead.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Roughly what a key costs in a broadcast hash table on top of its own text.
 KEY_OVERHEAD_BYTES = 48
 # Past this number, the change sets of a table are merged into one.
@@ -43,6 +43,10 @@ class _Table:
     changes: Sequence[str] = ()
     changed_key_bytes: int = 0
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *self.changes]
+
 
 class TableStore:
     """The tables under ``root`` as of their latest commit, plus this object's own writes.
@@ -56,8 +60,7 @@ class TableStore:
         self.root = str(root).rstrip("/")
         self._log = CommitLog(spark, f"{self.root}/_commits")
         self.version = self._log.latest_number()
-        record = self._log.read(self.version) if self.version else {"tables": []}
-        self._tables = {table["name"]: _Table(**table) for table in record["tables"]}
+        self._tables = self._tables_at(self.version)
         self._committed = dict(self._tables)
 
     def __contains__(self, name: str) -> bool:
@@ -69,13 +72,36 @@ class TableStore:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table. A replaced table is one plain Parquet folder."""
-        table = self._tables[name]
-        return [f"{self.root}/{folder}" for folder in (table.base, *table.changes)]
+        return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
+
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only commits before the last ``keep_versions`` use.
+
+        They may be deleted once no job reads so old a version. The store leaves that to its owner.
+        """
+        last_use = {
+            folder: version
+            for version in range(1, self.version + 1)
+            for table in self._tables_at(version).values()
+            for folder in table.folders
+        }
+        oldest_kept = self.version - max(keep_versions, 1) + 1
+        return [f"{self.root}/{folder}" for folder in last_use if last_use[folder] < oldest_kept]
 
     def read(self, name: str) -> DataFrame:
         """The table's present rows. Later writes do not affect the returned DataFrame."""
         table = self._tables[name]
-        return self._combine(table, [table.base, *table.changes])
+        return self._combine(table, table.folders)
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The table's rows that have one of ``keys``, which should be cached or stored.
+
+        The keys are measured first. If they fit a broadcast, the table is scanned but not shuffled.
+        """
+        keys = keys.distinct()
+        key_bytes = keys.selectExpr(f"sum({_key_size(keys.columns)})").collect()[0][0] or 0
+        wanted = _broadcast_if_small(keys, key_bytes)
+        return join_nulls_equal(self.read(name), wanted, keys.columns, "left_semi")
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored.
@@ -107,7 +133,8 @@ class TableStore:
     def insert_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table does not have yet."""
         if name in self:
-            rows = join_nulls_equal(rows, self.read(name).selectExpr(*key), key, "left_anti")
+            known = self.lookup(name, rows.selectExpr(*key)).selectExpr(*key)
+            rows = join_nulls_equal(rows, known, key, "left_anti")
         self.upsert(name, rows, key)
 
     def commit(self) -> None:
@@ -118,6 +145,10 @@ class TableStore:
             self.version += 1
             self._committed = dict(self._tables)
 
+    def _tables_at(self, version: int) -> dict[str, _Table]:
+        tables = self._log.read(version)["tables"] if version else []
+        return {table["name"]: _Table(**table) for table in tables}
+
     def _change(self, name: str, change: DataFrame, key: Sequence[str]) -> DataFrame:
         table = self._tables[name]
         if table.changes and list(table.key) != list(key):
@@ -126,8 +157,7 @@ class TableStore:
             raise ValueError(f"{name} has the columns {table.columns}; the change does not fit.")
 
         folder = self._write(table, change)
-        key_size = f"octet_length(string(struct({', '.join(key)}))) + {KEY_OVERHEAD_BYTES}"
-        sizes = ["count(*)", f"sum(if(_drops, {key_size}, 0))"]
+        sizes = ["count(*)", f"sum(if(_drops, {_key_size(key)}, 0))"]
         rows, key_bytes = self._scan(table, folder).selectExpr(*sizes).collect()[0]
         if rows:
             changed = replace(
@@ -140,8 +170,8 @@ class TableStore:
         return self._combine(table, [folder])
 
     def _compacted(self, table: _Table) -> _Table:
-        if table.changed_key_bytes > MAX_CHANGED_KEY_BYTES:
-            return self._rewritten(table, self._combine(table, [table.base, *table.changes]))
+        if table.changed_key_bytes > MAX_BROADCAST_BYTES:
+            return self._rewritten(table, self._combine(table, table.folders))
         if len(table.changes) > MAX_CHANGE_SETS:
             keys = self._dropped_keys(table, table.changes).distinct()
             merged = _change_set(keys, self._combine(table, table.changes))
@@ -159,9 +189,8 @@ class TableStore:
             if folder != table.base:
                 rows = rows.where("_adds")
             if later := folders[number:]:
-                dropped = self._dropped_keys(table, later)
-                if table.changed_key_bytes <= MAX_CHANGED_KEY_BYTES:
-                    dropped = F.broadcast(dropped)
+                keys = self._dropped_keys(table, later)
+                dropped = _broadcast_if_small(keys, table.changed_key_bytes)
                 rows = join_nulls_equal(rows, dropped, table.key, "left_anti")
             parts.append(rows.selectExpr(*(f"`{column}`" for column in table.columns)))
         return union_all(parts)
@@ -191,6 +220,14 @@ def publish(root: str, name: str, rows: DataFrame) -> DataFrame:
     return stored
 
 
+def _key_size(key: Sequence[str]) -> str:
+    return f"octet_length(string(struct({', '.join(key)}))) + {KEY_OVERHEAD_BYTES}"
+
+
+def _broadcast_if_small(keys: DataFrame, key_bytes: int) -> DataFrame:
+    return F.broadcast(keys) if key_bytes <= MAX_BROADCAST_BYTES else keys
+
+
 def _change_set(keys: DataFrame, rows: DataFrame) -> DataFrame:
     added = rows.selectExpr("*", "true AS _adds", "false AS _drops")
     dropped = keys.selectExpr("*", "false AS _adds", "true AS _drops")

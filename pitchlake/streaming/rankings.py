@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 
 from pitchlake.analytics.players import as_doubles, rank_contributors
 from pitchlake.functions.scores import PLAYED, RECORD_POINTS, SIDE_RECORD
-from pitchlake.operators.deliveries import ACCEPTED, settle_deliveries
+from pitchlake.operators.deliveries import ACCEPTED
 from pitchlake.operators.documents import Listing, flatten_leniently
 from pitchlake.operators.labels import EDITION
 from pitchlake.operators.listings import MATCHES, SCORERS
 from pitchlake.operators.sides import SCORE_COLUMNS, TEAM_COLUMNS, team_sides
-from pitchlake.plans.staging import not_yet_applied, record_arrivals
+from pitchlake.plans.staging import new_deliveries, record_arrivals
 from pitchlake.relational import aggregate
 from pitchlake.runtime import cached, run_together
 from pitchlake.sources.store import TableStore
@@ -34,7 +34,7 @@ class UnconvertibleValueError(ValueError):
 
 @dataclass(frozen=True)
 class LiveRanking:
-    """A stored table, ``name``, that ``summarise`` derives per competition and season from a listing."""
+    """A stored table that ``summarise`` derives from a listing, per competition and season."""
 
     name: str
     listing: Listing
@@ -55,23 +55,22 @@ class LiveRanking:
 
     def apply(self, store: TableStore, deliveries: DataFrame) -> None:
         """Bring entries and table up to date with one batch of the listing's resource."""
-        settled = not_yet_applied(store, settle_deliveries(deliveries))
-        before = store.read(ENTRIES) if ENTRIES in store else None
-        with cached(settled.where(ACCEPTED)) as documents:
+        with new_deliveries(store, deliveries) as settled:
+            documents = settled.where(ACCEPTED)
             files = documents.selectExpr("source_file")
+            removed = store.lookup(ENTRIES, files) if ENTRIES in store else None
             entries = flatten_leniently(documents, self.listing, keep=["source_file"])
             added, _ = run_together(
                 store.spark,
                 lambda: store.swap(ENTRIES, files, entries),
                 lambda: record_arrivals(store, documents),
             )
-            if before is None:
-                store.replace(self.name, self.summarise(added.dropna(subset=list(EDITION))))
+            if removed is None:
+                store.replace(self.name, self.summarise(added.dropna(subset=EDITION)))
                 return
-            removed = before.join(files, "source_file", "left_semi")
-            affected = added.unionByName(removed).selectExpr(*EDITION).distinct()
-            current = store.read(ENTRIES).join(affected, list(EDITION), "left_semi")
-            store.swap(self.name, affected, self.summarise(current))
+            editions = added.unionByName(removed).selectExpr(*EDITION).dropna().distinct()
+            with cached(editions) as affected:
+                store.swap(self.name, affected, self.summarise(store.lookup(ENTRIES, affected)))
 
 
 def _league_table(matches: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ def drain(
     """Apply all input that is available now, with one commit per batch, and return the store.
 
     Progress is saved beside the tables, so the next call continues where this one ended. After a
-    failure Spark delivers the last batch again; ``apply_batch`` must not mind that. If the table that
-    it ``creates`` is still missing, the stream has never had input, and one empty batch is applied.
+    failure Spark delivers the last batch again; ``apply_batch`` must not mind that. If the table
+    that it ``creates`` is still missing at the end, there never was input, and an empty batch is
+    applied.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:

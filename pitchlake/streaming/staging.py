@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchlake.operators.deliveries import settle_deliveries
-from pitchlake.plans.staging import ARRIVALS, not_yet_applied, open_staging, stage
-from pitchlake.runtime import cached
+from pitchlake.plans.staging import ARRIVALS, new_deliveries, open_staging, stage
 from pitchlake.sources.inputs import Staging
 from pitchlake.sources.store import TableStore
 from pitchlake.streaming.runner import drain
@@ -25,5 +23,5 @@ def stream_into_staging(
 
 def stage_batch(store: TableStore, deliveries: DataFrame) -> None:
     """Stage what is new in one batch. A replayed or overtaken batch changes nothing."""
-    with cached(not_yet_applied(store, settle_deliveries(deliveries))) as settled:
+    with new_deliveries(store, deliveries) as settled:
         stage(store, settled)

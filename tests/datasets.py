@@ -231,7 +231,8 @@ class _Awkward(random.Random):
     def response(self, response_id):
         resource = self.choice([*RESOURCES, "odds"])
         league = self.choice(self.LEAGUES[:3])
-        topic = self.choice(["competitions/{}/{}"] * 12 + ["x/{}/{}", "/{}/{}", "c/{}/{}/", "{}/{}"])
+        other_forms = ["x/{}/{}", "/{}/{}", "c/{}/{}/", "{}/{}"]
+        topic = self.choice(["competitions/{}/{}"] * 12 + other_forms)
         return response(
             response_id,
             topic.format(league, resource),
@@ -324,7 +325,8 @@ class _Awkward(random.Random):
 
     def person(self, player):
         position = self.choice(["Offence", "Defence", None])
-        return {"position": position, "dateOfBirth": f"2000-01-{player}", "nationality": self.name(2)}
+        born = f"2000-01-{player}"
+        return {"position": position, "dateOfBirth": born, "nationality": self.name(2)}
 
     def scorer(self):
         player = self.randrange(26)
@@ -339,7 +341,7 @@ class _Awkward(random.Random):
                 **self.person(player),
             ),
             team=self.ref(16),
-            **{key: self.choice(counts) for key in ("playedMatches", "goals", "assists", "penalties")},
+            **{key: self.choice(counts) for key in "playedMatches goals assists penalties".split()},
         )
 
     def block(self):

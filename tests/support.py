@@ -28,7 +28,8 @@ def response_frame(spark, rows):
 
 def staging_of(spark, **documents):
     """Staging with one document for each given resource, and none for the others."""
-    return lambda name: staged_frame(spark, [staged(name, documents[name])] if name in documents else [])
+    tables = {name: [staged(name, document)] for name, document in documents.items()}
+    return lambda resource: staged_frame(spark, tables.get(resource, []))
 
 
 def entities_of(spark, **documents):
@@ -80,7 +81,8 @@ def rows_of(frame, *columns) -> list[tuple]:
 
 def assert_same_rows(actual, expected) -> None:
     """Compare two bags of rows, floats to nine digits."""
-    got, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (actual, expected))
+    got = Counter(tuple(map(_comparable, row)) for row in actual)
+    wanted = Counter(tuple(map(_comparable, row)) for row in expected)
     unexpected, missing = list((got - wanted).items()), list((wanted - got).items())
     assert not unexpected and not missing, f"unexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 

@@ -14,7 +14,11 @@ NESTED = Listing(
     name="nested",
     resource="any",
     grain="a[].b[]",
-    fields={"head": Field("h.id", "int"), "mid": Field("a[].id", "int"), "leaf": Field("a[].b[].v.x")},
+    fields={
+        "head": Field("h.id", "int"),
+        "mid": Field("a[].id", "int"),
+        "leaf": Field("a[].b[].v.x"),
+    },
 )
 
 
@@ -30,7 +34,10 @@ def single(field):
     ("text", "rows"),
     [
         ('{"a":[{"b":[{"v":{"x":"y"}}],"id":"2"}],"h":{"id":1}}', [(1, 2, "y")]),
-        ('{"a":[{"b":[null,5,"",[{}],{"v":{"x":true}}]}]}', [(None,) * 3] * 4 + [(None, None, "true")]),
+        (
+            '{"a":[{"b":[null,5,"",[{}],{"v":{"x":true}}]}]}',
+            [(None, None, None)] * 4 + [(None, None, "true")],
+        ),
         ('{"a":[7,{"id":2,"b":[{"v":[{"x":1}]}]}],"h":"x"}', [(None, 2, None)]),
         ('{"a":[{"b":["{\\"v\\":{\\"x\\":1}}"]}]}', [(None, None, None)]),
         ('{"h":{"id":1},"h":5,"a":[{"id":1,"id":2,"b":[{}]}]}', [(None, 2, None)]),
@@ -64,7 +71,8 @@ def test_counts_have_two_decimals_with_halves_away_from_zero(spark):
 
 
 def test_an_instant_honours_its_offset(spark):
-    values = read(spark, '{"a":[{"v":"2024-03-10T01:30:00+02:00"}]}', single(Field("a[].v", "timestamp")))
+    text = '{"a":[{"v":"2024-03-10T01:30:00+02:00"}]}'
+    values = read(spark, text, single(Field("a[].v", "timestamp")))
     assert values == [(datetime(2024, 3, 9, 23, 30, tzinfo=timezone.utc),)]
 
 

@@ -17,7 +17,9 @@ from pitchlake.queries.context import read_entities
 from pitchlake.sources.store import TableStore
 from tests.support import assert_same_rows, entities_of, expected_records, expected_rows, rows_of
 
-ALL_INPUTS = pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "clean_dir", "empty_dir"])
+ALL_INPUTS = pytest.mark.parametrize(
+    "inputs", ["sample_dir", "awkward_dir", "clean_dir", "empty_dir"]
+)
 OUTCOMES = ["HOME_TEAM", "DRAW", "AWAY_TEAM"]
 
 
@@ -72,7 +74,10 @@ def test_contribution_percentiles_are_values_of_nearly_the_right_rank(request, s
 
 def test_contribution_percentiles_of_many_different_values(spark):
     scorers = spark.range(0, 200_000, numPartitions=8).selectExpr(
-        "1L AS competition_id", "200000 AS played_matches", "id * 7919 % 200000 AS goals", "0 AS assists"
+        "1L AS competition_id",
+        "200000 AS played_matches",
+        "id * 7919 % 200000 AS goals",
+        "0 AS assists",
     )
     for row in rows_of(contribution_quantiles(StoredEntities(lambda table: scorers))):
         assert row[3:] == pytest.approx((0.5, 0.9, 0.99), abs=0.002)
@@ -155,7 +160,11 @@ def test_player_profiles(request, spark, tmp_path, inputs):
     careers = defaultdict(lambda: np.zeros(4, dtype=object))
     for player, _, _, _, *counts in expected_rows("scorer_counts", folder):
         careers[player] += counts
-    expected = [(p, *(float(n) / float(c[0]) for n in c[1:])) for p, c in careers.items() if c[0] >= 10]
+    expected = [
+        (player, *(float(count) / float(played) for count in counts))
+        for player, (played, *counts) in careers.items()
+        if played >= 10
+    ]
 
     actual = rows_of(analysis.player_profile_clusters(spark, folder, tmp_path))
     assert_same_rows([row[:4] for row in actual], expected)
@@ -163,7 +172,8 @@ def test_player_profiles(request, spark, tmp_path, inputs):
         points, cluster = np.array(actual)[:, 1:4], np.array([row[4] for row in actual])
         means = np.array([points[cluster == n].mean(axis=0) for n in range(4)])
         distances = ((points[:, None] - means) ** 2).sum(axis=2)
-        assert ((points - means[cluster]) ** 2).sum() < 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+        spread = ((points - points.mean(axis=0)) ** 2).sum()
+        assert ((points - means[cluster]) ** 2).sum() < 0.4 * spread
         assert np.mean(distances.argmin(axis=1) == cluster) > 0.98
         centres = rows_of(TableStore(spark, tmp_path).read(player_profiles.CENTRES))
         assert_same_rows(centres, [(n, (cluster == n).sum(), *means[n]) for n in range(4)])
@@ -171,9 +181,10 @@ def test_player_profiles(request, spark, tmp_path, inputs):
 
 def test_identical_players_share_one_profile(spark, tmp_path):
     scorers = [{"player": {"id": n}, "playedMatches": 10, "goals": 1} for n in range(3)]
-    store = player_profiles.cluster_players(entities_of(spark, scorers={"scorers": scorers}), tmp_path)
+    entities = entities_of(spark, scorers={"scorers": scorers})
+    store = player_profiles.cluster_players(entities, tmp_path)
     assert rows_of(store.read(player_profiles.PLAYERS), "cluster_number") == [(0,)] * 3
 
 
 def _season_years(folder):
-    return {season: year for season, year in expected_rows("season_years", folder) if season is not None}
+    return dict(row for row in expected_rows("season_years", folder) if None not in row)

@@ -71,8 +71,10 @@ def test_a_long_chain_of_transfers_is_one_network(spark):
 def test_widespread_players_are_counted_exactly(spark):
     draw = random.Random(4)
     sizes = [60, 25, 25, 6] + [draw.randint(1, 5) for _ in range(120)]
-    pairs = [(player, team) for player, n in enumerate(sizes) for team in draw.sample(range(150), n)]
-    assert_same_rows(rows_of(club_networks(_squads(spark, pairs), career_teams=5)), _networks(pairs))
+    careers = [draw.sample(range(150), size) for size in sizes]
+    pairs = [(player, team) for player, teams in enumerate(careers) for team in teams]
+    networks = club_networks(_squads(spark, pairs), career_teams=5)
+    assert_same_rows(rows_of(networks), _networks(pairs))
 
 
 def _sides(folder):

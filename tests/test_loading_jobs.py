@@ -46,7 +46,8 @@ def test_a_refused_response_is_kept_and_replaces_nothing(spark, tmp_path):
         response(4, "competitions//teams", "{}"),
     ]
     store = bronze.land_responses(response_frame(spark, log), tmp_path)
-    assert rows_of(store.read(bronze.OBJECTS), "source_file", "response_id") == [(key_of("teams"), 1)]
+    stored = rows_of(store.read(bronze.OBJECTS), "source_file", "response_id")
+    assert stored == [(key_of("teams"), 1)]
     assert list(tmp_path.glob("objects/*/resource=teams/season=2024/*.parquet"))
     refused = rows_of(store.read(bronze.REFUSED), "response_id", "reason")
     assert_same_rows(refused, [(2, "invalid_json"), (3, "rate_limited"), (4, "bad_topic")])
@@ -87,7 +88,8 @@ def test_the_last_arrival_wins_even_if_it_is_older(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("rows", "check"), [([staged("teams", "1")] * 2, "unique"), ([staged("teams", None)], "not_null")]
+    ("rows", "check"),
+    [([staged("teams", "1")] * 2, "unique"), ([staged("teams", None)], "not_null")],
 )
 def test_rows_that_break_the_contract_are_never_published(spark, tmp_path, rows, check):
     with pytest.raises(StagingContractError, match=check):
@@ -111,4 +113,4 @@ def test_a_backfill_leaves_the_current_season_and_other_leagues_alone(spark, tmp
     for _ in range(2):
         ingest.season_backfill(spark, inputs, tmp_path / "staging")
         stored = rows_of(TableStore(spark, tmp_path / "staging").read("teams_raw"))
-        assert_same_rows(stored, [(key_of("teams", *key), NOON, text) for key, text in after.items()])
+        assert_same_rows(stored, [(key_of("teams", *key), NOON, after[key]) for key in after])

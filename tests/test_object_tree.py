@@ -2,7 +2,8 @@
 
 import pytest
 
-from pitchlake.sources.object_tree import read_objects, write_objects
+from pitchlake.plans.staging import QUARANTINE, load_deliveries, open_staging
+from pitchlake.sources.object_tree import read_as_deliveries, read_objects, write_objects
 from tests.datasets import key_of, staged
 from tests.support import assert_same_rows, rows_of, staged_frame
 
@@ -45,3 +46,12 @@ def test_foreign_files_are_reported_without_metadata(spark, tmp_path):
 def test_an_empty_tree_has_no_rows(spark, tmp_path):
     write_objects(staged_frame(spark, []), tmp_path / "tree")
     assert rows_of(read_objects(spark, tmp_path / "tree")) == []
+
+
+def test_a_tree_can_be_loaded_into_staging(spark, tmp_path):
+    files = [staged("teams", "[1]"), staged("matches", "[1"), staged("odds", "[1]")]
+    write_objects(staged_frame(spark, files), tmp_path / "tree")
+    store = open_staging(spark, tmp_path / "staging")
+    load_deliveries(store, read_as_deliveries(spark, tmp_path / "tree"))
+    assert rows_of(store.read("teams_raw"), "source_file", "raw_data") == [(key_of("teams"), "[1]")]
+    assert_same_rows(rows_of(store.read(QUARANTINE), "resource"), [("matches",), ("odds",)])

@@ -14,11 +14,12 @@ from tests.support import assert_same_rows, delivery_frame, parses_strictly, row
 _HEADER = ["competition.id", "season.id"]
 _MATCH = "id matchday competition.id season.id homeTeam.id awayTeam.id referees[].id"
 _SCORE = "score.fullTime.home score.fullTime.away"
+_SCORER = "player.id player.shirtNumber team.id"
 _ENTRY = "team.id position playedGames won draw lost points goalsFor goalsAgainst goalDifference"
 INTEGER_PATHS = {
     "matches": [f"matches[].{leaf}" for leaf in f"{_MATCH} {_SCORE}".split()],
     "teams": [f"teams[].{leaf}" for leaf in ("id", "area.id", "squad[].id")] + _HEADER,
-    "scorers": [f"scorers[].{leaf}" for leaf in ("player.id", "player.shirtNumber", "team.id")] + _HEADER,
+    "scorers": [f"scorers[].{leaf}" for leaf in _SCORER.split()] + _HEADER,
     "standings": [f"standings[].table[].{leaf}" for leaf in _ENTRY.split()] + _HEADER,
 }
 
@@ -42,15 +43,17 @@ def test_the_type_audit_covers_every_integer_path_of_its_resource_only(spark):
     all_paths = sorted({path for paths in INTEGER_PATHS.values() for path in paths})
     cases = [(resource, path) for resource in RESOURCES for path in all_paths]
     rows = [delivery(n, resource, _nest(path, "n/a")) for n, (resource, path) in enumerate(cases)]
-    expected = [(n, path) for n, (resource, path) in enumerate(cases) if path in INTEGER_PATHS[resource]]
-    assert_same_rows(rows_of(bad_integers(delivery_frame(spark, rows)), "object_id", "json_path"), expected)
+    found = rows_of(bad_integers(delivery_frame(spark, rows)), "object_id", "json_path")
+    expected = [(n, path) for n, (name, path) in enumerate(cases) if path in INTEGER_PATHS[name]]
+    assert_same_rows(found, expected)
 
 
 def test_bad_values_are_reported_as_written(spark):
     days = ["1.50", "1.50", "1e3", "2.0", '" x"', '""', "true", "2147483648", '" +7 "', "null"]
     elements = ",".join(f'{{"id":2147483648,"matchday":{day}}}' for day in days)
     row = delivery(1, "matches", f'{{"matches":[{elements}]}}')
-    found = dict(rows_of(bad_integers(delivery_frame(spark, [row, row])), "bad_value", "occurrences"))
+    findings = bad_integers(delivery_frame(spark, [row, row]))
+    found = dict(rows_of(findings, "bad_value", "occurrences"))
     assert found == {"1.50": 2, "1e3": 1, "2.0": 1, " x": 1, "": 1, "true": 1, "2147483648": 1}
 
 

@@ -16,9 +16,9 @@ PARSES = {
     "int_referees": 1,
     "int_scorers": 1,
     "int_standings": 1,
-    "fct_matches": 4,
-    "fct_standings": 4,
-    "goals_by_team": 4,
+    "fct_matches": 3,
+    "fct_standings": 3,
+    "goals_by_team": 3,
     "head_to_head": 1,
     "referee_record": 1,
     "team_form": 1,
@@ -44,7 +44,7 @@ def plan_of(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", PARSES)
-def test_plans_stay_in_the_jvm_and_never_shuffle_a_document(plan_of, name):
+def test_plans_stay_in_the_jvm_parse_sparingly_and_force_no_broadcast(plan_of, name):
     plan = plan_of(name)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
     assert plan.count("from_json(") <= PARSES[name]

@@ -13,12 +13,13 @@ QUERIES = {name: query for name, query in named_queries().items() if has_sql(nam
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """Starts the selected cases a few at a time; on such small inputs one alone leaves cores idle."""
+    """Starts the selected cases a few at a time; on small inputs one alone leaves cores idle."""
 
     def run(name, folder):
         return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["inputs"]): pool.submit(

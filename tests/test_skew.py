@@ -39,11 +39,13 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     facts = session.range(0, 30_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id, 1) AS k")
-    names = lookup_table(session.range(30_000).selectExpr("id AS k", "id"), ["k"], "min(id) AS name")
+    things = session.range(30_000).selectExpr("id AS k", "id")
+    names = lookup_table(things, ["k"], "min(id) AS name")
     assert "skew=true" in executed_plan(facts.join(names, "k", "left"))
 
 
 def test_top_ranks_and_latest_rows_are_reduced_before_the_shuffle(spark):
     rows = spark.range(0, 100, numPartitions=4).selectExpr("id % 2 AS g", "id")
-    assert "Partial" in executed_plan(top_ranked(rows, ["g"], "id DESC", 3, "r")).split("Exchange")[-1]
+    best = top_ranked(rows, ["g"], "id DESC", 3, "r")
+    assert "Partial" in executed_plan(best).split("Exchange")[-1]
     assert "partial_max_by" in executed_plan(latest(rows, ["g"], ["id"])).split("Exchange")[-1]

@@ -106,12 +106,14 @@ def test_the_fixture_calendar_counts_the_matches_of_each_day(spark, awkward_dir)
         if row["match_status"] == "FINISHED" and None not in scores:
             figures[1] += 1
             figures[2] += sum(scores)
-    actual = rows_of(fixture_calendar(spark, awkward_dir), "date_day", "fixtures", "played_matches", "goals")
+    days = fixture_calendar(spark, awkward_dir)
+    actual = rows_of(days, "date_day", "fixtures", "played_matches", "goals")
     assert_same_rows(actual, [(day, *figures) for day, figures in expected.items()])
 
 
 def _calendar_row(day):
-    year_ago = day.replace(year=day.year - 1, day=28 if (day.month, day.day) == (2, 29) else day.day)
+    is_leap_day = (day.month, day.day) == (2, 29)
+    year_ago = day.replace(year=day.year - 1, day=day.day - is_leap_day)
     row = {
         "date_key": int(f"{day:%Y%m%d}"),
         "date_day": day,
@@ -136,7 +138,12 @@ def _calendar_row(day):
             row[f"{prefix}{week}_end_date"] = base + timedelta(6 - offset)
         row[f"{prefix}week_of_year"] = (int(f"{base:%j}") + 6) // 7
         row[f"{prefix}iso_week_of_year"] = base.isocalendar().week
-    periods = [("month", day, 1), ("prior_year_month", year_ago, 1), ("quarter", day, 3), ("year", day, 12)]
+    periods = [
+        ("month", day, 1),
+        ("prior_year_month", year_ago, 1),
+        ("quarter", day, 3),
+        ("year", day, 12),
+    ]
     for period, base, months in periods:
         first = (base.month - 1) // months * months
         years, month = divmod(first + months, 12)

@@ -77,7 +77,28 @@ def test_an_upsert_neither_rewrites_nor_shuffles_the_table(spark, tmp_path):
     assert "SortMergeJoin" not in executed_plan(store.read("t"))
 
 
-@pytest.mark.parametrize(("limit", "value"), [("MAX_CHANGE_SETS", 2), ("MAX_CHANGED_KEY_BYTES", 400)])
+def test_keys_are_broadcast_only_while_they_are_small(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store = TableStore(session, tmp_path)
+    rows = store.replace("t", session.range(1000))
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_BYTES", 1000)
+    assert "Broadcast" in executed_plan(store.lookup("t", rows.where("id < 10")))
+    assert "Broadcast" not in executed_plan(store.lookup("t", rows.where("id < 100")))
+
+
+def test_only_folders_that_recent_versions_do_not_use_are_expired(spark, tmp_path):
+    publish(tmp_path, "untouched", pairs(spark))
+    publish(tmp_path, "t", pairs(spark))
+    first = TableStore(spark, tmp_path).folders("t")
+    publish(tmp_path, "t", pairs(spark))
+    store = TableStore(spark, tmp_path)
+    assert (store.expired_folders(1), store.expired_folders(2)) == (first, [])
+
+
+@pytest.mark.parametrize(
+    ("limit", "value"), [("MAX_CHANGE_SETS", 2), ("MAX_BROADCAST_BYTES", 400)]
+)
 def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path, monkeypatch, limit, value):
     monkeypatch.setattr(store_module, limit, value)
     draw, keys = random.Random(5), [None, "", *"abcdefg"]

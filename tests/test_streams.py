@@ -26,7 +26,8 @@ def test_shuffled_batches_with_a_stop(spark, awkward_dir, tmp_path, stop_at_comm
     inputs, output = write_inputs(tmp_path / "inputs", **tables), tmp_path / "output"
 
     def drain_and_compare():
-        assert_same_rows(rows_of(query(spark, inputs, output)), expected_rows(query.__name__, inputs))
+        drained = rows_of(query(spark, inputs, output))
+        assert_same_rows(drained, expected_rows(query.__name__, inputs))
         return TableStore(spark, output).version
 
     add_file(inputs, table, rows[:40])

@@ -14,15 +14,15 @@ from pitchlake.plans.staging import QUARANTINE, staged_in
 from pitchlake.plans.warehouse import (
     CHECK_RESULTS,
     build_warehouse,
+    register_views,
     warehouse_entities,
-    warehouse_tables,
 )
 from pitchlake.quality.checks import findings
 from pitchlake.quality.declared import WAREHOUSE_CHECKS
 from pitchlake.queries import dashboard, warehouse
 from pitchlake.sources.inputs import InputFolder
 from pitchlake.sources.store import TableStore
-from tests.datasets import NOON, RESOURCES, clean_documents, delivery, read_rows, response, write_inputs
+from tests.datasets import NOON, RESOURCES, clean_documents, delivery, response, write_inputs
 from tests.support import (
     assert_same_rows,
     delivery_frame,
@@ -54,17 +54,18 @@ def test_a_failed_check_leaves_the_tables_behind_it_as_they_were(spark, clean_di
         "fct_team_matches": "skipped",
     }
     store = TableStore(spark, tmp_path)
-    tables = warehouse_tables(store)
-    assert (tables("int_players").count(), tables("dim_players").count()) == (4, 3)
+    register_views(store)
+    assert (spark.table("int_players").count(), spark.table("dim_players").count()) == (4, 3)
     failed = rows_of(store.read(CHECK_RESULTS).where("NOT passed"), "target", "failures")
     assert_same_rows(failed, [("player_id", 1), ("scores_not_negative", 1)])
 
 
 @pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_the_daily_run_builds_the_warehouse_of_the_updated_staging(request, spark, tmp_path, inputs):
+def test_the_daily_run_builds_on_the_updated_staging(request, spark, tmp_path, inputs):
     folder = request.getfixturevalue(inputs)
     tables = {f"{name}_raw": {} for name in RESOURCES}
-    for row in expected_records("staged_documents", folder) + expected_records("winning_responses", folder):
+    winners = expected_records("winning_responses", folder)
+    for row in expected_records("staged_documents", folder) + winners:
         document = {"ingestion_timestamp": NOON, "raw_data": row.get("body"), **row}
         tables.get(f"{row['resource']}_raw", {})[row["source_file"]] = document
     updated = write_inputs(tmp_path, **{name: rows.values() for name, rows in tables.items()})
@@ -75,7 +76,10 @@ def test_the_daily_run_builds_the_warehouse_of_the_updated_staging(request, spar
 
 def test_a_stopped_daily_run_is_completed_by_the_next(spark, clean_dir, tmp_path, stop_at_commit):
     documents = {**clean_documents(), "odds": {}}
-    log = [response(n, f"competitions/PL/{name}", documents[name]) for n, name in enumerate(documents)]
+    log = [
+        response(number, f"competitions/PL/{name}", document)
+        for number, (name, document) in enumerate(documents.items())
+    ]
     stop_at_commit(3)
     with pytest.raises(InterruptedError):
         run_daily(response_frame(spark, log), tmp_path)
@@ -87,7 +91,8 @@ def test_a_stopped_daily_run_is_completed_by_the_next(spark, clean_dir, tmp_path
     assert_same_rows(built, expected_rows("warehouse_build", clean_dir))
     staging = TableStore(spark, tmp_path / "staging")
     assert rows_of(all_staged(staged_in(staging)), "ingestion_timestamp") == [(tomorrow,)] * 4
-    assert rows_of(staging.read(QUARANTINE), "resource", "reasons") == [("odds", ["unknown_resource"])]
+    set_aside = rows_of(staging.read(QUARANTINE), "resource", "reasons")
+    assert set_aside == [("odds", ["unknown_resource"])]
 
     assert_same_rows(rows_of(run_daily(response_frame(spark, log), tmp_path)), rows_of(report))
     assert TableStore(spark, tmp_path / "staging").version == staging.version
@@ -105,13 +110,14 @@ def test_an_incremental_refresh_equals_a_full_rebuild(request, spark, tmp_path,
     entities = warehouse_entities(TableStore(spark, tmp_path / "store"))
     expected = []
     for table in ENTITY_COLUMNS:
-        before, after = Counter(expected_rows(table, folder)), Counter(expected_rows(table, updated))
+        before, after = (Counter(expected_rows(table, state)) for state in (folder, updated))
         assert_same_rows(rows_of(entities.rows(table)), after.elements())
-        expected.append((table, *(bag.total() for bag in (before, after, after - before, before - after))))
+        bags = (before, after, after - before, before - after)
+        expected.append((table, *(bag.total() for bag in bags)))
     assert_same_rows(rows_of(report), expected)
 
 
-def test_a_scorer_joins_and_leaves_the_players_as_squads_change(spark, clean_dir, tmp_path, stop_at_commit):
+def test_scorers_come_and_go_as_squads_change(spark, clean_dir, tmp_path, stop_at_commit):
     def names_after(*batch):
         store = incremental.open_entities(spark, tmp_path, InputFolder(spark, clean_dir).staged)
         incremental.refresh_entities(store, delivery_frame(spark, batch))
@@ -137,7 +143,8 @@ def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_the_clean_match_fact_passes_its_checks_and_loses_no_match(spark, sample_dir, tmp_path):
-    verdicts = rows_of(warehouse.match_quarantine(spark, sample_dir, tmp_path), "match_id", "verdict")
+    judged = warehouse.match_quarantine(spark, sample_dir, tmp_path)
+    verdicts = rows_of(judged, "match_id", "verdict")
     published = {match_id for match_id, verdict in verdicts if verdict == "published"}
     store = TableStore(spark, tmp_path)
     fact = store.read(matches.CLEAN_MATCH_FACT)

@@ -38,6 +38,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The jobs repeat the same stages in many plans; this lets them share the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A stream that drops nothing for being late keeps more state than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Spark's defaults for these suit a cluster. On one machine, two tasks per core are enough.

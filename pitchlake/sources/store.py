@@ -196,13 +196,16 @@ class TableStore:
         return union_all(parts)
 
     def _dropped_keys(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        changes = union_all(self._scan(table, folder) for folder in folders)
+        # One scan serves all folders, unless each has its own partition folders to discover.
+        groups = [[folder] for folder in folders] if table.partition_by else [folders]
+        changes = union_all(self._scan(table, *group) for group in groups)
         return changes.where("_drops").selectExpr(*table.key)
 
-    def _scan(self, table: _Table, folder: str) -> DataFrame:
-        columns = table.columns if folder == table.base else table.columns | _FLAGS
+    def _scan(self, table: _Table, *folders: str) -> DataFrame:
+        columns = table.columns if table.base in folders else table.columns | _FLAGS
         schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in columns.items())
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, table: _Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"

@@ -17,7 +17,7 @@ def health_windows(responses: DataFrame, width: str = "10 minutes") -> DataFrame
     """Count each response once in the window of its ``fetched_at``. Works on batches and streams.
 
     A stream drops nothing for being late, so it has no watermark and remembers every response id.
-    The ids are spread evenly over the state store; use its RocksDB provider for a long log.
+    The ids are spread evenly over the state stores, and windows are summed before their shuffle.
     """
     once = responses.selectExpr("response_id", "fetched_at", "status_code").dropDuplicates(
         ["response_id"]

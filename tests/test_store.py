@@ -97,14 +97,21 @@ def test_only_folders_that_recent_versions_do_not_use_are_expired(spark, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("limit", "value"), [("MAX_CHANGE_SETS", 2), ("MAX_BROADCAST_BYTES", 400)]
+    ("limit", "value", "partition_by"),
+    [
+        ("MAX_CHANGE_SETS", 2, []),
+        ("MAX_CHANGE_SETS", 2, ["v"]),
+        ("MAX_BROADCAST_BYTES", 400, ["v"]),
+    ],
 )
-def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path, monkeypatch, limit, value):
+def test_upserts_equal_a_dictionary_across_compactions(
+    spark, tmp_path, monkeypatch, limit, value, partition_by
+):
     monkeypatch.setattr(store_module, limit, value)
     draw, keys = random.Random(5), [None, "", *"abcdefg"]
     model = {key: [0] for key in keys}
     store = TableStore(spark, tmp_path)
-    store.replace("t", pairs(spark, *((key, 0) for key in keys)), partition_by=["v"])
+    store.replace("t", pairs(spark, *((key, 0) for key in keys)), partition_by)
     for step in range(1, 8):
         cleared = {key: [] for key in draw.sample(keys, step % 2 * 2)}
         written = {key: [step] * draw.randint(1, 2) for key in draw.sample(keys, 2)}

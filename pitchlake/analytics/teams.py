@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pitchlake.functions.scores import RECORD_COLUMNS, SIDE_RECORD, SIDE_RESULT, ratio
 from pitchlake.operators.entities import Entities
-from pitchlake.operators.labels import EDITION, EDITION_LABELS, label_table, with_labels
+from pitchlake.operators.labels import EDITION, EDITION_LABELS, with_labels
 from pitchlake.operators.sides import SCORE_COLUMNS, TEAM_COLUMNS, played_sides, team_sides
 from pitchlake.operators.skew import with_rank
 from pitchlake.relational import aggregate, join_nulls_equal
@@ -60,7 +60,7 @@ def team_match_history(entities: Entities) -> DataFrame:
         order={"match_datetime": "NULLS LAST", "match_id": "NULLS LAST"},
         name="match_number",
     )
-    names = label_table(entities, "int_teams", "team_name").toDF("opponent_id", "opponent_name")
+    names = entities.labels("int_teams", "team_name").toDF("opponent_id", "opponent_name")
     return numbered.join(names, "opponent_id", "left").selectExpr(
         "team_id",
         "int(match_number) AS match_number",

@@ -117,9 +117,9 @@ def parse(
         for field in fields
         if field.numeric_text
     ]
+    chosen = f"transform(array({quick}), quick -> if({' OR '.join(doubts)}, {exact}, quick))"
     # Filters cannot pass a generator. Pushed any further, each would parse the document again.
-    document = f"explode(array(if({' OR '.join(doubts)}, {exact}, quick))) AS document"
-    return documents.selectExpr(*keep, "raw_data", f"{quick} AS quick").selectExpr(*keep, document)
+    return documents.selectExpr(*keep, f"explode({chosen}) AS document")
 
 
 def values_at(document: str, path: str) -> str:

@@ -12,6 +12,7 @@ from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.functions.scores import of_declared_winner
 from pitchlake.operators.documents import Listing, flatten, flatten_text, parse_for
@@ -120,6 +121,12 @@ class Entities(ABC):
         """Like :meth:`rows`, for work that reads them several times."""
         return self.rows(table, *columns)
 
+    def labels(self, table: str, *columns: str) -> DataFrame:
+        """One row per id of ``table``, with the least non-null value of each of ``columns``."""
+        id_column = ENTITY_IDS[table]
+        least = (f"min({column}) AS {column}" for column in columns)
+        return lookup_table(self.combinations(table, id_column, *columns), [id_column], *least)
+
 
 class StoredEntities(Entities):
     """Entity tables that exist as DataFrames, such as those of a built warehouse."""
@@ -148,8 +155,6 @@ class ListedEntities(Entities):
         return whole.selectExpr(*columns)
 
     def combinations(self, table: str, *columns: str) -> DataFrame:
-        if table == "int_players" and "player_id" in columns:
-            return players(*self._listings(table, columns))
         only_ids = table == "int_player_team_season" and set(columns) <= set(MEMBERSHIP_IDS)
         if only_ids or len(ENTITY_LISTINGS[table]) == 1:
             return union_all(self._listings(table, columns))
@@ -158,6 +163,11 @@ class ListedEntities(Entities):
     def reusable(self, table: str, *columns: str) -> DataFrame:
         return materialize(self.rows(table, *columns))
 
+    def labels(self, table: str, *columns: str) -> DataFrame:
+        if table == "int_players":
+            return _player_labels(*self._listings(table, ["player_id", *columns]))
+        return super().labels(table, *columns)
+
     def _listings(self, table: str, columns: Sequence[str]) -> list[DataFrame]:
         return [self._read(listing, columns) for listing in ENTITY_LISTINGS[table]]
 
@@ -236,15 +246,28 @@ def players(squad_players: DataFrame, scoring_players: DataFrame) -> DataFrame:
 
     A null id matches nothing, so such a scorer is added. Both sources are read once.
     """
-    columns = squad_players.columns
+    people = shared(_people(squad_players, scoring_players))
+    squad_ids = lookup_table(people.where("in_squad"), ["player_id AS squad_id"], "count(*)")
+    superseded = F.expr("player_id = squad_id AND NOT in_squad")
+    return people.join(squad_ids, superseded, "left_anti").drop("in_squad")
+
+
+def _player_labels(squad_players: DataFrame, scoring_players: DataFrame) -> DataFrame:
+    """The least values per id of :func:`players`, in one aggregation instead of its join."""
+    least = (
+        f"if(max(in_squad), min({label}) FILTER (WHERE in_squad), min({label})) AS {label}"
+        for label in squad_players.columns
+        if label != "player_id"
+    )
+    return lookup_table(_people(squad_players, scoring_players), ["player_id"], *least)
+
+
+def _people(squad_players: DataFrame, scoring_players: DataFrame) -> DataFrame:
+    """The distinct rows of both sources, and whether each is ``in_squad``."""
     sightings = squad_players.selectExpr("*", "true AS in_squad").unionByName(
         scoring_players.selectExpr("*", "false AS in_squad")
     )
-    people = shared(aggregate(sightings, columns, "max(in_squad) AS in_squad"))
-    from_squads = people.where("in_squad")
-    squad_ids = lookup_table(from_squads, ["player_id"], "count(*)")
-    others = people.where("NOT in_squad").join(squad_ids, "player_id", "left_anti")
-    return from_squads.unionByName(others).selectExpr(*columns)
+    return aggregate(sightings, squad_players.columns, "max(in_squad) AS in_squad")
 
 
 def memberships(squad_players: DataFrame, scoring_players: DataFrame) -> DataFrame:

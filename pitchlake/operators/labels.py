@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pitchlake.operators.entities import ENTITY_COLUMNS, ENTITY_IDS, Entities
-from pitchlake.operators.skew import lookup_table
 
 # One season of one competition: what most reports are grouped by, and how they show it.
 EDITION = ("competition_id", "season_id")
@@ -21,7 +20,7 @@ def with_labels(rows: DataFrame, entities: Entities, *labels: str) -> DataFrame:
     for table, id_column in ENTITY_IDS.items():
         wanted = [label for label in labels if label in ENTITY_COLUMNS[table]]
         if wanted:
-            rows = rows.join(label_table(entities, table, *wanted), id_column, "left")
+            rows = rows.join(entities.labels(table, *wanted), id_column, "left")
     return rows
 
 
@@ -31,10 +30,3 @@ def with_season_year(rows: DataFrame, entities: Entities) -> DataFrame:
     Competitions do not share season ids, so the year is what makes seasons comparable.
     """
     return with_labels(rows, entities, "season_year").where("season_year IS NOT NULL")
-
-
-def label_table(entities: Entities, table: str, *labels: str) -> DataFrame:
-    """One row per id of ``table``, with the least non-null value of each label."""
-    id_column = ENTITY_IDS[table]
-    known = entities.combinations(table, id_column, *labels).where(f"{id_column} IS NOT NULL")
-    return lookup_table(known, [id_column], *(f"min({label}) AS {label}" for label in labels))

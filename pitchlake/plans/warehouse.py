@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from pitchlake.functions.keys import fingerprint
 from pitchlake.operators.entities import (
     ENTITY_COLUMNS,
     Entities,
@@ -17,8 +18,8 @@ from pitchlake.operators.entities import (
 from pitchlake.operators.marts import MARTS, Tables, define_table
 from pitchlake.quality.checks import REPORT_SCHEMA, Check, report
 from pitchlake.quality.declared import WAREHOUSE_CHECKS
-from pitchlake.relational import aggregate, literal_rows, row_counts
-from pitchlake.runtime import for_each, run_together
+from pitchlake.relational import aggregate, literal_rows, union_all
+from pitchlake.runtime import for_each
 from pitchlake.sources.inputs import Staging
 from pitchlake.sources.store import TableStore
 
@@ -34,6 +35,20 @@ _BUILD_STEPS = (
 )
 TABLES = tuple(table for step in _BUILD_STEPS for table in step)
 
+_OUTCOME_SCHEMA = (
+    "table_name string, layer string, status string, row_count bigint, failed_checks int"
+)
+
+
+class _Outcome(NamedTuple):
+    """A row of the build report."""
+
+    table_name: str
+    layer: str
+    status: str = "skipped"
+    row_count: int | None = None
+    failed_checks: int | None = None
+
 
 def layer_of(table: str) -> str:
     """'intermediate' for an entity table and 'marts' for the others."""
@@ -74,39 +89,25 @@ def build_warehouse(
     their earlier version. Tables, check results and the returned report are committed together.
     """
     store = TableStore(spark, warehouse_dir)
-    built: dict[str, DataFrame] = {}
-    results, failed_checks = [], Counter()
-
-    def status(table: str) -> str:
-        return "skipped" if table not in built else "failed" if failed_checks[table] else "passed"
+    outcomes = {table: _Outcome(table, layer_of(table)) for table in TABLES}
+    results: list[Row] = []
 
     def may_build(table: str) -> bool:
-        return table not in MARTS or all(status(need) == "passed" for need in MARTS[table].needs)
+        needs = MARTS[table].needs if table in MARTS else ()
+        return all(outcomes[need].status == "passed" for need in needs)
 
     for step in _BUILD_STEPS:
-        written = _write_tables(store, staging, list(filter(may_build, step)))
-        built.update(written)
-        due = [check for check in checks if check.table in written]
-        outcomes = report(built.__getitem__, due).collect() if due else []
-        failed_checks.update(row.table_name for row in outcomes if not row.passed)
-        results += outcomes
-
-    statuses = literal_rows(
-        spark,
-        [
-            (name, layer_of(name), status(name), failed_checks[name] if name in built else None)
-            for name in TABLES
-        ],
-        "table_name string, layer string, status string, failed_checks int",
-    )
-    summary = statuses.join(row_counts(built), "table_name", "left").selectExpr(
-        "table_name", "layer", "status", "row_count", "failed_checks"
-    )
-    run_together(
-        spark,
-        lambda: store.replace(CHECK_RESULTS, literal_rows(spark, results, REPORT_SCHEMA)),
-        lambda: store.replace(BUILD_REPORT, summary),
-    )
+        ready = list(filter(may_build, step))
+        _write_tables(store, staging, ready)
+        sizes, checked = _count_and_check(store, ready, checks)
+        results += checked
+        for table in ready:
+            failed = sum(row.table_name == table and not row.passed for row in checked)
+            status = "failed" if failed else "passed"
+            outcomes[table] = _Outcome(table, layer_of(table), status, sizes[table], failed)
+
+    store.replace(CHECK_RESULTS, literal_rows(spark, results, REPORT_SCHEMA))
+    store.replace(BUILD_REPORT, literal_rows(spark, outcomes.values(), _OUTCOME_SCHEMA))
     store.commit()
     return store.read(BUILD_REPORT)
 
@@ -121,30 +122,43 @@ def refresh_warehouse(spark: SparkSession, staging: Staging, warehouse_dir: str)
 
 
 def table_sizes(store: TableStore) -> DataFrame:
-    """Per warehouse table: its layer, its number of rows and how many of them are different."""
+    """Per warehouse table: its layer, its number of rows and how many of them are different.
+
+    Rows are compared by fingerprint, so no table is shuffled.
+    """
 
-    def measure(table: str) -> tuple:
+    def fingerprints(table: str) -> DataFrame:
         rows = store.read(stored_name(table))
-        copies = aggregate(rows, rows.columns, "count(*) AS copies")
-        sizes = copies.selectExpr("coalesce(sum(copies), 0)", "count(*)").collect()[0]
-        return (table, layer_of(table), *sizes)
-
-    return literal_rows(
-        store.spark,
-        for_each(store.spark, TABLES, measure).values(),
-        "table_name string, layer string, row_count bigint, distinct_rows bigint",
+        return rows.selectExpr(f"'{table}' AS table_name", *fingerprint(*rows.columns))
+
+    prints = union_all(map(fingerprints, TABLES))
+    copies = aggregate(prints, prints.columns, "count(*) AS copies")
+    sizes = aggregate(
+        copies, ["table_name"], "sum(copies) AS row_count", "count(*) AS distinct_rows"
     )
+    layers = [(table, layer_of(table)) for table in TABLES]
+    tables = literal_rows(store.spark, layers, "table_name string, layer string")
+    return tables.join(sizes, "table_name", "left").fillna(0)
 
 
-def _write_tables(
-    store: TableStore, staging: Staging, tables: Sequence[str]
-) -> dict[str, DataFrame]:
+def _write_tables(store: TableStore, staging: Staging, tables: Sequence[str]) -> None:
     spark = store.spark
-    with parsed_once(spark, staging, ENTITY_COLUMNS.keys() & tables) as parsed:
+    with parsed_once(spark, staging, [name for name in tables if name in ENTITY_COLUMNS]) as parsed:
         entities = from_documents(parsed)
 
-        def write(table: str) -> DataFrame:
+        def write(table: str) -> None:
             rows = define_table(spark, table, entities, warehouse_tables(store))
-            return store.replace(stored_name(table), rows)
+            store.replace(stored_name(table), rows)
+
+        for_each(spark, tables, write)
+
 
-        return for_each(spark, tables, write)
+def _count_and_check(
+    store: TableStore, tables: Sequence[str], checks: Sequence[Check]
+) -> tuple[dict[str, int], list[Row]]:
+    """The sizes of the stored ``tables`` and the results of their checks, from one scan of each."""
+    counters = [Check(table, "row_count", "*", suspect="true") for table in tables]
+    due = [*counters, *(check for check in checks if check.table in tables)]
+    rows = report(warehouse_tables(store), due).collect() if due else []
+    sizes = {row.table_name: row.failures for row in rows if row.check_name == "row_count"}
+    return sizes, [row for row in rows if row.check_name != "row_count"]

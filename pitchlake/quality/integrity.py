@@ -67,9 +67,11 @@ def fact_grains(tables: Tables) -> DataFrame:
     for fact, (grain, entity, rows_per_entity) in FACT_GRAINS.items():
         name = f"'{fact}' AS table_name"
         groups = aggregate(tables(fact), grain, "count(*) AS held")
+        # The count is one row even for an empty table, so every fact is reported.
+        entity_rows = tables(entity).selectExpr(f"{rows_per_entity} * count(*) AS expected")
         measured += [
             groups.selectExpr(name, "held", "0L AS expected"),
-            tables(entity).selectExpr(name, "0L AS held", f"{rows_per_entity}L AS expected"),
+            entity_rows.selectExpr(name, "0L AS held", "expected"),
         ]
     return aggregate(
         union_all(measured),

@@ -15,7 +15,7 @@ from tests import datasets
 QUICK_START = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",

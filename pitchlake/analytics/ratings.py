@@ -15,7 +15,7 @@ from pitchlake.operators.entities import Entities
 from pitchlake.operators.graph import Graph
 from pitchlake.operators.sides import played_sides
 from pitchlake.operators.skew import lookup_table
-from pitchlake.relational import aggregate, union_all
+from pitchlake.relational import aggregate, literal_rows, union_all
 from pitchlake.runtime import materialize
 
 _ENDS = ("team_id AS node", "opponent_id AS neighbour")
@@ -36,11 +36,19 @@ def elo_ratings(entities: Entities, start: float = 1500, k_factor: float = 20) -
         "count(*) AS matches",
         "sum(sign(bigint(team_score) - opponent_score) + 1) / 2 AS earned",
     )
-    graph = Graph(pairings.sortWithinPartitions("month"))
-    months = sorted(row.month for row in graph.edges.selectExpr("month").distinct().collect())
+    with Graph(pairings, sort_by="month") as graph:
+        rated = _rate_all_months(graph, start, k_factor)
+    played = aggregate(graph.edges, ["node", "month"], "sum(matches) AS matches")
+    return played.join(rated, ["node", "month"]).selectExpr(
+        "node AS team_id", "date(month) AS month_start", "matches", "rating"
+    )
+
 
+def _rate_all_months(graph: Graph, start: float, k_factor: float) -> DataFrame:
+    """Every team's ``rating`` after every ``month`` in which anybody played."""
+    months = sorted(row.month for row in graph.edges.selectExpr("month").distinct().collect())
     ratings = graph.nodes().selectExpr("node", f"{start!r}D AS rating")
-    rated = [ratings.selectExpr("*", "'' AS month").limit(0)]
+    rated = [literal_rows(ratings.sparkSession, [], "node bigint, month string, rating double")]
     for first in range(0, len(months), _MONTHS_PER_CHAIN):
         chain = months[first : first + _MONTHS_PER_CHAIN]
         ratings = ratings.selectExpr("node", "rating", "CAST(array() AS array<double>) AS trail")
@@ -49,11 +57,7 @@ def elo_ratings(entities: Entities, start: float = 1500, k_factor: float = 20) -
         ratings = materialize(ratings)
         by_month = ", ".join(f"'{month}', trail[{step}]" for step, month in enumerate(chain))
         rated.append(ratings.selectExpr("node", f"explode(map({by_month})) AS (month, rating)"))
-
-    played = aggregate(graph.edges, ["node", "month"], "sum(matches) AS matches")
-    return played.join(union_all(rated), ["node", "month"]).selectExpr(
-        "node AS team_id", "date(month) AS month_start", "matches", "rating"
-    )
+    return union_all(rated)
 
 
 def _rate_month(pairings: DataFrame, k_factor: float) -> DataFrame:
@@ -93,16 +97,20 @@ def power_scores(entities: Entities, damping: float = 0.85, tolerance: float = 0
     records = lookup_table(pairings, ["node"], "sum(won) AS wins", "sum(lost) AS losses")
     shares = pairings.where("lost > 0").join(records, "node")
     # An empty edge to itself keeps a team without wins in the result and shows it its last score.
-    graph = Graph(
-        shares.selectExpr("node", "neighbour", "lost / losses AS share").unionByName(
-            records.selectExpr("node", "node AS neighbour", "0D AS share")
-        )
+    edges = shares.selectExpr("node", "neighbour", "lost / losses AS share").unionByName(
+        records.selectExpr("node", "node AS neighbour", "0D AS share")
+    )
+    with Graph(edges) as graph:
+        scores = _settle_scores(graph, damping, tolerance * (1 - damping))
+    return records.join(scores, "node").selectExpr(
+        "node AS team_id", "wins", "losses", "score AS power_score"
     )
 
+
+def _settle_scores(graph: Graph, damping: float, max_move: float) -> DataFrame:
     scores = graph.nodes().selectExpr("node", "1D AS score")
-    settled = tolerance * (1 - damping)
     # The summed error starts below 2 per team and shrinks by ``damping`` with every step.
-    enough_steps = math.ceil(math.log(settled / (2 * graph.size + 1), damping))
+    enough_steps = math.ceil(math.log(max_move / (2 * graph.size + 1), damping))
     for _ in range(0, enough_steps, _POWER_STEPS_PER_CHAIN):
         for _ in range(_POWER_STEPS_PER_CHAIN):
             scores = aggregate(
@@ -112,8 +120,6 @@ def power_scores(entities: Entities, damping: float = 0.85, tolerance: float = 0
                 "max(score) FILTER (WHERE node = neighbour) AS last_score",
             )
         scores = materialize(scores)
-        if scores.where(f"abs(score - last_score) > {settled!r}D").isEmpty():
+        if scores.where(f"abs(score - last_score) > {max_move!r}D").isEmpty():
             break
-    return records.join(scores, "node").selectExpr(
-        "node AS team_id", "wins", "losses", "score AS power_score"
-    )
+    return scores

@@ -22,13 +22,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = nodes.selectExpr("*", "node AS component")
     graph = _undirected(links)
     while graph.size:
-        labels = _spread_labels(graph)
-        merged = labels.toDF("component", "label")
-        labelled = labelled.join(merged, "component", "left").selectExpr(
+        with graph:
+            labels = _spread_labels(graph)
+            heard = graph.attach(labels).selectExpr("neighbour AS node", "label AS neighbour")
+            between = heard.distinct().join(labels, "node")
+            graph = _undirected(between.selectExpr("label AS node", "neighbour"))
+        labelled = labelled.join(labels.toDF("component", "label"), "component", "left").selectExpr(
             *nodes.columns, "coalesce(label, component) AS component"
         )
-        half = graph.attach(labels).selectExpr("neighbour AS node", "label AS neighbour").distinct()
-        graph = _undirected(half.join(labels, "node").selectExpr("label AS node", "neighbour"))
     return labelled
 
 

@@ -29,55 +29,68 @@ _STEP_SETTINGS = {
 
 
 class Graph:
-    """Edges from ``node`` to ``neighbour``, with any other columns, stored for repeated joins.
+    """Edges from ``node`` to ``neighbour``, with any other columns, prepared for repeated joins.
+
+    The edges are written to a scratch table. Inside a ``with`` block they are also cached by node,
+    so that only the values move in a step.
 
     :meth:`nodes`, and whatever is derived from it, belongs to a session of its own that is tuned
     for long chains of joins and sized for the graph. The caller's session is left as it is.
     """
 
-    def __init__(self, edges: DataFrame) -> None:
+    def __init__(self, edges: DataFrame, sort_by: str = "node") -> None:
         spark = edges.sparkSession
-        self._steps = spark.newSession()
-        for key, value in _STEP_SETTINGS.items():
-            self._steps.conf.set(key, value)
-
         folder = write_scratch(edges)
         self.edges = spark.read.schema(edges.schema).parquet(folder)
-        self._step_edges = configure(self._steps).read.schema(edges.schema).parquet(folder)
 
         degrees = aggregate(self.edges, ["node"], "count(*) AS degree")
         totals = degrees.selectExpr("coalesce(sum(degree), 0)", "coalesce(max(degree), 0)")
         self.size, max_degree = totals.collect()[0]
 
         limit = max(HUB_DEGREE, math.ceil(self.size / MAX_HUBS))
-        self._hubs = None
+        self._hubs, self._join_key = None, ["node"]
         if max_degree > limit:
             hubs = degrees.where(f"degree > {limit}")
             self._hubs = materialize(hubs.selectExpr("node", f"ceil(degree / {limit}) AS shards"))
+            self._join_key = ["node", "shard"]
+
+        steps = spark.newSession()
+        tasks = _tasks_for(self.size, spark.sparkContext.defaultParallelism)
+        for key, value in {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": tasks}.items():
+            steps.conf.set(key, value)
+        stored = configure(steps).read.schema(edges.schema).parquet(folder)
+        sharded = self._sharded(stored, "pmod(xxhash64(neighbour), shards)")
+        self._placed = sharded.repartition(tasks, *self._join_key).sortWithinPartitions(sort_by)
 
-        cores = spark.sparkContext.defaultParallelism
-        busy = min(cores, math.ceil(self.size / _MIN_EDGES_PER_TASK))
-        tasks = max(1, busy, math.ceil(self.size / _MAX_EDGES_PER_TASK))
-        self._steps.conf.set("spark.sql.shuffle.partitions", tasks)
+    def __enter__(self) -> Graph:
+        self._placed.persist()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._placed.unpersist()
 
     def nodes(self) -> DataFrame:
         """Every ``node`` that has an edge: the start of a chain of steps."""
-        return self._step_edges.selectExpr("node").distinct()
+        return self._placed.selectExpr("node").distinct()
 
-    def attach(self, values: DataFrame, only: str = "true", how: str = "inner") -> DataFrame:
+    def attach(self, values: DataFrame, only: str | None = None, how: str = "inner") -> DataFrame:
         """Join ``values``, one row per ``node``, to that node's edges for which ``only`` holds.
 
-        A hub's edges are divided into shards and its value is repeated for each. In a left join, a
-        hub may therefore give rows without an edge even though it has edges.
+        A condition on the column ``sort_by`` skips the other edges unread. A hub's value is
+        repeated per shard of its edges, so in a left join it may also give rows without an edge.
         """
-        edges = self._step_edges.where(only)
+        edges = self._placed.where(only) if only else self._placed
+        repeated = self._sharded(values, "explode(sequence(0, shards - 1))")
+        return repeated.hint("shuffle_hash").join(edges, self._join_key, how)
+
+    def _sharded(self, rows: DataFrame, shard: str) -> DataFrame:
         if self._hubs is None:
-            return values.hint("shuffle_hash").join(edges, "node", how)
+            return rows
+        sized = rows.join(F.broadcast(self._hubs), "node", "left").fillna({"shards": 1})
+        return sized.selectExpr(*rows.columns, f"{shard} AS shard")
 
-        def sharded(rows: DataFrame, shard: str) -> DataFrame:
-            sized = rows.join(F.broadcast(self._hubs), "node", "left").fillna({"shards": 1})
-            return sized.selectExpr(*rows.columns, f"{shard} AS shard")
 
-        values = sharded(values, "explode(sequence(0, shards - 1))").hint("shuffle_hash")
-        edges = sharded(edges, "pmod(xxhash64(neighbour), shards)")
-        return values.join(edges, ["node", "shard"], how).drop("shard")
+def _tasks_for(edges: int, cores: int) -> int:
+    """Enough tasks to keep the cores busy and each task small, but none that is nearly empty."""
+    busy = min(cores, math.ceil(edges / _MIN_EDGES_PER_TASK))
+    return max(1, busy, math.ceil(edges / _MAX_EDGES_PER_TASK))

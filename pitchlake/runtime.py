@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +66,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in its terms.
+
+    PySpark has no file API of its own, and Hadoop's brings the cluster's schemes and credentials.
+    """
+    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -87,8 +97,8 @@ def write_scratch(rows: DataFrame) -> str:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder, mode="errorifexists")
-    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    files, made = locate(spark, folder)
+    files.deleteOnExit(made)
     return folder
 
 

@@ -6,8 +6,11 @@ import json
 from bisect import bisect_left
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from pitchlake.runtime import locate
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first, so this job worked from an outdated state."""
@@ -17,10 +20,7 @@ class CommitLog:
     """A folder of records ``0000000001.json``, ``0000000002.json`` and so on."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        # PySpark has no file API of its own; Hadoop's brings the cluster's schemes and credentials.
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = locate(spark, folder)
 
     def latest_number(self) -> int:
         """The number of the newest record, or 0 if there is none.
@@ -46,7 +46,7 @@ class CommitLog:
 
     def write(self, number: int, content: dict) -> None:
         """Add a record. It is written under a hidden name and renamed once it is complete."""
-        draft = self._path(self._folder, f".draft-{uuid4().hex}")
+        draft = self._folder.suffix(f"/.draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
@@ -56,5 +56,5 @@ class CommitLog:
         if self._files.exists(record) or not self._files.rename(draft, record):
             raise ConcurrentWriteError(f"{record.toString()} was written by another job.")
 
-    def _record(self, number: int):
-        return self._path(self._folder, f"{number:010d}.json")
+    def _record(self, number: int) -> JavaObject:
+        return self._folder.suffix(f"/{number:010d}.json")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from uuid import uuid4
@@ -12,6 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.functions.json_text import is_valid_json
+from pitchlake.runtime import locate
 
 # {league}/{season}/{league}_{resource}_{season}.json, capturing league, season and resource.
 _KEY_PATTERN = r"([A-Za-z0-9]+)/([0-9]{4})/\1_([A-Za-z0-9]+)_\2\.json"
@@ -26,7 +26,7 @@ def write_objects(documents: DataFrame, root: str) -> None:
     direct a write out of the tree. Spark has no sink that names a file per row, so the tasks write
     the files. Each appears by a rename, which makes a retried task harmless.
     """
-    uri = _as_uri(root)
+    uri = _arrow_uri(documents.sparkSession, root)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(uri)
@@ -94,9 +94,7 @@ def _read_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _as_uri(root: str) -> str:
-    """``root`` as Arrow spells it: an absolute path, or a URI with ``s3`` for Hadoop's ``s3a``."""
-    root = str(root).rstrip("/")
-    if not re.match(r"[a-z][a-z0-9+.-]*:/", root):
-        return os.path.abspath(root)
-    return re.sub(r"^s3a:", "s3:", root)
+def _arrow_uri(spark: SparkSession, root: str) -> str:
+    """The place that Spark takes ``root`` for, as Arrow spells it: ``s3`` for Hadoop's ``s3a``."""
+    files, path = locate(spark, root)
+    return re.sub(r"^s3a:", "s3:", files.makeQualified(path).toUri().toASCIIString())

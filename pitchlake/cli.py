@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Returns 1 if the query reports a failed check, so that a scheduler notices, and else 0."""
     args = _parser().parse_args(argv)
     query = named_queries()[args.query]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pitchlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"pitchlake {args.query}").getOrCreate()
 
     result = query(spark, args.data_dir, *([args.output_dir] if "output_dir" in args else []))

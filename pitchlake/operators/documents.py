@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from pitchlake.functions.json_text import quote_fractions
+from pitchlake.runtime import configure
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,7 @@ def parse(
     wrong shape and respells fractions. Documents where that may have happened are read again as
     variants, which is exact and about half as fast.
     """
+    configure(documents.sparkSession)
     fields = list(fields)
     members = _members([*(field.path for field in fields), *filter(None, arrays)])
     schema = f"struct<{members},_misfit:string>"

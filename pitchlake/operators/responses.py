@@ -50,8 +50,8 @@ def triage(responses: DataFrame) -> DataFrame:
         WHEN outcome = 'rate_limited' THEN coalesce(reset_seconds, 'unknown')
         WHEN outcome NOT IN ('ok', 'transport_error') THEN left(body, {EXCERPT_LENGTH})
     END"""
-    judged = responses.selectExpr("*", f"{OUTCOME} AS outcome")
-    return judged.selectExpr("*", f"{action} AS action", f"{detail} AS detail")
+    assessed = responses.selectExpr("*", f"{OUTCOME} AS outcome")
+    return assessed.selectExpr("*", f"{action} AS action", f"{detail} AS detail")
 
 
 def with_object_metadata(responses: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def settle_responses(responses: DataFrame) -> DataFrame:
 
     Both come from one pass, so each body is validated once.
     """
-    judged = with_object_metadata(responses).selectExpr("*", f"{OUTCOME} AS outcome")
+    assessed = with_object_metadata(responses).selectExpr("*", f"{OUTCOME} AS outcome")
     reason = "CASE WHEN outcome != 'ok' THEN outcome WHEN source_file IS NULL THEN 'bad_topic' END"
     return latest(
-        judged.selectExpr("* EXCEPT (outcome)", f"{reason} AS reason"),
+        assessed.selectExpr("* EXCEPT (outcome)", f"{reason} AS reason"),
         by=["source_file", "if(reason IS NULL, NULL, response_id)"],
         order=RESPONSE_ORDER,
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pitchlake.plans.bronze import OBJECTS, land_responses
 from pitchlake.plans.staging import ARRIVALS, open_staging, stage, staged_in
 from pitchlake.plans.warehouse import build_warehouse
 from pitchlake.relational import row_counts
-from pitchlake.runtime import run_together
+from pitchlake.runtime import cached, materialize, run_together
 from pitchlake.sources.inputs import RESOURCES, Staging, staging_table
 from pitchlake.sources.store import TableStore
 
@@ -36,7 +38,8 @@ def run_daily(
         lambda: land_responses(responses, f"{output_dir}/bronze"),
         lambda: open_staging(spark, f"{output_dir}/staging", initial_staging),
     )
-    stage(staging, _unstaged_objects(bronze, staging, loaded_at or datetime.now(timezone.utc)))
+    with _unstaged_objects(bronze, staging) as objects:
+        stage(staging, _as_settled_deliveries(objects, loaded_at or datetime.now(timezone.utc)))
     staging.commit()
     warehouse = build_warehouse(spark, staged_in(staging), f"{output_dir}/warehouse")
 
@@ -46,25 +49,28 @@ def run_daily(
     )
 
 
-def _unstaged_objects(bronze: TableStore, staging: TableStore, loaded_at: datetime) -> DataFrame:
-    """The bronze objects that staging does not hold yet, as settled deliveries.
+@contextmanager
+def _unstaged_objects(bronze: TableStore, staging: TableStore) -> Iterator[DataFrame]:
+    """The bronze objects that staging does not hold yet. They are found by their ids alone."""
+    objects = bronze.read(OBJECTS)
+    if ARRIVALS not in staging:
+        yield objects
+        return
+    versions = objects.selectExpr(*DOCUMENT_KEY, "response_id AS object_id")
+    unstaged = versions.join(staging.read(ARRIVALS), versions.columns, "left_anti")
+    with cached(bronze.lookup(OBJECTS, materialize(unstaged.selectExpr("source_file")))) as found:
+        yield found
 
-    Bronze has one valid document per key, so only the resource is left to check.
-    """
-    objects = (
-        bronze.read(OBJECTS)
-        .withColumn("landed_at", F.lit(loaded_at))
-        .selectExpr(
-            "response_id AS object_id",
-            "source_file",
-            "resource",
-            "league",
-            "season",
-            "landed_at",
-            "raw_data",
-            f"if({KNOWN_RESOURCE}, array(), array('unknown_resource')) AS reasons",
-        )
+
+def _as_settled_deliveries(objects: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Bronze has one valid document per key, so only the resource is left to check."""
+    return objects.withColumn("landed_at", F.lit(loaded_at)).selectExpr(
+        "response_id AS object_id",
+        "source_file",
+        "resource",
+        "league",
+        "season",
+        "landed_at",
+        "raw_data",
+        f"if({KNOWN_RESOURCE}, array(), array('unknown_resource')) AS reasons",
     )
-    if ARRIVALS not in staging:
-        return objects
-    return objects.join(staging.read(ARRIVALS), [*DOCUMENT_KEY, "object_id"], "left_anti")

@@ -8,7 +8,7 @@ from pitchlake.operators.deliveries import loadable
 from pitchlake.operators.entities import ENTITY_COLUMNS, from_documents
 from pitchlake.operators.history import last_listing_per_match, match_differences
 from pitchlake.operators.marts import star_schema
-from pitchlake.quality.integrity import clean_match_fact, judge_matches
+from pitchlake.quality.integrity import clean_match_fact, assess_matches
 from pitchlake.runtime import materialize, run_together
 from pitchlake.sources.inputs import Staging
 from pitchlake.sources.store import TableStore
@@ -48,14 +48,14 @@ def publish_clean_matches(spark: SparkSession, staging: Staging, output_dir: str
     entities = from_documents(staging)
     columns = [*ENTITY_COLUMNS["int_matches"], "source_file"]
     matches = entities.reusable("int_matches", *columns)
-    judged = materialize(judge_matches(matches, star_schema(spark, entities)))
+    assessed = materialize(assess_matches(matches, star_schema(spark, entities)))
 
     store = TableStore(spark, output_dir)
-    set_aside = judged.where("verdict != 'published'").selectExpr(*columns, "verdict")
+    set_aside = assessed.where("verdict != 'published'").selectExpr(*columns, "verdict")
     run_together(
         spark,
-        lambda: store.replace(CLEAN_MATCH_FACT, clean_match_fact(judged)),
+        lambda: store.replace(CLEAN_MATCH_FACT, clean_match_fact(assessed)),
         lambda: store.replace(QUARANTINED_MATCHES, set_aside),
     )
     store.commit()
-    return judged
+    return assessed

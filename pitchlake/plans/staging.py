@@ -24,7 +24,7 @@ from pitchlake.operators.deliveries import (
 from pitchlake.quality.checks import CHECK_ID, findings
 from pitchlake.quality.declared import staging_checks
 from pitchlake.relational import literal_rows
-from pitchlake.runtime import cached, materialize, run_together
+from pitchlake.runtime import cached, run_together
 from pitchlake.sources.inputs import RESOURCES, STAGING_SCHEMA, Staging, staging_table
 from pitchlake.sources.store import TableStore
 
@@ -67,21 +67,25 @@ def upsert_staged(store: TableStore, documents: Mapping[str, DataFrame]) -> None
     )
 
 
-def stage(store: TableStore, settled: DataFrame) -> None:
-    """Route settled deliveries to the staging tables or the quarantine. The caller commits."""
+def stage(store: TableStore, settled: DataFrame) -> DataFrame:
+    """Route settled deliveries to the staging tables or the quarantine. The caller commits.
+
+    Returns the arrivals that were recorded.
+    """
     accepted = settled.where(ACCEPTED)
     documents = {name: as_staged(accepted.where(f"resource = '{name}'")) for name in RESOURCES}
-    run_together(
+    arrivals, *_ = run_together(
         store.spark,
-        lambda: upsert_staged(store, documents),
         lambda: record_arrivals(store, accepted),
+        lambda: upsert_staged(store, documents),
         lambda: store.insert_missing(QUARANTINE, settled.where(REJECTED), ["object_id"]),
     )
+    return arrivals
 
 
-def record_arrivals(store: TableStore, deliveries: DataFrame) -> None:
+def record_arrivals(store: TableStore, deliveries: DataFrame) -> DataFrame:
     """Note that ``deliveries``, one per document, are now the applied ones."""
-    store.upsert(ARRIVALS, deliveries.selectExpr(*DOCUMENT_KEY, "object_id"), DOCUMENT_KEY)
+    return store.upsert(ARRIVALS, deliveries.selectExpr(*DOCUMENT_KEY, "object_id"), DOCUMENT_KEY)
 
 
 @contextmanager
@@ -108,10 +112,9 @@ def load_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
     a ``load_action`` of 'inserted', 'updated' or 'kept'.
     """
     known = staged_index(staged_in(store)).selectExpr(*DOCUMENT_KEY, "true AS known")
-    settled = materialize(settle_deliveries(deliveries))
-    stage(store, settled)
+    with cached(settle_deliveries(deliveries)) as settled:
+        loaded = stage(store, settled).selectExpr(*DOCUMENT_KEY, "true AS loaded")
     store.commit()
-    loaded = settled.where(ACCEPTED).selectExpr(*DOCUMENT_KEY, "true AS loaded")
     action = "if(loaded, if(known, 'updated', 'inserted'), 'kept') AS load_action"
     return (
         staged_digests(staged_in(store))

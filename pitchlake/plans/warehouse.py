@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from pitchlake.runtime import for_each
 from pitchlake.sources.inputs import Staging
 from pitchlake.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
 CHECK_RESULTS = "quality/check_results"
 BUILD_REPORT = "quality/build_report"
 
@@ -105,6 +108,7 @@ def build_warehouse(
             failed = sum(row.table_name == table and not row.passed for row in checked)
             status = "failed" if failed else "passed"
             outcomes[table] = _Outcome(table, layer_of(table), status, sizes[table], failed)
+            logger.info("Built %s: %d rows, %d failed checks", table, sizes[table], failed)
 
     store.replace(CHECK_RESULTS, literal_rows(spark, results, REPORT_SCHEMA))
     store.replace(BUILD_REPORT, literal_rows(spark, outcomes.values(), _OUTCOME_SCHEMA))

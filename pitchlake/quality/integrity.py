@@ -108,18 +108,18 @@ def attribute_conflicts(entities: Entities) -> DataFrame:
     ).where("variants > 1")
 
 
-def judge_matches(matches: DataFrame, tables: Tables) -> DataFrame:
+def assess_matches(matches: DataFrame, tables: Tables) -> DataFrame:
     """Add to each match its dimension keys and a ``verdict``: 'published' or its first fault.
 
     The dimensions are reduced to one row per id first, so no match is lost or multiplied.
     """
     repeated = lookup_table(matches, ["match_id"], "count(*) AS copies").where("copies > 1")
-    judged = matches.join(repeated, "match_id", "left")
+    assessed = matches.join(repeated, "match_id", "left")
     for role, dimension in _MATCH_ROLES.items():
         thing = role.rpartition("_")[2]
         found = lookup_table(tables(dimension), [f"{thing}_id"], f"min({thing}_key)", "count(*)")
         found = found.toDF(f"{role}_id", f"{role}_key", f"{role}_rows")
-        judged = judged.join(found, f"{role}_id", "left")
+        assessed = assessed.join(found, f"{role}_id", "left")
 
     def any_role(condition: str) -> str:
         return " OR ".join(f"{role}_rows {condition}" for role in _MATCH_ROLES)
@@ -135,14 +135,14 @@ def judge_matches(matches: DataFrame, tables: Tables) -> DataFrame:
         ELSE 'published'
     END"""
     keys = [f"{role}_key" for role in _MATCH_ROLES]
-    return judged.selectExpr(*matches.columns, *keys, f"{verdict} AS verdict")
+    return assessed.selectExpr(*matches.columns, *keys, f"{verdict} AS verdict")
 
 
-def clean_match_fact(judged: DataFrame) -> DataFrame:
-    """The published rows of :func:`judge_matches` with the columns of ``fct_matches``."""
+def clean_match_fact(assessed: DataFrame) -> DataFrame:
+    """The published rows of :func:`assess_matches` with the columns of ``fct_matches``."""
     winner = of_declared_winner("team_key")
     return (
-        judged.where("verdict = 'published'")
+        assessed.where("verdict = 'published'")
         .selectExpr("*", f"{date_key('match_date')} AS date_key", f"{winner} AS winner_team_key")
         .selectExpr(*MATCH_FACT_COLUMNS)
     )

@@ -148,5 +148,5 @@ def match_quarantine(
 ) -> DataFrame:
     """Publish the sound matches as a fact, set the others aside, and give the verdict on each."""
     staging = InputFolder(spark, data_dir).staged
-    judged = matches.publish_clean_matches(spark, staging, destination(spark, output_dir))
-    return judged.selectExpr("match_id", "competition_id", "season_id", "verdict")
+    assessed = matches.publish_clean_matches(spark, staging, destination(spark, output_dir))
+    return assessed.selectExpr("match_id", "competition_id", "season_id", "verdict")

@@ -45,6 +45,13 @@ PREFERRED_SETTINGS = {
     ),
 }
 
+# Spark estimates rows parsed from JSON by the compressed file, up to twenty times too low. So only
+# tiny sides are broadcast on an estimate, and larger ones once their size has been measured.
+_BROADCAST_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
+
 # Spark's defaults for these suit a cluster. On one machine, two tasks per core are enough.
 _TASK_COUNT_SETTINGS = (
     "spark.sql.shuffle.partitions",
@@ -56,13 +63,18 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to ``spark`` and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+
+    def is_unset(key: str) -> bool:
+        return spark.conf.get(key, None) is None
+
     preferred = dict(PREFERRED_SETTINGS)
+    if all(map(is_unset, _BROADCAST_SETTINGS)):
+        preferred |= _BROADCAST_SETTINGS
     if _is_local(spark):
         tasks = str(2 * spark.sparkContext.defaultParallelism)
-        preferred.update(dict.fromkeys(_TASK_COUNT_SETTINGS, tasks))
-    for key, value in preferred.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        preferred |= dict.fromkeys(_TASK_COUNT_SETTINGS, tasks)
+    for key in filter(is_unset, preferred):
+        spark.conf.set(key, preferred[key])
     return spark
 
 

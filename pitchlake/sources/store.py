@@ -10,6 +10,7 @@ the older folders with a broadcast join, so nobody rewrites or shuffles the tabl
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -18,8 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.relational import join_nulls_equal, union_all
+from pitchlake.runtime import configure
 from pitchlake.sources.commits import CommitLog
 
+logger = logging.getLogger(__name__)
+
 # The most keys that are ever broadcast. Changes beyond that rewrite the table instead.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Roughly what a key costs in a broadcast hash table on top of its own text.
@@ -56,7 +60,7 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self._log = CommitLog(spark, f"{self.root}/_commits")
         self.version = self._log.latest_number()
@@ -144,6 +148,7 @@ class TableStore:
             self._log.write(self.version + 1, {"tables": tables})
             self.version += 1
             self._committed = dict(self._tables)
+            logger.info("Committed version %d of %s", self.version, self.root)
 
     def _tables_at(self, version: int) -> dict[str, _Table]:
         tables = self._log.read(version)["tables"] if version else []

@@ -37,6 +37,13 @@ def test_a_tuning_choice_of_the_user_is_kept(spark):
     assert configure(session).conf.get("spark.sql.parquet.columnarReaderBatchSize") == "64"
 
 
+def test_a_ban_on_broadcasts_is_not_undone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(session)
+    assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
 def test_all_actions_end_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

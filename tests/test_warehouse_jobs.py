@@ -143,8 +143,8 @@ def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_the_clean_match_fact_passes_its_checks_and_loses_no_match(spark, sample_dir, tmp_path):
-    judged = warehouse.match_quarantine(spark, sample_dir, tmp_path)
-    verdicts = rows_of(judged, "match_id", "verdict")
+    assessed = warehouse.match_quarantine(spark, sample_dir, tmp_path)
+    verdicts = rows_of(assessed, "match_id", "verdict")
     published = {match_id for match_id, verdict in verdicts if verdict == "published"}
     store = TableStore(spark, tmp_path)
     fact = store.read(matches.CLEAN_MATCH_FACT)

@@ -112,7 +112,7 @@ def table_by_matchday(entities: Entities) -> DataFrame:
         .where("is_grid_row")
     )
     order = {"points": "DESC", "goal_difference": "DESC"}
-    placed = with_rank(materialize(totals), [*table, "matchday"], "-points", order, "place")
+    placed = with_rank(materialize(totals), [*table, "matchday"], None, order, "place")
     return placed.selectExpr(
         *EDITION, "section.*", "matchday", "team_id", *figures, "int(place) AS place"
     )

@@ -28,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     query = named_queries()[args.query]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pitchlake").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"pitchlake {args.query}").getOrCreate()
+    builder = SparkSession.builder.appName(f"pitchlake {args.query}")
+    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
 
     result = query(spark, args.data_dir, *([args.output_dir] if "output_dir" in args else []))
     if args.save_to:
@@ -49,4 +50,5 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("output_dir", help="the folder that the job publishes to")
         command.add_argument("--save-to", metavar="DIR", help="also publish the result in DIR")
         command.add_argument("--show", type=int, default=25, metavar="N", help="rows to print")
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     return parser

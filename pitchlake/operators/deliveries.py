@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pitchlake.functions.json_text import is_valid_json
-from pitchlake.relational import latest
+from pitchlake.relational import latest, shared
 from pitchlake.sources.inputs import RESOURCES, staging_table
 
 DOCUMENT_KEY = ("resource", "source_file")
@@ -64,7 +64,11 @@ def as_staged(deliveries: DataFrame) -> DataFrame:
     return deliveries.selectExpr("source_file", "landed_at AS ingestion_timestamp", "raw_data")
 
 
-def upsert_documents(staged: DataFrame, deliveries: DataFrame, resource: str) -> DataFrame:
-    """The staging table of ``resource`` as it would be after loading ``deliveries``."""
-    incoming = as_staged(latest(loadable(deliveries, resource), ["source_file"], ["object_id"]))
-    return staged.join(incoming, "source_file", "left_anti").unionByName(incoming)
+def upsert_documents(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ``staged`` documents of all resources as they would be after loading ``deliveries``."""
+    incoming = (
+        shared(latest(loadable(deliveries), DOCUMENT_KEY, ["object_id"]))
+        .selectExpr("*", f"{TARGET_TABLE} AS target_table", "landed_at AS ingestion_timestamp")
+        .selectExpr(*staged.columns)
+    )
+    return staged.join(incoming, list(DOCUMENT_KEY), "left_anti").unionByName(incoming)

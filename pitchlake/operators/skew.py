@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from pitchlake.relational import aggregate, join_nulls_equal
+from pitchlake.relational import aggregate, join_nulls_equal, shared
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -40,6 +40,7 @@ def with_rank(
     ties = aggregate(rows, [*by, *order], "count(*) AS _rows", f"{slice_by or 0} AS _slice")
     rank = f"1 + {_rows_before(inside)}"
     if slice_by:
+        ties = shared(ties)
         offsets = aggregate(ties, [*by, "_slice"], "sum(_rows) AS _rows").selectExpr(
             *by, "_slice", f"{_rows_before(across)} AS _offset"
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.functions.json_text import is_valid_json
 from pitchlake.operators import deliveries, responses
-from pitchlake.operators.coverage import staged_digests
+from pitchlake.operators.coverage import all_staged
 from pitchlake.plans import backfill, bronze, staging
 from pitchlake.queries.context import destination
 from pitchlake.sources.inputs import InputFolder
@@ -58,11 +58,8 @@ def staging_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: the staging tables as the landed documents would leave them."""
     inputs = InputFolder(spark, data_dir)
-
-    def after_load(resource: str) -> DataFrame:
-        return deliveries.upsert_documents(inputs.staged(resource), inputs.deliveries(), resource)
-
-    return staged_digests(after_load).drop("resource")
+    loaded = deliveries.upsert_documents(all_staged(inputs.staged), inputs.deliveries())
+    return loaded.selectExpr("* EXCEPT (resource, raw_data)", "md5(raw_data) AS payload_md5")
 
 
 def bronze_to_staging(

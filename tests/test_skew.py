@@ -16,9 +16,10 @@ def rows(spark):
     return literal_rows(spark, [*drawn, ("alone", 1, 400)], "g string, x int, id int")
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
+@pytest.mark.parametrize("width", [None, 1, 7, 1000])
 def test_a_sliced_rank_equals_the_plain_one(rows, width):
-    sliced = with_rank(rows, ["g"], f"coalesce(floor(x / {width}), 99)", {"x": "NULLS LAST"}, "r")
+    slice_by = width and f"coalesce(floor(x / {width}), 99)"
+    sliced = with_rank(rows, ["g"], slice_by, {"x": "NULLS LAST"}, "r")
     plain = rows.selectExpr("*", "rank() OVER (PARTITION BY g ORDER BY x NULLS LAST)")
     assert_same_rows(rows_of(sliced), rows_of(plain))
 

@@ -56,7 +56,9 @@ class Graph:
 
         steps = spark.newSession()
         tasks = _tasks_for(self.size, spark.sparkContext.defaultParallelism)
-        for key, value in {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": tasks}.items():
+        inherited = dict(spark.conf.getAll.items() - steps.conf.getAll.items())
+        settings = inherited | _STEP_SETTINGS | {"spark.sql.shuffle.partitions": tasks}
+        for key, value in settings.items():
             steps.conf.set(key, value)
         stored = configure(steps).read.schema(edges.schema).parquet(folder)
         sharded = self._sharded(stored, "pmod(xxhash64(neighbour), shards)")

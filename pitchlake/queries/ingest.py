@@ -59,7 +59,9 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: the staging tables as the landed documents would leave them."""
     inputs = InputFolder(spark, data_dir)
     loaded = deliveries.upsert_documents(all_staged(inputs.staged), inputs.deliveries())
-    return loaded.selectExpr("* EXCEPT (resource, raw_data)", "md5(raw_data) AS payload_md5")
+    return loaded.selectExpr(
+        "target_table", "source_file", "ingestion_timestamp", "md5(raw_data) AS payload_md5"
+    )
 
 
 def bronze_to_staging(

@@ -178,7 +178,7 @@ class _Awkward(random.Random):
 
     LEAGUES = ("PL", "pl", "CL", "A1")
     YEARS = (2023, 2024, 2025, 2026)
-    NAMES = ("Ash", "ash", "Ash ", "", "Zoë", "Zoë", "￮", "😀", 'O"Neil\n1.50')
+    NAMES = ("Ash", "ash", "Ash ", "", "Zo\u00eb", "Zoe\u0308", "\uffee", "😀", 'O"Neil\n1.50')
     KICKOFFS = (
         "2023-03-04T15:00:00Z",
         "2024-08-17T15:00:00Z",

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pitchlake.analytics.networks import club_networks
 from pitchlake.analytics.ratings import elo_ratings, power_scores
@@ -44,8 +45,7 @@ def test_matches_of_one_month_use_the_ratings_from_before_it(spark):
 
 
 def test_power_scores(spark, folder):
-    results = [(side["team_id"], side["opponent_id"], side["edge"]) for side in _sides(folder)]
-    _assert_power_scores(analysis.team_power_scores(spark, folder), results)
+    _assert_power_scores(analysis.team_power_scores(spark, folder), _results(folder))
 
 
 def test_power_scores_converge_where_many_teams_feed_a_closed_cycle(spark):
@@ -56,6 +56,19 @@ def test_power_scores_converge_where_many_teams_feed_a_closed_cycle(spark):
     _assert_power_scores(power_scores(entities), results)
 
 
+def test_iterations_survive_the_loss_of_all_executor_state(spark, awkward_dir, monkeypatch):
+    environment, write = spark._jsc.sc().env(), DataFrameWriter.parquet
+
+    def write_then_lose_caches_and_shuffles(writer, *args, **options):
+        write(writer, *args, **options)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_caches_and_shuffles)
+    _assert_power_scores(analysis.team_power_scores(spark, awkward_dir), _results(awkward_dir))
+
+
 def test_club_networks(spark, folder):
     members = expected_records("int_player_team_season", folder)
     expected = _networks((row["player_id"], row["team_id"]) for row in members)
@@ -82,6 +95,10 @@ def _sides(folder):
     return [side for side in sides if len({side["team_id"], side["opponent_id"]} - {None}) == 2]
 
 
+def _results(folder):
+    return [(side["team_id"], side["opponent_id"], side["edge"]) for side in _sides(folder)]
+
+
 def _assert_power_scores(frame, results):
     teams = sorted({team for team, _, _ in results})
     wins = Counter(team for team, _, edge in results if edge > 0)

@@ -25,7 +25,7 @@ INVALID = [
     '{"a":"line\nbreak"}',
     r'{"a":"\x"}',
     "{} // comment",
-    "﻿{}",
+    "\ufeff{}",
     "{}\x00",
     '{},{"end":true}]',
     '{"end":[1 2]}',

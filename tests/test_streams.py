@@ -42,6 +42,20 @@ def test_shuffled_batches_with_a_stop(spark, awkward_dir, tmp_path, stop_at_comm
     assert drain_and_compare() == version
 
 
+def test_a_batch_that_is_replayed_after_its_commit_counts_once(spark, awkward_dir, tmp_path):
+    commit = TableStore.commit
+
+    def commit_then_stop(store):
+        commit(store)
+        raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TableStore, "commit", commit_then_stop)
+        streams.api_health_stream(spark, awkward_dir, tmp_path)
+    windows = rows_of(streams.api_health_stream(spark, awkward_dir, tmp_path))
+    assert_same_rows(windows, expected_rows("api_health_stream", awkward_dir))
+
+
 def test_each_file_can_be_a_batch_of_its_own(spark, tmp_path):
     for number, league in enumerate(["A", "B", "C"]):
         add_file(tmp_path, "bronze_objects", [_results(number, (1, 0), league=league)])

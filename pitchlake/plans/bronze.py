@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pitchlake.operators.deliveries import KNOWN_RESOURCE
 from pitchlake.operators.responses import (
     RESPONSE_ORDER,
     SUCCEEDED,
@@ -21,13 +22,15 @@ REFUSED = "refused_responses"
 AUDIT = "extraction_audit"
 
 OBJECT_METADATA = ("source_file", "bucket", "resource", "league", "season")
+OBJECT_DESCRIPTION = (*OBJECT_METADATA, "response_id", "fetched_at")
 
 
 def land_responses(responses: DataFrame, bronze_dir: str) -> TableStore:
     """Store good responses as ``objects``, and the others with a reason as ``refused_responses``.
 
     An object is replaced only by a later response, so the log may be loaded in any pieces, in any
-    order and more than once. Objects lie in a folder per resource and season, sorted by league.
+    order and more than once. Objects are sorted by league, in a folder per season and ``kind``,
+    which is their resource if that is a known one and else 'other'.
     """
     spark = responses.sparkSession
     store = TableStore(spark, bronze_dir)
@@ -64,9 +67,11 @@ def audit_extraction(responses: DataFrame, audit_dir: str) -> DataFrame:
 
 
 def _store_objects(store: TableStore, accepted: DataFrame) -> None:
-    objects = accepted.selectExpr(*OBJECT_METADATA, "response_id", "fetched_at", "body AS raw_data")
+    # An unknown resource can be any text, so it does not get to name a folder.
+    kind = f"if({KNOWN_RESOURCE}, resource, 'other') AS kind"
+    objects = accepted.selectExpr(*OBJECT_DESCRIPTION, "body AS raw_data", kind)
     if OBJECTS not in store:
-        store.replace(OBJECTS, objects, partition_by=["resource", "season"])
+        store.replace(OBJECTS, objects, partition_by=["kind", "season"])
         return
     version = f"struct({', '.join(RESPONSE_ORDER)})"
     stored = store.lookup(OBJECTS, objects.selectExpr("source_file"))

@@ -37,7 +37,7 @@ def extract_to_bronze(
     """Keep the latest good response per league, season and resource, and list what is stored."""
     log = InputFolder(spark, data_dir).responses()
     objects = bronze.land_responses(log, destination(spark, output_dir)).read(bronze.OBJECTS)
-    return objects.selectExpr("* EXCEPT (raw_data)", "md5(raw_data) AS body_md5")
+    return objects.selectExpr(*bronze.OBJECT_DESCRIPTION, "md5(raw_data) AS body_md5")
 
 
 def bronze_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

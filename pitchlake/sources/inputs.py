@@ -70,7 +70,8 @@ class InputFolder:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
 
     def _stream(self, table: str, schema: str, files_per_batch: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
+        # By default, Spark skips a new file whose timestamp is a week older than the newest one.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but accepts a glob that matches one.

@@ -50,11 +50,13 @@ def write_inputs(folder, **tables) -> str:
     return str(folder)
 
 
-def add_file(folder, table, rows) -> None:
+def add_file(folder, table, rows) -> Path:
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table]))
-    pq.write_table(content, directory / f"{uuid4().hex}.parquet")
+    path = directory / f"{uuid4().hex}.parquet"
+    pq.write_table(content, path)
+    return path
 
 
 def read_rows(folder, table) -> list[dict]:

@@ -31,7 +31,7 @@ def test_bronze_is_the_same_however_the_log_is_split(spark, awkward_dir, tmp_pat
     log = read_rows(awkward_dir, "api_responses")
     for piece in (log[200:], log[:100], log[50:200]):
         store = bronze.land_responses(response_frame(spark, piece), tmp_path)
-    stored = rows_of(store.read(bronze.OBJECTS), "* EXCEPT (raw_data)", "md5(raw_data)")
+    stored = rows_of(store.read(bronze.OBJECTS), *bronze.OBJECT_DESCRIPTION, "md5(raw_data)")
     assert_same_rows(stored, expected_rows("extract_to_bronze", awkward_dir))
     assert bronze.land_responses(response_frame(spark, log), tmp_path).version == store.version
 
@@ -48,11 +48,18 @@ def test_a_refused_response_is_kept_and_replaces_nothing(spark, tmp_path):
     store = bronze.land_responses(response_frame(spark, log), tmp_path)
     stored = rows_of(store.read(bronze.OBJECTS), "source_file", "response_id")
     assert stored == [(key_of("teams"), 1)]
-    assert list(tmp_path.glob("objects/*/resource=teams/season=2024/*.parquet"))
+    assert list(tmp_path.glob("objects/*/kind=teams/season=2024/*.parquet"))
     refused = rows_of(store.read(bronze.REFUSED), "response_id", "reason")
     assert_same_rows(refused, [(2, "invalid_json"), (3, "rate_limited"), (4, "bad_topic")])
 
 
+def test_any_resource_name_is_landed_unchanged(spark, tmp_path):
+    names = ["équipes", " teams", "x" * 300, "..", "__HIVE_DEFAULT_PARTITION__"]
+    log = [response(n, f"competitions/PL/{name}", "{}") for n, name in enumerate(names)]
+    store = bronze.land_responses(response_frame(spark, log), tmp_path)
+    assert_same_rows(rows_of(store.read(bronze.OBJECTS), "resource"), zip(names))
+
+
 def test_the_audit_has_one_row_per_run_and_topic_after_reruns(spark, tmp_path):
     first, second = response(1, "t", None, status=500), response(2, "t", "{}")
     bronze.audit_extraction(response_frame(spark, [first, response(3, "t", "", run="x")]), tmp_path)

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the batches, their order, repeats and restarts."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -65,6 +67,15 @@ def test_each_file_can_be_a_batch_of_its_own(spark, tmp_path):
     assert TableStore(spark, tmp_path / "output").version == 3
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    add_file(tmp_path, "bronze_objects", [_results(1, (1, 0))])
+    streams.live_table_stream(spark, tmp_path, tmp_path / "output")
+    copied_from_an_archive = add_file(tmp_path, "bronze_objects", [_results(2, (0, 1))])
+    os.utime(copied_from_an_archive, (1e9, 1e9))
+    table = streams.live_table_stream(spark, tmp_path, tmp_path / "output")
+    assert dict(rows_of(table, "team_id", "points")) == {57: 0, 58: 3}
+
+
 def test_results_are_corrected_and_withdrawn(spark, tmp_path):
     def points_after(row):
         add_file(tmp_path, "bronze_objects", [row])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.relational import aggregate
@@ -54,13 +54,8 @@ class Graph:
             self._hubs = materialize(hubs.selectExpr("node", f"ceil(degree / {limit}) AS shards"))
             self._join_key = ["node", "shard"]
 
-        steps = spark.newSession()
         tasks = _tasks_for(self.size, spark.sparkContext.defaultParallelism)
-        inherited = dict(spark.conf.getAll.items() - steps.conf.getAll.items())
-        settings = inherited | _STEP_SETTINGS | {"spark.sql.shuffle.partitions": tasks}
-        for key, value in settings.items():
-            steps.conf.set(key, value)
-        stored = configure(steps).read.schema(edges.schema).parquet(folder)
+        stored = _step_session(spark, tasks).read.schema(edges.schema).parquet(folder)
         sharded = self._sharded(stored, "pmod(xxhash64(neighbour), shards)")
         self._placed = sharded.repartition(tasks, *self._join_key).sortWithinPartitions(sort_by)
 
@@ -92,6 +87,14 @@ class Graph:
         return sized.selectExpr(*rows.columns, f"{shard} AS shard")
 
 
+def _step_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A new session with all settings of ``spark``, even those that ``conf.set`` would refuse."""
+    fresh = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - fresh.conf.getAll.items())
+    settings = inherited | _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)}
+    return configure(SparkSession(spark.sparkContext, fresh._jsparkSession, settings))
+
+
 def _tasks_for(edges: int, cores: int) -> int:
     """Enough tasks to keep the cores busy and each task small, but none that is nearly empty."""
     busy = min(cores, math.ceil(edges / _MIN_EDGES_PER_TASK))

@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from pitchlake.analytics.networks import club_networks
 from pitchlake.analytics.ratings import elo_ratings, power_scores
 from pitchlake.operators import graph
 from pitchlake.queries import analysis
+from pitchlake.runtime import scratch_folder
 from tests.datasets import match
 from tests.support import assert_same_rows, entities_of, expected_records, rows_of
 
@@ -69,6 +70,14 @@ def test_iterations_survive_the_loss_of_all_executor_state(spark, awkward_dir, m
     _assert_power_scores(analysis.team_power_scores(spark, awkward_dir), _results(awkward_dir))
 
 
+def test_graph_steps_use_the_checkpoint_folder_of_their_caller(spark, tmp_path):
+    options = {"spark.checkpoint.dir": str(tmp_path)}
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
+    nodes = graph.Graph(session.sql("SELECT 1L AS node, 2L AS neighbour")).nodes()
+    assert scratch_folder(nodes.sparkSession, "rows").startswith(str(tmp_path))
+    assert session.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_club_networks(spark, folder):
     members = expected_records("int_player_team_season", folder)
     expected = _networks((row["player_id"], row["team_id"]) for row in members)

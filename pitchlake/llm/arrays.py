@@ -135,3 +135,20 @@ def grouped(items: Iterable[T], size: Callable[[T], int], least: int) -> Iterato
 def stacked(parts: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     """Concatenate tuples of columns, column by column."""
     return tuple(map(np.concatenate, zip(*parts)))
+
+
+def columns_of(batch: pa.RecordBatch, *names: str) -> tuple[np.ndarray, ...]:
+    """Some numeric columns of an Arrow batch."""
+    return tuple(batch.column(name).to_numpy(zero_copy_only=False) for name in names)
+
+
+def range_min(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The minimum of ``values[first : last + 1]`` for each pair, through a sparse table."""
+    levels = np.frexp(lasts - firsts + 1)[1] - 1
+    table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
+    table[0] = values
+    for level in range(1, len(table)):
+        half, count = 1 << level - 1, len(values) - (1 << level) + 1
+        below = table[level - 1]
+        np.minimum(below[:count], below[half : half + count], out=table[level, :count])
+    return np.minimum(table[levels, firsts], table[levels, lasts - (1 << levels) + 1])

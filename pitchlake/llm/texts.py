@@ -95,6 +95,14 @@ class Texts:
         entries = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
         return entries.take(np.arange(1, len(entries), 2)).cast(pa.binary())
 
+    def without(self, gone: np.ndarray) -> pa.BinaryArray:
+        """Each text without its bytes that are marked as ``gone``."""
+        kept = ~gone
+        kept[self.ends] = False
+        offsets = self.offsets - np.searchsorted(np.flatnonzero(~kept), self.offsets)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data[kept])]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+
 
 class Words:
     """The words of some texts as byte spans; ``offsets`` tells which belong to which text."""

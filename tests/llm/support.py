@@ -69,3 +69,21 @@ def plans_of(spark, action) -> str:
     last = max(executions(), default=-1)
     action()
     return "".join(run.physicalPlanDescription() for n, run in executions().items() if n > last)
+
+
+def overlapping_texts(seed: int, count: int) -> list:
+    """Texts that share passages of all lengths, with copies, periodic stretches and odd texts."""
+    rng = random.Random(seed)
+    pool, hot = prose(rng, 3000), prose(rng, 60)
+    texts = ODD_TEXTS + ["a " * 35, "b " * 36, "c " * 900, "d e " * 40, "f " * 20 + "g " * 20] * 2
+    texts += ["h " * 35, "i " * 36, "j k l " * 13, "y" * 49, "y" * 49, "z" * 50, "z" * 3000]
+    for number in range(count):
+        words = hot[:] if number % 3 == 0 else []
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(pool))
+            words = prose(rng, rng.randrange(30)) + words + pool[at : at + rng.randint(5, 90)]
+        gaps = rng.choices([" ", "\n", " \t "], [40, 1, 1], k=len(words))
+        texts.append("".join(word + gap for word, gap in zip(words, gaps)))
+    texts += rng.choices(texts, k=count // 4) + [texts[-1]] * (count // 2)
+    rng.shuffle(texts)
+    return texts

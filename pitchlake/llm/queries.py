@@ -3,23 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchlake.llm import chat, mixing, quality_rules, warc
+from pitchlake.llm import mixing, warc
+from pitchlake.llm.chat import format_conversations
 from pitchlake.llm.corpus import read_table
+from pitchlake.llm.decontamination import flag_contamination
+from pitchlake.llm.language_id import fit_text_model, identify_languages
+from pitchlake.llm.near_dedup import near_duplicate_classes
+from pitchlake.llm.quality_rules import judge_quality
+from pitchlake.llm.substring_dedup import remove_repeated_passages
+from pitchlake.llm.suffix_dedup import remove_repeated_bytes
+from pitchlake.llm.toxicity import fit_and_score
 from pitchlake.runtime import scratch_folder
 
 # The sources weigh this much in turn. They share 150% of the words, and none is read over twice.
 SOURCE_WEIGHTS, TOTAL_SHARE, MAX_COPIES = (5, 2, 1), 1.5, 2
 
+# The fifth of the documents whose labels are kept back for evaluating the toxicity scores.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learned rules keep it."""
     docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = quality_rules.judge_quality(docs, labels)
+    verdicts = judge_quality(docs, labels)
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the others."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier document, and a digest of the others."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(starts)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, by a text model that is trained on the documents."""
+    model = fit_text_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages as WARC archives, and list them from what is read back."""
     folder = output_dir or scratch_folder(spark, "archives")
@@ -27,9 +64,20 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warc.index_pages(warc.read_archives(spark, folder))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or edited."""
+    docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as one text in the chat template, with the spans to train on."""
-    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, and whether it is the one that stays."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +85,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned without the labels of the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    _, scores = fit_and_score(read_table(spark, data_dir, "documents"), labels)
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """The plan of the mix with the production weights."""
     sizes = mixing.document_sizes(docs)

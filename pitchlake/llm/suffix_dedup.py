@@ -8,7 +8,7 @@ neighbours with a long common prefix, and all but the earliest document of such
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,15 @@ from pitchlake.llm.arrays import (
     changes,
     columns_of,
     covered,
+    from_lists,
+    merge_spans,
     offsets_of,
     ranges,
+    repeated,
     runs,
     segment_ids,
     sliding_min,
+    to_lists,
 )
 from pitchlake.llm.dataflow import texts_of
 from pitchlake.llm.external import PriorityQueue, SpillSpace, Tape
@@ -106,7 +110,7 @@ class _ByteWindows(Scheme):
         with SpillSpace(self.folder, self.memory_bytes, block_rows) as space:
             shard, nothing = Tape(space), np.zeros(0, np.int64)
             for batch in pieces:
-                shard.append(batch)
+                shard.append(self._trimmed(batch))
                 yield spans_in(batch, nothing, nothing, nothing)
 
             suffixes = suffix_array(space, (Texts(b["piece"], _SEPARATOR).data for b in shard))
@@ -115,6 +119,19 @@ class _ByteWindows(Scheme):
                 starts = positions["position"].to_numpy()
                 yield spans_in(batch, offsets, starts, starts + self.width)
 
+    def _trimmed(self, pieces: pa.RecordBatch) -> pa.RecordBatch:
+        """Pieces overlap, so cut off the ends where not even a shorter string is found twice."""
+        texts = Texts(pieces["piece"])
+        grams = replace(self, width=self.width - self.width // 3).windows(texts)
+        again = repeated(grams.anchor)
+        starts, ends = merge_spans(grams.start[again], grams.end[again])
+        starts, ends = (side[ends - starts >= self.width] for side in (starts, ends))
+        piece = np.searchsorted(texts.starts, starts, "right") - 1
+        kept = pieces.select(["doc_id", "starts"]).take(piece)
+        row, origins = from_lists(kept["starts"])
+        moved = to_lists(origins + (starts - texts.starts[piece])[row], np.bincount(row))
+        return pa.record_batch([texts.slices(starts, ends), kept["doc_id"], moved], pieces.column_names)
+
 
 def _equal_prefixes(suffixes: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The suffixes that share ``width`` bytes with a neighbour, and the number of their group."""

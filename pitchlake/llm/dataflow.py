@@ -16,7 +16,11 @@ from pitchlake.runtime import locate, write_scratch
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a scratch table is written. Its rows often overlap, which a longer window compresses well.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
@@ -38,12 +42,14 @@ class Scratch:
 def store(rows: DataFrame) -> Scratch:
     """Compute ``rows`` once, and free the disk that its shuffles took as soon as it is written."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _SPARING_DISK}
     try:
+        for key, value in _SPARING_DISK.items():
+            spark.conf.set(key, value)
         folder = write_scratch(rows)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     files, path = locate(spark, folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return Scratch(stored, files.getContentSummary(path).getLength())

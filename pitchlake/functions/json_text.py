@@ -2,41 +2,97 @@
 
 from uuid import uuid4
 
-# Marks the true end of a text. It is random so that no text can contain it.
+# These are random so that no text can contain them. One marks the true end of a text, and the other
+# both ends of a number that was put in quotes.
 _SEAL = f"end_{uuid4().hex}"
+_QUOTED = uuid4().hex
 
-_STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_UNLIMITED = 2**31 - 1
+_STRICT_SYNTAX = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    f" 'maxNestingDepth', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}',"
+    f" 'maxStringLen', '{_UNLIMITED}')"
+)
 
-# Skips whole strings and integers (group 1), then takes a number with a fraction or an exponent.
-_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Skips whole strings and plain integers (group 1), then takes any other number.
+_PLAIN_INTEGER = r"(?!-0)-?\d{1,18}+(?![\d.eE])"
+_NEXT_ODD_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)(-?\d[\d.eE+-]*+)'
+
+# Skips all but the keys that may be too long for the parser (group 1), then takes such a key.
+_LONG = r'(?="(?:[^"\\]{0,40}+\\.){1000}|"(?:[^"\\]{0,40}+\\.)*+[^"\\]{41})'
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG}{_STRING}\s*+:){_STRING})*+)({_STRING})'
+
+# Everything up to and including the next bracket that is not in a string.
+_THROUGH_NEXT_BRACKET = rf'(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]?'
+
+# The variant parser is recursive and refuses 1,000 levels. No path that is read comes near this.
+_READ_DEPTH = 500
 
 
 def is_valid_json(text: str) -> str:
     """True if ``text`` is exactly one JSON value in strict syntax; false otherwise, never null.
 
+    Nesting, numbers, strings and keys may be of any size.
+
     Spark's JSON functions stop after the first value and ignore what follows. So the text is read
-    as the first element of an array whose second and last element must be the seal. Objects, the
-    usual case, are only tokenised. The second reading, which admits arrays and scalars, runs for
-    the few texts that are left.
+    inside an array whose last element must be the seal, and is only tokenised. One reading settles
+    it for the usual object. The few texts that are left must fit both as a member's value and as an
+    array's content, which only a single value does.
     """
 
-    def read_sealed(ending: str, element_type: str) -> str:
-        wrapped = f"concat('[', {text}, ',{ending}]')"
-        return f"from_json({wrapped}, 'array<{element_type}>', {_STRICT_SYNTAX})"
+    def seals_after(*parts: str) -> str:
+        sealed = ", ',', ".join(f"""{part}, ',{{"{_SEAL}":true}}'""" for part in parts)
+        schema = f"array<struct<{_SEAL}:boolean>>"
+        found = f"from_json(concat('[', {sealed}, ']'), '{schema}', {_STRICT_SYNTAX}).{_SEAL}"
+        return f"{found} <=> array({', '.join(['NULL, true'] * len(parts))})"
+
+    any_value = seals_after("""'{"":', value, '}'""", """'{"":[', value, ']}'""")
+    return f"({seals_after(text)} OR exists(array({_short_keys(text)}), value -> {any_value}))"
 
-    as_object = read_sealed(f'{{"{_SEAL}":true}}', f"struct<{_SEAL}:boolean>")
-    as_any_value = read_sealed(f'"{_SEAL}"', "string")
-    return (
-        f"(slice({as_object}.{_SEAL}, 2, 2) <=> array(true)"
-        f" OR slice({as_any_value}, 2, 2) <=> array('{_SEAL}'))"
-    )
 
+def parse_exactly(text: str) -> str:
+    """Valid JSON as a variant, in which a number that a parser would respell is a marked string.
+
+    :func:`as_written` takes the marks off again. A document that is beyond the parser's limits is
+    read without its overlong keys and its deepest levels.
+    """
+    quoted = f"""regexp_replace({text}, r'{_NEXT_ODD_NUMBER}', '$1"{_marked("$2")}"')"""
+    tamed = _shallow(_short_keys("quoted"))
+    parsed = f"coalesce(try_parse_json(quoted), parse_json({tamed}))"
+    return f"transform(array({quoted}), quoted -> {parsed})[0]"
 
-def quote_fractions(text: str) -> str:
-    """Put quotes around numbers such as ``1.50`` and ``1e3``, which a parser would respell."""
-    return f"""regexp_replace({text}, r'{_NEXT_FRACTION}', '$1"$2"')"""
+
+def as_written(text: str) -> str:
+    """A value of :func:`parse_exactly` that was read as text, with its numbers as written."""
+    return f"""regexp_replace({text}, '"?{_marked("([^ ]*)")}"?', '$1')"""
 
 
 def is_integer(text: str, sql_type: str) -> str:
     """True if ``text`` is optionally signed digits, between spaces, that fit ``sql_type``."""
     return rf"({text} RLIKE r'\A *[+-]?[0-9]+ *\z' AND try_cast({text} AS {sql_type}) IS NOT NULL)"
+
+
+def _marked(number: str) -> str:
+    return f"{_QUOTED} {number} {_QUOTED}"
+
+
+def _short_keys(text: str) -> str:
+    """Turn long keys into values, which have no limit. Valid text stays valid, and no other."""
+    return f"""regexp_replace({text}, r'{_NEXT_LONG_KEY}', '$1"":$2,""')"""
+
+
+def _shallow(text: str) -> str:
+    """Valid JSON with the arrays and objects at ``_READ_DEPTH`` emptied."""
+    depth = "so_far.depth + decode(right(part, 1), '[', 1, '{', 1, ']', -1, '}', -1, 0)"
+    kept = f"""CASE
+        WHEN so_far.depth < {_READ_DEPTH} THEN so_far.text || part
+        WHEN {depth} < {_READ_DEPTH} THEN so_far.text || right(part, 1)
+        ELSE so_far.text
+    END"""
+    return f"""aggregate(
+        regexp_extract_all({text}, r'{_THROUGH_NEXT_BRACKET}', 0),
+        named_struct('depth', 0, 'text', ''),
+        (so_far, part) -> named_struct('depth', {depth}, 'text', {kept})
+    ).text"""

@@ -6,8 +6,9 @@ A path names a value in a document: ``season.id`` is a member of a member, and
 * A path is null where a key is missing, the value is null or the parent is no object.
 * Anything but an array has no elements. An element that is no object has only null fields.
 * Of repeated keys, the last counts.
+* A number that is read as text keeps its spelling, even if that is ``1.50``, ``1e3`` or ``-0``.
 * Values are read as text and then converted, so ``"7"`` is 7, while ``"x"`` or ``1.5`` in the place
-  of an integer fails the job.
+  of an integer fails the job. So does anything but ISO 8601 in the place of an instant.
 """
 
 from __future__ import annotations
@@ -17,21 +18,26 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from pitchlake.functions.json_text import quote_fractions
+from pitchlake.functions.instants import instant_text
+from pitchlake.functions.json_text import as_written, parse_exactly
 from pitchlake.runtime import configure
 
+# How the quick reader spells a fraction, a huge number, an array or an object, one value to a line.
+# As text, a 0 is in doubt too, because it may have been -0.
+_RESPELT = r'-?\d++\.[\dE-]++\n|"-?Infinity|[\[{]'
+_IN_DOUBT = {"string": rf"\n(?:0\n|{_RESPELT})", "decimal": rf"\n(?:{_RESPELT})"}
+
 
 @dataclass(frozen=True)
 class Field:
-    """A value in a document, and the type that it is converted to.
-
-    ``numeric_text`` marks text that the source writes as a bare number, such as a year. It keeps
-    its exact spelling even if that is ``1.50`` or ``1e3``.
-    """
+    """A value in a document, and the type that it is converted to."""
 
     path: str
     type: str = "string"
-    numeric_text: bool = False
+
+    def converted(self, text: str, cast: str = "CAST") -> str:
+        """The expression that converts the field's ``text``."""
+        return f"{cast}({instant_text(text) if self.type == 'timestamp' else text} AS {self.type})"
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,7 @@ class Listing:
 
     def conversions(self) -> list[str]:
         """The expressions that give the columns of :func:`flatten_text` their types."""
-        return [f"CAST({name} AS {field.type}) AS {name}" for name, field in self.fields.items()]
+        return [f"{field.converted(name)} AS {name}" for name, field in self.fields.items()]
 
 
 def flatten(documents: DataFrame, listing: Listing, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,9 +68,7 @@ def flatten(documents: DataFrame, listing: Listing, keep: Sequence[str] = ()) ->
     ``documents`` has either ``raw_data`` or the ``document`` that :func:`parse_for` makes of it.
     """
     rows, texts = _unnest(documents, listing, keep)
-    typed = (
-        f"CAST({texts[name]} AS {field.type}) AS {name}" for name, field in listing.fields.items()
-    )
+    typed = (f"{field.converted(texts[name])} AS {name}" for name, field in listing.fields.items())
     return rows.selectExpr(*keep, *typed)
 
 
@@ -79,7 +83,7 @@ def flatten_leniently(
     documents: DataFrame, listing: Listing, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Like :func:`flatten`, but a bad value becomes null and sets the row's ``unconvertible``."""
-    attempts = {name: f"try_cast({name} AS {field.type})" for name, field in listing.fields.items()}
+    attempts = {name: field.converted(name, "try_cast") for name, field in listing.fields.items()}
     lost = " OR ".join(f"{name} IS NOT NULL AND {cast} IS NULL" for name, cast in attempts.items())
     return flatten_text(documents, listing, keep).selectExpr(
         *keep, *(f"{cast} AS {name}" for name, cast in attempts.items()), f"{lost} AS unconvertible"
@@ -105,20 +109,23 @@ def parse(
     It holds only the ``fields`` and the ``arrays`` (paths that end in ``[]``).
 
     ``from_json`` is Spark's fastest reader, but it loses a whole array over one element of the
-    wrong shape and respells fractions. Documents where that may have happened are read again as
-    variants, which is exact and about half as fast.
+    wrong shape, respells numbers and has size limits. Documents where any of that may have happened
+    are read again as variants, which is exact and about half as fast. Integers and instants need
+    no such care, since a respelt value converts just as the original does.
     """
     configure(documents.sparkSession)
     fields = list(fields)
-    members = _members([*(field.path for field in fields), *filter(None, arrays)])
-    schema = f"struct<{members},_misfit:string>"
+    paths = [*(field.path for field in fields), *filter(None, arrays)]
+    schema = f"struct<{_members(paths)},_misfit:string>"
     quick = f"from_json(raw_data, '{schema}', map('columnNameOfCorruptRecord', '_misfit'))"
-    exact = f"try_cast(parse_json({quote_fractions('raw_data')}) AS {schema})"
-    doubts = ["quick._misfit IS NOT NULL"] + [
-        f"contains(array_join({values_at('quick', field.path)}, ''), '.')"
-        for field in fields
-        if field.numeric_text
-    ]
+    variant = f"try_cast({parse_exactly('raw_data')} AS {schema})"
+    exact = f"transform(array({variant}), node -> {_unmarked('node', [*paths, '_misfit'])})[0]"
+
+    doubts = ["quick._misfit IS NOT NULL"]
+    for kind, pattern in _IN_DOUBT.items():
+        if spelt := dict.fromkeys(field.path for field in fields if field.type.startswith(kind)):
+            values = ", ".join(values_at("quick", path) for path in spelt)
+            doubts.append(rf"concat_ws('\n', '', {values}, '') RLIKE r'{pattern}'")
     chosen = f"transform(array({quick}), quick -> if({' OR '.join(doubts)}, {exact}, quick))"
     # Filters cannot pass a generator. Pushed any further, each would parse the document again.
     return documents.selectExpr(*keep, f"explode({chosen}) AS document")
@@ -166,12 +173,8 @@ def _text_at(node: str, path: str) -> str:
 
 def _members(paths: Sequence[str]) -> str:
     """The members of the smallest struct type that holds ``paths``."""
-    below: dict[str, list[str]] = {}
-    for path in paths:
-        step, _, rest = path.partition(".")
-        below.setdefault(step, []).extend([rest] if rest else [])
     members = []
-    for step, rest in below.items():
+    for step, rest in _by_first_step(paths).items():
         if step.endswith("[]"):
             members.append(f"`{step.removesuffix('[]')}`:array<struct<{_members(rest)}>>")
         else:
@@ -179,5 +182,27 @@ def _members(paths: Sequence[str]) -> str:
     return ",".join(members)
 
 
+def _unmarked(node: str, paths: Sequence[str]) -> str:
+    """The struct ``node`` of the exact reader, with the numbers in all its leaves as written."""
+    members = []
+    for step, rest in _by_first_step(paths).items():
+        name = step.removesuffix("[]")
+        member = f"{node}.`{name}`"
+        if step.endswith("[]"):
+            value = f"transform({member}, item -> {_unmarked('item', rest)})"
+        else:
+            value = _unmarked(member, rest) if rest else as_written(member)
+        members.append(f"'{name}', {value}")
+    return f"named_struct({', '.join(members)})"
+
+
+def _by_first_step(paths: Sequence[str]) -> dict[str, list[str]]:
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        step, _, rest = path.partition(".")
+        below.setdefault(step, []).extend([rest] if rest else [])
+    return below
+
+
 def _quoted(path: str) -> str:
     return ".".join(f"`{step}`" for step in path.split("."))

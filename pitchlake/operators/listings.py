@@ -20,10 +20,10 @@ HEADERS = Listing(
         "competition_type": Field("competition.type"),
         "competition_emblem": Field("competition.emblem"),
         "season_id": Field("season.id", ID),
-        "season_year": Field("filters.season", numeric_text=True),
+        "season_year": Field("filters.season"),
         "season_start_date": Field("season.startDate"),
         "season_end_date": Field("season.endDate"),
-        "season_current_matchday": Field("season.currentMatchday", numeric_text=True),
+        "season_current_matchday": Field("season.currentMatchday"),
     },
 )
 
@@ -43,7 +43,7 @@ TEAMS = Listing(
         "team_crest": Field("teams[].crest"),
         "team_address": Field("teams[].address"),
         "team_website": Field("teams[].website"),
-        "team_founded": Field("teams[].founded", numeric_text=True),
+        "team_founded": Field("teams[].founded"),
         "team_club_colors": Field("teams[].clubColors"),
         "team_venue": Field("teams[].venue"),
     },

@@ -13,7 +13,7 @@ from pitchlake.functions.json_text import is_integer, is_valid_json
 from pitchlake.operators.coverage import all_staged
 from pitchlake.operators.deliveries import KNOWN_RESOURCE
 from pitchlake.operators.documents import Field, parse, values_at
-from pitchlake.operators.listings import ID, INT, LISTINGS
+from pitchlake.operators.listings import COUNT, ID, INT, LISTINGS
 from pitchlake.relational import aggregate
 from pitchlake.sources.inputs import RESOURCES, Staging
 
@@ -29,7 +29,8 @@ def bad_integers(deliveries: DataFrame) -> DataFrame:
     fields = {resource: _integer_fields(resource) for resource in RESOURCES}
     documents = parse(
         deliveries.where(f"{KNOWN_RESOURCE} AND {is_valid_json('raw_data')}"),
-        dict.fromkeys(field for resource in RESOURCES for field in fields[resource]),
+        # Read as decimals would be, the bad values keep their spelling.
+        (Field(field.path, COUNT) for resource in RESOURCES for field in fields[resource]),
         keep=["object_id", "source_file", "resource"],
     )
 
@@ -58,7 +59,8 @@ def shape_profile(staging: Staging) -> DataFrame:
     """How often each path holds each JSON type, and in how many documents, at any depth.
 
     No built-in function descends to an unknown depth, so the tasks walk their documents in Python.
-    They count per Arrow batch, and Spark adds up the counts.
+    They count per Arrow batch, and Spark adds up the counts. Half a surrogate pair in a key is
+    shown as ``?``, as everywhere in Spark.
     """
 
     def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +69,7 @@ def shape_profile(staging: Staging) -> DataFrame:
             occurrences, documents = Counter(), Counter()
             for table, text in zip(batch["table_name"].to_pylist(), batch["raw_data"]):
                 shapes = Counter()
-                pending = [("$", [json.loads(text.as_py())])]
+                pending = [("$", [json.loads(text.as_py(), parse_int=len)])]
                 while pending:
                     path, values = pending.pop()
                     kinds = Counter(map(type, values))
@@ -80,7 +82,8 @@ def shape_profile(staging: Staging) -> DataFrame:
                         objects = [value for value in values if type(value) is dict]
                         for key in set().union(*objects):
                             members = [value[key] for value in objects if key in value]
-                            pending.append((f"{path}.{key}", members))
+                            spelt = key.encode(errors="replace").decode()
+                            pending.append((f"{path}.{spelt}", members))
                 occurrences.update(shapes)
                 documents.update(shapes.keys())
             if occurrences:
@@ -98,10 +101,10 @@ def shape_profile(staging: Staging) -> DataFrame:
 
 
 def _integer_fields(resource: str) -> list[Field]:
-    """The integer fields of a resource, each once, to be read with their exact spelling."""
+    """The integer fields of a resource, each once."""
     return list(
         dict.fromkeys(
-            Field(field.path, field.type, numeric_text=True)
+            field
             for listing in LISTINGS
             for field in listing.fields.values()
             if listing.resource == resource and field.type in (ID, INT)

@@ -1,5 +1,6 @@
 """The rules for reading a document. The malformed payloads are made up for the test."""
 
+import json
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from pitchlake.operators.documents import Field, Listing, flatten, flatten_leniently
 from pitchlake.relational import literal_rows
-from tests.support import rows_of
+from tests.support import entities_of, rows_of
 
 NESTED = Listing(
     name="nested",
@@ -58,22 +59,62 @@ def test_a_document_that_is_no_object_has_a_header_of_nulls(spark):
     assert read(spark, "[]", header) == [(None,)]
 
 
-def test_numeric_text_keeps_its_spelling(spark):
-    text = '{"a":[{"v":1901},{"v":1.50},{"v":1e3},{"v":"1901"}]}'
-    values = read(spark, text, single(Field("a[].v", numeric_text=True)))
-    assert values == [("1901",), ("1.50",), ("1e3",), ("1901",)]
+@pytest.mark.parametrize("neighbour", ["{}", "7"])
+def test_text_keeps_the_spelling_of_numbers_whatever_stands_beside_it(spark, neighbour):
+    spelt = ["1901", "1.50", "1e3", "-0", "0", "1E400", "-1e-400", "[1.50]", '{"x":-0}', "9" * 1200]
+    texts = [(f'{{"a":[{neighbour},{{"v":{value}}}]}}',) for value in spelt]
+    rows = flatten(literal_rows(spark, texts, "raw_data string"), single(Field("a[].v")))
+    assert rows_of(rows.dropna()) == [(value,) for value in spelt]
+
+
+def test_names_and_groups_that_differ_only_in_spelling_stay_apart(spark):
+    teams = '{"teams":[{"id":1,"name":1.5},{"id":1,"name":1.50},{"id":2,"name":2.50,"area":7}]}'
+    entities = entities_of(spark, teams=teams, matches='{"matches":[{"group":1.1},{"group":1.10}]}')
+    names = rows_of(entities.rows("int_teams"), "team_id", "team_name")
+    assert sorted(names) == [(1, "1.5"), (1, "1.50"), (2, "2.50")]
+    assert dict(rows_of(entities.labels("int_teams", "team_name"))) == {1: "1.5", 2: "2.50"}
+    assert rows_of(entities.rows("int_matches", "match_group")) == [("1.1",), ("1.10",)]
+
+
+@pytest.mark.parametrize(
+    "member",
+    [f'"deep":{"[" * 3000}"]\\"",1.5{"]" * 3000}', f'"long":{"9" * 1200}', f'"{"k" * 60_000}":1'],
+    ids=["nesting", "number", "key"],
+)
+def test_documents_beyond_the_limits_of_the_parser_are_read(spark, member):
+    text = f'{{{member},"a":[7,{{{member},"id":2,"b":[{{"v":{{"x":1.50}}}}]}}],"h":{{"id":1}}}}'
+    assert read(spark, text) == [(1, 2, "1.50")]
 
 
 def test_counts_have_two_decimals_with_halves_away_from_zero(spark):
-    text = '{"a":[{"v":0.125},{"v":-0.125},{"v":"1.005"},{"v":2e1}]}'
+    text = '{"a":[{"v":0.125},{"v":-0.125},{"v":"1.005"},{"v":2e1},{"v":0.1249999999999999999}]}'
     values = read(spark, text, single(Field("a[].v", "decimal(12,2)")))
-    assert values == [(Decimal(value),) for value in ("0.13", "-0.13", "1.01", "20")]
+    assert values == [(Decimal(value),) for value in ("0.13", "-0.13", "1.01", "20", "0.12")]
+
+
+def test_instants_in_every_spelling_honour_their_offset(spark):
+    hours_and_minutes = {
+        "2026-03-01T15:00:00Z": (15, 0),
+        "2026-03-01T15:00Z": (15, 0),
+        "2026-03-01T15:00+02:00": (13, 0),
+        "2026-03-02T01:30:00+02": (23, 30),
+        "20260301T150000-0130": (16, 30),
+        "2026-03-01T15Z": (15, 0),
+        "2026-03-01T15:00:07,25Z": (15, 0, 7, 250_000),
+        "2026-03-01 15:00:00": (15, 0),
+    }
+    text = json.dumps({"a": [{"v": value} for value in hours_and_minutes]})
+    assert read(spark, text, single(Field("a[].v", "timestamp"))) == [
+        (datetime(2026, 3, 1, *time, tzinfo=timezone.utc),) for time in hours_and_minutes.values()
+    ]
 
 
-def test_an_instant_honours_its_offset(spark):
-    text = '{"a":[{"v":"2024-03-10T01:30:00+02:00"}]}'
-    values = read(spark, text, single(Field("a[].v", "timestamp")))
-    assert values == [(datetime(2024, 3, 9, 23, 30, tzinfo=timezone.utc),)]
+@pytest.mark.parametrize(
+    "value", ['"15:00:00"', "2026", '"2026-03"', '"now"', '"2026-02-30T15:00Z"', '"2026-3-1T15Z"']
+)
+def test_a_value_that_is_no_instant_fails_the_job(spark, value):
+    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+        read(spark, f'{{"a":[{{"v":{value}}}]}}', single(Field("a[].v", "timestamp")))
 
 
 @pytest.mark.parametrize("neighbour", ["{}", "0"])

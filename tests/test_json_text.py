@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from pitchlake.functions.json_text import is_integer, is_valid_json, quote_fractions
+from pitchlake.functions.json_text import as_written, is_integer, is_valid_json, parse_exactly
 from tests.datasets import NOT_JSON
 from tests.support import evaluate, parses_strictly
 
@@ -53,16 +53,21 @@ def test_validation_agrees_with_python_on_damaged_documents(spark):
     assert 0.1 < sum(verdicts) / len(texts) < 0.9
 
 
-def test_quoting_touches_only_fractions_outside_strings(spark):
-    text = r'{"a":1.50,"b":[7,-2e3,true,false],"c":"9.5 \" 1.5","d":1E+2}'
-    [quoted] = evaluate(spark, quote_fractions("text"), [text])
-    assert json.loads(quoted) == json.loads(text, parse_float=str)
+def test_size_alone_makes_no_document_invalid(spark):
+    deep, key = "[" * 5000 + "]" * 5000, "k" * 60_000
+    valid = [deep, f'{{"a":{deep}}}', "9" * 1200, f'[1.{"5" * 1200}]', f'{{"{key}":1,"{key}" :2}}']
+    valid += [json.dumps({"\n" * 60_000: key}), json.dumps({"ab\\" * 30_000: [{key: {}}]})]
+    invalid = [deep[:-1], f'["{key}":1]', f'{{"{key}\\x":1}}', f'{{"a":"{key}":1}}', f'"{key}":1']
+    verdicts = evaluate(spark, is_valid_json("text"), valid + invalid)
+    assert verdicts == [True] * len(valid) + [False] * len(invalid)
 
 
-def test_quoting_copes_with_a_long_document(spark):
-    text = json.dumps([{"name": "x" * 50, "id": 1}] * 20_000 + ["\\" * 50_000, 2.5])
-    [quoted] = evaluate(spark, quote_fractions("text"), [text])
-    assert quoted == text.replace("2.5", '"2.5"')
+def test_exact_reading_touches_only_numbers_outside_strings(spark):
+    texts = [
+        r'{"a":1.50,"b":[7,-2e3,true,-0,-0.0],"c":"9.5 \" 1.5","d":1E+2,"e":12345678901234567890}',
+        json.dumps([{"name": "x" * 50}, 1] * 20_000 + ["\\" * 50_000, 2.5], separators=",:"),
+    ]
+    assert evaluate(spark, as_written(f"string({parse_exactly('text')})"), texts) == texts
 
 
 @pytest.mark.parametrize(

@@ -57,6 +57,19 @@ def test_bad_values_are_reported_as_written(spark):
     assert found == {"1.50": 2, "1e3": 1, "2.0": 1, " x": 1, "": 1, "true": 1, "2147483648": 1}
 
 
+def test_huge_numbers_and_arrays_are_reported_as_written(spark):
+    spelt = ["1E400", "[1.50]", '["1.50"]', "9" * 1200]
+    rows = [delivery(n, "teams", f'{{"teams":[{{"id":{bad}}}]}}') for n, bad in enumerate(spelt)]
+    found = rows_of(bad_integers(delivery_frame(spark, rows)), "object_id", "bad_value")
+    assert sorted(found) == list(enumerate(spelt))
+
+
+def test_half_a_surrogate_pair_and_a_huge_number_do_not_stop_the_profile(spark):
+    staging = staging_of(spark, teams=f'{{"\\ud800":{"9" * 5000},"\\udc00":1}}')
+    found = rows_of(shape_profile(staging).drop("table_name"))
+    assert sorted(found) == [("$", "object", 1, 1), ("$.?", "number", 2, 1)]
+
+
 @pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_the_shape_profile_equals_a_recursive_walk(request, spark, inputs):
     folder = request.getfixturevalue(inputs)

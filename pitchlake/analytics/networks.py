@@ -12,6 +12,8 @@ from pitchlake.runtime import materialize
 
 # No career is longer than this. An id in more teams is a placeholder, and may be in most of them.
 CAREER_TEAMS = 32
+# The most tasks that share the work for one such id.
+MAX_SLICES = 64
 
 
 def club_networks(entities: Entities, career_teams: int = CAREER_TEAMS) -> DataFrame:
@@ -40,43 +42,57 @@ def _linked_teams(members: DataFrame, career_teams: int) -> DataFrame:
     """Per team: exactly how many other teams share a player with it.
 
     An ordinary player's few teams are matched with each other, which gives at most ``career_teams``
-    rows per membership. The teams of widespread players never are. Those with the same widespread
-    players form a circle, and a team reaches the whole of every circle that touches its own.
+    rows per membership. The teams of widespread players never are; they are counted in bitmaps.
     """
-    direct = _sharing_a_player(members.where(f"teams BETWEEN 2 AND {career_teams:d}"), "team_id")
-    direct = direct.where("team_id != other")
-    reached = [members.selectExpr("team_id", "0L AS reached")]
+    ordinary = members.where(f"teams BETWEEN 2 AND {career_teams:d}")
+    others = ordinary.selectExpr("player_id", "team_id AS other")
+    direct = ordinary.join(others, "player_id").select("team_id", "other").where("team_id != other")
+    direct, reached = direct.distinct(), [members.selectExpr("team_id", "0L AS reached")]
 
-    widespread = members.where(f"teams > {career_teams:d}")
+    widespread = members.where(f"teams > {career_teams:d}").select("player_id", "team_id")
     if not widespread.isEmpty():
-        circles = materialize(_circles(widespread))
-        founders = circles.where("team_id = circle")
-        touching = materialize(_sharing_a_player(widespread.join(founders, "team_id"), "circle"))
-        sized = touching.join(founders.selectExpr("circle AS other", "size"), "other")
-        reach = lookup_table(sized, ["circle"], "sum(size) - 1 AS reached")
-        reached.append(circles.join(reach, "circle").selectExpr("team_id", "reached"))
-        direct = (
-            direct.join(circles.drop("size"), "team_id", "left")
-            .join(circles.selectExpr("team_id AS other", "circle AS other_circle"), "other", "left")
-            .join(touching.toDF("circle", "other_circle"), ["circle", "other_circle"], "left_anti")
-        )
+        reached.append(_reach_through(widespread))
+        elsewhere = widespread.toDF("player_id", "other")
+        counted = direct.join(widespread, "team_id").join(elsewhere, elsewhere.columns, "left_semi")
+        direct = direct.join(counted, direct.columns, "left_anti")
 
     reached.append(direct.selectExpr("team_id", "1L AS reached"))
     return aggregate(union_all(reached), ["team_id"], "sum(reached) AS linked_teams")
 
 
+def _reach_through(members: DataFrame) -> DataFrame:
+    """Per team, how many other teams its players have ``reached``.
+
+    A player's teams are a bitmap for each block of 32,768 teams, and a team's reach is the union of
+    its players' bitmaps. Teams with the same players form a circle and are counted only once.
+    """
+    number = "monotonically_increasing_id() + 1 AS n"
+    circles = materialize(_circles(members).selectExpr("*", number))
+    placed = materialize(members.join(circles, "team_id"))
+    bitmaps = aggregate(
+        placed,
+        ["player_id", "bitmap_bucket_number(n) AS block"],
+        "bitmap_construct_agg(bitmap_bit_position(n)) AS teams",
+    )
+    # The circles of one player are dealt into slices, each of which gets the player's bitmaps.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices, key = min(tasks, MAX_SLICES), ["player_id", "slice"]
+    repeated = bitmaps.selectExpr("*", f"explode(sequence(0L, {slices - 1})) AS slice")
+    founders = placed.where("team_id = circle").selectExpr(
+        "circle", "player_id", f"pmod(xxhash64(circle), {slices}) AS slice"
+    )
+    met = founders.repartition(tasks, *key).join(repeated, key)
+    unions = aggregate(met, ["circle", "block"], "bitmap_count(bitmap_or_agg(teams)) AS teams")
+    reach = lookup_table(unions, ["circle"], "sum(teams) - 1 AS reached")
+    return circles.join(reach, "circle").selectExpr("team_id", "reached")
+
+
 def _circles(members: DataFrame) -> DataFrame:
-    """Group the teams that have the same players: ``team_id``, ``circle`` (the least id), ``size``.
+    """Group the teams that have the same players: ``team_id`` and ``circle``, the least such id.
 
     A set of players is recognised by a 128-bit fingerprint, so it is never collected.
     """
     halves = ", ".join(f"bit_xor(xxhash64({seed}, player_id))" for seed in (1, 2))
     teams = aggregate(members, ["team_id"], f"array({halves}) AS fingerprint")
-    circles = lookup_table(teams, ["fingerprint"], "min(team_id) AS circle", "count(*) AS size")
+    circles = lookup_table(teams, ["fingerprint"], "min(team_id) AS circle")
     return teams.join(circles, "fingerprint").drop("fingerprint")
-
-
-def _sharing_a_player(members: DataFrame, column: str) -> DataFrame:
-    """The distinct values of ``column`` and ``other`` that occur with the same player."""
-    others = members.selectExpr("player_id", f"{column} AS other")
-    return members.join(others, "player_id").selectExpr(column, "other").distinct()

@@ -1,8 +1,7 @@
 """Team strength across all competitions.
 
-Both ratings are iterative. A step reads the previous ratings exactly once, so several steps chain
-into one plan that grows linearly. After each chain the ratings are written to the shared checkpoint
-folder, which bounds both the plan and the work that a lost executor costs.
+Both ratings are iterative. After each month, or each chain of steps, the ratings are written to the
+shared checkpoint folder, which bounds both the plan and the work that a lost executor costs.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from pitchlake.operators.entities import Entities
 from pitchlake.operators.graph import Graph
 from pitchlake.operators.sides import played_sides
 from pitchlake.operators.skew import lookup_table
-from pitchlake.relational import aggregate, literal_rows, union_all
-from pitchlake.runtime import materialize
+from pitchlake.relational import aggregate
+from pitchlake.runtime import materialize, write_scratch
 
 _ENDS = ("team_id AS node", "opponent_id AS neighbour")
-_MONTHS_PER_CHAIN = 8
+_RATINGS = "node bigint, month string, due string, matches bigint, rating double"
 _POWER_STEPS_PER_CHAIN = 12
 
 
@@ -28,6 +27,9 @@ def elo_ratings(entities: Entities, start: float = 1500, k_factor: float = 20) -
 
     All matches of a month are judged by the ratings from before it, so a month is one parallel
     step. There is no home advantage, rounding or reset between seasons.
+
+    A rating is stored with the month in which it is next ``due``, so a step reads, shuffles and
+    writes only the teams that play in it.
     """
     sides = played_sides(entities, "match_date")
     pairings = aggregate(
@@ -36,44 +38,38 @@ def elo_ratings(entities: Entities, start: float = 1500, k_factor: float = 20) -
         "count(*) AS matches",
         "sum(sign(bigint(team_score) - opponent_score) + 1) / 2 AS earned",
     )
-    with Graph(pairings, sort_by="month") as graph:
-        rated = _rate_all_months(graph, start, k_factor)
-    played = aggregate(graph.edges, ["node", "month"], "sum(matches) AS matches")
-    return played.join(rated, ["node", "month"]).selectExpr(
+    pairings = materialize(pairings)
+    by_month = "OVER (PARTITION BY node ORDER BY month)"
+    around = (f"lag(month) {by_month} AS previous", f"lead(month) {by_month} AS due")
+    schedule = materialize(pairings.select("node", "month").distinct().selectExpr("*", *around))
+    # For each month, the months whose ratings fall due in it; None stands for the start.
+    feeders = aggregate(schedule, ["month"], "collect_set(struct(previous))").collect()
+
+    debuts = schedule.where("previous IS NULL").sortWithinPartitions("month")
+    folders = {None: write_scratch(debuts.selectExpr("node", "month due", f"{start!r}D AS rating"))}
+    edges = pairings.join(schedule.drop("previous"), ["node", "month"])
+    with Graph(edges, sort_by="month") as graph:
+        reader = graph.nodes().sparkSession.read.schema(_RATINGS)
+        for month, earlier in sorted(feeders):
+            stored = reader.parquet(*(folders[row.previous] for row in earlier))
+            due = stored.where(f"due = '{month}'").select("node", "rating")
+            rated = _rate_month(graph.attach(due, f"month = '{month}'"), k_factor)
+            folders[month] = write_scratch(rated.sortWithinPartitions("due"))
+    rated = pairings.sparkSession.read.schema(_RATINGS).parquet(*folders.values())
+    return rated.where("month IS NOT NULL").selectExpr(
         "node AS team_id", "date(month) AS month_start", "matches", "rating"
     )
 
 
-def _rate_all_months(graph: Graph, start: float, k_factor: float) -> DataFrame:
-    """Every team's ``rating`` after every ``month`` in which anybody played."""
-    months = sorted(row.month for row in graph.edges.selectExpr("month").distinct().collect())
-    ratings = graph.nodes().selectExpr("node", f"{start!r}D AS rating")
-    rated = [literal_rows(ratings.sparkSession, [], "node bigint, month string, rating double")]
-    for first in range(0, len(months), _MONTHS_PER_CHAIN):
-        chain = months[first : first + _MONTHS_PER_CHAIN]
-        ratings = ratings.selectExpr("node", "rating", "CAST(array() AS array<double>) AS trail")
-        for month in chain:
-            ratings = _rate_month(graph.attach(ratings, f"month = '{month}'", "left"), k_factor)
-        ratings = materialize(ratings)
-        by_month = ", ".join(f"'{month}', trail[{step}]" for step, month in enumerate(chain))
-        rated.append(ratings.selectExpr("node", f"explode(map({by_month})) AS (month, rating)"))
-    return union_all(rated)
-
-
 def _rate_month(pairings: DataFrame, k_factor: float) -> DataFrame:
-    """Each team's ``rating`` after a month's pairings, which is also appended to its ``trail``.
-
-    The two rows of a pairing meet in a window and read each other's rating. A team without a match
-    is alone in its window and passes through unchanged.
-    """
+    """Each team's ``rating`` after its pairings. The two rows of a pairing meet in a window."""
     both = "sum(rating) OVER (PARTITION BY least(node, neighbour), greatest(node, neighbour))"
     surprise = f"earned - matches / (1 + pow(10, ({both} - 2 * rating) / 400)) AS surprise"
-    rating = f"first(rating) + {k_factor!r}D * coalesce(sum(surprise), 0)"
     return aggregate(
-        pairings.selectExpr("node", "rating", "trail", surprise),
-        ["node"],
-        f"{rating} AS rating",
-        f"array_append(first(trail), {rating}) AS trail",
+        pairings.selectExpr("*", surprise),
+        ["node", "month", "due"],
+        "sum(matches) AS matches",
+        f"first(rating) + {k_factor!r}D * sum(surprise) AS rating",
     )
 
 

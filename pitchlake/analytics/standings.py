@@ -9,7 +9,7 @@ from pitchlake.functions.scores import RECORD_POINTS, SIDE_RECORD
 from pitchlake.operators.entities import Entities
 from pitchlake.operators.labels import EDITION, EDITION_LABELS, with_labels, with_season_year
 from pitchlake.operators.sides import played_sides
-from pitchlake.operators.skew import with_rank
+from pitchlake.operators.skew import lookup_table, with_rank
 from pitchlake.relational import aggregate, latest, top_ranked
 from pitchlake.runtime import materialize
 
@@ -82,8 +82,8 @@ def team_position_trend(entities: Entities, table_type: str = OVERALL) -> DataFr
 def table_by_matchday(entities: Entities) -> DataFrame:
     """Every team's running totals and place after each matchday of its stage and group.
 
-    A team also has a row for the matchdays on which it did not play. The running totals pass over
-    one team's matchdays, and places are counted per points total, so no task holds a whole table.
+    A team also has a row for the matchdays on which it did not play. Those rows are made and summed
+    where the team is, and places are counted per points total, so no task holds a whole table.
     """
     sides = (
         played_sides(entities, *EDITION, "match_stage", "match_group", "match_matchday")
@@ -93,23 +93,24 @@ def table_by_matchday(entities: Entities) -> DataFrame:
     )
     table = [*EDITION, "section"]
     team_days = materialize(aggregate(sides, [*table, "team_id", "matchday"], *SIDE_RECORD))
-    teams = team_days.selectExpr(*table, "team_id").distinct()
-    grid = teams.join(team_days.selectExpr(*table, "matchday").distinct(), table)
     figures = {
         "played": "played",
         "points": RECORD_POINTS,
         "goal_difference": "goals_for - goals_against",
         "goals_for": "goals_for",
     }
+    record = ", ".join(f"{value} AS {name}" for name, value in figures.items())
+    by_day = f"map_from_entries(collect_list(struct(matchday, struct({record})))) AS results"
+    teams = aggregate(team_days, [*table, "team_id"], by_day)
+    days = lookup_table(team_days, table, "collect_set(matchday) AS matchdays")
+
+    # The rows multiply after this shuffle, so Spark must not size its tasks by what they read.
+    tasks = int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = teams.join(days, table).repartition(tasks, *table, "team_id")
+    entries = "inline(transform(matchdays, day -> struct(day AS matchday, results[day] AS own)))"
     so_far = f"OVER (PARTITION BY {', '.join(table)}, team_id ORDER BY matchday)"
-    totals = (
-        grid.unionByName(team_days, allowMissingColumns=True)
-        .selectExpr(
-            *grid.columns,
-            "played IS NULL AS is_grid_row",
-            *(f"coalesce(sum({value}) {so_far}, 0) AS {name}" for name, value in figures.items()),
-        )
-        .where("is_grid_row")
+    totals = spread.selectExpr(*table, "team_id", entries).selectExpr(
+        "* EXCEPT (own)", *(f"coalesce(sum(own.{name}) {so_far}, 0) AS {name}" for name in figures)
     )
     order = {"points": "DESC", "goal_difference": "DESC"}
     placed = with_rank(materialize(totals), [*table, "matchday"], None, order, "place")

@@ -70,15 +70,15 @@ class Graph:
         """Every ``node`` that has an edge: the start of a chain of steps."""
         return self._placed.selectExpr("node").distinct()
 
-    def attach(self, values: DataFrame, only: str | None = None, how: str = "inner") -> DataFrame:
+    def attach(self, values: DataFrame, only: str | None = None) -> DataFrame:
         """Join ``values``, one row per ``node``, to that node's edges for which ``only`` holds.
 
         A condition on the column ``sort_by`` skips the other edges unread. A hub's value is
-        repeated per shard of its edges, so in a left join it may also give rows without an edge.
+        repeated per shard of its edges.
         """
         edges = self._placed.where(only) if only else self._placed
         repeated = self._sharded(values, "explode(sequence(0, shards - 1))")
-        return repeated.hint("shuffle_hash").join(edges, self._join_key, how)
+        return repeated.hint("shuffle_hash").join(edges, self._join_key)
 
     def _sharded(self, rows: DataFrame, shard: str) -> DataFrame:
         if self._hubs is None:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from pitchlake.analytics import networks, ratings, standings
 from pitchlake.analytics.networks import club_networks
 from pitchlake.analytics.ratings import elo_ratings, power_scores
 from pitchlake.operators import graph
@@ -28,15 +29,15 @@ def test_elo_ratings(spark, folder):
     for side in _sides(folder):
         if side["match_date"]:
             months[side["match_date"].replace(day=1)].append(side)
-    ratings, expected = defaultdict(lambda: 1500.0), []
+    current, expected = defaultdict(lambda: 1500.0), []
     for month in sorted(months):
         surprises = defaultdict(list)
         for side in months[month]:
-            lead = ratings[side["opponent_id"]] - ratings[side["team_id"]]
+            lead = current[side["opponent_id"]] - current[side["team_id"]]
             surprises[side["team_id"]].append((side["edge"] + 1) / 2 - 1 / (1 + 10 ** (lead / 400)))
         for team, values in surprises.items():
-            ratings[team] += 20 * sum(values)
-            expected.append((team, month, len(values), ratings[team]))
+            current[team] += 20 * sum(values)
+            expected.append((team, month, len(values), current[team]))
     assert_same_rows(rows_of(analysis.team_elo_ratings(spark, folder)), expected)
 
 
@@ -45,6 +46,21 @@ def test_matches_of_one_month_use_the_ratings_from_before_it(spark):
     assert dict(rows_of(elo_ratings(entities), "team_id", "rating")) == {1: 1530.0, 2: 1470.0}
 
 
+def test_a_month_handles_only_the_teams_that_play_in_it(spark, monkeypatch):
+    sizes, rate_month = [], ratings._rate_month
+
+    def measured(pairings, k_factor):
+        sizes.append(pairings.count())
+        return rate_month(pairings, k_factor)
+
+    monkeypatch.setattr(ratings, "_rate_month", measured)
+    games = [match(n, 2 * n, 2 * n + 1, (0, 0)) for n in range(50)]
+    games.append(match(99, 0, 7, (1, 0), "2099-01-01T00:00:00Z"))
+    rated = elo_ratings(entities_of(spark, matches={"matches": games}))
+    assert dict(rows_of(rated.where("rating != 1500"), "team_id", "rating")) == {0: 1510, 7: 1490}
+    assert sizes == [100, 2]
+
+
 def test_power_scores(spark, folder):
     _assert_power_scores(analysis.team_power_scores(spark, folder), _results(folder))
 
@@ -95,8 +111,38 @@ def test_widespread_players_are_counted_exactly(spark):
     sizes = [60, 25, 25, 6] + [draw.randint(1, 5) for _ in range(120)]
     careers = [draw.sample(range(150), size) for size in sizes]
     pairs = [(player, team) for player, teams in enumerate(careers) for team in teams]
-    networks = club_networks(_squads(spark, pairs), career_teams=5)
-    assert_same_rows(rows_of(networks), _networks(pairs))
+    found = club_networks(_squads(spark, pairs), career_teams=5)
+    assert_same_rows(rows_of(found), _networks(pairs))
+
+
+def test_the_work_for_many_widespread_players_doubles_with_the_teams(spark, monkeypatch):
+    sizes, aggregate = [], networks.aggregate
+
+    def measured(rows, by, *measures):
+        if "bitmap_or_agg" in measures[0]:
+            sizes.append(rows.count())
+        return aggregate(rows, by, *measures)
+
+    monkeypatch.setattr(networks, "aggregate", measured)
+    for teams in (1000, 2000):
+        draw = random.Random(6)
+        pairs = [(n, team) for n in range(20) for team in range(teams) if draw.random() < 0.3]
+        assert_same_rows(rows_of(club_networks(_squads(spark, pairs))), _networks(pairs))
+    assert sizes[1] < 2.2 * sizes[0] < 15_000
+
+
+def test_a_large_league_table_is_spread_over_tasks(spark, monkeypatch):
+    files, materialize = [], standings.materialize
+
+    def counted(rows):
+        stored = materialize(rows)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(standings, "materialize", counted)
+    games = [match(n, n, n + 1, (1, 0), matchday=n % 30) for n in range(400)]
+    table = standings.table_by_matchday(entities_of(spark, matches={"matches": games}))
+    assert table.count() == 401 * 30 and files[-1] == 8
 
 
 def _sides(folder):

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from pitchlake.plans.warehouse import TABLES
 from pitchlake.queries import named_queries
 from pitchlake.sources.store import publish
 
 # The rows by which a report says that a check failed.
 _FAILURES = {
     "daily_run": "status = 'failed'",
+    "delivery_to_dashboard": "status = 'failed'",
     "warehouse_build": "status = 'failed'",
     "dq_suite": "NOT passed",
     "dq_fact_grain": "NOT passed",
@@ -31,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"pitchlake {args.query}")
     spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
 
-    result = query(spark, args.data_dir, *([args.output_dir] if "output_dir" in args else []))
+    wanted = inspect.signature(query).parameters
+    result = query(spark, **{name: value for name, value in vars(args).items() if name in wanted})
     if args.save_to:
         result = publish(args.save_to, args.query, result)
     result.show(args.show, truncate=40)
@@ -45,9 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in named_queries().items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.add_argument("data_dir", help="the folder of the input tables")
-        if "output_dir" in inspect.signature(query).parameters:
+        command.add_argument("data_dir", help="the input tables, or an earlier job's output folder")
+        parameters = inspect.signature(query).parameters
+        if "output_dir" in parameters:
             command.add_argument("output_dir", help="the folder that the job publishes to")
+        for option, count in (("table", None), ("tables", "+")):
+            if option in parameters:
+                usual = parameters[option].default
+                command.add_argument(f"--{option}", nargs=count, choices=TABLES, default=usual)
         command.add_argument("--save-to", metavar="DIR", help="also publish the result in DIR")
         command.add_argument("--show", type=int, default=25, metavar="N", help="rows to print")
         command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")

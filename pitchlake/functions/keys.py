@@ -10,15 +10,6 @@ def surrogate_key(*parts: str) -> str:
     return f"md5(concat_ws('-', {texts}))"
 
 
-def fingerprint(*columns: str) -> list[str]:
-    """Two 64-bit hashes, ``hash_1`` and ``hash_2``, that together tell rows apart like an MD5 does.
-
-    Spark's hash skips nulls, so it is also told which columns are null.
-    """
-    content = ", ".join(f"{column} IS NULL, {column}" for column in columns)
-    return [f"xxhash64({seed}, {content}) AS hash_{seed}" for seed in (1, 2)]
-
-
 def date_key(day: str) -> str:
     """A date as the integer yyyyMMdd."""
     return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"

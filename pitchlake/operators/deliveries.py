@@ -12,6 +12,13 @@ DOCUMENT_KEY = ("resource", "source_file")
 
 KNOWN_RESOURCE = f"(resource IS NOT NULL AND resource IN {RESOURCES})"
 
+# The resource and season that a document's key names, such as 'teams_2026'. Most loads touch only
+# the current season. A key can be any text, so one of another form does not get to name a folder.
+KEY_GROUP = (
+    rf"coalesce(nullif(regexp_extract(source_file, r'_(({'|'.join(RESOURCES)})_\d{{4}})\.json\z'),"
+    " ''), 'other')"
+)
+
 # The staging table of a delivery's resource, or null.
 TARGET_TABLE = "decode(resource, {})".format(
     ", ".join(f"'{resource}', '{staging_table(resource)}'" for resource in RESOURCES)
@@ -46,7 +53,7 @@ def loadable(deliveries: DataFrame, resource: str | None = None) -> DataFrame:
 def rejected(deliveries: DataFrame) -> DataFrame:
     """Every delivery that is not loadable, once, with its ``reasons``."""
     refused = with_reject_reasons(deliveries).where(REJECTED)
-    return refused.dropDuplicates(["object_id"])
+    return refused.dropDuplicates(["object_id", "source_file"])
 
 
 def settle_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pitchlake.functions.scores import of_declared_winner
 from pitchlake.operators.documents import Listing, flatten, flatten_text, parse_for
 from pitchlake.operators.listings import (
     HEADERS,
+    LISTINGS,
     MATCHES,
     REFEREES,
     SCORERS,
@@ -213,6 +214,17 @@ def parsed_once(
         yield lambda resource: parsed[resource] if resource in parsed else staging(resource)
 
 
+def store_parsed(spark: SparkSession, staging: Staging, resources: Sequence[str]) -> Staging:
+    """Staging in which ``resources`` are parsed into scratch tables of just the listed fields."""
+
+    def parse(resource: str) -> DataFrame:
+        listings = [listing for listing in LISTINGS if listing.resource == resource]
+        return materialize(parse_for(staging(resource), listings))
+
+    parsed = for_each(spark, resources, parse)
+    return lambda resource: parsed[resource] if resource in parsed else staging(resource)
+
+
 def materialize_entities(
     spark: SparkSession, staging: Staging, tables: Collection[str]
 ) -> Entities:
@@ -230,10 +242,15 @@ def listed(documents: DataFrame, listing: Listing, columns: Sequence[str]) -> Da
         needed += _DERIVED[column][1] if column in _DERIVED.keys() - listing.fields else [column]
     parsed = listing.only(*(column for column in listing.fields if column in needed))
     keep = [column for column in needed if column not in listing.fields]
-    return select_derived(flatten(documents, parsed, keep), columns)
+    return _select_derived(flatten(documents, parsed, keep), columns)
+
+
+def columns_listed(table: str, listing: Listing) -> list[str]:
+    """The columns of an entity table that one of its listings can give."""
+    return [name for name in ENTITY_COLUMNS[table] if name in listing.fields or name in _DERIVED]
 
 
-def select_derived(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _select_derived(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` from the rows of a listing, deriving those that it does not have."""
     present = rows.columns
     return rows.selectExpr(

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pitchlake.operators.deliveries import as_staged, loadable
-from pitchlake.operators.documents import flatten, flatten_text
+from pitchlake.operators.documents import flatten, flatten_text, parse_for
 from pitchlake.operators.listings import MATCHES, TEAMS
 from pitchlake.operators.skew import with_neighbours
 from pitchlake.relational import aggregate, join_nulls_equal, latest
+from pitchlake.runtime import materialize
 
 MERGED_MATCH = MATCHES.only(
     "match_id",
@@ -58,15 +59,17 @@ def match_differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def match_changes(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The matches that each delivery added, removed or modified against the version before it.
 
-    A source file's first version is its staged document. Versions are put in order by their ids
-    alone. Each is then parsed once, and its matches count as the new state for its own id and as
-    the old state for the id that follows.
+    A source file's first version is its staged document. Each version is parsed once, and they are
+    put in order by their ids alone. A version's matches count as the new state for its own id and
+    as the old state for the id that follows.
     """
-    versions = (
+    documents = (
         loadable(deliveries, "matches")
         .selectExpr("source_file", "object_id", "raw_data")
         .unionByName(staged.selectExpr("source_file", "bigint(NULL) AS object_id", "raw_data"))
     )
+    watched = MATCHES.only("match_id", *_WATCHED.values())
+    versions = materialize(parse_for(documents, [watched], keep=["source_file", "object_id"]))
     successors = with_neighbours(
         versions.selectExpr("source_file", "object_id").distinct(),
         by=["source_file"],
@@ -74,7 +77,6 @@ def match_changes(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
         item=["object_id"],
     ).selectExpr("source_file", "object_id", "next.object_id AS next_id")
 
-    watched = MATCHES.only("match_id", *_WATCHED.values())
     listings = (
         flatten_text(versions, watched, keep=["source_file", "object_id"])
         .where("match_id IS NOT NULL")

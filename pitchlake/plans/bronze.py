@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchlake.operators.deliveries import KNOWN_RESOURCE
 from pitchlake.operators.responses import (
     RESPONSE_ORDER,
     SUCCEEDED,
@@ -12,10 +11,12 @@ from pitchlake.operators.responses import (
     settle_responses,
     with_object_metadata,
 )
+from pitchlake.plans.staging import BY_FILE
 from pitchlake.relational import latest
 from pitchlake.runtime import cached, run_together
 from pitchlake.sources.object_tree import HAS_TREE_KEY, write_objects
-from pitchlake.sources.store import TableStore
+from pitchlake.sources.store import Key, TableStore
+from pitchlake.streaming.runner import drain
 
 OBJECTS = "objects"
 REFUSED = "refused_responses"
@@ -29,18 +30,13 @@ def land_responses(responses: DataFrame, bronze_dir: str) -> TableStore:
     """Store good responses as ``objects``, and the others with a reason as ``refused_responses``.
 
     An object is replaced only by a later response, so the log may be loaded in any pieces, in any
-    order and more than once. Objects are sorted by league, in a folder per season and ``kind``,
-    which is their resource if that is a known one and else 'other'.
+    order and more than once. Of a log that is given as a stream, only the new files are read.
+    Objects are sorted by league, in folders per resource and season.
     """
-    spark = responses.sparkSession
-    store = TableStore(spark, bronze_dir)
-    with cached(settle_responses(responses)) as settled:
-        refused = settled.where("reason IS NOT NULL").selectExpr(*responses.columns, "reason")
-        run_together(
-            spark,
-            lambda: _store_objects(store, settled.where("reason IS NULL")),
-            lambda: store.insert_missing(REFUSED, refused, ["response_id"]),
-        )
+    if responses.isStreaming:
+        return drain(responses, bronze_dir, _land_batch, creates=OBJECTS)
+    store = TableStore(responses.sparkSession, bronze_dir)
+    _land_batch(store, responses)
     store.commit()
     return store
 
@@ -61,20 +57,27 @@ def audit_extraction(responses: DataFrame, audit_dir: str) -> DataFrame:
     Auditing a run again replaces its rows, and the rows of other runs stay.
     """
     store = TableStore(responses.sparkSession, audit_dir)
-    store.upsert(AUDIT, extraction_summary(responses), ["run_id", "topic"])
+    store.upsert(AUDIT, extraction_summary(responses), Key(["run_id", "topic"]))
     store.commit()
     return store.read(AUDIT)
 
 
+def _land_batch(store: TableStore, responses: DataFrame) -> None:
+    with cached(settle_responses(responses)) as settled:
+        refused = settled.where("reason IS NOT NULL").selectExpr(*responses.columns, "reason")
+        run_together(
+            store.spark,
+            lambda: _store_objects(store, settled.where("reason IS NULL")),
+            lambda: store.insert_missing(REFUSED, refused, Key(["response_id"])),
+        )
+
+
 def _store_objects(store: TableStore, accepted: DataFrame) -> None:
-    # An unknown resource can be any text, so it does not get to name a folder.
-    kind = f"if({KNOWN_RESOURCE}, resource, 'other') AS kind"
-    objects = accepted.selectExpr(*OBJECT_DESCRIPTION, "body AS raw_data", kind)
-    if OBJECTS not in store:
-        store.replace(OBJECTS, objects, partition_by=["kind", "season"])
-        return
-    version = f"struct({', '.join(RESPONSE_ORDER)})"
-    stored = store.lookup(OBJECTS, objects.selectExpr("source_file"))
-    stored = stored.selectExpr("source_file", f"{version} AS stored")
-    later = objects.join(stored, "source_file", "left").where(f"({version} > stored) IS NOT FALSE")
-    store.upsert(OBJECTS, later.drop("stored"), ["source_file"])
+    objects = accepted.selectExpr(*OBJECT_DESCRIPTION, "body AS raw_data")
+    if OBJECTS in store:
+        version = f"struct({', '.join(RESPONSE_ORDER)})"
+        stored = store.lookup(OBJECTS, objects.selectExpr("source_file"))
+        stored = stored.selectExpr("source_file", f"{version} AS stored")
+        compared = objects.join(stored, "source_file", "left")
+        objects = compared.where(f"({version} > stored) IS NOT FALSE").drop("stored")
+    store.upsert(OBJECTS, objects, BY_FILE)

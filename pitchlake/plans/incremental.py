@@ -1,160 +1,228 @@
-"""Keep the nine entity tables current by parsing only the documents that changed.
+"""Keep the entity tables, and on request the marts, current by parsing only changed documents.
 
-Every listing is stored with the source file of its rows, so a new version of a document replaces
-exactly the rows of the old one. Four entity tables are such listings. The other five combine rows
-of many documents; for them, only the ids whose listed rows changed are derived again from the
-stored listings. The result equals a full rebuild.
+Changes travel as *gains*: each row whose number of copies changed, with the difference.
 
-Staging, listings and entities share one store and so one commit: they cannot drift apart.
+* Four entity tables have a row per listed element. They are stored with the source file of each
+  row, so a new version of a document replaces exactly the rows of the old one.
+* The other five combine many documents. Each has a table of *sightings* that counts how often the
+  documents list a row. Only the ids whose counts changed are derived again.
+* A mart is built again for those of its input rows that changed or whose dimension rows did.
+
+Every table is keyed by what it is looked up by, and the result equals a full rebuild. Staging and
+all these tables share one store and so one commit, so no other job may load into that folder.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchlake.operators.deliveries import ACCEPTED, DOCUMENT_KEY
+from pitchlake.operators.deliveries import ACCEPTED
 from pitchlake.operators.documents import Listing
 from pitchlake.operators.entities import (
     ENTITY_COLUMNS,
     ENTITY_LISTINGS,
     LISTED_ENTITIES,
     ListedEntities,
+    columns_listed,
     listed,
-    select_derived,
+    parsed_once,
+)
+from pitchlake.operators.gains import change_report, gains_between, summed, with_copies
+from pitchlake.operators.marts import MARTS, define_table
+from pitchlake.plans.staging import BY_FILE, new_deliveries, open_staging, stage, staged_in
+from pitchlake.plans.warehouse import (
+    BUILD_STEPS,
+    MART_TABLES,
+    TABLES,
+    stored_name,
+    warehouse_entities,
+    warehouse_tables,
 )
-from pitchlake.plans.staging import new_deliveries, open_staging, stage, staged_in
-from pitchlake.plans.warehouse import stored_name
-from pitchlake.relational import aggregate, join_nulls_equal, row_counts, union_all
+from pitchlake.relational import union_all
 from pitchlake.runtime import for_each, materialize, run_together
-from pitchlake.sources.inputs import Staging
-from pitchlake.sources.store import TableStore
+from pitchlake.sources.inputs import Staging, staging_table
+from pitchlake.sources.store import Key, TableStore
 
 # The tables that combine documents, and the ids by which each is derived again.
 _COMBINED = {
-    "int_competitions": ["competition_id"],
-    "int_seasons": ["season_id"],
-    "int_teams": ["team_id"],
-    "int_players": ["player_id"],
-    "int_player_team_season": ["team_id", "season_id"],
+    "int_competitions": Key(["competition_id"]),
+    "int_seasons": Key(["season_id"]),
+    "int_teams": Key(["team_id"]),
+    "int_players": Key(["player_id"]),
+    "int_player_team_season": Key(["team_id", "season_id"]),
 }
 
-
-class _PerDocument(NamedTuple):
-    """A stored table whose rows each belong to one document."""
-
-    listing: Listing
-    columns: Sequence[str]
-
-    def rows(self, documents: Staging) -> DataFrame:
-        columns = [*self.columns, "source_file"]
-        return listed(documents(self.listing.resource), self.listing, columns)
-
-
-def _listing_name(listing: Listing) -> str:
-    return f"listings/{listing.name}"
-
-
-_PER_DOCUMENT = {
-    stored_name(table): _PerDocument(ENTITY_LISTINGS[table][0], ENTITY_COLUMNS[table])
-    for table in LISTED_ENTITIES
-} | {
-    _listing_name(listing): _PerDocument(listing, tuple(listing.fields))
-    for table in _COMBINED
-    for listing in ENTITY_LISTINGS[table]
+_MART_KEYS = {
+    "dim_competitions": Key(["competition_id"]),
+    "dim_seasons": Key(["season_id"]),
+    "dim_teams": Key(["team_id"]),
+    "dim_players": Key(["player_id"]),
+    "bridge_player_team_season": Key(["player_team_season_key"]),
+    "fct_matches": Key(["match_id"]),
+    "fct_scorers": Key(["player_key", "team_key", "season_key"]),
+    "fct_standings": Key(["team_key", "season_key"]),
+    "fct_team_matches": Key(["match_id"]),
 }
 
 
 def open_entities(spark: SparkSession, folder: str, initial: Staging | None = None) -> TableStore:
-    """Open the store. The first time, staging starts from ``initial`` and is parsed in full."""
+    """Open the store. The first time, staging starts from ``initial`` and is parsed in full.
+
+    That is also how a warehouse that a full build wrote to ``folder`` is taken over.
+    """
     store = open_staging(spark, folder, initial)
-    if all(stored_name(table) in store for table in ENTITY_COLUMNS):
+    if all(store.key_of(stored_name(table)) for table in ENTITY_COLUMNS):
         return store
 
-    def list_all(name: str) -> None:
-        store.replace(name, _PER_DOCUMENT[name].rows(staged_in(store)))
-
     def derive_all(table: str) -> None:
-        store.replace(stored_name(table), _derive(store, table))
+        if table in LISTED_ENTITIES:
+            store.replace(stored_name(table), _per_document(table, parsed), BY_FILE)
+            return
+        counted = summed(_sightings(table, parsed, 1))
+        sightings = store.replace(f"sightings/{table}", counted, _COMBINED[table])
+        store.replace(stored_name(table), _derive(table, sightings), _COMBINED[table])
+
+    with parsed_once(spark, staged_in(store)) as parsed:
+        for_each(spark, ENTITY_COLUMNS, derive_all)
+    store.commit()
+    return store
+
+
+def open_marts(spark: SparkSession, folder: str, initial: Staging | None = None) -> TableStore:
+    """Like :func:`open_entities`, for a store whose marts are kept current as well."""
+    store = open_entities(spark, folder, initial)
+    if _has_marts(store):
+        return store
 
-    for_each(spark, _PER_DOCUMENT, list_all)
-    for_each(spark, _COMBINED, derive_all)
+    def build(table: str) -> None:
+        rows = define_table(spark, table, warehouse_entities(store), warehouse_tables(store))
+        store.replace(stored_name(table), rows, _MART_KEYS.get(table))
+
+    for step in BUILD_STEPS:
+        for_each(spark, (table for table in step if table in MART_TABLES), build)
     store.commit()
     return store
 
 
 def refresh_entities(store: TableStore, deliveries: DataFrame) -> DataFrame:
-    """Apply the deliveries that are new to the store, commit, and report how each table changed.
+    """Apply the deliveries that are new to the store, commit, and report on each entity table.
 
     Changed documents are found by delivery id, so one with an older timestamp is found too.
     """
-    spark = store.spark
-    sizes = row_counts({table: store.read(stored_name(table)) for table in ENTITY_COLUMNS})
-    with new_deliveries(store, deliveries) as settled:
-        _, gains = run_together(
-            spark,
-            lambda: stage(store, settled),
-            lambda: _list_again(store, settled.where(ACCEPTED)),
-        )
+    return _refresh(store, deliveries, tuple(ENTITY_COLUMNS))
+
 
-    def derive_again(table: str) -> DataFrame:
-        listings = (gains[_listing_name(listing)] for listing in ENTITY_LISTINGS[table])
-        ids = union_all(rows.selectExpr(*_COMBINED[table]) for rows in listings)
-        affected = materialize(ids.distinct())
-        return _swap(store, stored_name(table), affected, _derive(store, table, affected))
+def refresh_marts(store: TableStore, deliveries: DataFrame) -> DataFrame:
+    """Like :func:`refresh_entities` after :func:`open_marts`, with a report on each mart."""
+    return _refresh(store, deliveries, MART_TABLES)
 
-    changes = for_each(spark, _COMBINED, derive_again)
+
+def _has_marts(store: TableStore) -> bool:
+    return all(store.key_of(stored_name(table)) for table in _MART_KEYS)
+
+
+def _refresh(store: TableStore, deliveries: DataFrame, reported: Sequence[str]) -> DataFrame:
+    spark, with_marts = store.spark, _has_marts(store)
+    needed = TABLES if with_marts else reported
+    before = {table: warehouse_tables(store)(table) for table in needed}
+    with new_deliveries(store, deliveries) as settled:
+        gains = _update_entities(store, settled)
+    for step in BUILD_STEPS[1:] if with_marts else ():
+        gains |= for_each(spark, step, lambda table: _update_mart(store, table, before, gains))
     store.commit()
-    return _report(sizes, changes | {name: gains[stored_name(name)] for name in LISTED_ENTITIES})
+    return change_report({table: before[table] for table in reported}, gains)
 
 
-def _list_again(store: TableStore, documents: DataFrame) -> dict[str, DataFrame]:
-    """Replace the listed rows of ``documents``, and return each table's gains."""
-    files = materialize(documents.selectExpr(*DOCUMENT_KEY))
+def _update_entities(store: TableStore, settled: DataFrame) -> dict[str, DataFrame]:
+    """Stage the deliveries, exchange their documents' rows, and return each table's gains."""
+    spark = store.spark
+
+    def incoming(resource: str) -> DataFrame:
+        return settled.where(f"{ACCEPTED} AND resource = '{resource}'")
+
+    def replaced(resource: str) -> DataFrame:
+        return store.lookup(staging_table(resource), incoming(resource).select("source_file"))
+
+    def update(table: str) -> DataFrame:
+        if table in LISTED_ENTITIES:
+            files = incoming(ENTITY_LISTINGS[table][0].resource).select("source_file")
+            return _exchange(store, table, files, _per_document(table, new))
+        name, key = f"sightings/{table}", _COMBINED[table]
+        changes = materialize(summed(_sightings(table, new, 1), _sightings(table, old, -1)))
+        ids = changes.select(key.columns).distinct()
+        sightings = store.swap(name, ids, summed(store.lookup(name, ids), changes), key)
+        return _exchange(store, table, ids, _derive(table, sightings))
+
+    outgoing = for_each(spark, ("scorers", "teams"), replaced)
+    with parsed_once(spark, outgoing.get, _COMBINED) as old, parsed_once(spark, incoming) as new:
+        gains, _ = run_together(
+            spark, lambda: for_each(spark, ENTITY_COLUMNS, update), lambda: stage(store, settled)
+        )
+    return gains
 
-    def changed(resource: str) -> DataFrame:
-        return documents.where(f"resource = '{resource}'")
 
-    def swap_documents(name: str) -> DataFrame:
-        table = _PER_DOCUMENT[name]
-        keys = files.where(f"resource = '{table.listing.resource}'").drop("resource")
-        return _swap(store, name, keys, table.rows(changed))
+def _per_document(table: str, documents: Staging) -> DataFrame:
+    (listing,) = ENTITY_LISTINGS[table]
+    return listed(documents(listing.resource), listing, [*ENTITY_COLUMNS[table], "source_file"])
 
-    return for_each(store.spark, _PER_DOCUMENT, swap_documents)
 
+def _sightings(table: str, documents: Staging, gain: int) -> DataFrame:
+    """What ``documents`` list for a combined table, with the ``listing`` that each row is from."""
+    parts = (
+        listed(documents(listing.resource), listing, columns_listed(table, listing)).selectExpr(
+            "*", f"'{listing.name}' AS listing", f"{gain}L AS gain"
+        )
+        for listing in ENTITY_LISTINGS[table]
+    )
+    return union_all(parts, fill=True)
 
-def _derive(store: TableStore, table: str, only_ids: DataFrame | None = None) -> DataFrame:
-    """A combined table from the stored listings: all of it, or the rows of ``only_ids``."""
 
+def _derive(table: str, sightings: DataFrame) -> DataFrame:
     def read(listing: Listing, columns: Sequence[str]) -> DataFrame:
-        rows = store.read(_listing_name(listing))
-        if only_ids is not None:
-            rows = join_nulls_equal(rows, only_ids, only_ids.columns, "left_semi")
-        return select_derived(rows, columns)
+        return sightings.where(f"listing = '{listing.name}'").select(*columns)
 
     return ListedEntities(read).rows(table)
 
 
-def _swap(store: TableStore, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Exchange the rows of ``keys``. Returns each row whose copies changed, with their ``gain``."""
-    removed = join_nulls_equal(store.read(name), keys, keys.columns, "left_semi")
-    added = store.swap(name, keys, rows)
-    signed = added.selectExpr("*", "1 AS sign").unionByName(removed.selectExpr("*", "-1 AS sign"))
-    content = [column for column in rows.columns if column != "source_file"]
-    return aggregate(signed, content, "sum(sign) AS gain").where("gain != 0")
+def _exchange(store: TableStore, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Let ``rows`` take the place of those with the ``keys``, and return the gains."""
+    name = stored_name(table)
+    removed = store.lookup(name, keys)
+    added = store.swap(name, keys, rows, store.key_of(name))
+    return materialize(gains_between(removed.drop("source_file"), added.drop("source_file")))
 
 
-def _report(sizes: DataFrame, changes: Mapping[str, DataFrame]) -> DataFrame:
-    gains = union_all(
-        rows.selectExpr(f"'{table}' AS table_name", "gain") for table, rows in changes.items()
-    )
-    return aggregate(
-        sizes.unionByName(gains, allowMissingColumns=True),
-        ["table_name"],
-        "sum(row_count) AS rows_before",
-        "sum(coalesce(row_count, gain)) AS rows_after",
-        "sum(greatest(gain, 0)) AS rows_added",
-        "sum(greatest(-gain, 0)) AS rows_removed",
+def _update_mart(
+    store: TableStore, table: str, before: Mapping[str, DataFrame], gains: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Build the affected input rows in the old state and in the new, and apply the difference.
+
+    An input row is affected if it changed, or if a dimension did at one of its ids. That is tested
+    on hashes; a row that is taken for affected by chance merely cancels out.
+    """
+    source, *dimensions = MARTS[table].needs
+    whole_row = F.xxhash64(*before[source].columns)
+    changed, watched = [gains[source].select(whole_row.alias("hash"))], [whole_row]
+    for dimension in gains.keys() & dimensions:
+        for name in before[dimension].columns[:2]:
+            if roles := [column for column in before[source].columns if column.endswith(name)]:
+                changed.append(gains[dimension].select(F.xxhash64(F.lit(name), name).alias("hash")))
+                watched += [F.xxhash64(F.lit(name), role) for role in roles]
+    hashes = materialize(union_all(changed).distinct())
+    affected = reduce(operator.or_, (value.isin(hashes) for value in watched))
+
+    old, new = (
+        MARTS[table].build(state(source).where(affected), *map(state, dimensions))
+        for state in (before.__getitem__, warehouse_tables(store))
     )
+    own_gains = materialize(gains_between(old, new))
+    name, key = stored_name(table), _MART_KEYS[table]
+    keys = own_gains.select(key.columns).distinct()
+    stored = store.lookup(name, keys).selectExpr("*", "1L AS gain")
+    store.swap(name, keys, with_copies(summed(stored, own_gains)), key)
+    return own_gains

@@ -8,15 +8,17 @@ from pitchlake.operators.deliveries import loadable
 from pitchlake.operators.entities import ENTITY_COLUMNS, from_documents
 from pitchlake.operators.history import last_listing_per_match, match_differences
 from pitchlake.operators.marts import star_schema
-from pitchlake.quality.integrity import clean_match_fact, assess_matches
-from pitchlake.runtime import materialize, run_together
+from pitchlake.quality.integrity import assess_matches, clean_match_fact
+from pitchlake.runtime import cached, materialize, run_together
 from pitchlake.sources.inputs import Staging
-from pitchlake.sources.store import TableStore
+from pitchlake.sources.store import Key, TableStore
 
 MERGED_MATCHES = "matches"
 CLEAN_MATCH_FACT = "fct_matches"
 QUARANTINED_MATCHES = "quarantined_matches"
 
+_BY_MATCH = Key(["match_id"])
+
 
 def merge_matches(staged: DataFrame, deliveries: DataFrame, output_dir: str) -> DataFrame:
     """Merge delivered matches into the stored table, which starts from the ``staged`` documents.
@@ -27,12 +29,13 @@ def merge_matches(staged: DataFrame, deliveries: DataFrame, output_dir: str) ->
     store = TableStore(staged.sparkSession, output_dir)
     if MERGED_MATCHES not in store:
         base = last_listing_per_match(staged, ["ingestion_timestamp", "source_file"])
-        store.replace(MERGED_MATCHES, base)
+        store.replace(MERGED_MATCHES, base, _BY_MATCH)
         store.commit()
 
-    incoming = last_listing_per_match(loadable(deliveries, "matches"), ["object_id"])
-    differences = materialize(match_differences(store.read(MERGED_MATCHES), incoming))
-    store.upsert(MERGED_MATCHES, differences.drop("merge_action"), ["match_id"])
+    with cached(last_listing_per_match(loadable(deliveries, "matches"), ["object_id"])) as incoming:
+        stored = store.lookup(MERGED_MATCHES, incoming.select("match_id"))
+        differences = materialize(match_differences(stored, incoming))
+    store.upsert(MERGED_MATCHES, differences.drop("merge_action"), _BY_MATCH)
     store.commit()
 
     actions = differences.selectExpr("match_id", "merge_action")

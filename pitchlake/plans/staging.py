@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,29 @@ from pitchlake.operators.coverage import staged_digests, staged_index
 from pitchlake.operators.deliveries import (
     ACCEPTED,
     DOCUMENT_KEY,
+    KEY_GROUP,
+    KNOWN_RESOURCE,
     REJECTED,
     as_staged,
     rejected,
     settle_deliveries,
+    with_reject_reasons,
 )
 from pitchlake.quality.checks import CHECK_ID, findings
 from pitchlake.quality.declared import staging_checks
-from pitchlake.relational import literal_rows
-from pitchlake.runtime import cached, run_together
+from pitchlake.relational import literal_rows, union_all
+from pitchlake.runtime import cached, materialize, run_together
 from pitchlake.sources.inputs import RESOURCES, STAGING_SCHEMA, Staging, staging_table
-from pitchlake.sources.store import TableStore
+from pitchlake.sources.object_tree import read_as_deliveries
+from pitchlake.sources.store import Key, TableStore
 
 QUARANTINE = "quarantine"
 ARRIVALS = "arrivals"
 
+BY_FILE = Key(["source_file"], group=KEY_GROUP)
+_BY_DOCUMENT = Key([*DOCUMENT_KEY])
+_BY_VERSION = Key(["object_id", "source_file", "payload_md5"])
+
 
 class StagingContractError(ValueError):
     """Rows for a staging table have a null or a repeated source file. Nothing was published."""
@@ -62,7 +71,7 @@ def upsert_staged(store: TableStore, documents: Mapping[str, DataFrame]) -> None
     tables = {staging_table(resource): rows for resource, rows in documents.items()}
     run_together(
         store.spark,
-        *(partial(store.upsert, table, rows, ["source_file"]) for table, rows in tables.items()),
+        *(partial(store.upsert, table, rows, BY_FILE) for table, rows in tables.items()),
         partial(_enforce_contract, tables),
     )
 
@@ -78,21 +87,23 @@ def stage(store: TableStore, settled: DataFrame) -> DataFrame:
         store.spark,
         lambda: record_arrivals(store, accepted),
         lambda: upsert_staged(store, documents),
-        lambda: store.insert_missing(QUARANTINE, settled.where(REJECTED), ["object_id"]),
+        lambda: _quarantine(store, settled.where(REJECTED)),
     )
     return arrivals
 
 
 def record_arrivals(store: TableStore, deliveries: DataFrame) -> DataFrame:
     """Note that ``deliveries``, one per document, are now the applied ones."""
-    return store.upsert(ARRIVALS, deliveries.selectExpr(*DOCUMENT_KEY, "object_id"), DOCUMENT_KEY)
+    numbered = deliveries.selectExpr(*DOCUMENT_KEY, "object_id").where("object_id IS NOT NULL")
+    return store.upsert(ARRIVALS, numbered, _BY_DOCUMENT)
 
 
 @contextmanager
 def new_deliveries(store: TableStore, deliveries: DataFrame) -> Iterator[DataFrame]:
     """Settle ``deliveries`` for a block, without the documents that ``store`` already has.
 
-    It has a document if the same delivery, or a later one, was applied.
+    It has a document if the same delivery, or a later one, was applied. A delivery without an id,
+    such as a file of a tree, is always taken.
     """
     with cached(settle_deliveries(deliveries)) as settled:
         if ARRIVALS not in store:
@@ -100,7 +111,7 @@ def new_deliveries(store: TableStore, deliveries: DataFrame) -> Iterator[DataFra
             return
         applied = store.lookup(ARRIVALS, settled.selectExpr(*DOCUMENT_KEY))
         compared = settled.join(applied.toDF(*DOCUMENT_KEY, "applied"), list(DOCUMENT_KEY), "left")
-        fresh = compared.where(f"{REJECTED} OR applied IS NULL OR object_id > applied")
+        fresh = compared.where(f"{REJECTED} OR (object_id > applied) IS NOT FALSE")
         with cached(fresh.selectExpr(*settled.columns)) as kept:
             yield kept
 
@@ -124,15 +135,51 @@ def load_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def load_tree(store: TableStore, root: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Load all files of a tree and commit. Their times and sizes play no part.
+
+    Returns every document that is in the tree or staged, with what was ``found`` for it and the
+    ``payload_md5`` that is staged now.
+    """
+    found = f"""CASE
+        WHEN NOT {KNOWN_RESOURCE} THEN 'unknown_resource'
+        WHEN {REJECTED} THEN 'invalid_json'
+        WHEN staged_digest IS NULL THEN 'inserted'
+        ELSE if(staged_digest = digest, 'same', 'changed')
+    END AS found"""
+    with cached(with_reject_reasons(read_as_deliveries(store.spark, root, loaded_at))) as files:
+
+        def staged_versions(resource: str) -> DataFrame:
+            keys = files.where(f"resource = '{resource}'").select("source_file")
+            return store.lookup(staging_table(resource), keys).selectExpr(
+                f"'{resource}' AS resource", "source_file", "sha2(raw_data, 256) AS staged_digest"
+            )
+
+        digests = files.selectExpr(*DOCUMENT_KEY, "reasons", "sha2(raw_data, 256) AS digest")
+        staged = union_all(map(staged_versions, RESOURCES))
+        compared = digests.join(staged, list(DOCUMENT_KEY), "left")
+        outcomes = materialize(compared.selectExpr(*DOCUMENT_KEY, found))
+        stage(store, files)
+    store.commit()
+    return outcomes.join(staged_digests(staged_in(store)), list(DOCUMENT_KEY), "full").selectExpr(
+        *DOCUMENT_KEY, "coalesce(found, 'no_file') AS found", "payload_md5"
+    )
+
+
 def quarantine_rejects(deliveries: DataFrame, quarantine_dir: str) -> DataFrame:
     """Quarantine the deliveries that are not loadable, without loading the others."""
     store = TableStore(deliveries.sparkSession, quarantine_dir)
     with cached(rejected(deliveries)) as rejects:
-        store.insert_missing(QUARANTINE, rejects, ["object_id"])
+        _quarantine(store, rejects)
     store.commit()
     return store.read(QUARANTINE)
 
 
+def _quarantine(store: TableStore, rejects: DataFrame) -> None:
+    versions = rejects.selectExpr("*", "md5(raw_data) AS payload_md5")
+    store.insert_missing(QUARANTINE, versions, _BY_VERSION)
+
+
 def _enforce_contract(tables: Mapping[str, DataFrame]) -> None:
     checks = [check for table in tables for check in staging_checks(table)]
     broken = findings(tables.__getitem__, checks).selectExpr(*CHECK_ID).distinct().collect()

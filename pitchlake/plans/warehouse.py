@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from pitchlake.functions.keys import fingerprint
 from pitchlake.operators.entities import (
     ENTITY_COLUMNS,
     Entities,
@@ -16,6 +15,7 @@ from pitchlake.operators.entities import (
     from_documents,
     parsed_once,
 )
+from pitchlake.operators.gains import change_report, gains_between
 from pitchlake.operators.marts import MARTS, Tables, define_table
 from pitchlake.quality.checks import REPORT_SCHEMA, Check, report
 from pitchlake.quality.declared import WAREHOUSE_CHECKS
@@ -30,13 +30,14 @@ CHECK_RESULTS = "quality/check_results"
 BUILD_REPORT = "quality/build_report"
 
 # The tables of a step need only those of earlier steps, and are built together.
-_BUILD_STEPS = (
+BUILD_STEPS = (
     (*ENTITY_COLUMNS, "dim_date"),
     ("dim_competitions", "dim_seasons", "dim_teams", "dim_players"),
     ("bridge_player_team_season", "fct_matches", "fct_scorers", "fct_standings"),
     ("fct_team_matches",),
 )
-TABLES = tuple(table for step in _BUILD_STEPS for table in step)
+TABLES = tuple(table for step in BUILD_STEPS for table in step)
+MART_TABLES = tuple(table for table in TABLES if table not in ENTITY_COLUMNS)
 
 _OUTCOME_SCHEMA = (
     "table_name string, layer string, status string, row_count bigint, failed_checks int"
@@ -63,9 +64,15 @@ def stored_name(table: str) -> str:
     return f"{layer_of(table)}/{table}"
 
 
+def require_known(tables: Sequence[str]) -> None:
+    """Raise unless ``tables`` names one or more warehouse tables, and nothing else."""
+    if not tables or set(tables) - set(TABLES):
+        raise ValueError(f"Cannot build {list(tables)}; the tables are {', '.join(TABLES)}.")
+
+
 def warehouse_tables(store: TableStore) -> Tables:
     """The tables of a built warehouse by their plain names."""
-    return lambda table: store.read(stored_name(table))
+    return lambda table: store.read(stored_name(table)).drop("source_file")
 
 
 def warehouse_entities(store: TableStore) -> Entities:
@@ -96,10 +103,9 @@ def build_warehouse(
     results: list[Row] = []
 
     def may_build(table: str) -> bool:
-        needs = MARTS[table].needs if table in MARTS else ()
-        return all(outcomes[need].status == "passed" for need in needs)
+        return all(outcomes[need].status == "passed" for need in _needs(table))
 
-    for step in _BUILD_STEPS:
+    for step in BUILD_STEPS:
         ready = list(filter(may_build, step))
         _write_tables(store, staging, ready)
         sizes, checked = _count_and_check(store, ready, checks)
@@ -119,24 +125,54 @@ def build_warehouse(
 def refresh_warehouse(spark: SparkSession, staging: Staging, warehouse_dir: str) -> TableStore:
     """Replace all tables in one commit, whatever the checks would say."""
     store = TableStore(spark, warehouse_dir)
-    for step in _BUILD_STEPS:
+    for step in BUILD_STEPS:
         _write_tables(store, staging, step)
     store.commit()
     return store
 
 
-def table_sizes(store: TableStore) -> DataFrame:
-    """Per warehouse table: its layer, its number of rows and how many of them are different.
+def rebuild_tables(
+    spark: SparkSession, staging: Staging, warehouse_dir: str, chosen: Sequence[str]
+) -> DataFrame:
+    """Rebuild the ``chosen`` tables of a built warehouse and all that need them, without the gate.
 
-    Rows are compared by fingerprint, so no table is shuffled.
+    A mart reads the stored tables, even outdated ones. The other tables are not touched. Returns
+    per table its ``action`` ('chosen', 'dependent' or 'kept') and how its rows changed.
     """
+    require_known(chosen)
+    store, actions = TableStore(spark, warehouse_dir), {}
+    for table in TABLES:
+        dependent = any(actions[need] != "kept" for need in _needs(table))
+        actions[table] = "chosen" if table in chosen else "dependent" if dependent else "kept"
+    rebuilt = [table for table in TABLES if actions[table] != "kept"]
+    stored = warehouse_tables(store)
+    before = {table: stored(table) for table in TABLES if stored_name(table) in store}
+    if missing := {need for table in rebuilt for need in _needs(table)} - {*before, *rebuilt}:
+        raise ValueError(f"{warehouse_dir} lacks {', '.join(sorted(missing))}; choose them too.")
+
+    for step in BUILD_STEPS:
+        _write_tables(store, staging, [table for table in step if table in rebuilt])
+    store.commit()
+
+    gains = {}
+    for table in rebuilt:
+        after = stored(table)
+        gains[table] = gains_between(before.setdefault(table, after.limit(0)), after)
+    listed = literal_rows(spark, actions.items(), "table_name string, action string")
+    return listed.join(change_report(before, gains), "table_name", "left").fillna(0)
 
-    def fingerprints(table: str) -> DataFrame:
-        rows = store.read(stored_name(table))
-        return rows.selectExpr(f"'{table}' AS table_name", *fingerprint(*rows.columns))
 
-    prints = union_all(map(fingerprints, TABLES))
-    copies = aggregate(prints, prints.columns, "count(*) AS copies")
+def table_sizes(store: TableStore) -> DataFrame:
+    """Per warehouse table: its layer, its number of rows and how many of them are different.
+
+    Whole rows are compared as JSON, so that all tables share one shuffle.
+    """
+    as_json = "to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')) AS content"
+    rows = union_all(
+        warehouse_tables(store)(table).selectExpr(f"'{table}' AS table_name", as_json)
+        for table in TABLES
+    )
+    copies = aggregate(rows, rows.columns, "count(*) AS copies")
     sizes = aggregate(
         copies, ["table_name"], "sum(copies) AS row_count", "count(*) AS distinct_rows"
     )
@@ -145,6 +181,10 @@ def table_sizes(store: TableStore) -> DataFrame:
     return tables.join(sizes, "table_name", "left").fillna(0)
 
 
+def _needs(table: str) -> Sequence[str]:
+    return MARTS[table].needs if table in MARTS else ()
+
+
 def _write_tables(store: TableStore, staging: Staging, tables: Sequence[str]) -> None:
     spark = store.spark
     with parsed_once(spark, staging, [name for name in tables if name in ENTITY_COLUMNS]) as parsed:

@@ -1,6 +1,7 @@
 """Named queries: every job and report as a function of a session and an input folder.
 
-Those that publish tables also take an ``output_dir``, and never write to the input folder.
+The folder holds the input tables, or is the output folder of an earlier job. Those that publish
+tables also take an ``output_dir``, and never write to the input folder.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pitchlake.queries import analysis, dashboard, ingest, quality, streams, warehouse
+from pitchlake.queries import analysis, dashboard, folders, ingest, quality, streams, warehouse
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of this package's query modules, by name."""
     return {
         name: member
-        for module in (ingest, warehouse, quality, dashboard, analysis, streams)
+        for module in (ingest, warehouse, quality, dashboard, analysis, streams, folders)
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

@@ -2,22 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import SparkSession
 
-from pitchlake.operators.entities import Entities, from_documents
+from pitchlake.operators.entities import (
+    ENTITY_COLUMNS,
+    Entities,
+    from_documents,
+    materialize_entities,
+    store_parsed,
+)
 from pitchlake.operators.marts import Tables, star_schema
+from pitchlake.plans.warehouse import stored_name, warehouse_entities
 from pitchlake.runtime import scratch_folder
 from pitchlake.sources.inputs import InputFolder
+from pitchlake.sources.store import TableStore
+
+
+def find_warehouse(inputs: InputFolder, tables: Collection[str]) -> TableStore | None:
+    """The built warehouse in the folder, if there is one that has the ``tables``."""
+    return inputs.store_with(map(stored_name, tables), "warehouse")
+
+
+def read_entities(spark: SparkSession, data_dir: str, parse_once: Sequence[str] = ()) -> Entities:
+    """The entity tables of the warehouse in ``data_dir``, or else those of its staging tables.
+
+    ``parse_once`` names the resources that the query reads in several ways.
+    """
+    inputs = InputFolder(spark, data_dir)
+    if warehouse := find_warehouse(inputs, ENTITY_COLUMNS):
+        return warehouse_entities(warehouse)
+    return from_documents(store_parsed(spark, inputs.staged, parse_once))
 
 
-def read_entities(spark: SparkSession, data_dir: str) -> Entities:
-    """The entity tables of the staging tables in ``data_dir``."""
-    return from_documents(InputFolder(spark, data_dir).staged)
+def read_stored_entities(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Entities:
+    """Like :func:`read_entities`, for work that reads whole ``tables`` several times."""
+    inputs = InputFolder(spark, data_dir)
+    if warehouse := find_warehouse(inputs, ENTITY_COLUMNS):
+        return warehouse_entities(warehouse)
+    return materialize_entities(spark, inputs.staged, tables)
 
 
-def read_star_schema(spark: SparkSession, data_dir: str) -> Tables:
-    """All warehouse tables as views over the staging tables in ``data_dir``."""
-    return star_schema(spark, read_entities(spark, data_dir))
+def read_star_schema(spark: SparkSession, data_dir: str, parse_once: Sequence[str] = ()) -> Tables:
+    """All warehouse tables as views over :func:`read_entities`."""
+    return star_schema(spark, read_entities(spark, data_dir, parse_once))
 
 
 def destination(spark: SparkSession, output_dir: str | None) -> str:

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.analytics import competitions, players, standings, teams
-from pitchlake.operators.entities import materialize_entities
+from pitchlake.analytics import competitions, players, scorecard, standings, teams
 from pitchlake.plans.dashboard import DASHBOARD_ENTITIES, refresh_dashboard
-from pitchlake.queries.context import destination, read_entities
+from pitchlake.plans.delivery import deliver_to_dashboard
+from pitchlake.plans.warehouse import MART_TABLES, refresh_warehouse, warehouse_tables
+from pitchlake.queries.context import (
+    destination,
+    find_warehouse,
+    read_entities,
+    read_stored_entities,
+)
+from pitchlake.runtime import scratch_folder
 from pitchlake.sources.inputs import InputFolder
 
 
@@ -58,32 +65,49 @@ def team_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the most goals plus assists per competition and season, with ties."""
-    return players.top_contributors(read_entities(spark, data_dir))
+    return players.top_contributors(read_entities(spark, data_dir, ["scorers"]))
 
 
 def player_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each player's goals and assists change from year to year."""
-    return players.player_season_trend(read_entities(spark, data_dir))
+    return players.player_season_trend(read_entities(spark, data_dir, ["scorers"]))
 
 
 def player_competition_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's career figures per competition."""
-    return players.player_competition_history(read_entities(spark, data_dir))
+    return players.player_competition_history(read_entities(spark, data_dir, ["scorers"]))
 
 
 def squad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of each team per competition and season, with position, goals and assists."""
-    return players.squad_performance(read_entities(spark, data_dir))
+    return players.squad_performance(read_entities(spark, data_dir, ["scorers", "teams"]))
 
 
 def multi_team_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who have belonged to more than one team."""
-    return players.multi_team_players(read_entities(spark, data_dir))
+    return players.multi_team_players(read_entities(spark, data_dir, ["scorers", "teams"]))
+
+
+def team_season_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's results, points, squad and scorers side by side, read from the stored marts."""
+    inputs = InputFolder(spark, data_dir)
+    store = find_warehouse(inputs, MART_TABLES)
+    if store is None:
+        store = refresh_warehouse(spark, inputs.staged, scratch_folder(spark, "warehouse"))
+    return scorecard.team_season_scorecard(warehouse_tables(store))
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish all 14 data sets together from one reading of staging, and report their sizes."""
-    entities = materialize_entities(spark, InputFolder(spark, data_dir).staged, DASHBOARD_ENTITIES)
+    """Publish all 14 data sets together from one state of the data, and report their sizes."""
+    entities = read_stored_entities(spark, data_dir, DASHBOARD_ENTITIES)
     return refresh_dashboard(spark, entities, destination(spark, output_dir))
+
+
+def delivery_to_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the delivered documents, build the checked warehouse and publish the dashboard."""
+    inputs = InputFolder(spark, data_dir)
+    return deliver_to_dashboard(inputs.deliveries(), destination(spark, output_dir), inputs.staged)

@@ -6,11 +6,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.operators.entities import materialize_entities
 from pitchlake.operators.marts import Tables, entities_behind, star_schema
 from pitchlake.plans.warehouse import CHECK_RESULTS
 from pitchlake.quality import checks, declared, integrity, monitoring, payloads, reconciliation
-from pitchlake.queries.context import destination, read_entities, read_star_schema
+from pitchlake.queries.context import (
+    destination,
+    read_entities,
+    read_star_schema,
+    read_stored_entities,
+)
 from pitchlake.sources.inputs import RESOURCES, InputFolder, staging_table
 from pitchlake.sources.store import publish
 
@@ -48,7 +52,7 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated key combinations of the bridge and the standings fact."""
     due = declared.checks_of_kind("unique_combination")
-    found = checks.findings(read_star_schema(spark, data_dir), due)
+    found = checks.findings(read_star_schema(spark, data_dir, ["scorers", "teams"]), due)
     by_name = "map_from_arrays(split(target, ','), values)"
     columns = dict.fromkeys(column for check in due for column in check.columns)
     return found.selectExpr(
@@ -60,13 +64,13 @@ def dq_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the fact rows that break one of the five row rules."""
     due = declared.checks_of_kind("expression")
     keys = ("competition_key", "season_key", "match_key", "team_key", "player_key")
-    rows = checks.violating_rows(read_star_schema(spark, data_dir), due, keys)
+    rows = checks.violating_rows(read_star_schema(spark, data_dir, ["scorers", "teams"]), due, keys)
     return rows.withColumnRenamed("target", "rule_name")
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competition, season and team ids that are used but described nowhere."""
-    return integrity.orphan_ids(read_entities(spark, data_dir))
+    return integrity.orphan_ids(read_entities(spark, data_dir, ["scorers", "teams"]))
 
 
 def dq_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,5 +125,4 @@ def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> Tables:
     """Warehouse tables that share stored entities, where as views each would parse them again."""
-    staging = InputFolder(spark, data_dir).staged
-    return star_schema(spark, materialize_entities(spark, staging, entities_behind(tables)))
+    return star_schema(spark, read_stored_entities(spark, data_dir, entities_behind(tables)))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.plans import daily, incremental, matches, warehouse
-from pitchlake.queries.context import destination, read_entities, read_star_schema
-from pitchlake.sources.inputs import InputFolder
+from pitchlake.plans import daily, incremental, matches, staging, warehouse
+from pitchlake.queries.context import destination, find_warehouse, read_entities, read_star_schema
+from pitchlake.runtime import run_together
+from pitchlake.sources.inputs import InputFolder, Staging
 from pitchlake.sources.store import publish
 
+# The marts of players read the same documents for headers, teams, players and their own rows.
+_PARSE_ONCE = dict.fromkeys(["bridge_player_team_season", "fct_scorers"], ("scorers", "teams"))
+
 
 def int_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct competitions in the headers of the scorers documents."""
@@ -57,53 +63,56 @@ def int_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competitions with their surrogate key."""
-    return read_star_schema(spark, data_dir)("dim_competitions")
+    return _table(spark, data_dir, "dim_competitions")
 
 
 def dim_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons with their surrogate key."""
-    return read_star_schema(spark, data_dir)("dim_seasons")
+    return _table(spark, data_dir, "dim_seasons")
 
 
 def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams with their surrogate key."""
-    return read_star_schema(spark, data_dir)("dim_teams")
+    return _table(spark, data_dir, "dim_teams")
 
 
 def dim_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players with their surrogate key."""
-    return read_star_schema(spark, data_dir)("dim_players")
+    return _table(spark, data_dir, "dim_players")
 
 
 def bridge_player_team_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many-to-many bridge between players, teams, seasons and competitions."""
-    return read_star_schema(spark, data_dir)("bridge_player_team_season")
+    return _table(spark, data_dir, "bridge_player_team_season")
 
 
 def fct_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match fact, with the team dimension in the roles home, away and winner."""
-    return read_star_schema(spark, data_dir)("fct_matches")
+    return _table(spark, data_dir, "fct_matches")
 
 
 def fct_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer fact, with goals plus assists per match."""
-    return read_star_schema(spark, data_dir)("fct_scorers")
+    return _table(spark, data_dir, "fct_scorers")
 
 
 def fct_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings fact, with the figures as published."""
-    return read_star_schema(spark, data_dir)("fct_standings")
+    return _table(spark, data_dir, "fct_standings")
 
 
 def fct_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match from the point of view of each side, with its result."""
-    return read_star_schema(spark, data_dir)("fct_team_matches")
+    return _table(spark, data_dir, "fct_team_matches")
 
 
-def table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace one mart, the standings fact, and leave the rest of the warehouse as it is."""
-    rows = read_star_schema(spark, data_dir)("fct_standings")
-    return publish(destination(spark, output_dir), warehouse.stored_name("fct_standings"), rows)
+def table_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "fct_standings"
+) -> DataFrame:
+    """Replace one table straight from staging, and leave the rest of the warehouse as it is."""
+    warehouse.require_known([table])
+    rows = _table(spark, data_dir, table)
+    return publish(destination(spark, output_dir), warehouse.stored_name(table), rows)
 
 
 def warehouse_refresh(
@@ -122,9 +131,9 @@ def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the responses in bronze, upsert staging and build the checked warehouse."""
+    """Land the new responses in bronze, upsert staging and build the checked warehouse."""
     inputs = InputFolder(spark, data_dir)
-    return daily.run_daily(inputs.responses(), destination(spark, output_dir), inputs.staged)
+    return daily.run_daily(inputs.response_stream(), destination(spark, output_dir), inputs.staged)
 
 
 def entities_incremental_refresh(
@@ -136,6 +145,38 @@ def entities_incremental_refresh(
     return incremental.refresh_entities(store, inputs.deliveries())
 
 
+def marts_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry the delivered documents into the stored marts, repairing older facts on the way."""
+    inputs = InputFolder(spark, data_dir)
+    store = incremental.open_marts(spark, destination(spark, output_dir), inputs.staged)
+    return incremental.refresh_marts(store, inputs.deliveries())
+
+
+def warehouse_selective_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[str] = ("int_matches", "int_standings"),
+) -> DataFrame:
+    """Load the delivered documents, but rebuild only some tables and those that depend on them."""
+    warehouse.require_known(tables)
+    inputs, folder = InputFolder(spark, data_dir), destination(spark, output_dir)
+
+    def build_if_missing() -> None:
+        if not find_warehouse(InputFolder(spark, folder), warehouse.TABLES):
+            warehouse.refresh_warehouse(spark, inputs.staged, f"{folder}/warehouse")
+
+    def load() -> Staging:
+        store = staging.open_staging(spark, f"{folder}/staging", inputs.staged)
+        staging.load_deliveries(store, inputs.deliveries())
+        return staging.staged_in(store)
+
+    _, loaded = run_together(spark, build_if_missing, load)
+    return warehouse.rebuild_tables(spark, loaded, f"{folder}/warehouse", tables)
+
+
 def match_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered matches into a table with one row per match, and tell each one's fate."""
     inputs = InputFolder(spark, data_dir)
@@ -150,3 +191,7 @@ def match_quarantine(
     staging = InputFolder(spark, data_dir).staged
     assessed = matches.publish_clean_matches(spark, staging, destination(spark, output_dir))
     return assessed.selectExpr("match_id", "competition_id", "season_id", "verdict")
+
+
+def _table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_star_schema(spark, data_dir, _PARSE_ONCE.get(table, ()))(table)

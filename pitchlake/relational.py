@@ -54,14 +54,15 @@ def shared(aggregated: DataFrame) -> DataFrame:
     return aggregated.selectExpr("inline(array(struct(*)))")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames with the same column names, keeping repeats."""
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """Stack frames by column name, keeping repeats. ``fill`` makes a missing column null."""
     first, *rest = frames
     if not rest:
         return first
     # Halving keeps Spark from analysing an ever longer plan once per frame.
     middle = len(rest) // 2
-    return union_all([first, *rest[:middle]]).unionByName(union_all(rest[middle:]))
+    upper, lower = union_all([first, *rest[:middle]], fill), union_all(rest[middle:], fill)
+    return upper.unionByName(lower, allowMissingColumns=fill)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

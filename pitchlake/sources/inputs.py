@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.runtime import configure
+from pitchlake.sources.store import TableStore
 
 # The kinds of document that the source offers for a league and season.
 RESOURCES = ("standings", "matches", "scorers", "teams")
@@ -21,6 +23,9 @@ DELIVERY_SCHEMA = (
 )
 STAGING_SCHEMA = "source_file string, ingestion_timestamp timestamp, raw_data string"
 
+# A stream takes whole files, and as many of them per batch as fit in this many bytes.
+BATCH_BYTES = 16 << 30
+
 # Gives the staged documents of a resource, wherever they are kept.
 Staging = Callable[[str], DataFrame]
 
@@ -31,7 +36,10 @@ def staging_table(resource: str) -> str:
 
 
 class InputFolder:
-    """A folder with one Parquet file or directory, ``<table>.parquet``, per input table."""
+    """A folder with one Parquet file or directory, ``<table>.parquet``, per input table.
+
+    It may also be the output folder of an earlier job, whose staging tables are then read.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = configure(spark)
@@ -47,8 +55,16 @@ class InputFolder:
 
     def staged(self, resource: str) -> DataFrame:
         """The latest document of ``resource`` per source file."""
+        if self._staging:
+            return self._staging.read(staging_table(resource))
         return self._read(staging_table(resource), STAGING_SCHEMA)
 
+    def store_with(self, tables: Iterable[str], subfolder: str) -> TableStore | None:
+        """The store that has all ``tables``: this folder, or where a longer job keeps them."""
+        wanted = set(tables)
+        stores = (TableStore(self.spark, root) for root in (self.path, f"{self.path}/{subfolder}"))
+        return next((store for store in stores if wanted <= set(store.names())), None)
+
     def leagues(self) -> DataFrame:
         """The distinct league codes that are configured for fetching."""
         return self._read("config_competitions", "league string").dropna().distinct()
@@ -58,21 +74,24 @@ class InputFolder:
         years = self._read("config_seasons", "season int").dropna().distinct()
         return sorted(row.season for row in years.collect())
 
-    def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def response_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The response log as a stream of the files added to it."""
-        return self._stream("api_responses", RESPONSE_SCHEMA, files_per_batch)
+        return self._stream("api_responses", RESPONSE_SCHEMA, batch_bytes)
 
-    def delivery_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def delivery_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The landed documents as a stream of the files added to their table."""
-        return self._stream("bronze_objects", DELIVERY_SCHEMA, files_per_batch)
+        return self._stream("bronze_objects", DELIVERY_SCHEMA, batch_bytes)
+
+    @cached_property
+    def _staging(self) -> TableStore | None:
+        return self.store_with(map(staging_table, RESOURCES), "staging")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
 
-    def _stream(self, table: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    def _stream(self, table: str, schema: str, batch_bytes: int) -> DataFrame:
         # By default, Spark skips a new file whose timestamp is a week older than the newest one.
         reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # The file source refuses the path of a single file, but accepts a glob that matches one.
         return reader.parquet(f"{self.path}/{{{table}.parquet}}")

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.functions.json_text import is_valid_json
-from pitchlake.runtime import locate
+from pitchlake.runtime import configure, locate
 
 # {league}/{season}/{league}_{resource}_{season}.json, capturing league, season and resource.
 _KEY_PATTERN = r"([A-Za-z0-9]+)/([0-9]{4})/\1_([A-Za-z0-9]+)_\2\.json"
@@ -57,16 +59,19 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
     if it does not follow the layout), ``byte_count``, ``raw_data`` and ``is_valid``.
     """
     valid = f"is_valid_utf8(raw_data) AND {is_valid_json('raw_data')}"
-    return _read_files(spark, root).selectExpr("* EXCEPT (landed_at)", f"{valid} AS is_valid")
+    return _read_files(spark, root).selectExpr("*", f"{valid} AS is_valid")
 
 
-def read_as_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``root`` as a batch for the staging load, landed when they were last written.
+def read_as_deliveries(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
+    """The files under ``root`` as a batch for the staging load, landed ``at`` a time or else now.
 
-    A tree holds one version of each document, so the ids only identify versions and have no order.
+    A tree holds only the present version of each document. So its deliveries have no ``object_id``
+    and no place in the order of arrival: each replaces whatever is staged.
     """
-    return _read_files(spark, root).selectExpr(
-        "xxhash64(source_file, raw_data) AS object_id",
+    landed_at = F.lit(at or datetime.now(timezone.utc))
+    landed = _read_files(spark, root).withColumn("landed_at", landed_at)
+    return landed.selectExpr(
+        "bigint(NULL) AS object_id",
         "source_file",
         "resource",
         "league",
@@ -78,18 +83,19 @@ def read_as_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def _read_files(spark: SparkSession, root: str) -> DataFrame:
     def key_part(group: int) -> str:
-        return rf"nullif(regexp_extract(path, r'/{_KEY_PATTERN}\z', {group}), '')"
+        return rf"nullif(regexp_extract(source_file, r'\A{_KEY_PATTERN}\z', {group}), '')"
 
+    system, folder = locate(configure(spark), root)
+    prefix = system.makeQualified(folder).toString().rstrip("/")
     files = spark.read.load(
         str(root), format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    return files.selectExpr(
-        "substring_index(path, '/', -3) AS source_file",
+    return files.selectExpr(f"substr(path, {len(prefix) + 2}) AS source_file", "*").selectExpr(
+        "source_file",
         f"{key_part(1)} AS league",
         f"int({key_part(2)}) AS season",
         f"{key_part(3)} AS resource",
         "length AS byte_count",
-        "modificationTime AS landed_at",
         "string(content) AS raw_data",
     )
 

@@ -4,52 +4,88 @@ Plain Parquet offers neither. Here every write goes to a new folder, and a commi
 folders that make up each table. Nothing is overwritten or deleted, so a job that stops before its
 commit has changed nothing and can simply run again.
 
-An upsert writes only the incoming rows, as a change set. Readers filter the replaced keys out of
-the older folders with a broadcast join, so nobody rewrites or shuffles the table for a small batch.
+A table with a key is divided into *parts* by that key. An upsert adds a *run* of just the incoming
+rows to each part that it touches, and readers leave out what a later run has replaced. A part's
+runs are merged once the later ones have caught up with an earlier one in size, so a row is
+rewritten only a logarithmic number of times. Other parts are neither read nor written.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.relational import join_nulls_equal, union_all
+from pitchlake.relational import aggregate, join_nulls_equal, literal_rows, union_all
 from pitchlake.runtime import configure
 from pitchlake.sources.commits import CommitLog
 
 logger = logging.getLogger(__name__)
 
-# The most keys that are ever broadcast. Changes beyond that rewrite the table instead.
+# Keys are broadcast if they were measured to be within this. Otherwise Spark plans the join.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Roughly what a key costs in a broadcast hash table on top of its own text.
 KEY_OVERHEAD_BYTES = 48
-# Past this number, the change sets of a table are merged into one.
-MAX_CHANGE_SETS = 4
+# Like a hash table, a table is dealt into at least four times the buckets when they get this full.
+BUCKET_BYTES = 1 << 30
+MAX_BUCKETS = 1024
 
-# A row of a change set adds itself to the table, drops the older rows of its key, or does both.
-_FLAGS = {"_adds": "boolean", "_drops": "boolean"}
+# A stored row adds itself to the table, drops its key's rows of earlier writes, or does both.
+_MARKS = {"_adds": "boolean", "_drops": "boolean", "_write": "int"}
+
+
+class Key(NamedTuple):
+    """The ``columns`` by which rows are replaced, and how a row's part follows from them.
+
+    The part is the row's ``group``, an expression with a few plain values such as seasons, and a
+    hash bucket of the first ``placed_by`` columns, or of all.
+    """
+
+    columns: list[str]
+    placed_by: int | None = None
+    group: str = "'all'"
+
+
+class _Run(NamedTuple):
+    folder: str
+    part: str = ""
+    rows: int = 0
+    bytes: int = 0
+    key_bytes: int = 0
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A full copy of a table, and the change sets written since, oldest first."""
+    """The runs of a table, oldest first. One without a key has a single plain folder."""
 
     name: str
     columns: dict[str, str]
-    partition_by: Sequence[str] = ()
-    base: str = ""
-    key: Sequence[str] = ()
-    changes: Sequence[str] = ()
-    changed_key_bytes: int = 0
+    key: Key | None = None
+    buckets: int = 1
+    writes: int = 0
+    runs: Sequence[_Run] = ()
+
+    @property
+    def placing_columns(self) -> list[str]:
+        return self.key.columns[: self.key.placed_by]
 
     @property
-    def folders(self) -> list[str]:
-        return [self.base, *self.changes]
+    def part_of_row(self) -> str:
+        typed = ", ".join(f"CAST({name} AS {self.columns[name]})" for name in self.placing_columns)
+        return f"concat_ws('-', {self.key.group}, pmod(xxhash64({typed}), {self.buckets}))"
+
+    def parts(self, names: Iterable[str] | None = None) -> list[list[_Run]]:
+        """The runs of the named parts, or of all."""
+        by_part = defaultdict(list)
+        for run in self.runs:
+            by_part[run.part].append(run)
+        return [by_part[name] for name in by_part.keys() & (by_part if names is None else names)]
 
 
 class TableStore:
@@ -74,9 +110,13 @@ class TableStore:
         """The names of all tables."""
         return sorted(self._tables)
 
+    def key_of(self, name: str) -> Key | None:
+        """The key of a table; None if it has none or is missing."""
+        return self._tables[name].key if name in self else None
+
     def folders(self, name: str) -> list[str]:
-        """The folders that make up a table. A replaced table is one plain Parquet folder."""
-        return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
+        """The folders that make up a table. One without a key is one plain Parquet folder."""
+        return [f"{self.root}/{run.folder}" for run in self._tables[name].runs]
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """The folders that only commits before the last ``keep_versions`` use.
@@ -84,10 +124,10 @@ class TableStore:
         They may be deleted once no job reads so old a version. The store leaves that to its owner.
         """
         last_use = {
-            folder: version
+            run.folder: version
             for version in range(1, self.version + 1)
             for table in self._tables_at(version).values()
-            for folder in table.folders
+            for run in table.runs
         }
         oldest_kept = self.version - max(keep_versions, 1) + 1
         return [f"{self.root}/{folder}" for folder in last_use if last_use[folder] < oldest_kept]
@@ -95,50 +135,57 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The table's present rows. Later writes do not affect the returned DataFrame."""
         table = self._tables[name]
-        return self._combine(table, table.folders)
+        return self._present(table, table.parts())
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The table's rows that have one of ``keys``, which should be cached or stored.
 
-        The keys are measured first. If they fit a broadcast, the table is scanned but not shuffled.
+        If they have the columns that place a row, only their parts are read.
         """
-        keys = keys.distinct()
-        key_bytes = keys.selectExpr(f"sum({_key_size(keys.columns)})").collect()[0][0] or 0
-        wanted = _broadcast_if_small(keys, key_bytes)
-        return join_nulls_equal(self.read(name), wanted, keys.columns, "left_semi")
-
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return them as stored.
-
-        A partitioned table keeps its layout through later changes. Its files are sorted by the
-        first column, so that a filter on that column skips most of them too.
-        """
-        self._tables[name] = self._rewritten(_Table(name, dict(rows.dtypes), partition_by), rows)
+        table, keys = self._tables[name], keys.distinct()
+        placed = table.key and set(table.placing_columns) <= set(keys.columns)
+        part = table.part_of_row if placed else "''"
+        sizes = dict(aggregate(keys, [part], f"sum({_key_size(keys.columns)})").collect())
+        rows = self._present(table, table.parts(sizes if placed else None))
+        wanted = _broadcast_if_small(keys, sum(sizes.values()))
+        return join_nulls_equal(rows, wanted, keys.columns, "left_semi")
+
+    def replace(self, name: str, rows: DataFrame, key: Key | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of the table, and return them as stored."""
+        table = _Table(name, dict(rows.dtypes), key)
+        if key is None:
+            runs = [_Run(self._new_folder(table))]
+            rows.write.parquet(f"{self.root}/{runs[0].folder}")
+        else:
+            runs = self._write(table, rows.selectExpr("*", *_marks(True, False), "0 AS _write"))
+        self._tables[name] = self._grown(replace(table, runs=runs))
         return self.read(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Key) -> DataFrame:
         """Let ``rows`` replace the stored rows with the same ``key``, and return them as stored.
 
         Null is a key like any other. A missing table is created.
         """
         if name not in self:
-            return self.replace(name, rows)
-        return self._change(name, rows.selectExpr("*", "true AS _adds", "true AS _drops"), key)
+            return self.replace(name, rows, key)
+        return self._change(name, rows.selectExpr("*", *_marks(True, True)), key)
 
-    def swap(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    def swap(self, name: str, keys: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
         """Take out all rows of the distinct ``keys``, put ``rows`` in, and return them as stored.
 
         This is the upsert for keys that have many rows, or may be left with none.
         """
         if name not in self:
-            return self.replace(name, rows)
-        return self._change(name, _change_set(keys, rows), keys.columns)
+            return self.replace(name, rows, key)
+        added = rows.selectExpr("*", *_marks(True, False))
+        dropped = keys.selectExpr(*key.columns, *_marks(False, True))
+        return self._change(name, added.unionByName(dropped, allowMissingColumns=True), key)
 
-    def insert_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def insert_missing(self, name: str, rows: DataFrame, key: Key) -> None:
         """Add the rows whose key the table does not have yet."""
         if name in self:
-            known = self.lookup(name, rows.selectExpr(*key)).selectExpr(*key)
-            rows = join_nulls_equal(rows, known, key, "left_anti")
+            known = self.lookup(name, rows.select(key.columns)).select(key.columns)
+            rows = join_nulls_equal(rows, known, key.columns, "left_anti")
         self.upsert(name, rows, key)
 
     def commit(self) -> None:
@@ -151,73 +198,101 @@ class TableStore:
             logger.info("Committed version %d of %s", self.version, self.root)
 
     def _tables_at(self, version: int) -> dict[str, _Table]:
-        tables = self._log.read(version)["tables"] if version else []
-        return {table["name"]: _Table(**table) for table in tables}
-
-    def _change(self, name: str, change: DataFrame, key: Sequence[str]) -> DataFrame:
+        tables = {}
+        for record in self._log.read(version)["tables"] if version else []:
+            record["key"] = record["key"] and Key(*record["key"])
+            record["runs"] = [_Run(*run) for run in record["runs"]]
+            tables[record["name"]] = _Table(**record)
+        return tables
+
+    def _change(self, name: str, change: DataFrame, key: Key) -> DataFrame:
         table = self._tables[name]
-        if table.changes and list(table.key) != list(key):
-            raise ValueError(f"{name} is keyed by {list(table.key)}, not by {list(key)}.")
-        if dict(change.dtypes) != table.columns | _FLAGS:
+        if table.key != key:
+            raise ValueError(f"{name} is keyed by {table.key}, not by {key}.")
+        change = change.withColumn("_write", F.lit(table.writes + 1))
+        if dict(change.dtypes) != table.columns | _MARKS:
             raise ValueError(f"{name} has the columns {table.columns}; the change does not fit.")
 
-        folder = self._write(table, change)
-        sizes = ["count(*)", f"sum(if(_drops, {_key_size(key)}, 0))"]
-        rows, key_bytes = self._scan(table, folder).selectExpr(*sizes).collect()[0]
-        if rows:
-            changed = replace(
-                table,
-                key=list(key),
-                changes=[*table.changes, folder],
-                changed_key_bytes=table.changed_key_bytes + key_bytes,
-            )
-            self._tables[name] = self._compacted(changed)
-        return self._combine(table, [folder])
-
-    def _compacted(self, table: _Table) -> _Table:
-        if table.changed_key_bytes > MAX_BROADCAST_BYTES:
-            return self._rewritten(table, self._combine(table, table.folders))
-        if len(table.changes) > MAX_CHANGE_SETS:
-            keys = self._dropped_keys(table, table.changes).distinct()
-            merged = _change_set(keys, self._combine(table, table.changes))
-            return replace(table, changes=[self._write(table, merged)])
-        return table
-
-    def _rewritten(self, table: _Table, rows: DataFrame) -> _Table:
-        return replace(table, base=self._write(table, rows), changes=(), changed_key_bytes=0)
-
-    def _combine(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        """The rows that one of ``folders`` adds and no later one drops."""
-        parts = []
-        for number, folder in enumerate(folders, start=1):
-            rows = self._scan(table, folder)
-            if folder != table.base:
-                rows = rows.where("_adds")
-            if later := folders[number:]:
-                keys = self._dropped_keys(table, later)
-                dropped = _broadcast_if_small(keys, table.changed_key_bytes)
-                rows = join_nulls_equal(rows, dropped, table.key, "left_anti")
-            parts.append(rows.selectExpr(*(f"`{column}`" for column in table.columns)))
-        return union_all(parts)
-
-    def _dropped_keys(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        # One scan serves all folders, unless each has its own partition folders to discover.
-        groups = [[folder] for folder in folders] if table.partition_by else [folders]
-        changes = union_all(self._scan(table, *group) for group in groups)
-        return changes.where("_drops").selectExpr(*table.key)
-
-    def _scan(self, table: _Table, *folders: str) -> DataFrame:
-        columns = table.columns if table.base in folders else table.columns | _FLAGS
-        schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in columns.items())
-        paths = (f"{self.root}/{folder}" for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+        added = self._write(table, change)
+        if added:
+            tidy = self._merged(table, table.parts(run.part for run in added))
+            changed = replace(tidy, runs=[*tidy.runs, *added], writes=table.writes + 1)
+            self._tables[name] = self._grown(changed)
+        return self._present(table, [[run] for run in added])
 
-    def _write(self, table: _Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        if table.partition_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, next(iter(table.columns)))
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(table.partition_by))
-        return folder
+    def _merged(self, table: _Table, parts: list[list[_Run]]) -> _Table:
+        """Merge each part from the first run that the later ones outweigh.
+
+        They must match the part's oldest run, and be three times as large as any other.
+        """
+        due, whole = [], []
+        for runs in parts:
+            for first, run in enumerate(runs):
+                if sum(later.rows for later in runs[first + 1 :]) >= run.rows * (3 if first else 1):
+                    (due if first else whole).append(runs[first:])
+                    break
+        if not due and not whole:
+            return table
+        rows = self._current(table, due).union(self._current(table, whole).where("_adds"))
+        merged = {run for runs in due + whole for run in runs}
+        kept = [run for run in table.runs if run not in merged]
+        return replace(table, runs=kept + self._write(table, rows))
+
+    def _grown(self, table: _Table) -> _Table:
+        needed = sum(run.bytes for run in table.runs) // BUCKET_BYTES
+        if needed <= table.buckets or table.buckets >= MAX_BUCKETS:
+            return table
+        wider = replace(table, buckets=min(4 * needed, MAX_BUCKETS))
+        rows = self._current(table, table.parts()).where("_adds")
+        return replace(wider, runs=self._write(wider, rows))
+
+    def _present(self, table: _Table, parts: list[list[_Run]]) -> DataFrame:
+        rows = self._current(table, parts)
+        return rows.where("_adds").drop(*_MARKS) if table.key else rows
+
+    def _current(self, table: _Table, parts: list[list[_Run]]) -> DataFrame:
+        """The marked rows that no later write drops. Parts with one run stay out of the join."""
+        settled = [runs[0] for runs in parts if len(runs) == 1]
+        changes = [run for runs in parts for run in runs[1:]]
+        if not changes:
+            return self._scan(table, settled)
+        drops = self._scan(table, changes).where("_drops").select(*table.key.columns, "_write")
+        drops = _broadcast_if_small(drops, sum(run.key_bytes for run in changes))
+        same_key = (f"old.{column} <=> new.{column}" for column in table.key.columns)
+        dropped = F.expr(" AND ".join([*same_key, "old._write < new._write"]))
+        rows = self._scan(table, [run for runs in parts if len(runs) > 1 for run in runs])
+        left = rows.alias("old").join(drops.alias("new"), dropped, "left_anti")
+        return union_all([left, self._scan(table, settled)] if settled else [left])
+
+    def _scan(self, table: _Table, runs: Sequence[_Run]) -> DataFrame:
+        columns = table.columns | _MARKS if table.key else table.columns
+        schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in columns.items())
+        if not runs:
+            return literal_rows(self.spark, [], schema)
+        paths = sorted(f"{self.root}/{run.folder}" for run in runs)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, table: _Table, marked: DataFrame) -> list[_Run]:
+        """Write a run for each part that has rows, and measure it."""
+        folder = self._new_folder(table)
+        placed = marked.withColumn("part", F.expr(table.part_of_row)).hint("rebalance", "part")
+        ordered = placed.sortWithinPartitions("part", *table.key.columns)
+        ordered.write.parquet(f"{self.root}/{folder}", partitionBy="part")
+
+        files = aggregate(
+            self.spark.read.schema(placed.schema).parquet(f"{self.root}/{folder}"),
+            ["part", "_metadata.file_name"],
+            "count(*)",
+            "max(_metadata.file_size)",
+            f"sum(if(_drops, {_key_size(table.key.columns)}, 0))",
+        )
+        sizes = defaultdict(list)
+        for part, _, *measures in files.collect():
+            sizes[part].append(measures)
+        return [_Run(f"{folder}/part={part}", part, *map(sum, zip(*sizes[part]))) for part in sizes]
+
+    def _new_folder(self, table: _Table) -> str:
+        return f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
 
 
 def publish(root: str, name: str, rows: DataFrame) -> DataFrame:
@@ -228,15 +303,13 @@ def publish(root: str, name: str, rows: DataFrame) -> DataFrame:
     return stored
 
 
+def _marks(adds: bool, drops: bool) -> tuple[str, str]:
+    return f"{adds} AS _adds", f"{drops} AS _drops"
+
+
 def _key_size(key: Sequence[str]) -> str:
     return f"octet_length(string(struct({', '.join(key)}))) + {KEY_OVERHEAD_BYTES}"
 
 
 def _broadcast_if_small(keys: DataFrame, key_bytes: int) -> DataFrame:
     return F.broadcast(keys) if key_bytes <= MAX_BROADCAST_BYTES else keys
-
-
-def _change_set(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    added = rows.selectExpr("*", "true AS _adds", "false AS _drops")
-    dropped = keys.selectExpr("*", "false AS _adds", "true AS _drops")
-    return added.unionByName(dropped, allowMissingColumns=True)

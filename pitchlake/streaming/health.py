@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.responses import RETRYABLE, TRANSIENT_FAILURE_COUNTS
 from pitchlake.relational import aggregate
-from pitchlake.sources.store import TableStore
+from pitchlake.sources.store import Key, TableStore
 from pitchlake.streaming.runner import drain
 
 WINDOWS = "api_health"
@@ -45,4 +45,4 @@ def watch_api_health(responses: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _store_windows(store: TableStore, windows: DataFrame) -> None:
-    store.upsert(WINDOWS, windows, ["window_start"])
+    store.upsert(WINDOWS, windows, Key(["window_start"]))

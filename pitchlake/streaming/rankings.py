@@ -1,13 +1,13 @@
 """League tables and top scorers that follow a stream of documents.
 
 A document holds a whole season, and a new version takes back everything that the old one said.
-Adding up the stream would be wrong. Instead the entries of each document's latest version are
+Adding up the stream would be wrong. Instead the entries of each document's latest good version are
 stored, and a batch recomputes just the competitions and seasons whose entries it changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,13 +19,18 @@ from pitchlake.operators.documents import Listing, flatten_leniently
 from pitchlake.operators.labels import EDITION
 from pitchlake.operators.listings import MATCHES, SCORERS
 from pitchlake.operators.sides import SCORE_COLUMNS, TEAM_COLUMNS, team_sides
-from pitchlake.plans.staging import new_deliveries, record_arrivals
+from pitchlake.plans.staging import BY_FILE, new_deliveries, record_arrivals
 from pitchlake.relational import aggregate
-from pitchlake.runtime import cached, run_together
-from pitchlake.sources.store import TableStore
+from pitchlake.runtime import cached, materialize, run_together
+from pitchlake.sources.store import Key, TableStore
 from pitchlake.streaming.runner import drain
 
 ENTRIES = "entries"
+# Per source file: the ``editions`` of its entries, and whether its latest version is flawed.
+DOCUMENTS = "documents"
+
+_BY_EDITION = Key([*EDITION])
+_BY_EDITION_AND_FILE = Key([*EDITION, "source_file"], placed_by=len(EDITION))
 
 
 class UnconvertibleValueError(ValueError):
@@ -34,43 +39,68 @@ class UnconvertibleValueError(ValueError):
 
 @dataclass(frozen=True)
 class LiveRanking:
-    """A stored table that ``summarise`` derives from a listing, per competition and season."""
+    """A stored table that ``summarise`` derives from ``columns`` of a listing, per edition."""
 
     name: str
     listing: Listing
+    columns: Sequence[str]
     summarise: Callable[[DataFrame], DataFrame]
 
     def follow(self, deliveries: DataFrame, output_dir: str) -> DataFrame:
         """Drain the stream ``deliveries`` and return the stored table.
 
-        A value that does not convert is an error only if its document is still the latest at the
-        end. Failing earlier would block the stream before the correction could arrive.
+        Nothing is published from a version with a value that does not convert; the document's last
+        good entries stay. It is an error only if that version is still the latest at the end, since
+        failing earlier would block the stream before the correction could arrive.
         """
         wanted = deliveries.where(f"resource = '{self.listing.resource}'")
         store = drain(wanted, output_dir, self.apply, creates=self.name)
-        flawed = store.read(ENTRIES).where("unconvertible").selectExpr("min(source_file)").collect()
-        if flawed[0][0] is not None:
-            raise UnconvertibleValueError(f"{flawed[0][0]} has a value that does not convert.")
+        (flawed,) = store.read(DOCUMENTS).where("flawed").selectExpr("min(source_file)").first()
+        if flawed is not None:
+            raise UnconvertibleValueError(f"{flawed} has a value that does not convert.")
         return store.read(self.name)
 
     def apply(self, store: TableStore, deliveries: DataFrame) -> None:
         """Bring entries and table up to date with one batch of the listing's resource."""
+        typed = [name for name, field in self.listing.fields.items() if field.type != "string"]
+        listing = self.listing.only(*self.columns, *typed)
         with new_deliveries(store, deliveries) as settled:
             documents = settled.where(ACCEPTED)
-            files = documents.selectExpr("source_file")
-            removed = store.lookup(ENTRIES, files) if ENTRIES in store else None
-            entries = flatten_leniently(documents, self.listing, keep=["source_file"])
-            added, _ = run_together(
-                store.spark,
-                lambda: store.swap(ENTRIES, files, entries),
-                lambda: record_arrivals(store, documents),
-            )
-            if removed is None:
-                store.replace(self.name, self.summarise(added.dropna(subset=EDITION)))
-                return
-            editions = added.unionByName(removed).selectExpr(*EDITION).dropna().distinct()
-            with cached(editions) as affected:
-                store.swap(self.name, affected, self.summarise(store.lookup(ENTRIES, affected)))
+            with cached(flatten_leniently(documents, listing, keep=["source_file"])) as entries:
+                run_together(
+                    store.spark,
+                    lambda: self._take(store, documents.select("source_file"), entries),
+                    lambda: record_arrivals(store, documents),
+                )
+
+    def _take(self, store: TableStore, files: DataFrame, entries: DataFrame) -> None:
+        """Exchange the stored entries of the ``files`` whose ``entries`` all convert."""
+        known = " AND ".join(f"{column} IS NOT NULL" for column in EDITION)
+        versions = aggregate(
+            entries.unionByName(files, allowMissingColumns=True),
+            ["source_file"],
+            "max(unconvertible) IS TRUE AS flawed",
+            f"collect_set(struct({', '.join(EDITION)})) FILTER (WHERE {known}) AS editions",
+        )
+        stored = store.lookup(DOCUMENTS, files) if DOCUMENTS in store else versions.limit(0)
+        earlier = stored.selectExpr("source_file", "editions AS earlier")
+        versions = materialize(versions.join(earlier, "source_file", "left"))
+        sound = versions.where("NOT flawed")
+
+        touched = "inline(array_union(editions, coalesce(earlier, editions)))"
+        keys = sound.selectExpr(touched, "source_file")
+        good = entries.dropna(subset=EDITION).join(sound, "source_file", "left_semi")
+        store.swap(ENTRIES, keys, good.select(*keys.columns, *self.columns), _BY_EDITION_AND_FILE)
+
+        editions = keys.select(*EDITION).distinct()
+        ranking = self.summarise(store.lookup(ENTRIES, editions))
+        published = "if(flawed, earlier, editions) AS editions"
+        kept = versions.selectExpr("source_file", "flawed", published)
+        run_together(
+            store.spark,
+            lambda: store.swap(self.name, editions, ranking, _BY_EDITION),
+            lambda: store.upsert(DOCUMENTS, kept, BY_FILE),
+        )
 
 
 def _league_table(matches: DataFrame) -> DataFrame:
@@ -83,9 +113,5 @@ def _top_ten(scorers: DataFrame) -> DataFrame:
     return best.selectExpr(*EDITION, "player_id", *as_doubles("goals", "assists"), "player_rank")
 
 
-LEAGUE_TABLES = LiveRanking(
-    "league_tables", MATCHES.only(*EDITION, *TEAM_COLUMNS, *SCORE_COLUMNS), _league_table
-)
-TOP_SCORERS = LiveRanking(
-    "top_scorers", SCORERS.only(*EDITION, "player_id", "goals", "assists"), _top_ten
-)
+LEAGUE_TABLES = LiveRanking("league_tables", MATCHES, TEAM_COLUMNS + SCORE_COLUMNS, _league_table)
+TOP_SCORERS = LiveRanking("top_scorers", SCORERS, ("player_id", "goals", "assists"), _top_ten)

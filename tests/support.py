@@ -11,7 +11,7 @@ from pitchlake.operators.entities import from_documents
 from pitchlake.queries.sql import sql_for
 from pitchlake.relational import literal_rows
 from pitchlake.sources.inputs import DELIVERY_SCHEMA, RESPONSE_SCHEMA, STAGING_SCHEMA
-from tests.datasets import SCHEMAS, staged
+from tests.datasets import RESOURCES, SCHEMAS, staged, write_inputs
 
 
 def staged_frame(spark, rows):
@@ -70,6 +70,14 @@ def expected_records(name, folder) -> list[dict]:
     return run_sql(sql_for(name), folder).to_pylist()
 
 
+def after_the_load(folder, new_folder) -> str:
+    """Input tables whose staging is that of ``folder`` with its deliveries upserted."""
+    loaded = {f"{name}_raw": [] for name in RESOURCES}
+    for row in expected_records("loaded_documents", folder):
+        loaded[row["target_table"]].append(row)
+    return write_inputs(new_folder, **loaded)
+
+
 def tuples(table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -93,6 +101,19 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_of(spark, action) -> str:
+    """The physical plans of everything that ``action`` runs, scratch writes included."""
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
+
+    last = max(executions(), default=-1)
+    action()
+    return "".join(run.physicalPlanDescription() for n, run in executions().items() if n > last)
+
+
 def _comparable(value):
     if isinstance(value, float) and math.isfinite(value):
         return float(f"{value:.9g}")

@@ -48,7 +48,7 @@ def test_a_refused_response_is_kept_and_replaces_nothing(spark, tmp_path):
     store = bronze.land_responses(response_frame(spark, log), tmp_path)
     stored = rows_of(store.read(bronze.OBJECTS), "source_file", "response_id")
     assert stored == [(key_of("teams"), 1)]
-    assert list(tmp_path.glob("objects/*/kind=teams/season=2024/*.parquet"))
+    assert list(tmp_path.glob("objects/*/part=teams_2024-0/*.parquet"))
     refused = rows_of(store.read(bronze.REFUSED), "response_id", "reason")
     assert_same_rows(refused, [(2, "invalid_json"), (3, "rate_limited"), (4, "bad_topic")])
 

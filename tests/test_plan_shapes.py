@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pitchlake.queries import named_queries
+from tests.support import plans_of
 
 # Queries that are a single lazy plan, with the number of times that they may parse a table.
 PARSES = {
@@ -27,15 +28,26 @@ PARSES = {
     "retry_policy_audit": 0,
 }
 
+# Queries that need the documents of one resource for several purposes.
+SHARING_DOCUMENTS = """
+    bridge_player_team_season fct_scorers dq_unique_combination dq_expression dq_relationships
+    squad_performance multi_team_players top_contributors player_season_trend
+    player_competition_history match_change_feed
+""".split()
+
 
 @pytest.fixture(scope="module")
-def plan_of(spark, sample_dir):
-    """Plans as for tables that are too large to broadcast."""
+def session(spark):
+    """It plans as for tables that are too large to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    return session
+
 
+@pytest.fixture(scope="module")
+def plan_of(session, sample_dir):
     def plan(name, where="true"):
         frame = named_queries()[name](session, sample_dir).where(where)
         return frame._jdf.queryExecution().executedPlan().toString()
@@ -66,5 +78,9 @@ def test_payloads_are_not_read_where_they_play_no_part(plan_of, name):
     assert not re.search(r"ReadSchema: .*(raw_data|body)", plan_of(name))
 
 
-def test_the_resource_filter_reaches_the_scan(plan_of):
-    assert "EqualTo(resource,matches)" in plan_of("match_change_feed")
+@pytest.mark.parametrize("name", SHARING_DOCUMENTS)
+def test_each_payload_table_is_scanned_once_in_all(session, sample_dir, name):
+    plans = plans_of(session, lambda: named_queries()[name](session, sample_dir).collect())
+    scanned = re.findall(r"FileScan .*/(\w+)\.parquet.* ReadSchema: .*raw_data", plans)
+    assert scanned and len(scanned) == len(set(scanned))
+    assert name != "match_change_feed" or "EqualTo(resource,matches)" in plans

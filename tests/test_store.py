@@ -1,15 +1,18 @@
 """Tables change atomically, and upserts behave like updates of a dictionary."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from pitchlake.relational import literal_rows
 from pitchlake.sources import store as store_module
 from pitchlake.sources.commits import ConcurrentWriteError
-from pitchlake.sources.store import TableStore, publish
+from pitchlake.sources.store import Key, TableStore, publish
 from tests.support import assert_same_rows, executed_plan, rows_of
 
+BY_K = Key(["k"])
+
 
 def pairs(spark, *rows):
     return literal_rows(spark, rows, "k string, v int")
@@ -51,27 +54,26 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
 
 def test_an_upsert_must_fit_the_table(spark, tmp_path):
     store = TableStore(spark, tmp_path)
-    store.replace("t", pairs(spark, ("x", 1)))
-    store.upsert("t", pairs(spark, ("y", 1)), ["k"])
+    store.upsert("t", pairs(spark, ("y", 1)), BY_K)
     with pytest.raises(ValueError, match="has the columns"):
-        store.upsert("t", pairs(spark).selectExpr("k", "string(v) AS v"), ["k"])
+        store.upsert("t", pairs(spark).selectExpr("k", "string(v) AS v"), BY_K)
     with pytest.raises(ValueError, match="is keyed by"):
-        store.upsert("t", pairs(spark), ["v"])
+        store.upsert("t", pairs(spark), Key(["v"]))
 
 
 def test_an_empty_upsert_makes_no_commit(spark, tmp_path):
-    publish(tmp_path, "t", pairs(spark, ("x", 1)))
     store = TableStore(spark, tmp_path)
-    store.insert_missing("t", pairs(spark, ("x", 2)), ["k"])
-    store.commit()
+    for value in (1, 2):
+        store.insert_missing("t", pairs(spark, ("x", value)), BY_K)
+        store.commit()
     assert store.version == 1
 
 
 def test_an_upsert_neither_rewrites_nor_shuffles_the_table(spark, tmp_path):
     store = TableStore(spark, tmp_path)
-    store.replace("t", spark.range(1000).selectExpr("string(id) AS k", "0 AS v"))
+    store.replace("t", spark.range(1000).selectExpr("string(id) AS k", "0 AS v"), BY_K)
     [base] = store.folders("t")
-    store.upsert("t", pairs(spark, ("7", 1)), ["k"])
+    store.upsert("t", pairs(spark, ("7", 1)), BY_K)
     assert store.folders("t")[0] == base
     assert spark.read.parquet(store.folders("t")[1]).count() == 1
     assert "SortMergeJoin" not in executed_plan(store.read("t"))
@@ -96,32 +98,60 @@ def test_only_folders_that_recent_versions_do_not_use_are_expired(spark, tmp_pat
     assert (store.expired_folders(1), store.expired_folders(2)) == (first, [])
 
 
-@pytest.mark.parametrize(
-    ("limit", "value", "partition_by"),
-    [
-        ("MAX_CHANGE_SETS", 2, []),
-        ("MAX_CHANGE_SETS", 2, ["v"]),
-        ("MAX_BROADCAST_BYTES", 400, ["v"]),
-    ],
-)
-def test_upserts_equal_a_dictionary_across_compactions(
-    spark, tmp_path, monkeypatch, limit, value, partition_by
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_untouched_parts_are_neither_read_nor_rewritten(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 10_000)
+    store, key = TableStore(spark, tmp_path), Key(["k"], group="left(k, 1)")
+    store.replace("t", spark.range(8000).selectExpr("concat(id % 2, '/', id) AS k", "0 AS v"), key)
+    before, batch = store.folders("t"), pairs(spark, ("1/7", 1))
+    (touched,) = store.lookup("t", batch.select("k")).inputFiles()
+    others = [folder for folder in before if f"{folder}/" not in touched]
+    assert len(others) >= 15
+
+    # Deliberately corrupted, so that any reading of these parts would fail.
+    for file in (file for folder in others for file in Path(folder).glob("*.parquet")):
+        file.write_bytes(b"not parquet")
+    whole_part = spark.read.parquet(touched).selectExpr("k", "2 AS v")
+    for rows in (whole_part, batch):
+        store.upsert("t", rows, key)
+    assert set(store.folders("t")) & set(before) == set(others)
+    assert rows_of(store.lookup("t", batch.select("k"))) == [("1/7", 1)]
+
+
+def test_bytes_written_grow_about_linearly_with_the_batches(spark, tmp_path):
+    store, written = TableStore(spark, tmp_path), []
+    for batch in range(50):
+        rows = spark.range(500 * batch, 500 * batch + 500, numPartitions=1)
+        store.upsert("t", rows.selectExpr("sha2(string(id), 256) AS k", "0 AS v"), BY_K)
+        written.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+    assert written[49] < 2.5 * written[24] and written[49] < 4 * 50 * written[0]
+    assert len(store.folders("t")) <= 8 and store.read("t").count() == 25_000
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "bucket_bytes"), [(1 << 20, 1 << 30), (0, 2000)])
+def test_upserts_equal_a_dictionary_across_merges_and_growth(
+    spark, tmp_path, monkeypatch, broadcast_bytes, bucket_bytes
 ):
-    monkeypatch.setattr(store_module, limit, value)
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", bucket_bytes)
     draw, keys = random.Random(5), [None, "", *"abcdefg"]
-    model = {key: [0] for key in keys}
+    model = {key: [0] for key in [*keys, *map(str, range(9))]}
     store = TableStore(spark, tmp_path)
-    store.replace("t", pairs(spark, *((key, 0) for key in keys)), partition_by)
-    for step in range(1, 8):
+    store.replace("t", pairs(spark, *((key, 0) for key in model)), BY_K)
+    first = store.folders("t")
+    for step in range(10):
         cleared = {key: [] for key in draw.sample(keys, step % 2 * 2)}
         written = {key: [step] * draw.randint(1, 2) for key in draw.sample(keys, 2)}
         rows = pairs(spark, *((key, v) for key in written for v in written[key]))
         if cleared:
-            store.swap("t", literal_rows(spark, zip(cleared | written), "k string"), rows)
+            store.swap("t", literal_rows(spark, zip(cleared | written), "k string"), rows, BY_K)
         else:
-            store.upsert("t", rows, ["k"])
+            store.upsert("t", rows, BY_K)
         store.commit()
         model |= cleared | written
         store = TableStore(spark, tmp_path)
         assert_same_rows(rows_of(store.read("t")), [(key, v) for key in model for v in model[key]])
-        assert len(store.folders("t")) <= 3
+    assert not set(first) & set(store.folders("t"))

@@ -58,10 +58,10 @@ def test_a_batch_that_is_replayed_after_its_commit_counts_once(spark, awkward_di
     assert_same_rows(windows, expected_rows("api_health_stream", awkward_dir))
 
 
-def test_each_file_can_be_a_batch_of_its_own(spark, tmp_path):
+def test_all_input_is_drained_in_batches_of_bounded_bytes(spark, tmp_path):
     for number, league in enumerate(["A", "B", "C"]):
         add_file(tmp_path, "bronze_objects", [_results(number, (1, 0), league=league)])
-    landed = InputFolder(spark, tmp_path).delivery_stream(files_per_batch=1)
+    landed = InputFolder(spark, tmp_path).delivery_stream(batch_bytes=1)
     table = LEAGUE_TABLES.follow(landed, f"{tmp_path}/output")
     assert dict(rows_of(table, "team_id", "points")) == {57: 9, 58: 0}
     assert TableStore(spark, tmp_path / "output").version == 3
@@ -84,7 +84,10 @@ def test_results_are_corrected_and_withdrawn(spark, tmp_path):
 
     assert points_after(_results(1, (1, 0))) == {57: 3, 58: 0}
     with pytest.raises(UnconvertibleValueError, match="PL_matches_2024"):
-        points_after(_results(2, (1, 1.5)))
+        flawed = {**match(2, 57, 58), "score": {"fullTime": {"home": "n/a", "away": 0}}}
+        points_after(delivery(2, "matches", {"matches": [match(1, 57, 58, (0, 1)), flawed]}))
+    published = TableStore(spark, tmp_path / "output").read(LEAGUE_TABLES.name)
+    assert dict(rows_of(published, "team_id", "points")) == {57: 3, 58: 0}
     assert points_after(_results(3, (1, 1))) == {57: 1, 58: 1}
     assert points_after(delivery(4, "matches", "{}")) == {}
 

@@ -24,6 +24,7 @@ from pitchlake.sources.inputs import InputFolder
 from pitchlake.sources.store import TableStore
 from tests.datasets import NOON, RESOURCES, clean_documents, delivery, response, write_inputs
 from tests.support import (
+    after_the_load,
     assert_same_rows,
     delivery_frame,
     expected_records,
@@ -101,10 +102,7 @@ def test_a_stopped_daily_run_is_completed_by_the_next(spark, clean_dir, tmp_path
 @pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_an_incremental_refresh_equals_a_full_rebuild(request, spark, tmp_path, inputs):
     folder = request.getfixturevalue(inputs)
-    loaded = {f"{name}_raw": [] for name in RESOURCES}
-    for row in expected_records("loaded_documents", folder):
-        loaded[row["target_table"]].append(row)
-    updated = write_inputs(tmp_path / "updated", **loaded)
+    updated = after_the_load(folder, tmp_path / "updated")
 
     report = warehouse.entities_incremental_refresh(spark, folder, tmp_path / "store")
     entities = warehouse_entities(TableStore(spark, tmp_path / "store"))

@@ -86,7 +86,7 @@ class Scheme(ABC):
 def repeated_spans(docs: DataFrame, scheme: Scheme, hot_pieces: int = HOT_PIECES) -> DataFrame:
     """Per ``doc_id`` with repeats, the ``starts`` and ``ends`` of its maximal byte spans to remove.
 
-    The result is a scratch table, ready to be joined to the documents.
+    The result is a scratch table. It grows with the corpus, so it is not meant for a broadcast.
     """
     texts = texts_of(docs)
     suspects = texts.join(_shared_anchors(texts, scheme), "doc_id")
@@ -105,7 +105,7 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, hot_pieces: int = HOT_PIECES
     spans = found.union(pieces.where("anchor IS NULL").select(*found.columns))
     by_document = spans.repartition("doc_id").sortWithinPartitions("doc_id")
     merged = by_document.mapInArrow(_merge, "doc_id long, starts array<int>, ends array<int>")
-    return store(merged).lookup()
+    return store(merged).rows
 
 
 def spans_in(
@@ -132,7 +132,7 @@ def _shared_anchors(texts: DataFrame, scheme: Scheme) -> DataFrame:
     dealt = texts.mapInArrow(deal, "bucket long, keys binary, doc_ids binary")
     buckets = dealt.repartition("bucket").sortWithinPartitions("bucket")
     hits = buckets.mapInArrow(_match, "doc_id long, keys array<int>").repartition("doc_id")
-    return store(aggregate(hits, ["doc_id"], "flatten(collect_list(keys)) AS keys")).lookup()
+    return store(aggregate(hits, ["doc_id"], "flatten(collect_list(keys)) AS keys")).rows
 
 
 def _deal(batches: Iterable[pa.RecordBatch], scheme: Scheme, buckets: int) -> Iterator[pa.RecordBatch]:

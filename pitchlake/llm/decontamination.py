@@ -59,11 +59,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     seeds = store(_rare_seeds(texts, items, rule))
 
     hits = texts.mapInArrow(partial(_hits, rule, _bitmap(seeds.rows)), f"doc_id long, {_GRAMS}")
-    placed = hits.join(seeds.lookup(), "gram").selectExpr("doc_id", "item", "offset - lead AS start")
-    starts = aggregate(placed, ["doc_id", "item"], "collect_set(start) AS starts")
-    suspects = aggregate(
-        starts.join(items, "item"), ["doc_id"], "collect_list(struct(item_id, text, starts)) AS items"
-    )
+    seeded = hits.join(seeds.lookup(), "gram")
+    pairs = aggregate(seeded, ["doc_id", "item"], "collect_set(offset - lead) AS starts")
+    listed = "collect_list(struct(item_id, text, starts)) AS items"
+    suspects = aggregate(pairs.join(items, "item"), ["doc_id"], listed)
     aligned = texts.join(store(suspects).lookup(), "doc_id").mapInArrow(
         _align, "doc_id long, item_id long, words long, score long"
     )
@@ -97,21 +96,22 @@ def flag_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """The rows of ``docs`` into which no item leaked."""
     return without(docs, find_leaks(docs, benchmark, rule))
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each ``item`` with its rare n-grams and the number of words that ``lead`` up to them."""
-    listed = items.select("item", "text").mapInArrow(partial(_hits, rule, None), f"item long, {_GRAMS}")
-    grams = store(listed).rows
+    grams = store(items.mapInArrow(partial(_hits, rule, None), f"item long, {_GRAMS}")).rows
     partial_counts = texts.mapInArrow(partial(_count, rule, _bitmap(grams)), "gram long, seen long")
     counts = store(aggregate(partial_counts, ["gram"], "sum(seen) AS seen")).rows
     (total,) = counts.where("gram IS NULL").selectExpr("coalesce(sum(seen), 0)").first()
 
-    typical = f"median(IF(width = {rule.short_seed}, seen, NULL)) OVER (PARTITION BY item)"
-    counted = grams.join(counts, "gram", "left").fillna({"seen": 0}).withColumn("typical", F.expr(typical))
+    typical = f"median(IF(width = {rule.short_seed}, seen, NULL)) OVER (PARTITION BY item) typical"
+    counted = grams.join(counts, "gram", "left").fillna({"seen": 0}).selectExpr("*", typical)
     rare = F.col("seen") <= 2 * F.col("typical") + max(rule.rare_share * total, 10)
     seeds = counted.where(rare | (F.col("width") == rule.long_seed))
     return seeds.selectExpr("gram", "item", "offset AS lead")

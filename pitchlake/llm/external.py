@@ -109,7 +109,7 @@ class Tape:
 
 
 class PriorityQueue:
-    """Rows leave by rising integer priority, and within a priority in the order of their arrival."""
+    """Rows leave by rising integer priority, and within a priority in order of arrival."""
 
     def __init__(self, space: SpillSpace) -> None:
         self._space = space
@@ -122,14 +122,14 @@ class PriorityQueue:
             order = stable_order(priorities)
             rows, priorities = rows.take(order), priorities[order]
         starts, counts = runs(changes(priorities))
-        for priority, start, count in np.column_stack([priorities[starts], starts, counts]).tolist():
+        for priority, start, count in zip(priorities[starts].tolist(), starts, counts):
             if priority not in self._pages:
                 self._pages[priority] = deque()
                 heapq.heappush(self._priorities, priority)
             self._pages[priority].append(self._space.keep(rows.slice(start, count)))
 
     def drain(self) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-        """Each priority with its rows in blocks. Rows of that or a later one may still be pushed."""
+        """Each priority with its rows in blocks. That or a later one may still get new rows."""
         while self._priorities:
             priority = heapq.heappop(self._priorities)
             yield priority, self._popped(self._pages[priority])

@@ -3,11 +3,11 @@
 The method is that of Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External
 Memory" (2013), done on blocks of tuples rather than on one at a time.
 
-A suffix *falls* if it is greater than the next one, and else it *rises*. A *seed* is a rising suffix
-right after a falling one. Once the seeds are sorted, a sweep up the alphabet induces the order of
-all falling suffixes, and a sweep down that of all rising ones. The same two sweeps, started from
-unsorted seeds, sort the *segments* between seeds. Naming the segments gives a text of at most half
-the length, whose suffix array, found recursively, is the order of the seeds.
+A suffix *falls* if it is greater than the next one, and else it *rises*. A *seed* is a rising
+suffix right after a falling one. Once the seeds are sorted, a sweep up the alphabet induces the
+order of all falling suffixes, and a sweep down that of all rising ones. The same two sweeps,
+started from unsorted seeds, sort the *segments* between seeds. Naming the segments gives a text of
+at most half the length, whose suffix array, found recursively, is the order of the seeds.
 
 The text is never accessed at random. A suffix travels through the queues as a tuple of
 
@@ -33,6 +33,9 @@ from pitchlake.llm.external import PriorityQueue, SpillSpace, Tape, look_up, sor
 # only those, have a common prefix of at least this length.
 ENDLESS = 1 << 60
 
+# The symbols of the outermost text: the closing 0, and each byte plus 1.
+_BYTES = 257
+
 
 def suffix_array(space: SpillSpace, content: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """All suffixes of the concatenated byte arrays, in order and in batches.
@@ -41,10 +44,10 @@ def suffix_array(space: SpillSpace, content: Iterable[np.ndarray]) -> Iterator[p
     """
     symbols = (pa.record_batch({"symbol": part.astype(np.int16) + 1}) for part in content)
     text = Tape(space, symbols)
-    counts = sum((np.bincount(block["symbol"], minlength=257) for block in text), np.zeros(257, int))
-    if counts.any():
-        marks = np.arange(space.block_rows, counts.sum(), space.block_rows)
-        yield from _sort(text, _Alphabet.cut_at(np.searchsorted(np.cumsum(counts), marks), 257))
+    if size := text.offsets()[-1]:
+        below = np.cumsum(sum(np.bincount(block["symbol"], minlength=_BYTES) for block in text))
+        pivots = np.searchsorted(below, np.arange(space.block_rows, size, space.block_rows))
+        yield from _sort(text, _Alphabet.cut_at(pivots, _BYTES))
 
 
 class _Alphabet(NamedTuple):
@@ -75,8 +78,8 @@ class _Alphabet(NamedTuple):
         return (self.borders[-1] - 1 - symbols if self.mirrored else symbols), heads
 
 
-class _Sorted(NamedTuple):
-    """Suffixes in order, each ``depth`` symbols before that of the tuple numbered ``source``."""
+class _Suffixes(NamedTuple):
+    """Suffixes, each ``depth`` symbols before that of the tuple numbered ``source``."""
 
     tuples: pa.RecordBatch
     source: np.ndarray
@@ -199,7 +202,7 @@ def _extents(seeds: Tape, names: Tape) -> Iterator[pa.RecordBatch]:
     following = (pa.record_batch({"row": block["position"].to_numpy() + 1}) for block in names)
     for block, ends in zip(names, look_up(seeds, following)):
         extent = np.add(*columns_of(ends, "left", "run"))
-        yield pa.record_batch({"symbol": block["symbol"], "start": ends["origin"], "extent": extent})
+        yield _with(block.select(["symbol"]), start=ends["origin"], extent=extent)
     yield pa.record_batch({"symbol": [0], "start": [0], "extent": [0]})
 
 
@@ -227,7 +230,7 @@ def _range_minima(values: Tape, queries: Tape) -> Iterator[np.ndarray]:
     )
     for batch, replies in zip(queries, look_up(values, at_both_ends, within)):
         least = replies["lcp"].to_numpy().reshape(2, -1).min(axis=0)
-        low, high = (np.searchsorted(offsets, end, "right") - 1 for end in columns_of(batch, *bounds))
+        low, high = np.searchsorted(offsets, columns_of(batch, *bounds), "right") - 1
         far = high - low > 1
         least[far] = np.minimum(least[far], range_min(minima, low[far] + 1, high[far] - 1))
         yield least
@@ -292,7 +295,7 @@ def _priority(alphabet: _Alphabet, symbols: np.ndarray, late: bool) -> np.ndarra
     return 2 * number + late * (np.diff(alphabet.borders) == 1)[number]
 
 
-def _in_order(queue: PriorityQueue, alphabet: _Alphabet) -> Iterator[_Sorted]:
+def _in_order(queue: PriorityQueue, alphabet: _Alphabet) -> Iterator[_Suffixes]:
     """Empty the queue in sorted order, while the caller pushes what it induces."""
     last_range, last_run = -1, 0
     for priority, blocks in queue.drain():
@@ -306,13 +309,13 @@ def _in_order(queue: PriorityQueue, alphabet: _Alphabet) -> Iterator[_Sorted]:
             if not count:
                 lcp = np.append(min(last_run, run[0]) if number == last_range else 0, lcp[1:])
             last_range, last_run = number, run[-1]
-            yield _Sorted(tuples, np.arange(len(run)), np.zeros_like(run), run, lcp, induced)
+            yield _Suffixes(tuples, np.arange(len(run)), np.zeros_like(run), run, lcp, induced)
 
 
-def _sort_range(tuples: pa.RecordBatch, alphabet: _Alphabet) -> _Sorted:
+def _sort_range(tuples: pa.RecordBatch, alphabet: _Alphabet) -> _Suffixes:
     """Sort the tuples of a range of rare symbols, with all that they induce inside the range."""
     symbols, heads = alphabet.read(tuples)
-    left, head_run, head_lcp, arrived = columns_of(tuples, "left", "run", "lcp", "induced")
+    left, head_run, arrived = columns_of(tuples, "left", "run", "induced")
     limit = alphabet.borders[alphabet.range_of(symbols[heads[0]]) + 1]
     stops = np.append(True, (symbols[:-1] < symbols[1:]) | (symbols[:-1] >= limit))
     last_stop = np.maximum.accumulate(np.where(stops, np.arange(len(symbols)), 0))
@@ -330,24 +333,33 @@ def _sort_range(tuples: pa.RecordBatch, alphabet: _Alphabet) -> _Sorted:
     turn = np.where(depth > 0, size, source + np.where(arrived[source], 0, size + 1))
     order = _order_chains((symbol - symbol.min()) * (2 * size + 1) + turn)
 
-    lcp = np.zeros(size, np.int64)
-    pairs, one, other = np.arange(1, size), order[:-1], order[1:]
-    tied = [np.zeros((3, 0), np.int64)]
+    rows = _Suffixes(tuples, source, depth, run, np.zeros(0), arrived[source] | (depth > 0))
+    lcp = _common_prefixes(rows, symbol, order)
+    return _Suffixes(tuples, source[order], depth[order], run[order], lcp, rows.induced[order])
+
+
+def _common_prefixes(rows: _Suffixes, symbol: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Walk along the chains of each two rows that ``order`` makes neighbours, while they agree.
+
+    If both end at tuples that came the same way, the rest is in what those carry. If only one ends,
+    or they came differently, they share no more than the shorter of their runs.
+    """
+    lcp, carried = np.zeros(len(order), np.int64), [np.zeros((3, 0), np.int64)]
+    pairs, one, other = np.arange(1, len(order)), order[:-1], order[1:]
     while len(pairs):
         equal = np.flatnonzero(symbol[one] == symbol[other])
         pairs, one, other = pairs[equal], one[equal], other[equal]
-        same_run = np.minimum(run[one], run[other])
-        step = np.minimum(same_run, np.minimum(depth[one], depth[other]))
-        carried = (depth[one] + depth[other] == 0) & (arrived[source[one]] == arrived[source[other]])
-        tied.append(np.stack([pairs, source[one], source[other]])[:, carried])
-        lcp[pairs] += np.where((step > 0) | carried, step, same_run)
+        depths = rows.depth[one], rows.depth[other]
+        ended = (np.maximum(*depths) == 0) & (rows.induced[one] == rows.induced[other])
+        carried.append(np.stack([pairs[ended], rows.source[one[ended]], rows.source[other[ended]]]))
+        same_run = np.minimum(rows.run[one], rows.run[other])
+        step = np.minimum(same_run, np.minimum(*depths))
+        lcp[pairs] += np.where((step > 0) | ended, step, same_run)
         going = np.flatnonzero(step)
         pairs, one, other = pairs[going], (one - step)[going], (other - step)[going]
-    pairs, one, other = np.concatenate(tied, axis=1)
-    lcp[pairs] += range_min(head_lcp, one + 1, other)
-
-    source, depth = source[order], depth[order]
-    return _Sorted(tuples, source, depth, run[order], lcp, arrived[source] | (depth > 0))
+    pairs, one, other = np.concatenate(carried, axis=1)
+    lcp[pairs] += range_min(rows.tuples["lcp"].to_numpy(), one + 1, other)
+    return lcp
 
 
 def _order_chains(keys: np.ndarray) -> np.ndarray:

@@ -4,13 +4,13 @@
 
 The text model is trained on labelled documents. How far declared tags can be trusted, and what each
 host writes, is estimated from the pages themselves by one grouped aggregation of what their texts
-suggest. A host's prior is smoothed towards its domain's, that towards its address suffix's, and that
-towards the whole crawl's, tilted by the suffix's country. A page is left out of its own prior.
+suggest. A host's prior is smoothed towards its domain's, that towards its address suffix's, and
+that towards the whole crawl's, tilted by the suffix's country. A page is left out of its own prior.
 """
 
 from __future__ import annotations
 
-import string
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import GOLDEN, segment_sums, to_lists
@@ -58,7 +58,10 @@ COUNTRY_SUFFIXES = {
 }
 
 _LEVELS = ("suffix", "domain", "host")
-_MARKUP = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)|<[^<>]*>|&#?\w+;"
+_MARKUP = (
+    r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
+    r"|<[^<>]*>|&#?\w+;"
+)
 _TAG = r"""\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 _DECLARATIONS = (
     rf"(?i)<html\b[^<>]*?[\s:]lang{_TAG}",
@@ -68,9 +71,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|com?|edu|gov|net|org)\.[a-z]{2}|[^.]+))$"
 
 # ASCII letters in lower case, other ASCII bytes as a space, and the bytes of wide characters.
-_LETTERS = np.array(
-    [b if b > 127 else b | 32 if chr(b) in string.ascii_letters else 32 for b in range(256)], np.uint8
-)
+_LETTERS = np.frombuffer(re.sub(rb"[^a-z\x80-\xFF]", b" ", bytes(range(256)).lower()), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,8 @@ def fit_text_model(docs: DataFrame) -> TextModel:
 def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     """Per ``page_id``, its likeliest ``lang`` and that one's posterior ``confidence``.
 
-    ``text_lang``, ``declared_lang``, ``host`` and ``suffix`` show the evidence, and are null where a
-    page has none: a page without text or address is judged on the rest, and in the end on the whole
+    ``text_lang``, ``declared_lang``, ``host`` and ``suffix`` show the evidence, and are null where
+    a page has none: one without text or address is judged on the rest, and in the end on the whole
     crawl. Ties go to the first language by code. A model without languages answers ``und``.
     """
     evidence = store(_evidence(pages, model)).rows
@@ -129,28 +130,33 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """Reduce each page to its address, its tag and ``own``, the languages' shares by its text."""
 
-    def found(column: str, pattern: str):
+    def found(column: Column | str, pattern: str) -> Column:
         return F.nullif(F.regexp_extract(column, pattern, 1), F.lit(""))
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "html"):
-            trigrams, offsets = _trigrams(pc.replace_substring_regex(batch["html"], _MARKUP, " "))
-            sums = [segment_sums(row[trigrams], offsets) for row in model.log_probabilities]
-            # Overlapping trigrams are far from independent, so n of them count as √n.
-            count = np.diff(offsets)[:, None]
-            tempered = np.column_stack(sums) / np.sqrt(count.clip(min=1))
-            own = _normalised(np.exp(tempered - tempered.max(axis=1, keepdims=True))) * (count > 0)
-            yield batch.drop_columns("html").append_column("own", to_lists(own.ravel(), np.full(*own.shape)))
-
-    plain = pages.selectExpr("bigint(page_id) page_id", "lower(url) url", "make_valid_utf8(html) html")
-    declared = F.lower(F.coalesce(*(found("html", pattern) for pattern in _DECLARATIONS)))
-    marked = plain.select("page_id", found("url", _HOST).alias("host"), declared.alias("declared"), "html")
-    scored = marked.mapInArrow(score, "page_id long, host string, declared string, own array<double>")
-    return scored.withColumns(
+    marked = pages.select(
+        F.col("page_id").cast("long"),
+        found(F.lower("url"), _HOST).alias("host"),
+        F.lower(F.coalesce(*(found("html", tag) for tag in _DECLARATIONS))).alias("declared"),
+        F.make_valid_utf8("html").alias("html"),
+    )
+    schema = "page_id long, host string, declared string, own array<double>"
+    return marked.mapInArrow(partial(_score_texts, model), schema).withColumns(
         {"domain": found("host", _DOMAIN), "suffix": found("host", r"\.([^.0-9][^.]*)$")}
     )
 
 
+def _score_texts(model: TextModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, "html"):
+        trigrams, offsets = _trigrams(pc.replace_substring_regex(batch["html"], _MARKUP, " "))
+        sums = [segment_sums(row[trigrams], offsets) for row in model.log_probabilities]
+        # Overlapping trigrams are far from independent, so n of them count as √n.
+        count = np.diff(offsets)[:, None]
+        tempered = np.column_stack(sums) / np.sqrt(count.clip(min=1))
+        own = _normalised(np.exp(tempered - tempered.max(axis=1, keepdims=True))) * (count > 0)
+        shares = to_lists(own.ravel(), np.full(*own.shape))
+        yield batch.drop_columns("html").append_column("own", shares)
+
+
 def _fuse(
     languages: tuple[str, ...], overall: dict[str, list[float]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -202,7 +208,8 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 total += np.bincount(_trigrams(part["text"])[0], minlength=len(total))
     for lang, total in counts.items():
         seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.repeat(lang, len(seen)), seen, total[seen]], ["lang", "trigram", "seen"])
+        columns = [pa.repeat(lang, len(seen)), seen, total[seen]]
+        yield pa.record_batch(columns, ["lang", "trigram", "seen"])
 
 
 def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

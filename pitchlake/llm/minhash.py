@@ -58,8 +58,8 @@ class ShingleSets(NamedTuple):
         own_bin = ((self.hashes >> 32) * bins >> 32).astype(np.int64)
         np.minimum.at(least, segment_ids(self.sizes) * bins + own_bin, self.hashes)
 
-        probes = np.argsort(mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins), 0)
-        dense = least.copy()
+        draws = mix(np.arange(1, bins * bins + 1, dtype=np.uint64))
+        probes, dense = np.argsort(draws.reshape(bins, bins), axis=0), least.copy()
         empty = np.flatnonzero((least == _EMPTY_BIN) & np.repeat(self.sizes > 0, bins))
         for probe in probes - np.arange(bins):
             borrowed = dense[empty] = least[empty + probe[empty % bins]]

@@ -2,12 +2,13 @@
 
 1. Documents with equal shingle sets are collapsed into their first.
 2. In each band bucket, every member is compared with the bucket's most typical member only. So a
-   bucket of n documents gives n - 1 candidates, and a family of near copies gathers at its original.
-3. Members that this leaves apart may still be linked to each other. Exact bounds rule out nearly all
-   of them, and each one that remains becomes the centre of a star of its own. No bucket is capped.
+   bucket of n documents gives n - 1 candidates, and near copies gather at their original.
+3. Members that this leaves apart may still be linked to each other. Exact bounds rule out nearly
+   all of them, and each one that remains becomes the centre of a star. No bucket is capped.
 
-Every link is confirmed on the full sets. The only way to miss one is to share no band: with 32 bands
-of 4 bins, that happens to 5 in a million pairs at a similarity of 0.75, and to none worth naming at 0.8.
+Every link is confirmed on the full sets. The only way to miss one is to share no band. With 32
+bands of 4 bins, that befalls 5 in a million pairs at a similarity of 0.75, and 5 in 100 million
+at 0.8.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import to_lists
 from pitchlake.llm.dataflow import store, texts_of, without
@@ -66,7 +66,7 @@ class Similarity:
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, ``component_id`` and whether it is the one that is ``kept``.
 
-    ``component_id`` is the smallest id that links lead to. A to Z are lower-cased, and nothing else.
+    ``component_id`` is the smallest id that links lead to. A to Z alone are lower-cased.
     A text of few words is one shingle. One without words, or null, is linked with nothing.
     """
     texts = texts_of(docs)
@@ -77,10 +77,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     firsts = lookup_table(filled, ["digest"], "min(doc_id) AS first", "count(*) AS copies")
     later = filled.join(firsts.where("copies > 1"), "digest").where("doc_id != first")
     copies = store(later.select("doc_id", "first")).lookup()
-    members = filled.join(copies, "doc_id", "left_anti").selectExpr("doc_id", "explode(buckets) bucket")
+    distinct = filled.join(copies, "doc_id", "left_anti")
+    members = distinct.selectExpr("doc_id", "explode(buckets) AS bucket")
 
     classes = _classes(_links(members, texts, similarity))
-    placed = sketches.join(copies, "doc_id", "left").withColumn("node", F.coalesce("first", "doc_id"))
+    node = "coalesce(first, doc_id) AS node"
+    placed = sketches.join(copies, "doc_id", "left").selectExpr("*", node)
     return placed.join(classes, "node", "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -107,7 +109,8 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     schema = "doc_id long, n long, shingles array<long>, parity array<long>"
     wanted = texts.join(ranks.lookup(), "doc_id", "left_semi")
     sets = store(wanted.mapInArrow(similarity.spell_out, schema)).rows
-    links = _confirmed(spokes.selectExpr("doc_id", "best.doc_id AS centre", "best"), sets, similarity)
+    stars = spokes.selectExpr("doc_id", "best.doc_id AS centre", "best")
+    links = _confirmed(stars, sets, similarity)
 
     # Documents with the same best partner are already connected, and need no link of their own.
     partners = store(aggregate(links, ["doc_id"], "min(best) AS partner")).lookup()
@@ -144,7 +147,7 @@ def _further_stars(members: DataFrame, sets: DataFrame, similarity: Similarity)
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct ``candidates`` whose ``doc_id`` and ``centre`` are similar on their full sets."""
+    """The distinct ``candidates`` whose ``doc_id`` and ``centre`` are similar in full."""
     own = sets.select("doc_id", "shingles")
     pairs = candidates.distinct().join(own, "doc_id").join(own.toDF("centre", "theirs"), "centre")
     overlap, sizes = "size(array_intersect(shingles, theirs))", "size(shingles) + size(theirs)"

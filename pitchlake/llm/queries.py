@@ -35,7 +35,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the others."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    odd_gaps = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), odd_gaps, " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 

@@ -1,9 +1,9 @@
 """Recompression: equal passages get equal symbols inside, whatever stands around them.
 
-Rounds alternate between naming the runs of one symbol and naming the pairs of a *left* and a *right*
-symbol; see Jeż, "Faster Fully Compressed Pattern Matching by Recompression" (2015). A name is a hash
-of what it replaces, and the side of a symbol is a bit of its name. So names are global: all tasks
-agree on them without a dictionary being shuffled in every round.
+Rounds alternate between naming the runs of one symbol and naming the pairs of a *left* and a
+*right* symbol; see Jeż, "Faster Fully Compressed Pattern Matching by Recompression" (2015). A name
+is a hash of what it replaces, and the side of a symbol is a bit of its name. So names are global:
+all tasks agree on them without a dictionary being shuffled in every round.
 """
 
 from __future__ import annotations

@@ -87,21 +87,23 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, hot_pieces: int = HOT_PIECES
     """Per ``doc_id`` with repeats, the ``starts`` and ``ends`` of its maximal byte spans to remove.
 
     The result is a scratch table. It grows with the corpus, so it is not meant for a broadcast.
+    ``docs`` is read several times and should be stored, so that a retried task finds the same rows
+    in the same order.
     """
     texts = texts_of(docs)
     suspects = texts.join(_shared_anchors(texts, scheme), "doc_id")
-    pieces = store(suspects.mapInArrow(partial(_cut, scheme=scheme), _PIECES)).rows
+    pieces = store(suspects.mapInArrow(partial(_cut, scheme), _PIECES)).rows
 
     variety = aggregate(pieces.where("novel"), ["anchor"], "count(*) AS pieces")
     hot = store(variety.where(F.col("pieces") > hot_pieces).select("anchor"))
     if not hot.rows.isEmpty():
         anchors, salt = hot.lookup(), F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))
         crowd = pieces.join(anchors, "anchor", "left_semi").repartition("anchor", salt)
-        split = crowd.sortWithinPartitions("anchor").mapInArrow(partial(_split, scheme=scheme), _PIECES)
+        split = crowd.sortWithinPartitions("anchor").mapInArrow(partial(_split, scheme), _PIECES)
         pieces = pieces.join(anchors, "anchor", "left_anti").unionByName(store(split).rows)
 
     shards = pieces.where("anchor IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.drop("novel").mapInArrow(partial(_resolve, scheme=scheme), _SPANS)
+    found = shards.drop("novel").mapInArrow(partial(_resolve, scheme), _SPANS)
     spans = found.union(pieces.where("anchor IS NULL").select(*found.columns))
     by_document = spans.repartition("doc_id").sortWithinPartitions("doc_id")
     merged = by_document.mapInArrow(_merge, "doc_id long, starts array<int>, ends array<int>")
@@ -115,8 +117,8 @@ def spans_in(
     starts, ends = merge_spans(starts, ends)
     piece = np.searchsorted(offsets, starts, "right") - 1
     span, origins = from_lists(pieces["starts"].take(piece))
-    shift = origins - offsets[piece][span]
-    return _spans(pieces["doc_id"].to_numpy()[piece][span], starts[span] + shift, ends[span] + shift)
+    doc_ids, shift = pieces["doc_id"].to_numpy()[piece][span], origins - offsets[piece][span]
+    return _spans(doc_ids, starts[span] + shift, ends[span] + shift)
 
 
 def spans_of(batch: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -128,14 +130,16 @@ def spans_of(batch: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, np.ndarra
 def _shared_anchors(texts: DataFrame, scheme: Scheme) -> DataFrame:
     """Per ``doc_id``, the ``keys`` (low 32 bits) of its anchors that occur more than once."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deal = partial(_deal, scheme=scheme, buckets=_BUCKETS_PER_PARTITION * partitions)
+    deal = partial(_deal, scheme, _BUCKETS_PER_PARTITION * partitions)
     dealt = texts.mapInArrow(deal, "bucket long, keys binary, doc_ids binary")
     buckets = dealt.repartition("bucket").sortWithinPartitions("bucket")
     hits = buckets.mapInArrow(_match, "doc_id long, keys array<int>").repartition("doc_id")
     return store(aggregate(hits, ["doc_id"], "flatten(collect_list(keys)) AS keys")).rows
 
 
-def _deal(batches: Iterable[pa.RecordBatch], scheme: Scheme, buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal(
+    scheme: Scheme, buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Pack the occurrences of anchors into one row per bucket."""
 
     def occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -176,10 +180,11 @@ def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, keys = stacked(parts)
         order = np.argsort(doc_ids)
         starts, counts = runs(changes(doc_ids[order]))
-        yield pa.record_batch({"doc_id": doc_ids[order][starts], "keys": to_lists(keys[order], counts)})
+        lists = to_lists(keys[order], counts)
+        yield pa.record_batch({"doc_id": doc_ids[order][starts], "keys": lists})
 
 
-def _cut(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
+def _cut(scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pieces whose anchors are among the document's ``keys``."""
 
     def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -199,7 +204,7 @@ def _cut(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.Recor
     return _collapsed(map(pieces, chunks(batches)))
 
 
-def _split(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
+def _split(scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A piece for every single window of the given pieces."""
 
     def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -225,11 +230,12 @@ def _collapsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent[order] = seen - np.maximum.accumulate(seen * novel) < 2
         first[order] = novel
         own = pa.array(np.arange(len(batch)), mask=~sent)
-        anchor, piece = batch["anchor"].take(own), batch["piece"].take(own)
-        yield pa.record_batch([anchor, *batch.columns[1:4], piece, first], [*batch.schema.names, "novel"])
+        anchor, *span, piece = batch.columns
+        columns = [anchor.take(own), *span, piece.take(own), first]
+        yield pa.record_batch(columns, [*batch.column_names, "novel"])
 
 
-def _resolve(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
+def _resolve(scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hand a shard's distinct pieces to the scheme, and remove the copies of each."""
     copies = []
 
@@ -259,7 +265,8 @@ def _resolve(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.R
 
 def _copies(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order by piece and document, and where in it the piece or either of the two changes."""
-    codes, doc_ids = batch["piece"].dictionary_encode().indices.to_numpy(), batch["doc_id"].to_numpy()
+    codes = batch["piece"].dictionary_encode().indices.to_numpy()
+    doc_ids = batch["doc_id"].to_numpy()
     order = np.lexsort((doc_ids, codes))
     return order, changes(codes[order]), changes(codes[order], doc_ids[order])
 
@@ -270,7 +277,8 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts, counts = runs(changes(doc_ids))
         base = segment_ids(counts) << 32
         starts, ends = merge_spans(base + starts, base + ends)
-        lists = (to_lists(side.astype(np.int32), np.bincount(starts >> 32)) for side in (starts, ends))
+        counts = np.bincount(starts >> 32)
+        lists = (to_lists(side.astype(np.int32), counts) for side in (starts, ends))
         yield pa.record_batch([doc_ids[firsts], *lists], ["doc_id", "starts", "ends"])
 
 

@@ -44,7 +44,7 @@ def remove_repeated_passages(
 
 
 def strip_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with shortened texts and ``n_chars``, and without those that lost all their words."""
+    """``docs`` with shortened texts and ``n_chars``, less those that lost all their words."""
     cleaned = remove_repeated_passages(docs, window).where("n_removed = 0 OR n_removed < n_words")
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
@@ -102,4 +102,5 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pa.array(np.arange(len(batch)), mask=batch["text"].is_null().to_numpy(False))
         left = batch.set_column(1, "text", texts.without(gone).cast(pa.string()).take(own))
         removed = pa.array(segment_sums(gone[words.starts], words.offsets))
-        yield left.append_column("n_words", pa.array(words.counts)).append_column("n_removed", removed)
+        counted = left.append_column("n_words", pa.array(words.counts))
+        yield counted.append_column("n_removed", removed)

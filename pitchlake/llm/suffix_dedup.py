@@ -130,7 +130,8 @@ class _ByteWindows(Scheme):
         kept = pieces.select(["doc_id", "starts"]).take(piece)
         row, origins = from_lists(kept["starts"])
         moved = to_lists(origins + (starts - texts.starts[piece])[row], np.bincount(row))
-        return pa.record_batch([texts.slices(starts, ends), kept["doc_id"], moved], pieces.column_names)
+        columns = [texts.slices(starts, ends), kept["doc_id"], moved]
+        return pa.record_batch(columns, pieces.column_names)
 
 
 def _equal_prefixes(suffixes: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -195,5 +196,5 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         texts = Texts(batch["text"])
         kept = texts.without(covered(len(texts.data), *spans_of(batch, texts)))
-        sized = batch.drop_columns("text").append_column("n_bytes", pa.array(texts.ends - texts.starts))
-        yield sized.append_column("kept", kept)
+        sized = batch.append_column("n_bytes", pa.array(texts.ends - texts.starts))
+        yield sized.drop_columns("text").append_column("kept", kept)

@@ -30,15 +30,17 @@ MAX_MINED_TERMS = 1000
 
 # Common abusive words of English, German, French and Spanish, by kind.
 LEXICONS = {
-    "stupidity": "crétin dumb dummkopf estúpido fool idiot idiota idiots imbecile imbécil imbécile"
-    " moron morons stupid trottel",
+    "stupidity": "crétin dumb dummkopf estúpido fool idiot idiota idiots imbecile imbécil"
+    " imbécile moron morons stupid trottel",
     "ridicule": "clown coward creep freak jerk loser losers payaso versager",
     "contempt": "despicable disgusting minable pathetic repulsive useless vile widerlich worthless",
     "dehumanising": "abschaum escoria filth garbage ordure parasite scum subhuman trash vermin",
-    "profanity": "arschloch asshole bastard bitch connard fuck fucking gilipollas merde mierda shit",
+    "profanity": "arschloch asshole bastard bitch connard fuck fucking gilipollas merde mierda"
+    " shit",
 }
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:\w+ )?(?:fool|idiot|loser|moron)\b",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:\w+ )?"
+    r"(?:fool|idiot|loser|moron)\b",
     "threat": r"(?i)\b(?:(?:hurt|kill|punch) you(?:rself)?|(?:hope|wish) you (?:die|rot))\b",
     "dismissal": r"(?i)\b(?:get lost|go to hell|nobody likes you|shut up)\b",
     "masked_profanity": r"(?i)\b(?:f[*@#]+(?:c?k|ing)|sh[*!1]t|b[*!1]tch|[i1]d[1!][o0]t)\b",
@@ -70,8 +72,8 @@ def fit_and_score(
     """Fit a model and give the :func:`score_toxicity` of ``docs`` without reading them again.
 
     ``labels`` says for some ``doc_id`` whether it is ``toxic``. It may be empty; null labels are
-    ignored, and conflicting ones count as toxic. Word counts and the label model cover all rows. The
-    classifier and the tentative lexicon are fitted on at most ``max_training_rows`` documents.
+    ignored, and conflicting ones count as toxic. Word counts and the label model cover all rows.
+    The classifier and the tentative lexicon are fitted on at most ``max_training_rows`` documents.
     """
     texts = texts_of(docs)
     known = store(aggregate(labels.dropna(subset="toxic"), ["doc_id"], "max(toxic != 0) AS toxic"))
@@ -93,7 +95,7 @@ def fit_and_score(
     tally = tally.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     label_model = fit_label_model(_votes(tally), tally["seen"].to_numpy(), _labels(tally))
 
-    sample = training_sample(voted.select("doc_id", "votes", "features", "toxic"), max_training_rows)
+    sample = training_sample(voted, max_training_rows)
     given = _labels(sample)
     targets = np.where(np.isnan(given), label_model.posterior(_votes(sample)), given)
     rows, features = from_lists(sample["features"].combine_chunks())
@@ -196,7 +198,7 @@ def _observe_batches(
         words = terms(batch["text"])
         numbers = pc.index_in(_spelt(words), known)
         counts = segment_sums(numbers.is_valid().to_numpy(False), words.offsets)
-        matches = [pc.match_substring_regex(batch["text"], pattern) for pattern in PATTERNS.values()]
+        matches = [pc.match_substring_regex(batch["text"], regex) for regex in PATTERNS.values()]
         bits = (np.column_stack(matches) << np.arange(len(matches))).sum(axis=1)
         columns = [batch["doc_id"], words.counts, bits, to_lists(numbers.drop_null(), counts)]
         yield pa.record_batch(columns, ["doc_id", "length", "patterns", "words"])

@@ -38,8 +38,10 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of votes, which are 0 or 1."""
         voters = np.arange(votes.shape[1])
-        negative, positive = np.log(self.tables[:, voters, votes[:, self.parents], votes]).sum(axis=2)
-        return sigmoid(positive - negative + np.log(self.positive_share / (1 - self.positive_share)))
+        likelihoods = self.tables[:, voters, votes[:, self.parents], votes]
+        negative, positive = np.log(likelihoods).sum(axis=2)
+        prior_odds = self.positive_share / (1 - self.positive_share)
+        return sigmoid(positive - negative + np.log(prior_odds))
 
 
 def fit_label_model(

@@ -15,8 +15,8 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c",
     "one",
     "One  two\tthree\r\nfour",
-    "no\xa0break em\x85next \x00 \x1f ﻿mark",
-    "ÉTÉ été 漢字 🙂🙂 é",
+    "no\xa0break em\x85next \x00 \x1f \ufeffmark",
+    "ÉTÉ été 漢字 🙂🙂 e\u0301",
     "x" * 5000,
 ]
 
@@ -58,19 +58,6 @@ def by_id(result) -> dict:
     return {row[0]: row for row in rows}
 
 
-def plans_of(spark, action) -> str:
-    """The physical plans of everything that ``action`` runs, scratch writes included."""
-
-    def executions() -> dict:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
-        return {(each := listed.apply(n)).executionId(): each for n in range(listed.size())}
-
-    last = max(executions(), default=-1)
-    action()
-    return "".join(run.physicalPlanDescription() for n, run in executions().items() if n > last)
-
-
 def overlapping_texts(seed: int, count: int) -> list:
     """Texts that share passages of all lengths, with copies, periodic stretches and odd texts."""
     rng = random.Random(seed)

@@ -32,7 +32,8 @@ def test_the_template_merges_turns_and_escapes_markers(spark):
 
 def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     rng = random.Random(4)
-    bits = [*chat.CONTROL_STRINGS, "\\", "<", "[", "]", "s>", "INST]", "$1", "%s", "\n", "🙂", "﻿"]
+    bits = [*chat.CONTROL_STRINGS, "\\", "<", "[", "]", "s>", "INST]", "$1", "%s"]
+    bits += ["\n", "🙂", "\ufeff"]
     roles = ["user", "assistant", "assistant", "system", None, "", "User", "[SAYS]\\", "a]b"]
     texts = ODD_TEXTS + ["".join(rng.choices(bits, k=rng.randrange(6))) for _ in range(300)]
     rows = [

@@ -49,8 +49,8 @@ def test_edited_copies_are_caught_and_look_alikes_are_not(spark):
     ]
     # An item that leaked so often that none of its n-grams is rare in the corpus.
     leaks += [(6, around(["x" if n % 7 == 6 else w for n, w in enumerate(items[6])]))] * 300
-    clean = ODD_TEXTS + [around(items[7][:9]), around(rng.sample(items[7], 40)), around(["so", "it", "is"])]
-    clean += [around(["which", "of", "these"]) for _ in range(200)]
+    clean = ODD_TEXTS + [around(items[7][:9]), around(rng.sample(items[7], 40))]
+    clean += [around(["so", "it", "is"])] + [around(["which", "of", "these"]) for _ in range(200)]
     rows = [(n, " ".join(item)) for n, item in enumerate(items)]
     rows += [rows[1], (50, rows[0][1]), (51, None), (52, ""), (53, "so it is"), (None, "y z " * 9)]
     docs = documents(spark, [text for _, text in leaks] + clean, clashing=["item_id", "items"])
@@ -71,6 +71,6 @@ def test_the_sample_loses_the_documents_that_quote_an_item(spark, sample_dir):
 
 def test_empty_tables(spark):
     text = "a b c d e f g h i"
-    assert flag_contamination(documents(spark, []), frame(spark, [(1, text)], ITEMS)).collect() == []
+    assert not flag_contamination(documents(spark, []), frame(spark, [(1, text)], ITEMS)).collect()
     (row,) = flag_contamination(documents(spark, [text]), frame(spark, [], ITEMS)).collect()
     assert tuple(row) == (0, False, 0, None, 0.0)

@@ -31,7 +31,7 @@ def awkward_strings(count: int) -> list[bytes]:
     strings = [b"", b"a", b"a" * 70, b"ab" * 40, bytes(range(256)), bytes(range(255, -1, -1))]
     for _ in range(count):
         letters = rng.sample(range(256), rng.choice([2, 3, 9]))
-        bits = [bytes(rng.choices(letters, k=rng.randint(1, 3))) * rng.randint(1, 4) for _ in "1234"]
+        bits = [bytes(rng.choices(letters, k=rng.randint(1, 3))) * times for times in range(1, 5)]
         strings.append(b"".join(rng.choices(bits, k=rng.randint(1, 40))))
     return [*strings, fibonacci[-1], b"\x00\xff\x00\x00\xff\xff\x00"]
 

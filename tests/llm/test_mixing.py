@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.mixing import cyclic_weights, plan_mix, repeat_documents, source_targets
 from pitchlake.llm.queries import standard_mix
-from tests.llm.support import ODD_TEXTS, by_id, frame, plans_of, words_of
+from tests.llm.support import ODD_TEXTS, by_id, frame, words_of
+from tests.support import plans_of
 
 DOCS = "doc_id long, text string, source string"
 SIZES = "doc_id long, source string, size long"
@@ -17,8 +18,8 @@ WEIGHTS = "source string, weight double"
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    names = ["", "B", "a", "a10", "a2", "é", "￿", "🙂", None]
-    weights = cyclic_weights(frame(spark, [(name,) for name in names * 2], "source string"), (5, 2, 1))
+    names = ["", "B", "a", "a10", "a2", "é", "\uffff", "🙂", None]
+    weights = cyclic_weights(frame(spark, list(zip(names * 2)), "source string"), (5, 2, 1))
     assert dict(weights.collect()) == dict(zip(names, [5, 2, 1] * 3))
 
 

@@ -21,11 +21,13 @@ def brute_force(texts: dict) -> list[tuple]:
     sets, linked = {}, defaultdict(set)
     for doc_id, text in texts.items():
         words = words_of(re.sub("[A-Z]+", lambda upper: upper[0].lower(), text or ""))
-        sets[doc_id] = {hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, bool(words)))}
+        starts = range(max(len(words) - 4, bool(words)))
+        sets[doc_id] = {hash(tuple(words[at : at + 5])) for at in starts}
     for (a, one), (b, other) in itertools.combinations(sets.items(), 2):
         sizes = len(one) + len(other)
         if one and 7 * min(len(one), len(other)) >= 3 * sizes <= 7 * len(one & other):
-            linked[a].add(b), linked[b].add(a)
+            linked[a].add(b)
+            linked[b].add(a)
     smallest = {}
     for first in sorted(texts):
         reached = [first]
@@ -54,10 +56,11 @@ def test_bins_agree_as_often_as_the_sets_overlap(size):
 
 def test_classes_match_brute_force(spark):
     rng = random.Random(14)
-    numbers = [str(n) for n in range(200)]
-    texts = ODD_TEXTS * 2 + ["ONE", "one two three four", "été", "ÉTÉ", "a " * 9, "A " * 5, "a " * 4]
+    texts = ODD_TEXTS * 2 + ["ONE", "one two three four", "été", "ÉTÉ"]
+    texts += ["a " * 9, "A " * 5, "a " * 4]
     # Similarities of exactly 75 in 100, of 74 in 99, and of 3 in 4.
-    texts += [" ".join(f"{kind}{n}" for n in numbers[:count]) for kind, count in zip("ppqqrr", (79, 104, 78, 103, 7, 8))]
+    for kind, count in zip("ppqqrr", (79, 104, 78, 103, 7, 8)):
+        texts.append(" ".join(f"{kind}{n}" for n in range(count)))
     chain, family, passage, long = (prose(rng, count) for count in (120, 150, 70, 100_000))
     for _ in range(60):
         chain = edited(rng, chain, 3)

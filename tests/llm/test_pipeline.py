@@ -30,7 +30,7 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     labels = [(n, int(n < 40), None) for n in range(20, 50)]
     folder = write_tables(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
-    docs = read_table(spark, folder, "documents").selectExpr("*", "0 AS kept", "0 AS copy", "0 AS size")
+    docs = read_table(spark, folder, "documents").selectExpr("*", "0 kept", "0 copy", "0 size")
     clean = set(range(40))
     for (_, stage), ids in zip(corpus_pipeline.STAGES, [{60, 61, 62}, {62}, {62}, set()]):
         result = store(stage(spark, docs, folder)).rows
@@ -39,7 +39,7 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         docs = result
 
     expected = {(n, texts[n].replace(passage, "")) for n in clean}
-    assert {(row.doc_id, row.text) for row in docs.where("n_chars = length(text)").collect()} == expected
+    assert {row[:2] for row in docs.where("n_chars = length(text)").collect()} == expected
     mix = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {(row.doc_id, row.text) for row in mix} <= expected
     assert len(mix) == pytest.approx(1.5 * len(clean), abs=2)

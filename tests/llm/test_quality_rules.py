@@ -42,7 +42,8 @@ def test_counts_match_brute_force_and_without_labels_the_base_rule_decides(spark
     for doc_id, text in enumerate(texts):
         row = verdicts[doc_id]
         assert brute_force(text).items() <= row.asDict().items()
-        assert (row.kept, row.rejected_by) == ((False, BASE_RULE) if row.base_failed else (True, None))
+        assert row.kept != row.base_failed
+        assert row.rejected_by == (BASE_RULE if row.base_failed else None)
 
 
 def test_rules_recover_a_concept_from_noisy_labels():
@@ -79,7 +80,7 @@ def test_the_filter_keeps_rows_as_they_are(spark):
     labels = [(n, int(n % 4 != 0)) for n in range(40)] + [(1, 0), (1, 1), (41, None), (None, 0)]
     docs = documents(spark, texts, clashing=["kept"])
     kept = drop_low_quality(docs, frame(spark, labels, LABELS))
-    assert sorted(map(tuple, kept.collect())) == [(n, texts[n], "extra") for n in range(80) if n % 4]
+    assert sorted(kept.collect()) == [(n, texts[n], "extra") for n in range(80) if n % 4]
 
 
 def test_an_empty_table(spark):

@@ -69,7 +69,8 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 
 def test_stripping_keeps_the_columns_and_the_layout(spark):
     rows = [(1, "é\n\na b c\tend", 12), (2, "a  b c", 6), (3, None, None), (4, " ", 99)]
-    docs = frame(spark, rows, "doc_id long, text string, n_chars long").selectExpr("7 n_removed", "*")
+    docs = frame(spark, rows, "doc_id long, text string, n_chars long")
+    docs = docs.selectExpr("7 AS n_removed", "*")
     stripped = strip_repeated_passages(docs, window=3)
     assert stripped.dtypes == docs.dtypes
     assert sorted(map(tuple, stripped.collect())) == [

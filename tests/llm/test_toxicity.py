@@ -37,10 +37,12 @@ def test_accuracies_and_correlations_are_estimated_without_any_label():
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
 
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
-    assert model.precisions == pytest.approx([truth[fired == 1].mean() for fired in votes.T], abs=0.08)
+    precisions = [truth[fired == 1].mean() for fired in votes.T]
+    assert model.precisions == pytest.approx(precisions, abs=0.08)
     assert model.parents[4] == 3 or model.parents[3] == 4
     assert model.correlations[3, 4] > 0.8 and abs(model.correlations[0, 3]) < 0.1
-    assert np.mean((model.posterior(votes) > 0.5) == truth) > np.mean((votes.sum(axis=1) > 2) == truth)
+    modelled, majority = model.posterior(votes) > 0.5, votes.sum(axis=1) > 2
+    assert np.mean(modelled == truth) > np.mean(majority == truth)
 
 
 def test_written_voters_suffice_without_labels(spark):
@@ -56,7 +58,7 @@ def test_unknown_insults_are_mined_and_copies_do_not_mislead(spark):
     labels += [(1, None), (None, 1), (304, 0)]
     docs = documents(spark, texts, clashing=["toxic", "score", "words"])
     model, scores = fit_and_score(docs, frame(spark, labels, LABELS), max_training_rows=500)
-    assert {n for n, row in by_id(scores).items() if row.predicted and n < 300} == set(range(0, 300, 8))
+    assert by_id(scores.where("predicted = 1 AND doc_id < 300")).keys() == set(range(0, 300, 8))
 
     late = " ".join(prose(random.Random(20), 100_000) + ["zorg", "fnord"] * 1000)
     fresh = by_id(score_toxicity(documents(spark, [late, "harmless pleasant", *ODD_TEXTS]), model))

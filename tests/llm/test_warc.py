@@ -29,7 +29,7 @@ def record(payload: bytes, **fields) -> bytes:
 @pytest.mark.parametrize("range_bytes", [700, 1 << 20])
 def test_round_trip(spark, tmp_path, range_bytes):
     htmls = ODD_TEXTS + DECOYS + ["same"] * 30 + ["<p>long é</p>" * 1000]
-    urls = [None, "", "http://a.example/x y\r\nWARC-Type: forged", "http://é.example/" + "p" * 5000]
+    urls = [None, "", "http://a.example/x y\r\nWARC-Type: forged", "http://é.test/" + "p" * 5000]
     rows = [(n, urls[n % 4], html) for n, html in enumerate(htmls)]
     pages = frame(spark, rows, PAGES).selectExpr("*", "1 AS payload", "1 AS original")
     folder = str(tmp_path / "with space")

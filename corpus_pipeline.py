@@ -30,7 +30,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long passages that still repeat, and drop the documents that were nothing else."""
+    """Cut out the long passages that still repeat, and drop documents that were nothing else."""
     return strip_repeated_passages(docs)
 
 

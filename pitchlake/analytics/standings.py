@@ -104,9 +104,10 @@ def table_by_matchday(entities: Entities) -> DataFrame:
     teams = aggregate(team_days, [*table, "team_id"], by_day)
     days = lookup_table(team_days, table, "collect_set(matchday) AS matchdays")
 
-    # The rows multiply after this shuffle, so Spark must not size its tasks by what they read.
+    # The rows multiply after this shuffle, so Spark must not size its tasks by what they read. With
+    # the keys in the aggregate's order, it would drop the shuffle as redundant and do just that.
     tasks = int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = teams.join(days, table).repartition(tasks, *table, "team_id")
+    spread = teams.join(days, table).repartition(tasks, "team_id", *table)
     entries = "inline(transform(matchdays, day -> struct(day AS matchday, results[day] AS own)))"
     so_far = f"OVER (PARTITION BY {', '.join(table)}, team_id ORDER BY matchday)"
     totals = spread.selectExpr(*table, "team_id", entries).selectExpr(

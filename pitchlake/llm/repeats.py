@@ -29,7 +29,10 @@ from pitchlake.llm.arrays import (
     from_lists,
     grouped,
     merge_spans,
+    mix,
+    offsets_of,
     ranges,
+    repeated,
     runs,
     segment_ids,
     stacked,
@@ -44,10 +47,11 @@ HOT_PIECES = 10_000
 
 _ANCHORS_AT_ONCE = 500_000
 _BUCKETS_PER_PARTITION = 16
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 8 << 20
 _RUNS_PER_PIECE = 64
 _SALTS = 64
 _PIECES = "anchor long, doc_id long, start int, end int, piece binary, novel boolean"
+_PACKED = "bucket long, keys binary, doc_ids binary"
 _SPANS = "doc_id long, start int, end int"
 
 
@@ -130,11 +134,14 @@ def spans_of(batch: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, np.ndarra
 def _shared_anchors(texts: DataFrame, scheme: Scheme) -> DataFrame:
     """Per ``doc_id``, the ``keys`` (low 32 bits) of its anchors that occur more than once."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deal = partial(_deal, scheme, _BUCKETS_PER_PARTITION * partitions)
-    dealt = texts.mapInArrow(deal, "bucket long, keys binary, doc_ids binary")
-    buckets = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    hits = buckets.mapInArrow(_match, "doc_id long, keys array<int>").repartition("doc_id")
-    return store(aggregate(hits, ["doc_id"], "flatten(collect_list(keys)) AS keys")).rows
+    buckets = _BUCKETS_PER_PARTITION * partitions
+    dealt = texts.mapInArrow(partial(_deal, scheme, buckets), _PACKED)
+    hits = _together(dealt, "bucket").mapInArrow(partial(_match, buckets), _PACKED)
+    return store(_together(hits, "bucket").mapInArrow(_gather, "doc_id long, keys array<int>")).rows
+
+
+def _together(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key)
 
 
 def _deal(
@@ -156,31 +163,29 @@ def _deal(
         _, counts = runs(changes(anchors))
         last_pair = np.repeat(np.maximum(counts // 2 - 1, 0), counts)
         salt = np.minimum(ranges(np.zeros_like(counts), counts) // 2, last_pair)
-        bucket = ((anchors >> 32).astype(np.int64) + salt) % buckets
-        order = np.argsort(bucket)
-        starts, counts = runs(changes(bucket[order]))
-        packed = (_packed(values[order], counts) for values in (anchors.astype(np.int32), doc_ids))
-        yield pa.record_batch([bucket[order][starts], *packed], ["bucket", "keys", "doc_ids"])
+        yield _pack(((anchors >> 32).astype(np.int64) + salt) % buckets, anchors, doc_ids)
 
 
-def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occurrences whose key comes twice in its bucket, by document."""
+def _match(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The occurrences whose key comes twice in its bucket, packed into buckets of documents."""
 
     def shared(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys, doc_ids = (batch[name].to_pylist() for name in ("keys", "doc_ids"))
-        bucket = np.repeat(batch["bucket"].to_numpy(), [len(part) // 4 for part in keys])
-        full = bucket << 32 | np.frombuffer(b"".join(keys), np.uint32)
-        order = np.argsort(full)
-        _, counts = runs(changes(full[order]))
-        again = order[np.repeat(counts > 1, counts)]
-        return np.frombuffer(b"".join(doc_ids), np.int64)[again], full[again].astype(np.int32)
+        bucket, keys, doc_ids = _unpack(batch)
+        again = repeated(bucket << 32 | keys)
+        return keys[again], doc_ids[again]
 
     found = map(shared, _whole_groups(batches, "bucket", "keys"))
     for parts in grouped(found, lambda part: len(part[0]), _ANCHORS_AT_ONCE):
-        doc_ids, keys = stacked(parts)
+        keys, doc_ids = stacked(parts)
+        yield _pack((mix(doc_ids.view(np.uint64)) % buckets).astype(np.int64), keys, doc_ids)
+
+
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_groups(batches, "bucket", "keys"):
+        _, keys, doc_ids = _unpack(batch)
         order = np.argsort(doc_ids)
         starts, counts = runs(changes(doc_ids[order]))
-        lists = to_lists(keys[order], counts)
+        lists = to_lists(keys[order].view(np.int32), counts)
         yield pa.record_batch({"doc_id": doc_ids[order][starts], "keys": lists})
 
 
@@ -223,7 +228,7 @@ def _pieces(texts: Texts, cut: Runs, doc_ids: pa.Array, origins: np.ndarray) ->
 
 def _collapsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Let the first two documents with a piece speak for it. In later ones it is just a span."""
-    for parts in grouped(batches, lambda batch: batch.nbytes, 4 * _BYTES_AT_ONCE):
+    for parts in grouped(batches, lambda batch: batch.nbytes, _BYTES_AT_ONCE):
         batch = pa.concat_batches(parts)
         order, novel, new_document = _copies(batch)
         seen, sent, first = np.cumsum(new_document), *np.empty((2, len(batch)), bool)
@@ -303,7 +308,21 @@ def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Reco
     return pa.record_batch(columns, ["doc_id", "start", "end"])
 
 
-def _packed(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
-    offsets = to_lists(values.view(np.uint8), counts * values.itemsize).offsets
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+def _pack(buckets: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket. An occurrence takes 12 bytes in it, and would take 28 as a row."""
+
+    def as_binary(values: np.ndarray) -> pa.BinaryArray:
+        offsets = (offsets_of(counts) * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
+        return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+    order = np.argsort(buckets)
+    starts, counts = runs(changes(buckets[order]))
+    columns = [buckets[order][starts], as_binary(keys.astype(np.uint32)), as_binary(doc_ids)]
+    return pa.record_batch(columns, ["bucket", "keys", "doc_ids"])
+
+
+def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, doc_ids = (batch[name].to_pylist() for name in ("keys", "doc_ids"))
+    buckets = np.repeat(batch["bucket"].to_numpy(), [len(part) // 4 for part in keys])
+    return buckets, np.frombuffer(b"".join(keys), np.uint32), np.frombuffer(b"".join(doc_ids), "i8")

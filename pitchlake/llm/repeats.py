@@ -50,6 +50,7 @@ _BUCKETS_PER_PARTITION = 16
 _BYTES_AT_ONCE = 8 << 20
 _RUNS_PER_PIECE = 64
 _SALTS = 64
+_TURNS = 2
 _PIECES = "anchor long, doc_id long, start int, end int, piece binary, novel boolean"
 _PACKED = "bucket long, keys binary, doc_ids binary"
 _SPANS = "doc_id long, start int, end int"
@@ -106,12 +107,13 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, hot_pieces: int = HOT_PIECES
         split = crowd.sortWithinPartitions("anchor").mapInArrow(partial(_split, scheme), _PIECES)
         pieces = pieces.join(anchors, "anchor", "left_anti").unionByName(store(split).rows)
 
-    shards = pieces.where("anchor IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.drop("novel").mapInArrow(partial(_resolve, scheme), _SPANS)
-    spans = found.union(pieces.where("anchor IS NULL").select(*found.columns))
-    by_document = spans.repartition("doc_id").sortWithinPartitions("doc_id")
-    merged = by_document.mapInArrow(_merge, "doc_id long, starts array<int>, ends array<int>")
-    return store(merged).rows
+    # Pieces overlap, so they are the bulk of the shuffles. In turns, they need less disk at once.
+    spans = pieces.where("anchor IS NULL").select("doc_id", "start", "end")
+    for turn in range(_TURNS):
+        shards = _together(pieces.where(f"pmod(anchor, {_TURNS}) = {turn}").drop("novel"), "anchor")
+        spans = spans.union(store(shards.mapInArrow(partial(_resolve, scheme), _SPANS)).rows)
+    merged = "doc_id long, starts array<int>, ends array<int>"
+    return store(_together(spans, "doc_id").mapInArrow(_merge, merged)).rows
 
 
 def spans_in(

@@ -2,7 +2,8 @@
 
 Nothing else in the library depends on this package. Unless an operator says otherwise:
 
-- ids are unique and never null, so rows that repeat a text under different ids are copies;
+- a row without an id is left out, and rows that repeat an id are one document or page;
+- equal texts under different ids are different documents, and ties go to the smaller id;
 - a null text is an empty text, and a word is a run of anything but space and ``\\t\\n\\v\\f\\r``;
 - only the named columns are read, so other columns cannot clash, and filters pass them through;
 - an empty table gives an empty result with the usual columns;

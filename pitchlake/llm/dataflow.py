@@ -55,6 +55,21 @@ def store(rows: DataFrame) -> Scratch:
     return Scratch(stored, files.getContentSummary(path).getLength())
 
 
+def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """One row for each ``key`` that is not null: of several, one with the greatest ``content``.
+
+    Usually no id repeats. Then only the ids are read to make sure, and no text is shuffled.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    repeats = rows.select(key).groupBy(key).count().where("count > 1").select(key)
+    if repeats.isEmpty():
+        return rows
+    ids = store(repeats).lookup()
+    once, often = (rows.join(ids, rows[key] == ids[key], how) for how in ("anti", "semi"))
+    chosen = often.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content)).alias("row"))
+    return store(once.union(chosen.select("row.*"))).rows
+
+
 def texts_of(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Just the id as a long and the ``text``, with null as empty and broken UTF-8 mended."""
     return docs.selectExpr(
@@ -69,7 +84,7 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def training_sample(rows: DataFrame, max_rows: int) -> pa.Table:
-    """At most ``max_rows`` rows on the driver, chosen and ordered by a hash of ``doc_id``."""
+    """At most ``max_rows`` rows in local memory, chosen and ordered by a hash of ``doc_id``."""
     share = min(1.0, 1.1 * max_rows / max(rows.count(), 1))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     return rows.where(draw < share * (1 << 40)).orderBy(draw, "doc_id").limit(max_rows).toArrow()

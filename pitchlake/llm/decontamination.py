@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.alignment import MATCH, Sequences, local_scores
 from pitchlake.llm.arrays import from_lists, grouped, merge_spans, segment_ids, stacked
-from pitchlake.llm.dataflow import store, texts_of, without
+from pitchlake.llm.dataflow import identified, store, texts_of, without
 from pitchlake.llm.texts import Words, chunks, terms
 from pitchlake.relational import aggregate
 
@@ -53,7 +53,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``similarity`` is the score as a share of that of a verbatim copy. Null or empty texts match
     nothing, repeated benchmark rows count once, and an item may have a null id.
     """
-    texts = texts_of(docs)
+    texts = texts_of(identified(docs))
     distinct = texts_of(benchmark, "item_id").distinct()
     items = store(distinct.selectExpr("xxhash64(item_id, text) AS item", "item_id", "text")).rows
     seeds = store(_rare_seeds(texts, items, rule))
@@ -87,7 +87,8 @@ def flag_contamination(
         "min(struct(-similarity, item_id)).item_id AS item_id",
         "max(similarity) AS similarity",
     )
-    return docs.select("doc_id").join(worst, "doc_id", "left").selectExpr(
+    ids = docs.select("doc_id").dropna().distinct()
+    return ids.join(worst, "doc_id", "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -100,6 +101,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows of ``docs`` into which no item leaked."""
+    docs = identified(docs)
     return without(docs, find_leaks(docs, benchmark, rule))
 
 

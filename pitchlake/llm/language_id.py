@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import GOLDEN, segment_sums, to_lists
-from pitchlake.llm.dataflow import store
+from pitchlake.llm.dataflow import identified, store
 from pitchlake.llm.texts import Texts, chunks
 from pitchlake.relational import aggregate
 
@@ -108,7 +108,7 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     a page has none: one without text or address is judged on the rest, and in the end on the whole
     crawl. Ties go to the first language by code. A model without languages answers ``und``.
     """
-    evidence = store(_evidence(pages, model)).rows
+    evidence = store(_evidence(identified(pages, "page_id", "html"), model)).rows
     groups = "'all', '', 'tagged', IF(declared IS NULL, NULL, ''), 'declared', declared"
     groups += "".join(f", '{level}', {level}" for level in _LEVELS)
     sums = ", ".join(f"sum(own[{number}])" for number in range(len(model.languages)))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.llm.dataflow import store
+from pitchlake.llm.dataflow import identified, store
 from pitchlake.llm.texts import WORD_PATTERN
 from pitchlake.relational import aggregate
 
@@ -21,7 +21,7 @@ SLICES = 4096
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words (0 for a null text), as a scratch table."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN))
-    return store(docs.select("doc_id", "source", size.cast("long").alias("size"))).rows
+    return store(identified(docs).select("doc_id", "source", size.cast("long").alias("size"))).rows
 
 
 def cyclic_weights(rows: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -115,6 +115,7 @@ def plan_mix(
 
 def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as the plan takes it, numbered from 1 in a last column."""
+    docs = identified(docs)
     taken = store(plan.where("copies > 0").select("doc_id", "copies")).lookup()
     name = "copy"
     while name in (column.lower() for column in docs.columns):

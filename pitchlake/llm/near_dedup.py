@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pitchlake.llm.arrays import to_lists
-from pitchlake.llm.dataflow import store, texts_of, without
+from pitchlake.llm.dataflow import identified, store, texts_of, without
 from pitchlake.llm.minhash import PARITY_WORDS, ShingleSets
 from pitchlake.llm.texts import Texts, Words, chunks
 from pitchlake.operators.components import connected_components
@@ -69,7 +69,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     ``component_id`` is the smallest id that links lead to. A to Z alone are lower-cased.
     A text of few words is one shingle. One without words, or null, is linked with nothing.
     """
-    texts = texts_of(docs)
+    texts = texts_of(identified(docs))
     schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
     sketches = store(texts.mapInArrow(similarity.sketch, schema)).rows
 
@@ -93,6 +93,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their class."""
+    docs = identified(docs)
     return without(docs, near_duplicate_classes(docs, similarity).where("NOT kept"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import changes, combine, covered, repeated, segment_ids, segment_sums
-from pitchlake.llm.dataflow import store, texts_of, training_sample, without
+from pitchlake.llm.dataflow import identified, store, texts_of, training_sample, without
 from pitchlake.llm.decision_list import Rule, first_match, learn_rules
 from pitchlake.llm.texts import Texts, Words, byte_class, chunks
 
@@ -55,10 +55,10 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts code points in words, ``n_lines`` the lines that have a word,
     ``n_dup_lines`` those of them that equal an earlier line, and ``n_repeat_words`` the words in
-    five-word windows that the text holds more than once. No shuffle is needed.
+    five-word windows that the text holds more than once. No text is shuffled.
     """
     schema = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS))
-    return texts_of(docs).mapInArrow(_count, schema)
+    return texts_of(identified(docs)).mapInArrow(_count, schema)
 
 
 def fit_rules(
@@ -101,6 +101,7 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps."""
+    docs = identified(docs)
     return without(docs, judge_quality(docs, labels).where("NOT kept"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchlake.llm.arrays import changes, covered, mix, runs, segment_sums
+from pitchlake.llm.dataflow import identified
 from pitchlake.llm.recompression import window_anchors
 from pitchlake.llm.repeats import HOT_PIECES, Runs, Scheme, repeated_spans, spans_in, spans_of
 from pitchlake.llm.texts import Texts, Words, chunks
@@ -32,6 +33,7 @@ def remove_repeated_passages(
     and ``ends`` of the removed spans in bytes, and the other columns as the struct ``others``. The
     white space that is left is unchanged, and so is any text of under ``window`` words, even null.
     """
+    docs = identified(docs)
     rest = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
     rows = docs.select(
         F.col("doc_id").cast("long"),

@@ -30,7 +30,7 @@ from pitchlake.llm.arrays import (
     sliding_min,
     to_lists,
 )
-from pitchlake.llm.dataflow import texts_of
+from pitchlake.llm.dataflow import identified, texts_of
 from pitchlake.llm.external import PriorityQueue, SpillSpace, Tape
 from pitchlake.llm.induced_sort import suffix_array
 from pitchlake.llm.repeats import HOT_PIECES, Runs, Scheme, repeated_spans, spans_in, spans_of
@@ -60,6 +60,7 @@ def remove_repeated_bytes(
     Returns per ``doc_id`` its ``n_bytes``, the ``starts`` and ``ends`` of the maximal removed runs,
     and the bytes that are ``kept``. These are binary, as a match may end inside a character.
     """
+    docs = identified(docs)
     scheme = _ByteWindows(min_match, scratch_folder(docs.sparkSession, "queues"), sort_memory)
     marked = texts_of(docs).join(repeated_spans(docs, scheme, hot_pieces), "doc_id", "left")
     lists = (f"coalesce({side}, array()) AS {side}" for side in ("starts", "ends"))

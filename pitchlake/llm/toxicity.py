@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import changes, from_lists, grouped, segment_ids, segment_sums, to_lists
-from pitchlake.llm.dataflow import store, texts_of, training_sample
+from pitchlake.llm.dataflow import identified, store, texts_of, training_sample
 from pitchlake.llm.texts import Words, chunks, terms
 from pitchlake.llm.weak_supervision import LabelModel, fit_label_model, fit_linear
 from pitchlake.relational import aggregate
@@ -75,7 +75,7 @@ def fit_and_score(
     ignored, and conflicting ones count as toxic. Word counts and the label model cover all rows.
     The classifier and the tentative lexicon are fitted on at most ``max_training_rows`` documents.
     """
-    texts = texts_of(docs)
+    texts = texts_of(identified(docs))
     known = store(aggregate(labels.dropna(subset="toxic"), ["doc_id"], "max(toxic != 0) AS toxic"))
     examples = store(_one_per_family(texts.join(known.lookup(), "doc_id"))).lookup()
     telling = _telling_terms(texts, examples)
@@ -110,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the whole text and on nothing else. A null or empty text gets the score of
     a text without any sign.
     """
-    return _scores(_observe(texts_of(docs), model.vocabulary), model)
+    return _scores(_observe(texts_of(identified(docs)), model.vocabulary), model)
 
 
 def _scores(observed: DataFrame, model: ToxicityModel) -> DataFrame:

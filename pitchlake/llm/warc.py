@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchlake.llm import warc_format as warc
 from pitchlake.llm.arrays import grouped
-from pitchlake.llm.dataflow import open_file_system, store
+from pitchlake.llm.dataflow import identified, open_file_system, store
 from pitchlake.operators.skew import lookup_table
 
 RANGE_BYTES = 16 << 20
@@ -61,7 +61,7 @@ def write_archives(
     Equal payloads are found by their digests alone. The files are committed by Spark's own writer,
     so a retried task leaves no duplicate.
     """
-    payloads = pages.selectExpr(
+    payloads = identified(pages, "page_id", "html").selectExpr(
         "bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload"
     )
     large = payloads.where(F.length("payload") >= min_revisit_bytes)

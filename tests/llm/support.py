@@ -44,9 +44,20 @@ def frame(spark, rows, schema: str, partitions: int = 3):
     return spark.createDataFrame(table, schema).repartition(partitions)
 
 
+def untidy(rows: list[tuple]) -> list[tuple]:
+    """Add rows that must change no result: whole repeats, null ids, and an id again with nulls."""
+    nameless = [(None, *row[1:]) for row in rows[:40]]
+    return rows + rows[:40] + nameless + [(rows[-1][0], *[None] * (len(rows[-1]) - 1))]
+
+
 def documents(spark, texts, clashing=()):
-    """Texts by id (a list is numbered), with a column of junk under each ``clashing`` name."""
+    """Texts by id; a list is numbered.
+
+    With ``clashing`` names, the table is untidy: it has a column of junk under each of them, and
+    the rows of :func:`untidy`.
+    """
     rows = list(texts.items() if isinstance(texts, dict) else enumerate(texts))
+    rows = untidy(rows) if clashing else rows
     extra = [f"'extra' AS `{name}`" for name in clashing]
     return frame(spark, rows, "doc_id long, text string").selectExpr("*", *extra)
 

@@ -6,7 +6,7 @@ import pytest
 
 from pitchlake.llm.corpus import read_table
 from pitchlake.llm.language_id import fit_text_model, identify_languages
-from tests.llm.support import ODD_TEXTS, by_id, frame, prose
+from tests.llm.support import ODD_TEXTS, by_id, frame, prose, untidy
 
 PAGES = "page_id long, url string, html string"
 DOCS = "text string, lang string"
@@ -44,7 +44,7 @@ def test_evidence_is_fused(spark, model):
         (None, "1 " * 300_000 + written("de"), "de"),
     ]
     rows = [case[:2] for case in cases] + crawl + [(text, text) for text in ODD_TEXTS]
-    pages = frame(spark, [(n, *row) for n, row in enumerate(rows)], PAGES)
+    pages = frame(spark, untidy([(n, *row) for n, row in enumerate(rows)]), PAGES)
     found = by_id(identify_languages(pages.selectExpr("*", "1 lang", "1 host", "1 own"), model))
     assert [found[n].lang for n in range(len(cases))] == [case[2] for case in cases]
     assert len(found) == len(rows) and all(1 / 3 <= row.confidence <= 1 for row in found.values())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.mixing import cyclic_weights, plan_mix, repeat_documents, source_targets
 from pitchlake.llm.queries import standard_mix
-from tests.llm.support import ODD_TEXTS, by_id, frame, words_of
+from tests.llm.support import ODD_TEXTS, by_id, frame, untidy, words_of
 from tests.support import plans_of
 
 DOCS = "doc_id long, text string, source string"
@@ -45,7 +45,7 @@ def test_sources_reach_their_targets_natively_and_reruns_agree(spark):
     sources = ["hot", "hot", "hot", "a", "b", "c", "d", None]
     rows = [(n, text, rng.choice(sources)) for n, text in enumerate(texts)]
     rows += [(-1, None, "wordless"), (-2, "w " * 20_000, "single")]
-    docs = frame(spark, rows, DOCS).selectExpr("*", "'x' AS size", "'x' AS key", "'x' AS copies")
+    docs = frame(spark, untidy(rows), DOCS).selectExpr("*", "'x' size", "'x' key", "'x' copies")
 
     plan = {}
     plans = plans_of(spark, lambda: plan.update(by_id(standard_mix(docs))))

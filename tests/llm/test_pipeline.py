@@ -16,6 +16,12 @@ def write_tables(spark, folder, **tables) -> str:
     return str(folder)
 
 
+def with_stray_rows(docs):
+    """Add a repeated row and one without an id."""
+    some = docs.where("doc_id = 9")
+    return docs.union(some).union(some.selectExpr("NULL", "* EXCEPT (doc_id)"))
+
+
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
     rng = random.Random(21)
 
@@ -33,14 +39,14 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     docs = read_table(spark, folder, "documents").selectExpr("*", "0 kept", "0 copy", "0 size")
     clean = set(range(40))
     for (_, stage), ids in zip(corpus_pipeline.STAGES, [{60, 61, 62}, {62}, {62}, set()]):
-        result = store(stage(spark, docs, folder)).rows
+        result = store(stage(spark, with_stray_rows(docs), folder)).rows
         assert result.dtypes == docs.dtypes
         assert sorted(row.doc_id for row in result.collect()) == sorted(clean | ids)
         docs = result
 
     expected = {(n, texts[n].replace(passage, "")) for n in clean}
     assert {row[:2] for row in docs.where("n_chars = length(text)").collect()} == expected
-    mix = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    mix = corpus_pipeline.STAGES[-1][1](spark, with_stray_rows(docs), folder).collect()
     assert {(row.doc_id, row.text) for row in mix} <= expected
     assert len(mix) == pytest.approx(1.5 * len(clean), abs=2)
 

@@ -8,7 +8,7 @@ import pytest
 
 from pitchlake.llm.warc import index_pages, read_archives, write_archives
 from pitchlake.llm.warc_format import BLANK_LINE, encode_record
-from tests.llm.support import ODD_TEXTS, by_id, frame
+from tests.llm.support import ODD_TEXTS, by_id, frame, untidy
 
 PAGES = "page_id long, url string, html string"
 
@@ -31,7 +31,7 @@ def test_round_trip(spark, tmp_path, range_bytes):
     htmls = ODD_TEXTS + DECOYS + ["same"] * 30 + ["<p>long é</p>" * 1000]
     urls = [None, "", "http://a.example/x y\r\nWARC-Type: forged", "http://é.test/" + "p" * 5000]
     rows = [(n, urls[n % 4], html) for n, html in enumerate(htmls)]
-    pages = frame(spark, rows, PAGES).selectExpr("*", "1 AS payload", "1 AS original")
+    pages = frame(spark, untidy(rows), PAGES).selectExpr("*", "1 AS payload", "1 AS original")
     folder = str(tmp_path / "with space")
     write_archives(pages, folder)
     records = read_archives(spark, folder, range_bytes)

@@ -138,7 +138,8 @@ def _shared_anchors(texts: DataFrame, scheme: Scheme) -> DataFrame:
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = _BUCKETS_PER_PARTITION * partitions
     dealt = texts.mapInArrow(partial(_deal, scheme, buckets), _PACKED)
-    hits = _together(dealt, "bucket").mapInArrow(partial(_match, buckets), _PACKED)
+    # Only a fraction of the anchors is shared, and as many buckets would leave the rows near empty.
+    hits = _together(dealt, "bucket").mapInArrow(partial(_match, buckets // 4), _PACKED)
     return store(_together(hits, "bucket").mapInArrow(_gather, "doc_id long, keys array<int>")).rows
 
 

@@ -113,6 +113,12 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def to_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`to_lists` with each list as its raw bytes, which are much cheaper to move."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values)])
+
+
 def from_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The row of every element of a list column, and the elements. A null list is empty."""
     lengths = column.value_lengths().fill_null(0).to_numpy()
@@ -151,4 +157,5 @@ def range_min(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.n
         half, count = 1 << level - 1, len(values) - (1 << level) + 1
         below = table[level - 1]
         np.minimum(below[:count], below[half : half + count], out=table[level, :count])
-    return np.minimum(table[levels, firsts], table[levels, lasts - (1 << levels) + 1])
+    flat, row = table.ravel(), levels.astype(np.int64) * len(values)
+    return np.minimum(flat[row + firsts], flat[row + lasts - (1 << levels) + 1])

@@ -26,7 +26,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pitchlake.llm.arrays import changes, columns_of, range_min, ranges, runs, segment_ids, to_lists
+from pitchlake.llm.arrays import (
+    changes,
+    columns_of,
+    range_min,
+    ranges,
+    runs,
+    segment_ids,
+    to_binaries,
+)
 from pitchlake.llm.external import PriorityQueue, SpillSpace, Tape, look_up, sort_by, stable_order
 
 # While segments are sorted, their last symbol counts as repeated this often. So equal segments, and
@@ -64,6 +72,10 @@ class _Alphabet(NamedTuple):
         """The reverse order, in which sweeping down is sweeping up."""
         return _Alphabet(self.borders[-1] - self.borders[::-1], True)
 
+    def kind(self) -> np.dtype:
+        """The smallest type in which the tuples can carry symbols."""
+        return np.min_scalar_type(-1 - self.borders[-1])
+
     def range_of(self, symbols: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.borders, symbols, "right") - 1
 
@@ -72,10 +84,12 @@ class _Alphabet(NamedTuple):
 
     def read(self, tuples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """All symbols that the tuples carry, and where each suffix starts among them."""
-        segments = tuples["segment"]
-        symbols = segments.values.to_numpy()
-        heads = segments.offsets.to_numpy()[:-1] + tuples["left"].to_numpy()
-        return (self.borders[-1] - 1 - symbols if self.mirrored else symbols), heads
+        segments, kind = tuples["segment"], self.kind()
+        _, offsets, content = segments.buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(tuples) + 1, 4 * segments.offset)
+        symbols = np.frombuffer(content, kind, offsets[-1] // kind.itemsize)
+        heads = offsets[:-1] // kind.itemsize + tuples["left"].to_numpy()
+        return (int(self.borders[-1]) - 1 - symbols if self.mirrored else symbols), heads
 
 
 class _Suffixes(NamedTuple):
@@ -111,13 +125,14 @@ class _Minima:
 
     def deal(self, lcp: np.ndarray, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """``lcp`` continues the sorted order. ``chosen`` rises within each run of ``targets``."""
-        opens = changes(targets)
-        closes = np.roll(opens, -1)
-        shared = range_min(lcp, np.where(opens, 0, np.roll(chosen, 1) + 1), chosen)
-        shared[opens] = np.minimum(shared[opens], self._since_last[targets[opens]])
-        from_here = np.minimum.accumulate(np.append(lcp, 2 * ENDLESS)[::-1])[::-1]
-        np.minimum(self._since_last, from_here[0], out=self._since_last)
-        self._since_last[targets[closes]] = from_here[chosen[closes] + 1]
+        shared, least = np.empty(len(chosen), np.int64), np.minimum(self._since_last, lcp.min())
+        # Between the rows chosen for a target lie their common prefixes, and the last one's rest.
+        extended = np.append(lcp, 2 * ENDLESS)
+        for start, count in zip(*runs(changes(targets))):
+            minima = np.minimum.reduceat(extended, np.append(0, chosen[start : start + count] + 1))
+            minima[0] = min(minima[0], self._since_last[targets[start]])
+            shared[start : start + count], least[targets[start]] = minima[:-1], minima[-1]
+        self._since_last = least
         return shared
 
 
@@ -125,7 +140,8 @@ def _sort(text: Tape, alphabet: _Alphabet) -> Iterator[pa.RecordBatch]:
     """The suffix array of a text of positive symbols, which is taken to end with a 0."""
     space = text.space
     falling, rising = Tape(space), Tape(space)
-    _induce(space, _sorted_seeds(Tape(space, _seeds(text)), alphabet), alphabet, falling, rising)
+    seeds = _sorted_seeds(Tape(space, _seeds(text, alphabet.kind())), alphabet)
+    _induce(space, seeds, alphabet, falling, rising)
 
     queue = PriorityQueue(space)
     for batch in chain(falling, _backwards(rising)):
@@ -133,18 +149,18 @@ def _sort(text: Tape, alphabet: _Alphabet) -> Iterator[pa.RecordBatch]:
     return _merged(queue, alphabet)
 
 
-def _seeds(text: Tape) -> Iterator[pa.RecordBatch]:
+def _seeds(text: Tape, kind: np.dtype) -> Iterator[pa.RecordBatch]:
     """The tuples of the seeds in text order. The last is that of the closing 0."""
     blocks = (block["symbol"].to_numpy() for block in text)
-    tail, origin = np.zeros(0, np.int16), 0
-    for block in chain(blocks, [np.array([0, 1], np.int16)]):
-        symbols = np.concatenate([tail, block])
+    tail, origin = np.zeros(0, kind), 0
+    for block in chain(blocks, [np.array([0, 1])]):
+        symbols = np.concatenate([tail, block], dtype=kind)
         starts, lengths = runs(changes(symbols))
         rises = np.diff(symbols[starts]) > 0
         valleys = np.flatnonzero(~rises[:-1] & rises[1:]) + 1
         borders = np.concatenate([[0], starts[valleys]])
         left = np.diff(borders)
-        segments = to_lists(symbols[ranges(borders[:-1], left + 1)], left + 1)
+        segments = to_binaries(symbols[ranges(borders[:-1], left + 1)], left + 1)
         columns = [segments, origin + borders[:-1], left, lengths[valleys]]
         yield pa.record_batch(columns, ["segment", "origin", "left", "run"])
         tail, origin = symbols[borders[-1] :], origin + borders[-1]

@@ -30,12 +30,12 @@ from pitchlake.llm.arrays import (
     grouped,
     merge_spans,
     mix,
-    offsets_of,
     ranges,
     repeated,
     runs,
     segment_ids,
     stacked,
+    to_binaries,
     to_lists,
 )
 from pitchlake.llm.dataflow import store, texts_of
@@ -313,16 +313,10 @@ def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Reco
 
 def _pack(buckets: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
     """One row per bucket. An occurrence takes 12 bytes in it, and would take 28 as a row."""
-
-    def as_binary(values: np.ndarray) -> pa.BinaryArray:
-        offsets = (offsets_of(counts) * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
-        return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
-
     order = np.argsort(buckets)
     starts, counts = runs(changes(buckets[order]))
-    columns = [buckets[order][starts], as_binary(keys.astype(np.uint32)), as_binary(doc_ids)]
-    return pa.record_batch(columns, ["bucket", "keys", "doc_ids"])
+    packed = (to_binaries(values[order], counts) for values in (keys.astype(np.uint32), doc_ids))
+    return pa.record_batch([buckets[order][starts], *packed], ["bucket", "keys", "doc_ids"])
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -52,6 +52,8 @@ VOTERS = (*PATTERNS, *LEXICONS, *MINED, "several_hits", "dense_hits")
 # The log likelihood ratio by which a word must go with toxic labels, to be mined for certain (among
 # a vocabulary of some hundred thousand) or tentatively (on the documents that are left to explain).
 _CERTAIN, _TENTATIVE = 12.0, 6.0
+# With many labels, even a common word leans measurably one way. It would only bloat every example.
+_MIN_ODDS_RATIO = 4
 _DENSE_SHARE = 0.005
 
 
@@ -87,7 +89,8 @@ def fit_and_score(
 
     certain = [row.term for row in telling if row.evidence >= _CERTAIN and row.precision >= 0.5]
     lexicons |= {name: certain[number::3] for number, name in enumerate(MINED[:3])}
-    sample = training_sample(observed.join(examples, "doc_id"), max_training_rows)
+    present = observed.selectExpr("doc_id", "array_distinct(words) AS words")
+    sample = training_sample(present.join(examples, "doc_id"), max_training_rows)
     lexicons[MINED[3]] = _cover_the_rest(sample, vocabulary, set(written + certain))
 
     voted = _with_features(observed, vocabulary, lexicons).join(known.lookup(), "doc_id", "left")
@@ -160,7 +163,8 @@ def _telling_terms(texts: DataFrame, examples: DataFrame) -> list:
         f"toxic * ln(toxic / seen / {usual}) + (seen - toxic)"
         f" * ln(greatest(seen - toxic, 1) / seen / {1 - usual})"
     )
-    leaning = counts.where(f"toxic >= 2 AND toxic / seen > {usual}")
+    least_odds = _MIN_ODDS_RATIO * usual / (1 - usual)
+    leaning = counts.where(f"toxic >= 2 AND toxic >= {least_odds} * (seen - toxic)")
     rated = leaning.selectExpr("term", f"{evidence} AS evidence", "toxic / seen AS precision")
     return rated.orderBy(F.desc("evidence"), "term").limit(MAX_MINED_TERMS).collect()
 

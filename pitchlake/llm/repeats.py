@@ -38,7 +38,7 @@ from pitchlake.llm.arrays import (
     to_binaries,
     to_lists,
 )
-from pitchlake.llm.dataflow import store, texts_of
+from pitchlake.llm.dataflow import Scratch, store, texts_of
 from pitchlake.llm.texts import Texts, chunks
 from pitchlake.relational import aggregate
 
@@ -88,10 +88,9 @@ class Scheme(ABC):
         """
 
 
-def repeated_spans(docs: DataFrame, scheme: Scheme, hot_pieces: int = HOT_PIECES) -> DataFrame:
+def repeated_spans(docs: DataFrame, scheme: Scheme, hot_pieces: int = HOT_PIECES) -> Scratch:
     """Per ``doc_id`` with repeats, the ``starts`` and ``ends`` of its maximal byte spans to remove.
 
-    The result is a scratch table. It grows with the corpus, so it is not meant for a broadcast.
     ``docs`` is read several times and should be stored, so that a retried task finds the same rows
     in the same order.
     """
@@ -113,7 +112,7 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, hot_pieces: int = HOT_PIECES
         shards = _together(pieces.where(f"pmod(anchor, {_TURNS}) = {turn}").drop("novel"), "anchor")
         spans = spans.union(store(shards.mapInArrow(partial(_resolve, scheme), _SPANS)).rows)
     merged = "doc_id long, starts array<int>, ends array<int>"
-    return store(_together(spans, "doc_id").mapInArrow(_merge, merged)).rows
+    return store(_together(spans, "doc_id").mapInArrow(_merge, merged))
 
 
 def spans_in(

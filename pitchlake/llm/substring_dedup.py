@@ -40,7 +40,9 @@ def remove_repeated_passages(
         F.make_valid_utf8("text").alias("text"),
         F.struct(*rest).alias("others"),
     )
-    marked = rows.join(repeated_spans(docs, _WordWindows(window), hot_pieces), "doc_id", "left")
+    # Long passages make few spans. While they fit a broadcast, the texts need no second shuffle.
+    spans = repeated_spans(docs, _WordWindows(window), hot_pieces).lookup()
+    marked = rows.join(spans, "doc_id", "left")
     schema = StructType(list(marked.schema)).add("n_words", "long").add("n_removed", "long")
     return marked.mapInArrow(_remove, schema)
 

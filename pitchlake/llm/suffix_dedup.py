@@ -62,7 +62,7 @@ def remove_repeated_bytes(
     """
     docs = identified(docs)
     scheme = _ByteWindows(min_match, scratch_folder(docs.sparkSession, "queues"), sort_memory)
-    marked = texts_of(docs).join(repeated_spans(docs, scheme, hot_pieces), "doc_id", "left")
+    marked = texts_of(docs).join(repeated_spans(docs, scheme, hot_pieces).rows, "doc_id", "left")
     lists = (f"coalesce({side}, array()) AS {side}" for side in ("starts", "ends"))
     return marked.selectExpr("doc_id", "text", *lists).mapInArrow(
         _remove, "doc_id long, starts array<int>, ends array<int>, n_bytes long, kept binary"

@@ -55,6 +55,17 @@ def store(rows: DataFrame) -> Scratch:
     return Scratch(stored, files.getContentSummary(path).getLength())
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """``rows`` such that a task which is run again meets them in the same order.
+
+    A plain read of files is left as it is. Anything else may come out of a shuffle, and is stored.
+    """
+    source = rows._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    return rows if source.nodeName() in ("LogicalRelation", "LocalRelation") else store(rows).rows
+
+
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One row for each ``key`` that is not null: of several, one with the greatest ``content``.
 

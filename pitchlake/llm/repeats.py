@@ -38,7 +38,7 @@ from pitchlake.llm.arrays import (
     to_binaries,
     to_lists,
 )
-from pitchlake.llm.dataflow import Scratch, store, texts_of
+from pitchlake.llm.dataflow import Scratch, repeatable, store, texts_of
 from pitchlake.llm.texts import Texts, chunks
 from pitchlake.relational import aggregate
 
@@ -89,12 +89,9 @@ class Scheme(ABC):
 
 
 def repeated_spans(docs: DataFrame, scheme: Scheme, hot_pieces: int = HOT_PIECES) -> Scratch:
-    """Per ``doc_id`` with repeats, the ``starts`` and ``ends`` of its maximal byte spans to remove.
-
-    ``docs`` is read several times and should be stored, so that a retried task finds the same rows
-    in the same order.
-    """
-    texts = texts_of(docs)
+    """Per ``doc_id`` with repeats, the ``starts`` and ``ends`` of its byte spans to remove."""
+    # Salts depend on the order of the rows, and a retried task has to choose the same ones again.
+    texts = repeatable(texts_of(docs))
     suspects = texts.join(_shared_anchors(texts, scheme), "doc_id")
     pieces = store(suspects.mapInArrow(partial(_cut, scheme), _PIECES)).rows
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ from pitchlake.relational import aggregate
 from pitchlake.sources.inputs import RESOURCES, Staging
 
 _SHAPE = ("table_name", "json_path", "json_type")
+_BRACKET_OR_SCALAR = r'[\[\]{}]|"[^"\\]*(?:\\.[^"\\]*)*"|[\w.+-]+'
 
 
 def bad_integers(deliveries: DataFrame) -> DataFrame:
@@ -63,13 +65,28 @@ def shape_profile(staging: Staging) -> DataFrame:
     shown as ``?``, as everywhere in Spark.
     """
 
+    def read(text: str) -> object:
+        try:
+            return json.loads(text, parse_int=len)
+        except RecursionError:
+            levels = [[]]
+            for token in re.findall(_BRACKET_OR_SCALAR, text):
+                if token in ("[", "{"):
+                    levels.append([])
+                elif token in ("]", "}"):
+                    items = levels.pop()
+                    levels[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2])))
+                else:
+                    levels[-1].append(read(token))
+            return levels[0][0]
+
     def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
         for batch in batches:
             occurrences, documents = Counter(), Counter()
             for table, text in zip(batch["table_name"].to_pylist(), batch["raw_data"]):
                 shapes = Counter()
-                pending = [("$", [json.loads(text.as_py(), parse_int=len)])]
+                pending = [("$", [read(text.as_py())])]
                 while pending:
                     path, values = pending.pop()
                     kinds = Counter(map(type, values))

@@ -97,6 +97,21 @@ def test_paths_that_read_alike_count_their_document_once(spark):
     )
 
 
+def test_the_shape_profile_goes_deeper_than_recursion_can(spark):
+    depth, innermost = 12_000, r'{"a":"lost","a":-1.5e+3,"]\\":"\"{","t":true,"n":null}'
+    staging = staging_of(spark, teams="[" * depth + innermost + "]" * depth)
+    tail = f"substr(json_path, {2 * depth + 2})"
+    found = Counter(rows_of(shape_profile(staging).selectExpr(tail, "json_type", "occurrences")))
+    assert found == {
+        ("", "array", 1): depth,
+        ("", "object", 1): 1,
+        (".a", "number", 1): 1,
+        (".]\\", "string", 1): 1,
+        (".t", "boolean", 1): 1,
+        (".n", "null", 1): 1,
+    }
+
+
 def _texts_at(value, steps):
     if not steps:
         if value is not None:

@@ -1,6 +1,6 @@
 """Find benchmark items in training documents, even where they were edited.
 
-Rare n-grams that a document shares with an item are *seeds*. The passage around a seed is aligned
+Every n-gram that a document shares with an item is a *seed*. The passage around a seed is aligned
 with the item, and the alignment's score decides. Case and punctuation are ignored throughout.
 """
 
@@ -16,31 +16,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.alignment import MATCH, Sequences, local_scores
-from pitchlake.llm.arrays import from_lists, grouped, merge_spans, segment_ids, stacked
+from pitchlake.llm.arrays import changes, from_lists, merge_spans, runs, segment_ids
 from pitchlake.llm.dataflow import identified, store, texts_of, without
 from pitchlake.llm.texts import Words, chunks, terms
 from pitchlake.relational import aggregate
 
 # Tasks know the benchmark as a bitmap of this many words (8 MB), however large the benchmark is.
 _FILTER_WORDS = 1 << 20
-_GRAMS = "offset long, gram long, width long"
+# Passages are cut out about this many words at a time, however many items share a stock phrase.
+_BATCH_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a seed, and what as a leak. Lengths and scores are in matching words.
 
-    A short n-gram is rare if it makes up at most ``rare_share`` of all in the corpus, beyond twice
-    the median count of its item's n-grams; so an item that leaked very often still has seeds. A
-    long n-gram is a seed at any count, because it does not recur by chance.
+    A run of ``seed_words`` is a seed however often it occurs. Its count cannot tell a stock phrase
+    from a much quoted item, and a document's verdict must not depend on the other documents.
 
     A leak scores ``min_share`` of the item's length, but ``enough_words`` always suffice. Under
     ``chance_words`` it has to be verbatim, and an item of under ``min_item_words`` tells nothing.
     """
 
-    short_seed: int = 3
-    long_seed: int = 8
-    rare_share: float = 1e-7
+    seed_words: int = 3
     min_share: float = 0.5
     enough_words: int = 15
     chance_words: int = 8
@@ -55,22 +53,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     texts = texts_of(identified(docs))
     distinct = texts_of(benchmark, "item_id").distinct()
-    items = store(distinct.selectExpr("xxhash64(item_id, text) AS item", "item_id", "text")).rows
-    seeds = store(_rare_seeds(texts, items, rule))
+    items = store(distinct.selectExpr("xxhash64(item_id, text) AS item", "item_id", "text"))
+    schema = "item long, words long, lead long, gram long"
+    seeds = store(items.rows.mapInArrow(partial(_seeds, rule), schema))
 
-    hits = texts.mapInArrow(partial(_hits, rule, _bitmap(seeds.rows)), f"doc_id long, {_GRAMS}")
+    schema = "doc_id long, offset long, gram long"
+    hits = texts.mapInArrow(partial(_hits, rule, _bitmap(seeds.rows)), schema)
     seeded = hits.join(seeds.lookup(), "gram")
-    pairs = aggregate(seeded, ["doc_id", "item"], "collect_set(offset - lead) AS starts")
-    listed = "collect_list(struct(item_id, text, starts)) AS items"
-    suspects = aggregate(pairs.join(items, "item"), ["doc_id"], listed)
-    aligned = texts.join(store(suspects).lookup(), "doc_id").mapInArrow(
-        _align, "doc_id long, item_id long, words long, score long"
+    pairs = aggregate(seeded, ["doc_id", "item", "words"], "collect_set(offset - lead) AS starts")
+    suspects = aggregate(pairs, ["doc_id"], "collect_list(struct(item, words, starts)) AS items")
+    passages = texts.join(store(suspects).lookup(), "doc_id").mapInArrow(
+        _passages, "doc_id long, item long, passage string"
+    )
+    aligned = passages.join(items.lookup(), "item").mapInArrow(
+        _align, "doc_id long, item long, item_id long, words long, score long"
     )
     usual = f"least({rule.min_share} * words, {rule.enough_words})"
     needed = f"greatest({usual}, least(words, {rule.chance_words}), {rule.min_item_words})"
-    return aligned.where(f"score >= {MATCH} * {needed}").selectExpr(
-        "doc_id", "item_id", "score", f"score / ({MATCH} * words) AS similarity"
-    )
+    leaks = aligned.where(f"score >= {MATCH} * {needed}")
+    best = aggregate(leaks, ["doc_id", "item", "item_id", "words"], "max(score) AS score")
+    return best.selectExpr("doc_id", "item_id", "score", f"score / ({MATCH} * words) AS similarity")
 
 
 def flag_contamination(
@@ -105,20 +107,6 @@ def drop_contaminated(
     return without(docs, find_leaks(docs, benchmark, rule))
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each ``item`` with its rare n-grams and the number of words that ``lead`` up to them."""
-    grams = store(items.mapInArrow(partial(_hits, rule, None), f"item long, {_GRAMS}")).rows
-    partial_counts = texts.mapInArrow(partial(_count, rule, _bitmap(grams)), "gram long, seen long")
-    counts = store(aggregate(partial_counts, ["gram"], "sum(seen) AS seen")).rows
-    (total,) = counts.where("gram IS NULL").selectExpr("coalesce(sum(seen), 0)").first()
-
-    typical = f"median(IF(width = {rule.short_seed}, seen, NULL)) OVER (PARTITION BY item) typical"
-    counted = grams.join(counts, "gram", "left").fillna({"seen": 0}).selectExpr("*", typical)
-    rare = F.col("seen") <= 2 * F.col("typical") + max(rule.rare_share * total, 10)
-    seeds = counted.where(rare | (F.col("width") == rule.long_seed))
-    return seeds.selectExpr("gram", "item", "offset AS lead")
-
-
 def _bitmap(grams: DataFrame) -> pa.Table:
     """The words that are not 0 in a bitmap with one bit set for each ``gram``."""
     word = f"shiftright(gram, 6) & {_FILTER_WORDS - 1} AS word"
@@ -128,63 +116,67 @@ def _bitmap(grams: DataFrame) -> pa.Table:
 class _Filter:
     """Lets all n-grams of a :func:`_bitmap` pass and few others, which the join then drops."""
 
-    def __init__(self, bitmap: pa.Table | None) -> None:
-        self._words = np.full(_FILTER_WORDS, -1 if bitmap is None else 0)
-        if bitmap is not None:
-            self._words[bitmap["word"].to_numpy()] = bitmap["bits"].to_numpy()
+    def __init__(self, bitmap: pa.Table) -> None:
+        self._words = np.zeros(_FILTER_WORDS, np.int64)
+        self._words[bitmap["word"].to_numpy()] = bitmap["bits"].to_numpy()
 
     def ngrams(self, words: Words, width: int) -> tuple[np.ndarray, ...]:
         text, first, hashes = words.ngrams(width)
         grams = hashes.view(np.int64)
         passed = np.flatnonzero(self._words[grams >> 6 & _FILTER_WORDS - 1] >> (grams & 63) & 1)
         offsets = first[passed] - words.offsets[text[passed]]
-        return text[passed], offsets, grams[passed], np.full(len(passed), width)
+        return text[passed], offsets, grams[passed]
 
 
-def _hits(
-    rule: LeakRule, bitmap: pa.Table | None, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    wanted = _Filter(bitmap)
+def _seeds(rule: LeakRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``item`` with its length, its n-grams and how many words ``lead`` up to them."""
     for batch in chunks(batches):
         words = terms(batch["text"])
-        text, *found = stacked(wanted.ngrams(words, n) for n in (rule.short_seed, rule.long_seed))
-        names = [batch.column_names[0], "offset", "gram", "width"]
-        yield pa.record_batch([batch.column(0).take(text), *found], names)
+        text, first, hashes = words.ngrams(rule.seed_words)
+        lead = first - words.offsets[text]
+        columns = [batch["item"].take(text), words.counts[text], lead, hashes.view(np.int64)]
+        yield pa.record_batch(columns, ["item", "words", "lead", "gram"])
 
 
-def _count(
+def _hits(
     rule: LeakRule, bitmap: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """How often each wanted short n-gram was ``seen``; under a null ``gram``, how many words."""
     wanted = _Filter(bitmap)
-    found = (terms(batch["text"]) for batch in chunks(batches))
-    parts = ((wanted.ngrams(words, rule.short_seed)[2], [len(words)]) for words in found)
-    for held in grouped(parts, lambda part: len(part[0]) + 1, 1_000_000):
-        grams, totals = stacked(held)
-        grams, seen = np.unique(grams, return_counts=True)
-        yield pa.record_batch({"gram": grams, "seen": seen})
-        yield pa.record_batch({"gram": pa.nulls(1, pa.int64()), "seen": [totals.sum()]})
+    for batch in chunks(batches):
+        text, *found = wanted.ngrams(terms(batch["text"]), rule.seed_words)
+        yield pa.record_batch([batch["doc_id"].take(text), *found], ["doc_id", "offset", "gram"])
 
 
-def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align each of a document's ``items`` with the passages where its seeds say that it starts."""
+def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of a document's ``items``, the passages where its seeds say that it starts."""
     for batch in chunks(batches):
         pairs, document = batch["items"].flatten(), segment_ids(batch["items"].value_lengths())
-        body, item = terms(batch["text"]), terms(pairs.field("text"))
+        body = terms(batch["text"])
 
         # A passage leaves room for half the item's length to have been inserted on either side.
         pair, start = from_lists(pairs.field("starts"))
-        length, limit = item.counts[pair], body.counts[document][pair]
+        length, limit = pairs.field("words").to_numpy()[pair], body.counts[document][pair]
         low, high = (start - length // 2).clip(0, limit), (start + 3 * length // 2).clip(0, limit)
         real = low < high
         low, high = merge_spans((pair << 32 | low)[real], (pair << 32 | high)[real])
-        pair = low >> 32
+        pair, widths = low >> 32, high - low
 
-        scores = local_scores(
-            Sequences(item.hashes(), item.offsets[pair], item.counts[pair]),
-            Sequences(body.hashes(), body.offsets[document][pair] + (low & 0xFFFFFFFF), high - low),
+        first = body.offsets[document][pair] + (low & 0xFFFFFFFF)
+        starts, ends = body.starts[first], body.ends[first + widths - 1]
+        doc_ids, items = batch["doc_id"].take(document[pair]), pairs.field("item").take(pair)
+        for at, count in zip(*runs(changes(np.cumsum(widths) // _BATCH_WORDS))):
+            part = slice(at, at + count)
+            spelt = body.texts.slices(starts[part], ends[part]).view(pa.string())
+            yield pa.record_batch({"doc_id": doc_ids[part], "item": items[part], "passage": spelt})
+
+
+def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score each ``passage`` against the ``text`` of its item."""
+    for batch in chunks(batches, "passage"):
+        item, passage = (
+            Sequences(words.hashes(), words.offsets[:-1], words.counts)
+            for words in (terms(batch["text"]), terms(batch["passage"]))
         )
-        best = np.zeros(len(pairs), np.int64)
-        np.maximum.at(best, pair, scores)
-        columns = [batch["doc_id"].take(document), pairs.field("item_id"), item.counts, best]
-        yield pa.record_batch(columns, ["doc_id", "item_id", "words", "score"])
+        names = ["doc_id", "item", "item_id"]
+        columns = [*batch.select(names).columns, item.lengths, local_scores(item, passage)]
+        yield pa.record_batch(columns, [*names, "words", "score"])

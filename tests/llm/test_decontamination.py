@@ -61,6 +61,23 @@ def test_edited_copies_are_caught_and_look_alikes_are_not(spark):
     assert [(flags[n].n_items, flags[n].similarity) for n in (0, 1)] == [(2, 1.0), (1, 1.0)]
 
 
+def test_an_edited_copy_is_caught_however_many_documents_hold_it(spark):
+    rng, rows, texts, expected = random.Random(22), [], [], []
+    # Deliberately edited: every fourth word, or so many that a single 3-gram is left whole.
+    for changed, score in [(range(3, 25, 4), 32), (range(3, 25, 3), 27)]:
+        for copies in (1, 50, 1000):
+            item = prose(rng, 25)
+            edited = ["other" if n in changed else word for n, word in enumerate(item)]
+            texts += [" ".join(prose(rng, 30, "x y z") + edited) for _ in range(copies)]
+            expected += [(True, len(rows), score / 50)] * copies
+            rows.append((len(rows), " ".join(item)))
+
+    flags = by_id(flag_contamination(documents(spark, texts), frame(spark, rows, ITEMS)))
+    found = [(row.contaminated, row.item_id, row.similarity) for _, row in sorted(flags.items())]
+    assert sum(row.contaminated for row in flags.values()) == len(texts)
+    assert found == expected
+
+
 def test_the_sample_loses_the_documents_that_quote_an_item(spark, sample_dir):
     docs, benchmark = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
     items = [row.text for row in benchmark.collect()]

@@ -51,6 +51,24 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert len(mix) == pytest.approx(1.5 * len(clean), abs=2)
 
 
+def test_a_much_quoted_edited_item_stays_out_of_the_mix(spark, tmp_path):
+    rng = random.Random(23)
+    # A made-up item, of which every fourth word is deliberately changed.
+    item = prose(rng, 25)
+    edited = ["other" if n % 4 == 3 else word for n, word in enumerate(item)]
+    texts = [" ".join(prose(rng, 60) + edited * (n < 50) + prose(rng, 60)) for n in range(70)]
+    rows = [(n, text, None, "a", len(text)) for n, text in enumerate(texts)]
+    benchmark = [(1, " ".join(item))]
+    folder = write_tables(spark, tmp_path, documents=rows, labels=[], benchmark=benchmark)
+
+    docs, left = read_table(spark, folder, "documents"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, folder)).rows
+        left[name] = {row.doc_id: row.text for row in docs.collect()}
+    assert left["substring_dedup"] == dict(enumerate(texts))
+    assert sorted(left["decontamination"]) == sorted(left["source_mixing"]) == list(range(50, 70))
+
+
 def test_empty_tables(spark, tmp_path):
     folder = write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[])
     mix = corpus_pipeline.run(spark, folder)

@@ -26,7 +26,6 @@ from pitchlake.llm.weak_supervision import LabelModel, fit_label_model, fit_line
 from pitchlake.relational import aggregate
 
 MAX_TRAINING_ROWS = 100_000
-MAX_MINED_TERMS = 1000
 
 # Common abusive words of English, German, French and Spanish, by kind.
 LEXICONS = {
@@ -117,8 +116,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _scores(observed: DataFrame, model: ToxicityModel) -> DataFrame:
-    weights = ", ".join(f"{weight!r}D" for weight in model.weights.tolist())
-    margin = f"aggregate(features, {model.bias!r}D, (total, n) -> total + array({weights})[n])"
+    weights = _array_literal(model.weights.tolist(), "double")
+    margin = f"aggregate(features, {model.bias!r}D, (total, n) -> total + {weights}[n])"
     featured = _with_features(observed, model.vocabulary, model.lexicons)
     scored = featured.selectExpr("doc_id", f"1 / (1 + exp(-{margin})) AS score")
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
@@ -139,7 +138,7 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
 
 
 def _telling_terms(texts: DataFrame, examples: DataFrame) -> list:
-    """The words that go most clearly with toxic labels, with their evidence and precision."""
+    """All words that go with toxic labels, the clearest first, with evidence and precision."""
 
     def occurrences(batch: pa.RecordBatch) -> pa.Table:
         words = terms(batch["text"])
@@ -166,7 +165,7 @@ def _telling_terms(texts: DataFrame, examples: DataFrame) -> list:
     least_odds = _MIN_ODDS_RATIO * usual / (1 - usual)
     leaning = counts.where(f"toxic >= 2 AND toxic >= {least_odds} * (seen - toxic)")
     rated = leaning.selectExpr("term", f"{evidence} AS evidence", "toxic / seen AS precision")
-    return rated.orderBy(F.desc("evidence"), "term").limit(MAX_MINED_TERMS).collect()
+    return rated.orderBy(F.desc("evidence"), "term").collect()
 
 
 def _cover_the_rest(sample: pa.Table, vocabulary: list[str], listed: set[str]) -> list[str]:
@@ -217,7 +216,7 @@ def _with_features(
     for name, words in lexicons.items():
         for word in words:
             masks[numbers[word]] |= 1 << VOTERS.index(name)
-    hits = f"filter(transform(words, n -> array({str(masks)[1:-1]})[n]), mask -> mask > 0)"
+    hits = f"filter(transform(words, n -> {_array_literal(masks, 'int')}[n]), mask -> mask > 0)"
     votes = (
         "aggregate(hits, patterns, (bits, mask) -> bits | mask)"
         f" | IF(size(hits) > 1, {1 << VOTERS.index('several_hits')}, 0)"
@@ -229,6 +228,11 @@ def _with_features(
     return voted.selectExpr("doc_id", "votes", f"concat({fired}, {present}) AS features")
 
 
+def _array_literal(numbers: list, sql_type: str) -> str:
+    """SQL for a constant array. As one string, it parses quickly however long the vocabulary is."""
+    return f"CAST(split('{' '.join(map(repr, numbers))}', ' ') AS array<{sql_type}>)"
+
+
 def _spelt(words: Words) -> pa.StringArray:
     return words.texts.slices(words.starts, words.ends).view(pa.string())
 

@@ -66,6 +66,19 @@ def test_unknown_insults_are_mined_and_copies_do_not_mislead(spark):
     assert all(0 <= row.score <= 1 for row in fresh.values()) and fresh[2].score == fresh[3].score
 
 
+def test_every_word_of_a_large_abusive_vocabulary_is_mined(spark):
+    rng = random.Random(24)
+    slang = [[f"zorg{group:03}{letter}" for letter in "abcd"] for group in range(300)]
+    texts = [" ".join(prose(rng, 20) + words) for words in slang * 10 + [[]] * 9000]
+    labels = [(n, int(n < 3000)) for n in range(len(texts))]
+    model, _ = fit_and_score(documents(spark, texts), frame(spark, labels, LABELS))
+
+    fresh = documents(spark, [" ".join(prose(rng, 20) + words) for words in slang + [[]] * 300])
+    flagged = by_id(score_toxicity(fresh, model).where("predicted = 1"))
+    assert sorted(flagged) == list(range(300))
+    assert {word for words in slang for word in words} <= set(model.vocabulary)
+
+
 def test_held_out_labels_are_predicted_but_never_used(spark, sample_dir, tmp_path):
     labels = read_table(spark, sample_dir, "labels")
     scores = by_id(toxicity_scores(spark, sample_dir))

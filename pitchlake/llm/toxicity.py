@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import changes, from_lists, grouped, segment_ids, segment_sums, to_lists
 from pitchlake.llm.dataflow import identified, store, texts_of, training_sample
+from pitchlake.llm.near_dedup import Similarity, near_duplicate_classes
 from pitchlake.llm.texts import Words, chunks, terms
 from pitchlake.llm.weak_supervision import LabelModel, fit_label_model, fit_linear
 from pitchlake.relational import aggregate
@@ -54,6 +55,8 @@ _CERTAIN, _TENTATIVE = 12.0, 6.0
 # With many labels, even a common word leans measurably one way. It would only bloat every example.
 _MIN_ODDS_RATIO = 4
 _DENSE_SHARE = 0.005
+# Looser than for deduplication, because even much edited copies repeat their original's rare words.
+_COPIES = Similarity(shingle_words=3, percent=50, bands=64, rows_per_band=3)
 
 
 @dataclass(frozen=True)
@@ -73,12 +76,15 @@ def fit_and_score(
     """Fit a model and give the :func:`score_toxicity` of ``docs`` without reading them again.
 
     ``labels`` says for some ``doc_id`` whether it is ``toxic``. It may be empty; null labels are
-    ignored, and conflicting ones count as toxic. Word counts and the label model cover all rows.
+    ignored, and conflicting ones count as toxic. The label model covers all rows. Word counts cover
+    all labelled rows, but a class of copies counts once per label. Texts are linked as copies only
+    if their full sets of 3-grams are confirmed to overlap by half of their union.
+
     The classifier and the tentative lexicon are fitted on at most ``max_training_rows`` documents.
     """
     texts = texts_of(identified(docs))
     known = store(aggregate(labels.dropna(subset="toxic"), ["doc_id"], "max(toxic != 0) AS toxic"))
-    examples = store(_one_per_family(texts.join(known.lookup(), "doc_id"))).lookup()
+    examples = store(_one_per_family(texts, known.lookup())).lookup()
     telling = _telling_terms(texts, examples)
 
     lexicons = {name: words.split() for name, words in LEXICONS.items()}
@@ -123,18 +129,12 @@ def _scores(observed: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
 
 
-def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """One example per label and least shingle, or any word of a much copied text would be mined."""
-
-    def families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            text, _, hashes = terms(batch["text"]).ngrams(5)
-            least = batch["doc_id"].to_numpy().copy()
-            np.minimum.at(least, text, hashes.view(np.int64) | -(1 << 63))
-            yield batch.select(["doc_id", "toxic"]).append_column("family", pa.array(least))
-
-    marked = labelled.mapInArrow(families, "doc_id long, toxic boolean, family long")
-    return aggregate(marked, ["family", "toxic"], "min(doc_id) AS doc_id").drop("family")
+def _one_per_family(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """One example per label and class of confirmed copies, or all their words would be mined."""
+    classes = near_duplicate_classes(texts.join(known, "doc_id", "left_semi"), _COPIES)
+    marked = classes.join(known, "doc_id")
+    firsts = aggregate(marked, ["component_id", "toxic"], "min(doc_id) AS doc_id")
+    return firsts.drop("component_id")
 
 
 def _telling_terms(texts: DataFrame, examples: DataFrame) -> list:
@@ -152,6 +152,8 @@ def _telling_terms(texts: DataFrame, examples: DataFrame) -> list:
         for parts in grouped(map(occurrences, chunks(batches)), len, 500_000):
             by_term = pa.concat_tables(parts).group_by("term", use_threads=False)
             yield from by_term.aggregate([("toxic", "sum"), ("seen", "sum")]).to_batches()
+        # Workers are reused, and would keep the memory of the grouping through all later stages.
+        pa.default_memory_pool().release_unused()
 
     (usual,) = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()
     partial_counts = texts.join(examples, "doc_id").mapInArrow(

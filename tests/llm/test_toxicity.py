@@ -79,6 +79,21 @@ def test_every_word_of_a_large_abusive_vocabulary_is_mined(spark):
     assert {word for words in slang for word in words} <= set(model.vocabulary)
 
 
+def test_texts_that_share_a_passage_all_count_but_copies_count_once(spark):
+    rng = random.Random(25)
+    passage, original = prose(rng, 60), prose(rng, 80) + ["harmless"]
+    # A word is mined from two examples on, so each of these needs both of its texts.
+    slang = [f"zorg{n}" for n in range(20)]
+    toxic = [passage + prose(rng, 30) + [word] for word in slang * 2]
+    toxic += [original] * 3
+    toxic += [[w if at % 16 != n else "other" for at, w in enumerate(original)] for n in (4, 8, 12)]
+    texts = [" ".join(words) for words in toxic + [prose(rng, 80) for _ in range(200)]]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model, _ = fit_and_score(documents(spark, texts), frame(spark, labels, LABELS))
+    assert len(set(slang) & set(model.vocabulary)) == len(slang)
+    assert "harmless" not in model.vocabulary
+
+
 def test_held_out_labels_are_predicted_but_never_used(spark, sample_dir, tmp_path):
     labels = read_table(spark, sample_dir, "labels")
     scores = by_id(toxicity_scores(spark, sample_dir))

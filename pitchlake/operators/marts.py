@@ -215,10 +215,14 @@ def fct_team_matches(match_fact: DataFrame, teams: DataFrame, calendar: DataFram
 
 
 class Mart(NamedTuple):
-    """The function that builds a mart, and the tables that it takes, in order."""
+    """The function that builds a mart, and the tables that it takes, in order.
+
+    Of a dimension other than the calendar, it reads only the key, the id and the ``labels``.
+    """
 
     build: Callable[..., DataFrame]
     needs: tuple[str, ...]
+    labels: tuple[str, ...] = ()
 
 
 _SHARED = ("dim_competitions", "dim_seasons", "dim_teams")
@@ -234,7 +238,9 @@ MARTS = {
     "fct_matches": Mart(fct_matches, ("int_matches", *_SHARED, "dim_date")),
     "fct_scorers": Mart(fct_scorers, ("int_scorers", *_SHARED, "dim_players")),
     "fct_standings": Mart(fct_standings, ("int_standings", *_SHARED)),
-    "fct_team_matches": Mart(fct_team_matches, ("fct_matches", "dim_teams", "dim_date")),
+    "fct_team_matches": Mart(
+        fct_team_matches, ("fct_matches", "dim_teams", "dim_date"), labels=("team_name",)
+    ),
 }
 
 

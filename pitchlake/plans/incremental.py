@@ -14,12 +14,9 @@ all these tables share one store and so one commit, so no other job may load int
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlake.operators.deliveries import ACCEPTED
 from pitchlake.operators.documents import Listing
@@ -34,6 +31,7 @@ from pitchlake.operators.entities import (
 )
 from pitchlake.operators.gains import change_report, gains_between, summed, with_copies
 from pitchlake.operators.marts import MARTS, define_table
+from pitchlake.operators.sieve import sieved
 from pitchlake.plans.staging import BY_FILE, new_deliveries, open_staging, stage, staged_in
 from pitchlake.plans.warehouse import (
     BUILD_STEPS,
@@ -155,7 +153,8 @@ def _update_entities(store: TableStore, settled: DataFrame) -> dict[str, DataFra
         name, key = f"sightings/{table}", _COMBINED[table]
         changes = materialize(summed(_sightings(table, new, 1), _sightings(table, old, -1)))
         ids = changes.select(key.columns).distinct()
-        sightings = store.swap(name, ids, summed(store.lookup(name, ids), changes), key)
+        counted = summed(store.lookup(name, ids, sieve=True), changes)
+        sightings = store.swap(name, ids, counted, key)
         return _exchange(store, table, ids, _derive(table, sightings))
 
     outgoing = for_each(spark, ("scorers", "teams"), replaced)
@@ -192,7 +191,7 @@ def _derive(table: str, sightings: DataFrame) -> DataFrame:
 def _exchange(store: TableStore, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """Let ``rows`` take the place of those with the ``keys``, and return the gains."""
     name = stored_name(table)
-    removed = store.lookup(name, keys)
+    removed = store.lookup(name, keys, sieve=True)
     added = store.swap(name, keys, rows, store.key_of(name))
     return materialize(gains_between(removed.drop("source_file"), added.drop("source_file")))
 
@@ -202,27 +201,32 @@ def _update_mart(
 ) -> DataFrame:
     """Build the affected input rows in the old state and in the new, and apply the difference.
 
-    An input row is affected if it changed, or if a dimension did at one of its ids. That is tested
-    on hashes; a row that is taken for affected by chance merely cancels out.
+    An input row is affected if it changed, or if what the mart reads of a dimension did at one of
+    its ids. That is tested on hashes; a row that is taken for affected by chance cancels out.
     """
-    source, *dimensions = MARTS[table].needs
-    whole_row = F.xxhash64(*before[source].columns)
-    changed, watched = [gains[source].select(whole_row.alias("hash"))], [whole_row]
+    mart = MARTS[table]
+    source, *dimensions = mart.needs
+    whole_row = f"xxhash64({', '.join(before[source].columns)})"
+    changed, watched = [gains[source].selectExpr(f"{whole_row} AS hash")], [whole_row]
     for dimension in gains.keys() & dimensions:
-        for name in before[dimension].columns[:2]:
+        key_and_id = before[dimension].columns[:2]
+        labels = [label for label in mart.labels if label in before[dimension].columns]
+        visible = summed(gains[dimension].select(*key_and_id, *labels, "gain"))
+        for name in key_and_id:
             if roles := [column for column in before[source].columns if column.endswith(name)]:
-                changed.append(gains[dimension].select(F.xxhash64(F.lit(name), name).alias("hash")))
-                watched += [F.xxhash64(F.lit(name), role) for role in roles]
-    hashes = materialize(union_all(changed).distinct())
-    affected = reduce(operator.or_, (value.isin(hashes) for value in watched))
+                changed.append(visible.selectExpr(f"xxhash64('{name}', {name}) AS hash"))
+                watched += [f"xxhash64('{name}', {role})" for role in roles]
+    hashes = materialize(union_all(changed))
 
     old, new = (
-        MARTS[table].build(state(source).where(affected), *map(state, dimensions))
+        mart.build(sieved(state(source), hashes, *watched), *map(state, dimensions))
         for state in (before.__getitem__, warehouse_tables(store))
     )
     own_gains = materialize(gains_between(old, new))
     name, key = stored_name(table), _MART_KEYS[table]
-    keys = own_gains.select(key.columns).distinct()
-    stored = store.lookup(name, keys).selectExpr("*", "1L AS gain")
-    store.swap(name, keys, with_copies(summed(stored, own_gains)), key)
+    # Gained rows are just added. Only a key that loses a row has its other rows written again.
+    losses = own_gains.where("gain < 0")
+    keys = materialize(losses.select(key.columns).distinct())
+    remaining = summed(store.lookup(name, keys, sieve=True).selectExpr("*", "1L AS gain"), losses)
+    store.swap(name, keys, with_copies(remaining.unionByName(own_gains.where("gain > 0"))), key)
     return own_gains

@@ -26,13 +26,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Only speed and memory depend on these, so a value chosen by the user is left alone.
+# Only speed and space depend on these, so a value chosen by the user is left alone.
 PREFERRED_SETTINGS = {
     # JSON compresses about fifteenfold, so even a small input is worth splitting between cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # One row is a whole document; the default batch of 4,096 of them can reach gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Documents and hex keys take about half the space that they do with Snappy.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of a cached batch by its data, or its sinks write many tiny files.

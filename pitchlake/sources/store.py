@@ -22,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.operators.sieve import sieved
 from pitchlake.relational import aggregate, join_nulls_equal, literal_rows, union_all
 from pitchlake.runtime import configure
 from pitchlake.sources.commits import CommitLog
@@ -77,8 +78,12 @@ class _Table:
 
     @property
     def part_of_row(self) -> str:
-        typed = ", ".join(f"CAST({name} AS {self.columns[name]})" for name in self.placing_columns)
-        return f"concat_ws('-', {self.key.group}, pmod(xxhash64({typed}), {self.buckets}))"
+        bucket = f"pmod({self.hash_of(self.placing_columns)}, {self.buckets})"
+        return f"concat_ws('-', {self.key.group}, {bucket})"
+
+    def hash_of(self, columns: Sequence[str]) -> str:
+        typed = ", ".join(f"CAST({name} AS {self.columns[name]})" for name in columns)
+        return f"xxhash64({typed})"
 
     def parts(self, names: Iterable[str] | None = None) -> list[list[_Run]]:
         """The runs of the named parts, or of all."""
@@ -137,18 +142,25 @@ class TableStore:
         table = self._tables[name]
         return self._present(table, table.parts())
 
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+    def lookup(self, name: str, keys: DataFrame, sieve: bool = False) -> DataFrame:
         """The table's rows that have one of ``keys``, which should be cached or stored.
 
-        If they have the columns that place a row, only their parts are read.
+        If they have the columns that place a row, only their parts are read. Where the keys are
+        too many to broadcast, ``sieve`` keeps most other rows out of the shuffle.
         """
         table, keys = self._tables[name], keys.distinct()
         placed = table.key and set(table.placing_columns) <= set(keys.columns)
         part = table.part_of_row if placed else "''"
         sizes = dict(aggregate(keys, [part], f"sum({_key_size(keys.columns)})").collect())
         rows = self._present(table, table.parts(sizes if placed else None))
-        wanted = _broadcast_if_small(keys, sum(sizes.values()))
-        return join_nulls_equal(rows, wanted, keys.columns, "left_semi")
+        key_bytes = sum(sizes.values())
+        if not sieve or key_bytes <= MAX_BROADCAST_BYTES:
+            wanted = _broadcast_if_small(keys, key_bytes)
+            return join_nulls_equal(rows, wanted, keys.columns, "left_semi")
+        key_hash = table.hash_of(keys.columns)
+        likely = sieved(rows, keys.selectExpr(key_hash), key_hash)
+        # Spark would move a semi join ahead of the sieve. The keys are distinct, so no row repeats.
+        return join_nulls_equal(likely, keys, keys.columns, "inner")
 
     def replace(self, name: str, rows: DataFrame, key: Key | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""

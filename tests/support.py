@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 
@@ -114,6 +115,25 @@ def plans_of(spark, action) -> str:
     return "".join(run.physicalPlanDescription() for n, run in executions().items() if n > last)
 
 
+def stages_of(spark, action) -> list:
+    """The metrics of every stage that ``action`` runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def shuffled_bytes(spark, action) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+
 def _comparable(value):
     if isinstance(value, float) and math.isfinite(value):
         return float(f"{value:.9g}")

@@ -39,6 +39,9 @@ BUILD_STEPS = (
 TABLES = tuple(table for step in BUILD_STEPS for table in step)
 MART_TABLES = tuple(table for table in TABLES if table not in ENTITY_COLUMNS)
 
+# A whole row as text, equal only for equal rows.
+_AS_JSON = "to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+
 _OUTCOME_SCHEMA = (
     "table_name string, layer string, status string, row_count bigint, failed_checks int"
 )
@@ -157,7 +160,8 @@ def rebuild_tables(
     gains = {}
     for table in rebuilt:
         after = stored(table)
-        gains[table] = gains_between(before.setdefault(table, after.limit(0)), after)
+        earlier = before.setdefault(table, after.limit(0))
+        gains[table] = gains_between(_digests(earlier), _digests(after))
     listed = literal_rows(spark, actions.items(), "table_name string, action string")
     return listed.join(change_report(before, gains), "table_name", "left").fillna(0)
 
@@ -181,6 +185,11 @@ def table_sizes(store: TableStore) -> DataFrame:
     return tables.join(sizes, "table_name", "left").fillna(0)
 
 
+def _digests(rows: DataFrame) -> DataFrame:
+    """The SHA-256 of each row, which stands for it where rows are only counted."""
+    return rows.selectExpr(f"unhex(sha2({_AS_JSON}, 256)) AS digest")
+
+
 def _needs(table: str) -> Sequence[str]:
     return MARTS[table].needs if table in MARTS else ()
 

@@ -68,3 +68,17 @@ def test_a_new_venue_builds_no_match_again(session, built, monkeypatch):
     monkeypatch.setitem(marts.MARTS, "fct_matches", mart._replace(build=build))
     assert incremental._update_mart(store, "fct_matches", before, gains).isEmpty()
     assert sizes == [0, 0]
+
+
+def test_a_selective_rebuild_counts_changes_without_shuffling_rows(session, built, tmp_path):
+    teams = TableStore(session, built).read("intermediate/int_teams").limit(1).drop("team_venue")
+    venues = session.range(ROWS).selectExpr(f"if(id < 2, NULL, {NOISE}) AS team_venue")
+    store, report = TableStore(session, tmp_path), []
+    teams = store.replace("intermediate/int_teams", venues.crossJoin(teams))
+    store.replace("marts/dim_teams", marts.dim_teams(teams.fillna("", "team_venue")))
+    for name in set(map(warehouse.stored_name, warehouse.TABLES)) - set(store.names()):
+        store.replace(name, TableStore(session, built).read(name).limit(0))
+    store.commit()
+    changes = warehouse.rebuild_tables(session, staging_of(session), tmp_path, ["dim_teams"])
+    assert shuffled_bytes(session, lambda: report.extend(rows_of(changes))) < NOISE_BYTES / 2
+    assert ("dim_teams", "chosen", ROWS, ROWS, 2, 2) in report

@@ -209,9 +209,9 @@ def _write_tables(store: TableStore, staging: Staging, tables: Sequence[str]) ->
 def _count_and_check(
     store: TableStore, tables: Sequence[str], checks: Sequence[Check]
 ) -> tuple[dict[str, int], list[Row]]:
-    """The sizes of the stored ``tables`` and the results of their checks, from one scan of each."""
+    """The sizes of the stored ``tables`` and the results of their checks, from one query."""
     counters = [Check(table, "row_count", "*", suspect="true") for table in tables]
     due = [*counters, *(check for check in checks if check.table in tables)]
-    rows = report(warehouse_tables(store), due).collect() if due else []
+    rows = report(warehouse_tables(store), due, stored=True).collect() if due else []
     sizes = {row.table_name: row.failures for row in rows if row.check_name == "row_count"}
     return sizes, [row for row in rows if row.check_name != "row_count"]

@@ -1,13 +1,14 @@
-"""Declarative data checks. Any number of them costs one scan per table."""
+"""Declarative data checks. Any number of them shares the scans of a table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from pitchlake.operators.marts import Tables
+from pitchlake.operators.sieve import repeated, sieved
 from pitchlake.relational import aggregate, literal_rows, one_row_per_flag, union_all
 
 CHECK_ID = ("table_name", "check_name", "target")
@@ -60,24 +61,22 @@ def rule(table: str, name: str, condition: str) -> Check:
     return Check(table, "expression", name, f"NOT ({condition})")
 
 
-def findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+def findings(tables: Tables, checks: Sequence[Check], stored: bool = False) -> DataFrame:
     """One row per failing group: the check, the group's ``values`` as text and its ``occurrences``.
 
     Each table is expanded to one row per check that suspects it, and all tables share one
     aggregation. A value that is repeated very often is counted before the shuffle.
+
+    Tables are scanned once, unless they are ``stored`` and so cheap to read again. Uniqueness is
+    then tested on hashes first, and only values whose hash repeats are shuffled and compared.
     """
-    suspects = []
-    for table in _checked_tables(checks):
-        evidence = [
-            f"if({check.suspect}, {_as_text_array(check.columns)}, NULL) AS `{number}`"
-            for number, check in enumerate(checks)
-            if check.table == table
-        ]
-        suspects.append(tables(table).selectExpr(*evidence).unpivot([], None, "number", "values"))
+    direct = {n: check for n, check in enumerate(checks) if not (stored and check.allowed)}
+    suspects = [_suspects(tables, direct)] if direct else []
+    if hashed := {n: check for n, check in enumerate(checks) if n not in direct}:
+        values, group_hash = _suspects(tables, hashed), "xxhash64(number, values)"
+        suspects.append(sieved(values, repeated(values.selectExpr(group_hash)), group_hash))
     groups = aggregate(
-        union_all(suspects).where("values IS NOT NULL"),
-        ["int(number) AS number", "values"],
-        "count(*) AS occurrences",
+        union_all(suspects), ["int(number) AS number", "values"], "count(*) AS occurrences"
     )
 
     def of_check(values: Iterable[str]) -> str:
@@ -93,9 +92,9 @@ def findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+def report(tables: Tables, checks: Sequence[Check], stored: bool = False) -> DataFrame:
     """One row for every check, failing or not, with its number of ``failures`` and ``passed``."""
-    failures = findings(tables, checks).selectExpr(
+    failures = findings(tables, checks, stored).selectExpr(
         *CHECK_ID, "if(size(values) = 0, occurrences, 1) AS failures"
     )
     declared = literal_rows(
@@ -122,7 +121,20 @@ def violating_rows(tables: Tables, checks: Sequence[Check], shown: Sequence[str]
     return union_all(violations)
 
 
-def _checked_tables(checks: Sequence[Check]) -> list[str]:
+def _suspects(tables: Tables, checks: Mapping[int, Check]) -> DataFrame:
+    """For each row and check that suspects it, the check's ``number`` and the row's ``values``."""
+    suspects = []
+    for table in _checked_tables(checks.values()):
+        evidence = [
+            f"if({check.suspect}, {_as_text_array(check.columns)}, NULL) AS `{number}`"
+            for number, check in checks.items()
+            if check.table == table
+        ]
+        suspects.append(tables(table).selectExpr(*evidence).unpivot([], None, "number", "values"))
+    return union_all(suspects).where("values IS NOT NULL")
+
+
+def _checked_tables(checks: Iterable[Check]) -> list[str]:
     return list(dict.fromkeys(check.table for check in checks))
 
 

@@ -5,6 +5,7 @@ import pytest
 from pitchlake.operators import marts, sieve
 from pitchlake.operators.gains import gains_between
 from pitchlake.plans import incremental, warehouse
+from pitchlake.quality import checks
 from pitchlake.sources import store as store_module
 from pitchlake.sources.store import TableStore
 from tests.datasets import clean_documents
@@ -82,3 +83,22 @@ def test_a_selective_rebuild_counts_changes_without_shuffling_rows(session, buil
     changes = warehouse.rebuild_tables(session, staging_of(session), tmp_path, ["dim_teams"])
     assert shuffled_bytes(session, lambda: report.extend(rows_of(changes))) < NOISE_BYTES / 2
     assert ("dim_teams", "chosen", ROWS, ROWS, 2, 2) in report
+
+
+def test_the_gate_shuffles_only_values_that_may_repeat(session, tmp_path):
+    store, results = TableStore(session, tmp_path), []
+    ids = session.range(ROWS).union(session.range(3))
+    store.replace("marts/dim_teams", ids.selectExpr(f"if(id = 0, NULL, {NOISE}) AS team_key"))
+    due = [
+        *checks.unique("dim_teams", "team_key"),
+        *checks.not_null("dim_teams", "team_key"),
+        checks.unique_combination("dim_teams", "team_key"),
+    ]
+    moved = shuffled_bytes(
+        session, lambda: results.extend(warehouse._count_and_check(store, ["dim_teams"], due))
+    )
+    sizes, checked = results
+    assert sizes == {"dim_teams": ROWS + 3}
+    failures = {row.check_name: row.failures for row in checked}
+    assert failures == {"unique": 2, "not_null": 2, "unique_combination": 3}
+    assert moved < NOISE_BYTES / 4

@@ -17,10 +17,11 @@ from pitchlake.operators.entities import (
 )
 from pitchlake.operators.gains import change_report, gains_between
 from pitchlake.operators.marts import MARTS, Tables, define_table
+from pitchlake.operators.sieve import repeated, sieved
 from pitchlake.quality.checks import REPORT_SCHEMA, Check, report
 from pitchlake.quality.declared import WAREHOUSE_CHECKS
-from pitchlake.relational import aggregate, literal_rows, union_all
-from pitchlake.runtime import for_each
+from pitchlake.relational import aggregate, literal_rows, row_counts, union_all
+from pitchlake.runtime import for_each, materialize
 from pitchlake.sources.inputs import Staging
 from pitchlake.sources.store import TableStore
 
@@ -169,16 +170,24 @@ def rebuild_tables(
 def table_sizes(store: TableStore) -> DataFrame:
     """Per warehouse table: its layer, its number of rows and how many of them are different.
 
-    Whole rows are compared as JSON, so that all tables share one shuffle.
+    Only rows whose hash repeats are compared whole, as JSON so that all tables share one shuffle.
     """
-    as_json = "to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')) AS content"
-    rows = union_all(
-        warehouse_tables(store)(table).selectExpr(f"'{table}' AS table_name", as_json)
+    stored = {table: warehouse_tables(store)(table) for table in TABLES}
+    row_hash = {table: f"xxhash64('{table}', struct(*))" for table in TABLES}
+    hashes = union_all(stored[table].selectExpr(f"{row_hash[table]} AS hash") for table in TABLES)
+    repeats = materialize(repeated(hashes))
+    suspects = union_all(
+        sieved(stored[table], repeats, row_hash[table]).selectExpr(
+            f"'{table}' AS table_name", f"{_AS_JSON} AS content"
+        )
         for table in TABLES
     )
-    copies = aggregate(rows, rows.columns, "count(*) AS copies")
+    surplus = aggregate(suspects, suspects.columns, "count(*) - 1 AS surplus").drop("content")
     sizes = aggregate(
-        copies, ["table_name"], "sum(copies) AS row_count", "count(*) AS distinct_rows"
+        union_all([row_counts(stored), surplus], fill=True),
+        ["table_name"],
+        "sum(row_count) AS row_count",
+        "sum(coalesce(row_count, -surplus)) AS distinct_rows",
     )
     layers = [(table, layer_of(table)) for table in TABLES]
     tables = literal_rows(store.spark, layers, "table_name string, layer string")

@@ -102,3 +102,13 @@ def test_the_gate_shuffles_only_values_that_may_repeat(session, tmp_path):
     failures = {row.check_name: row.failures for row in checked}
     assert failures == {"unique": 2, "not_null": 2, "unique_combination": 3}
     assert moved < NOISE_BYTES / 4
+
+
+def test_table_sizes_shuffle_only_rows_that_may_repeat(session, built):
+    store, sizes = TableStore(session, built), []
+    wide = session.range(ROWS).union(session.range(3)).selectExpr(f"{NOISE} AS a", "'' AS b")
+    same_hash = session.sql("VALUES ('x', NULL), (NULL, 'x')")
+    store.replace("marts/dim_teams", wide.union(same_hash))
+    moved = shuffled_bytes(session, lambda: sizes.extend(rows_of(warehouse.table_sizes(store))))
+    assert ("dim_teams", "marts", ROWS + 5, ROWS + 2) in sizes
+    assert moved < NOISE_BYTES / 4

@@ -31,7 +31,7 @@ def land_responses(responses: DataFrame, bronze_dir: str) -> TableStore:
 
     An object is replaced only by a later response, so the log may be loaded in any pieces, in any
     order and more than once. Of a log that is given as a stream, only the new files are read.
-    Objects are sorted by league, in folders per resource and season.
+    Objects lie in folders per resource and season, and each file is sorted by league.
     """
     if responses.isStreaming:
         return drain(responses, bronze_dir, _land_batch, creates=OBJECTS)
@@ -80,4 +80,4 @@ def _store_objects(store: TableStore, accepted: DataFrame) -> None:
         stored = stored.selectExpr("source_file", f"{version} AS stored")
         compared = objects.join(stored, "source_file", "left")
         objects = compared.where(f"({version} > stored) IS NOT FALSE").drop("stored")
-    store.upsert(OBJECTS, objects, BY_FILE)
+    store.upsert(OBJECTS, objects.sortWithinPartitions("source_file"), BY_FILE)

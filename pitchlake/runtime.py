@@ -35,6 +35,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Documents and hex keys take about half the space that they do with Snappy.
     "spark.sql.parquet.compression.codec": "zstd",
+    # A task writes to its few folders side by side, instead of first sorting documents by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of a cached batch by its data, or its sinks write many tiny files.

@@ -285,11 +285,17 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, table: _Table, marked: DataFrame) -> list[_Run]:
-        """Write a run for each part that has rows, and measure it."""
+        """Write a run for each part that has rows, and measure it.
+
+        With a single bucket, a part may be the whole table, so each task writes the rows that it
+        has. With several, that would make many small files, and the rows are gathered by part.
+        """
         folder = self._new_folder(table)
-        placed = marked.withColumn("part", F.expr(table.part_of_row)).hint("rebalance", "part")
-        ordered = placed.sortWithinPartitions("part", *table.key.columns)
-        ordered.write.parquet(f"{self.root}/{folder}", partitionBy="part")
+        placed = marked.withColumn("part", F.expr(table.part_of_row))
+        if table.buckets > 1:
+            gathered = placed.hint("rebalance", "part")
+            placed = gathered.sortWithinPartitions("part", *table.key.columns)
+        placed.write.parquet(f"{self.root}/{folder}", partitionBy="part")
 
         files = aggregate(
             self.spark.read.schema(placed.schema).parquet(f"{self.root}/{folder}"),

@@ -5,6 +5,7 @@ import pytest
 from pitchlake.operators import marts, sieve
 from pitchlake.operators.gains import gains_between
 from pitchlake.plans import incremental, warehouse
+from pitchlake.plans.staging import BY_FILE
 from pitchlake.quality import checks
 from pitchlake.sources import store as store_module
 from pitchlake.sources.store import TableStore
@@ -112,3 +113,12 @@ def test_table_sizes_shuffle_only_rows_that_may_repeat(session, built):
     moved = shuffled_bytes(session, lambda: sizes.extend(rows_of(warehouse.table_sizes(store))))
     assert ("dim_teams", "marts", ROWS + 5, ROWS + 2) in sizes
     assert moved < NOISE_BYTES / 4
+
+
+def test_the_documents_of_a_season_are_not_gathered_in_one_task(session, tmp_path):
+    store = TableStore(session, tmp_path)
+    documents = session.range(ROWS, numPartitions=4).selectExpr(
+        "concat(id, '/2026/', id, '_teams_2026.json') AS source_file", f"{NOISE} AS raw_data"
+    )
+    assert shuffled_bytes(session, lambda: store.upsert("t", documents, BY_FILE)) < NOISE_BYTES / 10
+    assert (len(store.read("t").inputFiles()), store.read("t").count()) == (4, ROWS)

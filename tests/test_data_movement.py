@@ -8,7 +8,7 @@ from pitchlake.plans import incremental, warehouse
 from pitchlake.plans.staging import BY_FILE
 from pitchlake.quality import checks
 from pitchlake.sources import store as store_module
-from pitchlake.sources.store import TableStore
+from pitchlake.sources.store import Key, TableStore
 from tests.datasets import clean_documents
 from tests.support import assert_same_rows, rows_of, shuffled_bytes, staging_of
 
@@ -122,3 +122,15 @@ def test_the_documents_of_a_season_are_not_gathered_in_one_task(session, tmp_pat
     )
     assert shuffled_bytes(session, lambda: store.upsert("t", documents, BY_FILE)) < NOISE_BYTES / 10
     assert (len(store.read("t").inputFiles()), store.read("t").count()) == (4, ROWS)
+
+
+def test_a_keyed_table_without_groups_is_written_and_changed_by_all_tasks(session, tmp_path):
+    store, key = TableStore(session, tmp_path), Key(["id"])
+    ids = session.range(ROWS, numPartitions=4)
+    first = store.replace("t", ids.selectExpr("id", "0 AS v"), key)
+    store.swap("t", ids, ids.selectExpr("id", "1 AS v"), key)
+    assert len(first.inputFiles()) == 4
+    for folder in store.folders("t"):
+        per_file = session.read.parquet(folder).groupBy("_metadata.file_name").count()
+        assert set(rows_of(per_file, "count")) == {(ROWS // 4,)}
+    assert_same_rows(rows_of(store.read("t")), [(number, 1) for number in range(ROWS)])

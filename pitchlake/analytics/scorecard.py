@@ -23,12 +23,13 @@ def team_season_scorecard(marts: Tables) -> DataFrame:
     """Each team's results, published points, squad and scorers per competition and season.
 
     Every fact is reduced to that grain before they meet, so none multiplies another, and repeated
-    mart rows change nothing.
+    mart rows change nothing. A team has few rows in one season, so a single shuffle by the grain
+    serves both to drop the repeats and to sum up.
     """
 
     def per_team(table: str, columns: list[str], *measures: str) -> DataFrame:
         rows = marts(table).dropna(subset=_KEYS).selectExpr(*_KEYS, *columns)
-        return aggregate(rows.distinct(), _KEYS, *measures)
+        return aggregate(rows.repartition(*_KEYS).distinct(), _KEYS, *measures)
 
     decided = "result IN ('Win', 'Draw', 'Loss')"
     figures = [

@@ -92,7 +92,7 @@ def bridge_player_team_season(
 ) -> DataFrame:
     """Which players belong to which teams, per season and competition."""
     keyed = _with_keys(
-        memberships, competition=competitions, season=seasons, team=teams, player=players
+        memberships, player=players, team=teams, season=seasons, competition=competitions
     )
     known_season_id = "if(season_key IS NULL, NULL, season_id)"
     key = surrogate_key("player_key", "team_key", known_season_id, "competition_key")
@@ -120,11 +120,11 @@ def fct_matches(
     days = F.broadcast(calendar.selectExpr("date_day AS match_date", "date_key"))
     keyed = _with_keys(
         matches.join(days, "match_date", "left"),
-        competition=competitions,
-        season=seasons,
         home_team=teams,
         away_team=teams,
         winner_team=teams,
+        season=seasons,
+        competition=competitions,
     )
     return keyed.selectExpr(*MATCH_FACT_COLUMNS)
 
@@ -138,7 +138,7 @@ def fct_scorers(
 ) -> DataFrame:
     """Scorer counts, with goals plus assists per match under the name that reports read."""
     keyed = _with_keys(
-        scorers, competition=competitions, season=seasons, team=teams, player=players
+        scorers, player=players, team=teams, season=seasons, competition=competitions
     )
     per_match = ratio("coalesce(goals, 0) + coalesce(assists, 0)", "played_matches")
     return keyed.selectExpr(
@@ -158,7 +158,7 @@ def fct_standings(
     standings: DataFrame, competitions: DataFrame, seasons: DataFrame, teams: DataFrame
 ) -> DataFrame:
     """Table entries of every stage and type, with their figures as published."""
-    keyed = _with_keys(standings, competition=competitions, season=seasons, team=teams)
+    keyed = _with_keys(standings, team=teams, season=seasons, competition=competitions)
     return keyed.selectExpr(
         "team_key",
         "competition_key",
@@ -181,16 +181,18 @@ def fct_standings(
 def fct_team_matches(match_fact: DataFrame, teams: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every match twice, as each of its teams sees it, with names, date and result."""
     days = F.broadcast(calendar.selectExpr("date_key", "date_day AS match_date"))
+    named = match_fact
+    for role in ("home_team", "away_team"):
+        names = teams.where("team_id IS NOT NULL").selectExpr(
+            f"team_key AS {role}_key", f"team_name AS {role}_name"
+        )
+        named = named.join(names, f"{role}_key", "left")
     sides = both_sides(
-        match_fact.join(days, "date_key", "left"),
+        named.join(days, "date_key", "left"),
         team_key=("team_key", "opponent_team_key"),
+        team_name=("team_name", "opponent_team_name"),
         team_score=("team_score", "opponent_score"),
     )
-    for role in ("team", "opponent_team"):
-        names = teams.where("team_id IS NOT NULL").selectExpr(
-            f"team_key AS {role}_key", f"team_name AS {role}_name"
-        )
-        sides = sides.join(names, f"{role}_key", "left")
     return sides.selectExpr(
         f"{surrogate_key('match_id', 'team_key')} AS team_match_key",
         "match_key",
@@ -272,7 +274,8 @@ def entities_behind(tables: Iterable[str]) -> set[str]:
 def _with_keys(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Look up ``<role>_id`` in each role's dimension and add ``<role>_key``.
 
-    A role ends in the name of the thing that plays it, as ``home_team`` does.
+    A role ends in the name of the thing that plays it, as ``home_team`` does. Name the largest
+    dimension first, so that the rows are still narrow in the joins that have to shuffle them.
     """
     for role, dimension in dimensions.items():
         thing = role.rpartition("_")[2]

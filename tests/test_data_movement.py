@@ -2,6 +2,7 @@
 
 import pytest
 
+from pitchlake.analytics.scorecard import team_season_scorecard
 from pitchlake.operators import marts, sieve
 from pitchlake.operators.gains import gains_between
 from pitchlake.plans import incremental, warehouse
@@ -10,7 +11,7 @@ from pitchlake.quality import checks
 from pitchlake.sources import store as store_module
 from pitchlake.sources.store import Key, TableStore
 from tests.datasets import clean_documents
-from tests.support import assert_same_rows, rows_of, shuffled_bytes, staging_of
+from tests.support import assert_same_rows, rows_of, shuffled_bytes, stages_of, staging_of
 
 # Made up for the tests: 512 characters per id that do not compress.
 NOISE = "concat({})".format(", ".join(f"sha2(concat(id, '/{n}'), 512)" for n in range(4)))
@@ -134,3 +135,27 @@ def test_a_keyed_table_without_groups_is_written_and_changed_by_all_tasks(sessio
         per_file = session.read.parquet(folder).groupBy("_metadata.file_name").count()
         assert set(rows_of(per_file, "count")) == {(ROWS // 4,)}
     assert_same_rows(rows_of(store.read("t")), [(number, 1) for number in range(ROWS)])
+
+
+def test_the_scorecard_shuffles_a_fact_once(session, built):
+    session = session.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    store, sizes = TableStore(session, built), []
+    members = session.range(ROWS).selectExpr(
+        "string(id) AS player_key",
+        "string(id DIV 10) AS team_key",
+        "'s' AS season_key",
+        "'c' AS competition_key",
+    )
+    store.replace("marts/bridge_player_team_season", members)
+    report = team_season_scorecard(warehouse.warehouse_tables(store))
+    stages = stages_of(session, lambda: sizes.extend(rows_of(report, "season_key", "squad_size")))
+    assert sizes.count(("s", 10)) == ROWS // 10
+    assert sum(stage.shuffleWriteRecords() > ROWS / 4 for stage in stages) == 1
+
+
+def test_team_names_are_looked_up_per_match_and_not_per_side(session, built):
+    tables = warehouse.warehouse_tables(TableStore(session, built))
+    matches = tables("fct_matches").limit(1).selectExpr("*", f"explode(sequence(1, {ROWS}))")
+    sides = marts.fct_team_matches(matches, tables("dim_teams"), tables("dim_date"))
+    assert max(stage.shuffleWriteRecords() for stage in stages_of(session, sides.collect)) <= ROWS

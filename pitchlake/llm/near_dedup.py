@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pitchlake.llm.arrays import to_lists
+from pitchlake.llm.arrays import changes, from_lists, runs, to_lists
 from pitchlake.llm.dataflow import identified, store, texts_of, without
 from pitchlake.llm.minhash import PARITY_WORDS, ShingleSets
 from pitchlake.llm.texts import Texts, Words, chunks
@@ -29,6 +29,8 @@ from pitchlake.operators.components import connected_components
 from pitchlake.operators.skew import lookup_table
 from pitchlake.relational import aggregate
 
+_SHINGLES_AT_ONCE = 250_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -129,9 +131,7 @@ def _further_stars(members: DataFrame, sets: DataFrame, similarity: Similarity)
 
     # An overlap cannot exceed the number of a set's shingles that any other circle has too.
     circles = store(members.selectExpr("doc_id", "circle.doc_id AS owner").distinct()).lookup()
-    owned = sets.join(circles, "doc_id").selectExpr("doc_id", "owner", "explode(shingles) shingle")
-    common = lookup_table(owned, ["shingle"], "min(owner) != max(owner) AS common").where("common")
-    shared = aggregate(owned.join(common, "shingle", "left_semi"), ["doc_id"], "count(*) AS shared")
+    shared = _shared_counts(sets.join(circles, "doc_id"))
     hopeful = sets.drop("shingles").join(shared, "doc_id")
     hopeful = store(hopeful.where(similarity.suffices("shared", "n + shared"))).lookup()
     members = store(members.join(hopeful, "doc_id")).rows
@@ -147,6 +147,36 @@ def _further_stars(members: DataFrame, sets: DataFrame, similarity: Similarity)
     return stars.selectExpr("b.doc_id", "a.doc_id AS centre")
 
 
+def _shared_counts(sets: DataFrame) -> DataFrame:
+    """Per ``doc_id``, how many of its shingles are ``shared`` with a set of another ``owner``.
+
+    A shingle travels once per batch, however many near copies have it. Shingles with the same
+    holders, such as those of a quoted passage, are counted before they go back to the documents.
+    """
+    schema = "shingle long, low long, high long, holders array<long>"
+    held = sets.select("doc_id", "owner", "shingles").mapInArrow(_holders, schema)
+    common = lookup_table(held, ["shingle"], "min(low) != max(high) AS common").where("common")
+    alike = aggregate(held.join(common, "shingle", "left_semi"), ["holders"], "count(*) AS shared")
+    shares = alike.selectExpr("explode(holders) AS doc_id", "shared")
+    return aggregate(shares, ["doc_id"], "sum(shared) AS shared")
+
+
+def _holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of some sets, its least and greatest owner, and its documents."""
+    for batch in batches:
+        ends = np.cumsum(batch["shingles"].value_lengths().to_numpy(), dtype=np.int64)
+        for start, count in zip(*runs(changes(ends // _SHINGLES_AT_ONCE))):
+            sets = batch.slice(start, count)
+            rows, shingles = from_lists(sets["shingles"])
+            order = np.argsort(shingles, kind="stable")
+            rows, shingles = rows[order], shingles[order]
+            firsts, sizes = runs(changes(shingles))
+            owners, doc_ids = (sets[name].to_numpy()[rows] for name in ("owner", "doc_id"))
+            low, high = (pick.reduceat(owners, firsts) for pick in (np.minimum, np.maximum))
+            columns = [shingles[firsts], low, high, to_lists(doc_ids, sizes)]
+            yield pa.record_batch(columns, ["shingle", "low", "high", "holders"])
+
+
 def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct ``candidates`` whose ``doc_id`` and ``centre`` are similar in full."""
     own = sets.select("doc_id", "shingles")

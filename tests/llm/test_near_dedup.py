@@ -15,6 +15,7 @@ from pitchlake.llm.minhash import ShingleSets
 from pitchlake.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from pitchlake.llm.texts import Texts, Words
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
+from tests.support import stages_of
 
 
 def brute_force(texts: dict) -> list[tuple]:
@@ -96,5 +97,18 @@ def test_candidates_stay_linear_for_large_groups_and_a_common_passage(spark, mon
     assert sum(compared) < 5 * len(texts)
 
 
+def test_a_common_passage_is_counted_exactly_but_not_shuffled_once_per_document(spark):
+    session, found = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sets = session.range(500, numPartitions=2).selectExpr(
+        "id AS doc_id",
+        "id DIV 2 AS owner",
+        "concat(sequence(1L, 100L), array(1000 + id DIV 2, 2000 + id % 499)) AS shingles",
+    )
+    stages = stages_of(session, lambda: found.extend(near_dedup._shared_counts(sets).collect()))
+    assert dict(found) == {**dict.fromkeys(range(500), 100), 0: 101, 499: 101}
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 500 * 10
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

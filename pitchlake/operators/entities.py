@@ -29,7 +29,7 @@ from pitchlake.operators.listings import (
 )
 from pitchlake.operators.skew import lookup_table
 from pitchlake.relational import aggregate, shared, union_all
-from pitchlake.runtime import cached, for_each, materialize, run_together
+from pitchlake.runtime import for_each, materialize, spooled
 from pitchlake.sources.inputs import RESOURCES, Staging
 
 MEMBERSHIP_IDS = ("player_id", "team_id", "season_id", "competition_id")
@@ -203,14 +203,13 @@ def parsed_once(
 ) -> Iterator[Staging]:
     """Staging for a block that writes ``tables``. Documents that several need are parsed once."""
     listings = [listing for table in tables for listing in ENTITY_LISTINGS[table]]
-    with ExitStack() as caches:
-        parsed = {}
-        for resource in RESOURCES:
-            readers = [listing for listing in listings if listing.resource == resource]
-            if len(readers) > 1:
-                documents = parse_for(staging(resource), readers, keep=["source_file"])
-                parsed[resource] = caches.enter_context(cached(documents))
-        run_together(spark, *(documents.count for documents in parsed.values()))
+    reused = {}
+    for resource in RESOURCES:
+        readers = [listing for listing in listings if listing.resource == resource]
+        if len(readers) > 1:
+            reused[resource] = parse_for(staging(resource), readers, keep=["source_file"])
+    with ExitStack() as scratch:
+        parsed = for_each(spark, reused, lambda name: scratch.enter_context(spooled(reused[name])))
         yield lambda resource: parsed[resource] if resource in parsed else staging(resource)
 
 

@@ -28,7 +28,7 @@ from pitchlake.operators.deliveries import (
 from pitchlake.quality.checks import CHECK_ID, findings
 from pitchlake.quality.declared import staging_checks
 from pitchlake.relational import literal_rows, union_all
-from pitchlake.runtime import cached, materialize, run_together
+from pitchlake.runtime import cached, materialize, run_together, spooled
 from pitchlake.sources.inputs import RESOURCES, STAGING_SCHEMA, Staging, staging_table
 from pitchlake.sources.object_tree import read_as_deliveries
 from pitchlake.sources.store import Key, TableStore
@@ -105,14 +105,14 @@ def new_deliveries(store: TableStore, deliveries: DataFrame) -> Iterator[DataFra
     It has a document if the same delivery, or a later one, was applied. A delivery without an id,
     such as a file of a tree, is always taken.
     """
-    with cached(settle_deliveries(deliveries)) as settled:
+    with spooled(settle_deliveries(deliveries)) as settled:
         if ARRIVALS not in store:
             yield settled
             return
         applied = store.lookup(ARRIVALS, settled.selectExpr(*DOCUMENT_KEY))
         compared = settled.join(applied.toDF(*DOCUMENT_KEY, "applied"), list(DOCUMENT_KEY), "left")
         fresh = compared.where(f"{REJECTED} OR (object_id > applied) IS NOT FALSE")
-        with cached(fresh.selectExpr(*settled.columns)) as kept:
+        with spooled(fresh.selectExpr(*settled.columns)) as kept:
             yield kept
 
 
@@ -123,7 +123,7 @@ def load_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
     a ``load_action`` of 'inserted', 'updated' or 'kept'.
     """
     known = staged_index(staged_in(store)).selectExpr(*DOCUMENT_KEY, "true AS known")
-    with cached(settle_deliveries(deliveries)) as settled:
+    with spooled(settle_deliveries(deliveries)) as settled:
         loaded = stage(store, settled).selectExpr(*DOCUMENT_KEY, "true AS loaded")
     store.commit()
     action = "if(loaded, if(known, 'updated', 'inserted'), 'kept') AS load_action"

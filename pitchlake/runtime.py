@@ -136,6 +136,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` into a scratch table that can be read until the ``with`` block ends.
+
+    This suits documents. A cache holds them uncompressed, so one task's share of the files becomes
+    a block some twenty times as large. A table stays compressed and is read by column, in splits
+    of bounded size.
+    """
+    spark, folder = rows.sparkSession, write_scratch(rows)
+    files, made = locate(spark, folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        if files.delete(made, True):
+            files.cancelDeleteOnExit(made)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that none waits for another's last task.
 

@@ -6,17 +6,27 @@ from pitchlake.analytics.scorecard import team_season_scorecard
 from pitchlake.operators import marts, sieve
 from pitchlake.operators.gains import gains_between
 from pitchlake.plans import incremental, warehouse
-from pitchlake.plans.staging import BY_FILE
+from pitchlake.plans.staging import BY_FILE, load_deliveries, open_staging
 from pitchlake.quality import checks
+from pitchlake.runtime import spooled
 from pitchlake.sources import store as store_module
 from pitchlake.sources.store import Key, TableStore
-from tests.datasets import clean_documents
-from tests.support import assert_same_rows, rows_of, shuffled_bytes, stages_of, staging_of
+from tests.datasets import clean_documents, delivery
+from tests.support import (
+    assert_same_rows,
+    delivery_frame,
+    rows_of,
+    shuffled_bytes,
+    stages_of,
+    staging_of,
+)
 
 # Made up for the tests: 512 characters per id that do not compress.
 NOISE = "concat({})".format(", ".join(f"sha2(concat(id, '/{n}'), 512)" for n in range(4)))
 ROWS = 2000
 NOISE_BYTES = 512 * ROWS
+# Made up for the tests: a megabyte that compresses well, as JSON does.
+LONG_NAME = "Stone" * 200_000
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +147,48 @@ def test_a_keyed_table_without_groups_is_written_and_changed_by_all_tasks(sessio
     assert_same_rows(rows_of(store.read("t")), [(number, 1) for number in range(ROWS)])
 
 
+def long_teams(*player_ids):
+    squad = [{"id": number, "name": LONG_NAME} for number in player_ids]
+    return clean_documents()["teams"] | {"teams": [{"id": 1, "squad": squad}]}
+
+
+def most_bytes_read(spark, action):
+    return max(stage.inputBytes() + stage.shuffleReadBytes() for stage in stages_of(spark, action))
+
+
+def test_a_refresh_reads_no_document_uncompressed(session, tmp_path):
+    staging, report = staging_of(session, teams=long_teams(1)), []
+
+    def refresh(object_id, *player_ids):
+        store = incremental.open_entities(session, tmp_path, staging)
+        batch = delivery_frame(session, [delivery(object_id, "teams", long_teams(*player_ids))])
+        report.extend(rows_of(incremental.refresh_entities(store, batch)))
+
+    assert most_bytes_read(session, lambda: refresh(1, 2)) < len(LONG_NAME) / 2
+    assert most_bytes_read(session, lambda: refresh(2, 2, 3)) < len(LONG_NAME) / 2
+    assert [row[1:] for row in report if row[0] == "int_players"] == [(1, 1, 1, 1), (1, 2, 1, 0)]
+
+
+def test_a_load_reads_no_delivery_uncompressed(session, tmp_path):
+    store, actions = open_staging(session, tmp_path), []
+    batch = delivery_frame(session, [delivery(1, "teams", long_teams(1))])
+    read = most_bytes_read(
+        session, lambda: actions.extend(rows_of(load_deliveries(store, batch), "load_action"))
+    )
+    assert actions == [("inserted",)]
+    assert read < len(LONG_NAME) / 2
+
+
+def test_a_spooled_table_goes_with_its_block_and_takes_nothing_else(spark, tmp_path, monkeypatch):
+    (tmp_path / "other").touch()
+    monkeypatch.setattr("pitchlake.runtime.scratch_folder", lambda *_: str(tmp_path / "rows"))
+    with pytest.raises(InterruptedError), spooled(spark.range(2)) as rows:
+        assert_same_rows(rows_of(rows), [(0,), (1,)])
+        assert (tmp_path / "rows").is_dir()
+        raise InterruptedError("stopped by the test")
+    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+
+
 def test_the_scorecard_shuffles_a_fact_once(session, built):
     session = session.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
